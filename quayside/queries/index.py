@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,18 @@ from quayside.queries import (
     streams,
 )
 
-_MODULES = (
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
     catalog,
     loading,
     conversions,
@@ -35,13 +47,6 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: value
-    for module in _MODULES
-    for name, value in vars(module).items()
-    if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
-}
-
 
 def sql_of(name: str) -> str | None:
     """The DuckDB statement that gives the same result as a job, if there is one."""
