@@ -10,7 +10,14 @@ from quayside.errors import (
 from quayside.layout import Field, Layout
 from quayside.plans.config import IngestConfig
 from quayside.plans.gate import ingest_gated
-from quayside.plans.ingest import ingest_all, ingest_table, ingest_tables, reconcile_counts
+from quayside.plans.ingest import (
+    ingest_all,
+    ingest_table,
+    ingest_tables,
+    reconcile_counts,
+    recount_audits,
+    run_standing,
+)
 from quayside.sources.archive import LandingArchive
 from quayside.sources.landing import LandingFolder
 from quayside.sources.snapshots import SnapshotFolder
@@ -32,4 +39,6 @@ __all__ = [
     "ingest_table",
     "ingest_tables",
     "reconcile_counts",
+    "recount_audits",
+    "run_standing",
 ]

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so no value enters Python."""
+"""Column expressions. All are built from Spark's own functions, so no value enters Python.
+
+Those that are applied to every field of a table, in :mod:`.padding` and :mod:`.convert`, take a
+column's name. The others take a ``Column``.
+"""

@@ -1,119 +1,134 @@
 """The load's lenient conversions: padding is ignored, and text that doesn't fit gives null.
 
-Each one tests the text against a pattern before it casts. That fixes the accepted forms whatever
-the session's ANSI mode, and spares the JVM an exception for every bad value, which is what a bare
-``try_cast`` costs.
+Arguments are column names or other SQL. Results don't depend on the session's ANSI mode.
+
+A pattern states what each type accepts, but matching it costs ten times as much as the cast, and a
+cast that fails costs an exception. So text whose ends look right goes straight to the cast, which
+then agrees with the pattern, and only the rest is matched first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from quayside.functions.text import PADDING_PATTERN, is_blank, trim_to_null
+from quayside.functions.expressions import SqlExpression
+from quayside.functions.padding import PADDING_PATTERN, is_blank, last_byte, trim_to_null
 
-_LONG = r"[+-]?0*\d{1,19}"
+_LONG = r"[+-]?\d+"
 _DECIMAL = r"(?:\d+(?:[.,]\d*)?|[.,]\d+)(?:[eE][+-]?\d+)?"
 _HEXADECIMAL = r"0[xX](?:\p{XDigit}+(?:[.,]\p{XDigit}*)?|[.,]\p{XDigit}+)[pP][+-]?\d+"
 _DOUBLE = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
+_DATE = rf"^{PADDING_PATTERN}(\d{{4}})-(\d\d?)-(\d\d?)(?!\d)"
+# How Spark prints the dates of years 1 to 9999.
+_DATE_IN_RANGE = r"^(?!0000)\d{4}-.*"
+
 
-_DATE_PARTS = rf"^{PADDING_PATTERN}(\d{{4}})-(\d\d?)-(\d\d?)(?!\d)"
-# A day that exists in every year, written in full. Nearly all dates are, and need no arithmetic.
-_ORDINARY_DATE = (
-    r"^ *[1-9]\d\d\d-(?!02-(?:29|30|31)|(?:04|06|09|11)-31)"
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
-)
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'^{PADDING_PATTERN}{pattern}{PADDING_PATTERN}\z'"
 
 
-def _is_padded(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^{PADDING_PATTERN}{pattern}{PADDING_PATTERN}\z")
+def _looks_numeric(text: str) -> str:
+    """Whether the text ends in a digit and starts with one, or with a sign or a decimal mark."""
+    last = last_byte(text)
+    return f"{text} >= '+' AND {text} < ':' AND {last} >= binary('0') AND {last} <= binary('9')"
 
 
-def to_long(text: Column) -> Column:
+@SqlExpression
+def to_long(text: str) -> str:
     """An optional sign and ASCII digits within 64 bits, with any number of leading zeros."""
-    return F.when(_is_padded(text, _LONG), text.try_cast("long"))
+    fits = f"{_looks_numeric(text)} OR {_matches(text, _LONG)}"
+    return f"if({fits}, try_cast({text} AS BIGINT), NULL)"
 
 
-def to_double(text: Column) -> Column:
+@SqlExpression
+def to_double(text: str) -> str:
     """A floating-point literal whose decimal mark is a comma or a dot; no thousands separator."""
-    return F.when(_is_padded(text, _DOUBLE), F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+    fits = f"{_looks_numeric(text)} OR {_matches(text, _DOUBLE)}"
+    return f"if({fits}, try_cast(replace({text}, ',', '.') AS DOUBLE), NULL)"
+
+
+def _ordinary_date(text: str) -> str:
+    """A real day that is written in full, as nearly all are; null for any other text."""
+    has_form = f"{text} >= '1' AND substring({text}, 5, 1) = '-' AND substring({text}, 8, 1) = '-'"
+    return f"if({has_form}, try_to_date({text}), NULL)"
 
 
-def _written_parts(text: Column) -> list[Column]:
-    return [F.regexp_extract(text, _DATE_PARTS, group).try_cast("int") for group in (1, 2, 3)]
+def _rolled_date(text: str) -> str:
+    year, month, day = (f"int(regexp_extract({text}, r'{_DATE}', {part}))" for part in (1, 2, 3))
+    rolled = f"date_add(add_months(make_date({year}, 1, 1), {month} - 1), {day} - 1)"
+    in_range = f"try_to_date(regexp_extract(string({rolled}), r'{_DATE_IN_RANGE}', 0))"
+    return f"if({text} RLIKE r'{_DATE}', {in_range}, NULL)"
 
 
-def to_date(text: Column) -> Column:
+@SqlExpression
+def to_date(text: str) -> str:
     """A leading year-month-day, where months and days roll over: February 30 is in March.
 
     Trailing text such as a time of day is ignored. Results outside years 1 to 9999 are null.
     """
-    year, month, day = _written_parts(text)
-    one = F.lit(1)
-    rolled = F.date_add(F.add_months(F.make_date(year, one, one), month - 1), day - 1)
-    return F.when(text.rlike(_ORDINARY_DATE), F.to_date(F.substring(F.ltrim(text), 1, 10))).when(
-        text.rlike(_DATE_PARTS), F.when(F.year(rolled).between(1, 9999), rolled)
-    )
+    return f"coalesce({_ordinary_date(text)}, {_rolled_date(text)})"
 
 
-def rolls_over(text: Column) -> Column:
+@SqlExpression
+def rolls_over(text: str) -> str:
     """Whether :func:`to_date` gives another day than the one written."""
-    _, month, day = _written_parts(text)
-    loaded = to_date(text)
-    moved = (F.month(loaded) != month) | (F.dayofmonth(loaded) != day)
-    return ~text.rlike(_ORDINARY_DATE) & moved
+    as_written = f"try_to_date(regexp_extract({text}, r'{_DATE}', 0))"
+    is_real = f"coalesce({_ordinary_date(text)}, {as_written}) IS NOT NULL"
+    return f"if({is_real}, false, {_rolled_date(text)} IS NOT NULL)"
 
 
-_PARSERS: dict[str, Callable[[Column], Column]] = {
+@SqlExpression
+def to_null_date(text: str) -> str:
+    """What every value becomes under a date format that isn't supported."""
+    return "date(NULL)"
+
+
+# The function behind each value of ``Field.conversion``.
+CONVERSIONS = {
+    "string": trim_to_null,
     "long": to_long,
     "double": to_double,
     "date": to_date,
+    "unsupported": to_null_date,
 }
 
 
-def convert(text: Column, conversion: str) -> Column:
-    """Convert raw text as :attr:`quayside.layout.Field.conversion` says."""
-    if conversion == "string":
-        return trim_to_null(text)
-    if conversion == "unsupported":
-        return F.lit(None).cast("date")
-    return _PARSERS[conversion](text)
-
-
-def _by_conversion(
-    text: Column, conversion: Column, then: Callable[[Column], Column], otherwise: Column
-) -> Column:
-    return (
-        F.when(conversion == "long", then(to_long(text)))
-        .when(conversion == "double", then(unsigned_zero(to_double(text))))
-        .when(conversion == "date", then(to_date(text)))
-        .otherwise(otherwise)
-    )
+def _by_conversion(text: str, conversion: str, then: Callable[[str], str], otherwise: str) -> str:
+    return f"""CASE {conversion}
+        WHEN 'long' THEN {then(to_long.sql(text))}
+        WHEN 'double' THEN {then(unsigned_zero.sql(to_double.sql(text)))}
+        WHEN 'date' THEN {then(to_date.sql(text))}
+        ELSE {otherwise} END"""
 
 
-def fails(text: Column, conversion: Column) -> Column:
+@SqlExpression
+def fails(text: str, conversion: str) -> str:
     """Whether text that isn't blank fails the conversion named in another column."""
-    return _by_conversion(text, conversion, F.isnull, F.lit(False)) & ~is_blank(text)
+    is_null = _by_conversion(text, conversion, "isnull({})".format, "false")
+    return f"({is_null} AND NOT {is_blank.sql(text)})"
 
 
-def loads_as_null(text: Column, conversion: Column) -> Column:
+@SqlExpression
+def loads_as_null(text: str, conversion: str) -> str:
     """Whether the conversion named in another column gives null, for whatever reason."""
-    return _by_conversion(text, conversion, F.isnull, (conversion != "string") | is_blank(text))
+    otherwise = f"{conversion} != 'string' OR {is_blank.sql(text)}"
+    return _by_conversion(text, conversion, "isnull({})".format, otherwise)
 
 
-def canonical_text(text: Column, conversion: Column) -> Column:
+@SqlExpression
+def canonical_text(text: str, conversion: str) -> str:
     """The converted value written out again, so that equal values have equal text."""
-    as_string = F.when(conversion == "string", trim_to_null(text))
-    return _by_conversion(text, conversion, lambda value: value.cast("string"), as_string)
+    otherwise = f"if({conversion} = 'string', {trim_to_null.sql(text)}, NULL)"
+    return _by_conversion(text, conversion, "string({})".format, otherwise)
 
 
-def unsigned_zero(number: Column) -> Column:
+@SqlExpression
+def unsigned_zero(number: str) -> str:
     """Turn -0.0 into 0.0, for comparisons that go by a double's bytes or by its text."""
-    return number + 0.0
+    return f"({number} + 0.0D)"
 
 
-def is_finite(number: Column) -> Column:
+@SqlExpression
+def is_finite(number: str) -> str:
     """False for NaN too, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")
+    return f"(abs({number}) < double('Infinity'))"

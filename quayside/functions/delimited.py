@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.padding import PADDING
 from quayside.functions.text import occurrences
 
 DEFAULT_DELIMITER = ";"
@@ -38,15 +39,15 @@ def _escaped(delimiter: str) -> str:
 def split_fields(line: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
     """The unquoted fields of one physical line, as an array. Empty fields are empty strings."""
     sep = _escaped(delimiter)
-    # A physical line holds no CR or LF, so both are free to mark it up. Each field is rewritten as
-    # <quoted part> CR <plain part> LF, and doubled quotes are then halved in quoted parts only.
-    marked = F.regexp_replace(
-        F.concat(F.lit(delimiter), line),
-        rf'{sep}(?:"(?!\z)({_QUOTED_TEXT})"?)?([^{sep}]*)',
-        "$1\r$2\n",
-    )
-    unquoted = F.regexp_replace(marked, r'(")"|\r([^\n]*)(?:\n\z)?', "$1$2")
-    return F.when(line.contains(QUOTE), F.split(unquoted, "\n")).otherwise(F.split(line, sep))
+    delimited = F.concat(F.lit(delimiter), line)
+    field = rf'{sep}(?:"(?!\z)({_QUOTED_TEXT})"?)?([^{sep}]*)'
+    # A physical line holds no CR or LF, so both are free to mark it up: LF goes between the fields.
+    # Where doubled quotes are to be halved, CR tells a field's quoted part from the rest.
+    unquoted = F.substr(F.regexp_replace(delimited, field, "\n$1$2"), F.lit(2))
+    marked = F.regexp_replace(delimited, field, "$1\r$2\n")
+    halved = F.regexp_replace(marked, r'(")"|\r([^\n]*)(?:\n\z)?', "$1$2")
+    by_line_feeds = F.when(line.contains(QUOTE * 2), halved).otherwise(unquoted)
+    return F.when(line.contains(QUOTE), F.split(by_line_feeds, "\n")).otherwise(F.split(line, sep))
 
 
 def count_fields(text: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
@@ -68,7 +69,8 @@ def join_fields(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
 
     def written(field: Column) -> Column:
         doubled = F.replace(field, F.lit(QUOTE), F.lit(QUOTE * 2))
-        needs_quotes = field.contains(delimiter) | field.startswith(QUOTE)
+        makes_blank_line = (F.size(fields) == 1) & (F.btrim(field, F.lit(PADDING)) == "")
+        needs_quotes = field.contains(delimiter) | field.startswith(QUOTE) | makes_blank_line
         return F.when(needs_quotes, F.concat(F.lit(QUOTE), doubled, F.lit(QUOTE))).otherwise(field)
 
     return F.array_join(F.transform(fields, written), check_delimiter(delimiter))

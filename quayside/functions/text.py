@@ -1,4 +1,4 @@
-"""What padding, blank and lower case mean for landed text."""
+"""Cheap forms of two string functions."""
 
 from __future__ import annotations
 
@@ -7,42 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space and the control characters before it. No-break and other Unicode spaces are text.
-PADDING = "".join(map(chr, range(0x21)))
-PADDING_PATTERN = r"[\x00-\x20]*"
-
-
-def column(name: str) -> Column:
-    """Refer to a column by its literal name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def trim(text: Column) -> Column:
-    """Remove padding from both ends. Spark's own ``trim`` would leave tabs and line ends."""
-    return F.btrim(text, F.lit(PADDING))
-
-
-def is_blank(text: Column) -> Column:
-    """Whether the text is empty or all padding."""
-    return F.ltrim(text, F.lit(PADDING)) == ""
-
-
-def null_if_blank(text: Column) -> Column:
-    """Null for blank text, otherwise the text as it is."""
-    return F.when(~is_blank(text), text)
-
-
-def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-def trim_to_null(text: Column) -> Column:
-    """The trimmed text, or null if nothing remains."""
-    return null_if_empty(trim(text))
-
 
 def lower(text: Column) -> Column:
-    """Lower case. ASCII text avoids the Unicode case tables, which take each JVM seconds to load."""
+    """Lower case. ASCII text avoids the Unicode case tables, which a JVM takes seconds to load."""
     ascii_lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(F.octet_length(text) == F.length(text), ascii_lower).otherwise(F.lower(text))
 

@@ -6,6 +6,7 @@ import dataclasses
 from collections.abc import Collection, Iterator
 
 from quayside.errors import LayoutError
+from quayside.functions.padding import PADDING
 
 # Identifiers shared between tables. They are 64-bit integers whatever a sidecar declares.
 FORCED_LONG_NAMES = (
@@ -52,10 +53,12 @@ class Field:
         type_token: str = "string",
         date_format: str = SUPPORTED_DATE_FORMAT,
         long_names: Collection[str] = FORCED_LONG_NAMES,
+        line_no: int | None = None,
     ) -> Field:
-        """Declare a field in code, resolving its type by the rules of a sidecar."""
-        resolved = "long" if name in long_names else TYPE_TOKENS.get(type_token.lower(), "string")
-        return cls(name, resolved, date_format if resolved == "date" else "")
+        """Declare a field, resolving its type by the rules of a sidecar."""
+        declared = type_token and TYPE_TOKENS.get(type_token.lower(), "string")
+        resolved = "long" if name in long_names else declared
+        return cls(name, resolved, date_format if resolved == "date" else "", line_no)
 
     @property
     def column_name(self) -> str:
@@ -89,6 +92,21 @@ class Layout:
     def of(cls, *fields: Field) -> Layout:
         return cls(fields).require_valid()
 
+    @classmethod
+    def parse(
+        cls,
+        sidecar_text: str,
+        origin: str = "the layout",
+        long_names: Collection[str] = FORCED_LONG_NAMES,
+    ) -> Layout:
+        """The layout that one sidecar declares, valid or not; see :attr:`problem`."""
+        fields = []
+        for line_no, line in enumerate(sidecar_text.split("\n"), start=1):
+            if line.strip(PADDING) and not line.startswith("#"):
+                tokens = (token.strip(PADDING) for token in (line + "||").split("|")[:3])
+                fields.append(Field.declare(*tokens, long_names, line_no))
+        return cls(tuple(fields), origin)
+
     def __iter__(self) -> Iterator[Field]:
         return iter(self.fields)
 

@@ -8,9 +8,9 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import text
-from quayside.functions.convert import convert, to_double, to_long
-from quayside.functions.text import column
+from quayside.functions.convert import CONVERSIONS, to_double, to_long
+from quayside.functions.expressions import quoted
+from quayside.functions.padding import null_if_blank, trim, trim_to_null
 from quayside.layout import (
     FORCED_LONG_NAMES,
     RECORD_FILTERS,
@@ -22,12 +22,16 @@ from quayside.layout import (
 
 log = logging.getLogger(__name__)
 
+# Spark compiles a projection into one method, and the JVM never optimizes a method that holds many
+# more conversions than this. Left that way, a table of 50 fields loads four times slower.
+_NARROW_LAYOUT = 10
+
 
 def replace_columns(
-    table: DataFrame, names: Iterable[str], function: Callable[[Column], Column]
+    table: DataFrame, names: Iterable[str], function: Callable[[str], Column]
 ) -> DataFrame:
     """Apply an expression to each named column, in place."""
-    return table.withColumns({name: function(column(name)) for name in names})
+    return table.withColumns({name: function(quoted(name)) for name in names})
 
 
 def _text_columns(table: DataFrame) -> list[str]:
@@ -36,13 +40,13 @@ def _text_columns(table: DataFrame) -> list[str]:
 
 def trim_columns(table: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Strip spaces and control characters from both ends; by default, of every text column."""
-    return replace_columns(table, _text_columns(table) if columns is None else columns, text.trim)
+    return replace_columns(table, _text_columns(table) if columns is None else columns, trim)
 
 
 def blank_to_null(table: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Make blank values null and leave the others untrimmed; by default, in every text column."""
     names = _text_columns(table) if columns is None else columns
-    return replace_columns(table, names, text.null_if_blank)
+    return replace_columns(table, names, null_if_blank)
 
 
 def parse_long_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -60,7 +64,7 @@ def parse_date_columns(
 ) -> DataFrame:
     """Convert year-month-day text to dates leniently. An unsupported format gives only nulls."""
     return table.withColumns(
-        {name: _converted(Field(name, "date", date_format)) for name in columns}
+        {name: F.expr(_converted(Field(name, "date", date_format))) for name in columns}
     )
 
 
@@ -88,10 +92,15 @@ def filter_record_type(table: DataFrame, name: str | None = None) -> DataFrame:
     return table
 
 
-def _converted(field: Field) -> Column:
+def _converted(field: Field) -> str:
     if field.conversion == "unsupported":
         log.warning("%s has the unsupported format %r and is null", field.name, field.date_format)
-    return convert(column(field.name), field.conversion)
+    return CONVERSIONS[field.conversion].sql(quoted(field.name))
+
+
+def _compiled_apart(value: str) -> str:
+    """The same value, which Spark computes once, in a method of its own, because it is repeated."""
+    return f"greatest({value}, {value})"
 
 
 def cast_by_schema(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
@@ -100,8 +109,11 @@ def cast_by_schema(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -
     Blank values and values that don't fit become null; no row is dropped. Undeclared columns are
     left out, except those in ``keep``, which come first and stay as they are.
     """
-    converted = (_converted(field).alias(field.name) for field in layout.require_valid())
-    return table.select(*map(column, keep), *converted)
+    values = [_converted(field) for field in layout.require_valid()]
+    if layout.width > _NARROW_LAYOUT:
+        values = map(_compiled_apart, values)
+    named = (f"{value} AS {quoted(field.name)}" for value, field in zip(values, layout))
+    return table.selectExpr(*map(quoted, keep), *named)
 
 
 def clean_table(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
@@ -113,13 +125,13 @@ def parse_failures(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -
     """One row per value of a raw table that isn't blank but that cleaning turns into null."""
 
     def checked(field: Field) -> Column:
-        raw = column(field.name)
-        lost = convert(raw, field.conversion).isNull() if field.can_fail else F.lit(False)
+        raw = quoted(field.name)
+        lost = CONVERSIONS[field.conversion](raw).isNull() if field.can_fail else F.lit(False)
         return F.struct(
             F.lit(field.column_name).alias("column_name"),
             F.lit(field.type).alias("field_type"),
-            F.when(lost, text.trim_to_null(raw)).alias("raw_value"),
+            F.when(lost, trim_to_null(raw)).alias("raw_value"),
         )
 
     values = F.inline(F.array(*map(checked, layout.require_valid())))
-    return table.select(*map(column, keep), values).where(F.col("raw_value").isNotNull())
+    return table.select(*map(quoted, keep), values).where(F.col("raw_value").isNotNull())

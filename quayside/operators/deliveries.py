@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import count_fields
-from quayside.functions.text import is_blank, lower, trim
+from quayside.functions.delimited import QUOTE, count_fields
+from quayside.functions.padding import is_blank, trim
+from quayside.functions.text import lower
 from quayside.layout import RECORD_FILTERS, Field
 from quayside.operators.ordering import with_line_positions
-from quayside.operators.records import found_fields, with_fields
+from quayside.operators.records import found_fields, with_column_once, with_fields
 from quayside.operators.sidecar_checks import FOLDER, own_layouts
 from quayside.sources.archive import LandingArchive, has_data_suffix, is_hidden
 
@@ -121,7 +122,7 @@ def record_type_census(archive: LandingArchive, record_filter: str) -> DataFrame
         .withColumns(
             {
                 "kept": raw == wanted,
-                "near_miss": (raw != wanted) & (lower(trim(raw)) == wanted.lower()),
+                "near_miss": (raw != wanted) & (lower(trim("raw_line_type")) == wanted.lower()),
             }
         )
     )
@@ -129,14 +130,18 @@ def record_type_census(archive: LandingArchive, record_filter: str) -> DataFrame
 
 def loaded_header_lines(archive: LandingArchive) -> DataFrame:
     """The well-formed lines that spell out their layout's field names, and so load as a row."""
-
-    def as_name(field: Column) -> Column:
-        return lower(trim(field))
-
-    # Nearly every line already fails on its first field, which spares it the full comparison.
-    starts_alike = as_name(F.get("fields", 0)) == F.get("picked", 0).column_name
-    is_header = F.transform("fields", as_name) == F.col("picked.column_name")
-    return archive.records().where(starts_alike & is_header).select("file_id", "line_no", *FOLDER)
+    line = F.col("line_text")
+    # Nearly every line already fails on its first field, and is never split.
+    starts_alike = lower(trim("start")) == F.get("picked", 0).column_name
+    candidates = with_column_once(
+        archive.table_lines(), "start", F.substring_index(line, archive.delimiter, 1)
+    ).where(starts_alike | line.startswith(QUOTE))
+    names = F.transform(F.expr(f"transform(fields, field -> {trim.sql('field')})"), lower)
+    return (
+        with_fields(candidates, archive.delimiter)
+        .where(names == F.col("picked.column_name"))
+        .select("file_id", "line_no", *FOLDER)
+    )
 
 
 def detect_delimiter(archive: LandingArchive) -> DataFrame:
@@ -150,7 +155,7 @@ def detect_delimiter(archive: LandingArchive) -> DataFrame:
     )
     counts = (
         archive.lines_of(files)
-        .where(~is_blank(line))
+        .where(~is_blank("line_text"))
         .groupBy("file_id", *FOLDER)
         .agg(F.count("*").alias("nonblank_lines"), *fits)
     )
@@ -165,6 +170,29 @@ def detect_delimiter(archive: LandingArchive) -> DataFrame:
     )
 
 
+def overlapping_files(archive: LandingArchive) -> DataFrame:
+    """How many of each data file's lines an earlier file of its folder has already delivered.
+
+    This finds the partial reloads that :func:`resent_files` doesn't. A line is credited to the
+    first file that held it, so a much-repeated line makes no pairs. Blank lines don't count.
+    """
+    files = archive.data_files.select("file_id", "landed_at", *FOLDER)
+    same_text = [*FOLDER, "line_text"]
+    first_file = F.first("file_id").over(
+        Window.partitionBy(*same_text).orderBy("landed_at", "file_id")
+    )
+    return (
+        archive.lines_of(files)
+        .where(~is_blank("line_text"))
+        .groupBy(*same_text, "landed_at", "file_id")
+        .count()
+        .withColumn("earlier_file_id", first_file)
+        .where(F.col("file_id") != F.col("earlier_file_id"))
+        .groupBy("file_id", *FOLDER, "earlier_file_id")
+        .agg(F.sum("count").alias("repeated_lines"))
+    )
+
+
 def _summed_words(digest: str) -> Column:
     """Add up hexadecimal digests as three 60-bit words, in sums too wide ever to overflow."""
     words = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16, 31))

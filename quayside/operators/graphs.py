@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import column
+from quayside.functions.expressions import column
 from quayside.operators.joins import fixed_row_bytes, lookup_join
 from quayside.sources.scratch import ScratchTable
 

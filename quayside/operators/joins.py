@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from quayside.functions.text import column
+from quayside.functions.expressions import column, quoted
+from quayside.sources.tables import small_table
 
 # The session setting for the largest lookup table that is broadcast, and its default.
 BROADCAST_BYTES_SETTING = "spark.quayside.broadcastBytes"
@@ -61,6 +62,15 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def join_listed(
+    rows: DataFrame, listed: Sequence[Sequence], schema: StructType | str, keys: Sequence[str]
+) -> DataFrame:
+    """An inner :func:`lookup_join` with rows that are held in Python, and measured there."""
+    lookup = small_table(rows.sparkSession, listed, schema)
+    size = len(listed) * fixed_row_bytes(lookup) + len(repr(listed).encode())
+    return lookup_join(rows, lookup, keys, "inner", size)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -87,6 +97,6 @@ def salted_join(
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``. A task sends on one row per key."""
     others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*map(column, others)), F.struct(*map(column, order)))
-    grouped = rows.groupBy(*map(column, keys)).agg(last.alias("_last"))
-    return grouped.select(*map(column, keys), "_last.*").select(*map(column, rows.columns))
+    last = F.max_by(F.struct(*map(quoted, others)), F.struct(*map(quoted, order)))
+    grouped = rows.groupBy(*map(quoted, keys)).agg(last.alias("_last"))
+    return grouped.select(*map(quoted, keys), "_last.*").select(*map(quoted, rows.columns))

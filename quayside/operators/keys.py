@@ -5,18 +5,19 @@ from __future__ import annotations
 import functools
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import to_long
-from quayside.functions.text import column, trim_to_null
+from quayside.functions.expressions import column, quoted
+from quayside.functions.padding import trim_to_null
 from quayside.operators.joins import last_per_key, lookup_join
 from quayside.operators.records import with_column_once
 from quayside.sources.archive import LandingArchive
 
 
 def _with_key(raw: DataFrame, text_column: str, name: str) -> DataFrame:
-    return with_column_once(raw, name, to_long(column(text_column))).where(column(name).isNotNull())
+    return with_column_once(raw, name, to_long(quoted(text_column))).where(column(name).isNotNull())
 
 
 def key_values(archive: LandingArchive, field_names: Collection[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def orphan_keys(archive: LandingArchive, registers: Mapping[str, Sequence[DataFr
         DataFrame.union,
         (
             register.select(
-                F.lit(name.lower()).alias("column_name"), to_long(column(name)).alias("key_value")
+                F.lit(name.lower()).alias("column_name"), to_long(quoted(name)).alias("key_value")
             )
             for name, tables in registers.items()
             for register in tables
@@ -63,7 +64,7 @@ def current_holders(key: str, registers: Sequence[tuple[str, DataFrame, str]]) -
                 F.lit(-rank).alias("preference"),
                 "record_no",
                 F.lit(kind).alias("holder_kind"),
-                trim_to_null(column(name)).alias("holder_name"),
+                trim_to_null(quoted(name)).alias("holder_name"),
             )
             for rank, (kind, register, name) in enumerate(registers)
         ),
@@ -77,3 +78,24 @@ def attach_holders(
 ) -> DataFrame:
     """Add each row's holder, as :func:`current_holders` picks it. No row is lost or multiplied."""
     return lookup_join(rows, current_holders(key, registers), [key])
+
+
+def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that were sent more than once with different contents.
+
+    ``differing_columns`` names the columns, separated by commas, on which a key's rows disagree;
+    null differs from any value. Only each column's extremes are kept, so a key may have any number
+    of rows. Rows without a key are left out.
+    """
+
+    def if_it_differs(name: str) -> Column:
+        values = quoted(name)
+        sometimes_null = F.count(values).between(1, F.count("*") - 1)
+        return F.when((F.min(values) != F.max(values)) | sometimes_null, name)
+
+    differing = F.concat_ws(",", *(if_it_differs(name) for name in rows.columns if name != key))
+    return (
+        rows.groupBy(quoted(key))
+        .agg(F.count(quoted(key)).alias("row_count"), differing.alias("differing_columns"))
+        .where("row_count > 1 AND differing_columns != ''")
+    )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
-from quayside.functions.text import is_blank
+from quayside.functions.padding import is_blank
 from quayside.sources.archive import LandingArchive
 
 # A line's tokens are what stays the same from record to record: codes in capitals, the first two
@@ -31,7 +31,7 @@ _TOKEN_BUCKETS = 2**14
 def labelled_lines(archive: LandingArchive) -> DataFrame:
     """The lines of all data files that aren't blank, labelled with their folder's table."""
     lines = archive.lines_of(archive.data_files.select("file_id", "table_name"))
-    return lines.where(~is_blank(F.col("line_text")))
+    return lines.where(~is_blank("line_text"))
 
 
 def train_line_classifier(lines: DataFrame) -> PipelineModel:
@@ -55,3 +55,14 @@ def train_line_classifier(lines: DataFrame) -> PipelineModel:
 def predict_tables(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Add ``predicted_table`` to any DataFrame with a ``line_text``, without a shuffle."""
     return model.transform(lines).select(*lines.columns, "predicted_table")
+
+
+def misfiled_files(predictions: DataFrame) -> DataFrame:
+    """The files in which more than half of the lines are predicted to belong to one other table."""
+    votes = predictions.groupBy("file_id", "table_name", "predicted_table").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_id"))
+    return (
+        votes.withColumn("share", share)
+        .where((F.col("share") > 0.5) & (F.col("predicted_table") != F.col("table_name")))
+        .withColumnRenamed("count", "predicted_lines")
+    )

@@ -7,38 +7,41 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import (
+    CONVERSIONS,
     canonical_text,
-    convert,
     fails,
     is_finite,
     loads_as_null,
     rolls_over,
     to_date,
+    to_double,
 )
-from quayside.functions.text import is_blank, trim
-from quayside.operators.records import with_fields
+from quayside.functions.padding import is_blank, trim
+from quayside.operators.records import with_column_once, with_fields
 from quayside.operators.sidecar_checks import FOLDER
 from quayside.sources.archive import LandingArchive
 
 COLUMN = ["table_name", "column_name"]
 
+# Control and format characters, spaces other than the plain one, and the mark of a failed decoding.
+_INVISIBLE = r"[^ -~](?<=[\p{Cc}\p{Cf}\p{Z}\uFFFD])"
+
 
 def parse_failures(archive: LandingArchive) -> DataFrame:
     """One row per value that isn't blank and that the load turns into null."""
-    raw, conversion = F.col("raw"), F.col("conversion")
     return (
         archive.cells(lambda field: field.can_fail)
-        .where(fails(raw, conversion))
+        .where(fails("raw", "conversion"))
         .select(
             "file_id",
             "line_no",
             *COLUMN,
-            conversion.alias("field_type"),
-            trim(raw).alias("raw_value"),
+            F.col("conversion").alias("field_type"),
+            trim("raw").alias("raw_value"),
         )
     )
 
@@ -57,59 +60,61 @@ def top_failing_values(failures: DataFrame, limit: int) -> DataFrame:
 
 def rolled_over_dates(archive: LandingArchive) -> DataFrame:
     """One row per impossible date, such as February 30, that the load turns into another day."""
-    raw = F.col("raw")
     return (
         archive.cells(lambda field: field.conversion == "date")
-        .where(rolls_over(raw))
+        .where(rolls_over("raw"))
         .select(
             "file_id",
             "line_no",
             *COLUMN,
-            trim(raw).alias("raw_value"),
-            to_date(raw).alias("loaded_date"),
+            trim("raw").alias("raw_value"),
+            to_date("raw").alias("loaded_date"),
         )
     )
 
 
 def with_typed_values(cells: DataFrame) -> DataFrame:
     """Add ``string``, ``long``, ``double`` and ``date``; the one of a cell's type has its value."""
-    raw, conversion = F.col("raw"), F.col("conversion")
+    conversion = F.col("conversion")
     types = ("string", "long", "double", "date")
     return cells.withColumns(
-        {name: F.when(conversion == name, convert(raw, name)) for name in types}
+        {name: F.when(conversion == name, CONVERSIONS[name]("raw")) for name in types}
     )
 
 
 def column_profile(archive: LandingArchive) -> DataFrame:
     """Each column's range, and its values counted as blank, unsupported, failed or loaded."""
-    raw = F.col("raw")
-    finite = F.when(is_finite(F.col("double")), F.col("double"))
+    finite = F.when(is_finite("double"), F.col("double"))
     loaded = F.count("string") + F.count("long") + F.count("double") + F.count("date")
-    blank = F.count_if(is_blank(raw))
-    lost = F.count("*") - blank - loaded
-    unsupported = F.col("conversion") == "unsupported"
-    counts = {
-        "blank_values": blank,
-        "unsupported_values": F.when(unsupported, lost),
-        "failed_values": F.when(~unsupported, lost),
-        "loaded_values": loaded,
+    blank = F.count_if(is_blank("raw"))
+    extremes = {
+        "min_long": F.min("long"),
+        "max_long": F.max("long"),
+        "min_double": F.min(finite),
+        "max_double": F.max(finite),
+        "min_date": F.min("date"),
+        "max_date": F.max("date"),
+        "max_length": F.max(F.length("string")),
     }
     profile = (
         with_typed_values(archive.cells())
-        .groupBy(*COLUMN, "conversion")
+        .groupBy("column_no")
         .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.min("long").alias("min_long"),
-            F.max("long").alias("max_long"),
-            F.min(finite).alias("min_double"),
-            F.max(finite).alias("max_double"),
-            F.min("date").alias("min_date"),
-            F.max("date").alias("max_date"),
-            F.max(F.length("string")).alias("max_length"),
+            blank.alias("blank_values"),
+            loaded.alias("loaded_values"),
+            (F.count("*") - blank - loaded).alias("lost"),
+            *(extreme.alias(name) for name, extreme in extremes.items()),
         )
-        .drop("conversion")
     )
-    return archive.columns().join(profile, COLUMN, "left").fillna(0, list(counts))
+    unsupported, lost = F.col("conversion") == "unsupported", F.col("lost")
+    counts = ["blank_values", "unsupported_values", "failed_values", "loaded_values"]
+    return (
+        archive.for_every_column(profile)
+        .withColumn("unsupported_values", F.when(unsupported, lost))
+        .withColumn("failed_values", F.when(~unsupported, lost))
+        .select(*COLUMN, "field_type", *counts, *extremes)
+        .fillna(0, counts)
+    )
 
 
 def null_rate_drift(
@@ -121,13 +126,13 @@ def null_rate_drift(
     """
     per_file = (
         archive.cells()
-        .groupBy("file_id", *COLUMN)
+        .groupBy("file_id", "column_no")
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(loads_as_null(F.col("raw"), F.col("conversion"))).alias("nulls"),
+            F.count_if(loads_as_null("raw", "conversion")).alias("nulls"),
         )
     )
-    all_files = Window.partitionBy(*COLUMN)
+    all_files = Window.partitionBy("column_no")
     compared = per_file.withColumns(
         {f"other_{name}": F.sum(name).over(all_files) - F.col(name) for name in ("rows", "nulls")}
     )
@@ -136,10 +141,11 @@ def null_rate_drift(
         for name in ("rows", "nulls", "other_rows", "other_nulls")
     )
     excess = (nulls * other_rows - other_nulls * rows) * min_excess.denominator
-    return compared.where(
+    drifted = compared.where(
         (F.least("rows", "other_rows") >= min_rows)
         & (excess >= rows * other_rows * min_excess.numerator)
-    ).select(
+    )
+    return archive.name_columns(drifted).select(
         "file_id",
         *COLUMN,
         F.col("rows").alias("loaded_rows"),
@@ -150,12 +156,9 @@ def null_rate_drift(
 
 def duplicate_rows_report(archive: LandingArchive) -> DataFrame:
     """Per table, how many of the loaded rows are repeats once their values are converted."""
-
-    def value(field: Column) -> Column:
-        return canonical_text(F.get("fields", field.position), field.conversion)
-
+    value = canonical_text.sql("fields[field.position]", "field.conversion")
     # No value is empty or holds a line feed, so this text is equal exactly when the rows are.
-    row = F.array_join(F.transform("picked", value), "\n", "")
+    row = F.array_join(F.expr(f"transform(picked, field -> {value})"), "\n", "")
     different_rows = (
         archive.records()
         .select("table_name", "file_id", row.alias("row"))
@@ -183,15 +186,14 @@ def infer_missing_layouts(
     """
     candidates = ("long", "double", "date")
     files = archive.data_files.join(archive.sidecars, FOLDER, "anti").select("file_id", *FOLDER)
-    raw = F.col("raw")
     tallies = (
         with_fields(archive.lines_of(files), archive.delimiter)
         .select(*FOLDER, F.size("fields").alias("width"), F.posexplode("fields").alias("at", "raw"))
         .groupBy(*FOLDER, "width", "at")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(~is_blank(raw)).alias("filled_values"),
-            *(F.count(convert(raw, name)).alias(name) for name in candidates),
+            F.count_if(~is_blank("raw")).alias("filled_values"),
+            *(F.count(CONVERSIONS[name]("raw")).alias(name) for name in candidates),
         )
     )
     filled = F.col("filled_values")
@@ -211,3 +213,40 @@ def infer_missing_layouts(
             (filled - fitting).alias("failing_values"),
         )
     )
+
+
+def invisible_characters(archive: LandingArchive) -> DataFrame:
+    """Per column and ``code_point``, the values in which an invisible character survives trimming.
+
+    Such a value looks right but fails to convert, or loads as text that equals no other.
+    """
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(_INVISIBLE), 0))
+    counts = (
+        with_column_once(archive.cells(), "text", trim("raw"))
+        .select("column_no", "file_id", F.explode(found).alias("character"))
+        .groupBy("column_no", F.ascii("character").alias("code_point"))
+        .agg(F.count("*").alias("value_count"), F.count_distinct("file_id").alias("file_count"))
+    )
+    return archive.name_columns(counts).select(*COLUMN, "code_point", "value_count", "file_count")
+
+
+def control_totals(archive: LandingArchive) -> DataFrame:
+    """Each data file's sum of every double column, to check against what its sender booked.
+
+    Amounts are added as decimals of six places, so a total doesn't depend on the order of rows.
+    ``summed_rows`` leaves out nulls, NaN, infinities and amounts of 10 ** 18 or more.
+    """
+    amount = to_double("raw").try_cast("decimal(24, 6)")
+    totals = (
+        archive.cells(lambda field: field.conversion == "double")
+        .select("file_id", "column_no", amount.alias("amount"))
+        .groupBy("file_id", "column_no")
+        .agg(
+            F.count("*").alias("loaded_rows"),
+            F.count("amount").alias("summed_rows"),
+            F.sum("amount").cast("double").alias("total"),
+        )
+    )
+    return archive.name_columns(totals).select(
+        "file_id", *COLUMN, "loaded_rows", "summed_rows", "total"
+    )

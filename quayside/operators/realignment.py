@@ -3,6 +3,9 @@
 The well-formed lines teach how common each *shape* of value is in each column. A repair's cost is
 how surprising the shapes are where it puts them, plus a cost for the kind of damage it assumes.
 Costs are negative natural logarithms of probabilities, and the cheapest repair wins.
+
+An *edit* replaces ``removed`` fields from position ``at`` by ``values``. Fields before it stay in
+their columns, and those after it shift by the line's ``surplus`` of fields.
 """
 
 from __future__ import annotations
@@ -13,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import fails
-from quayside.functions.delimited import join_fields
-from quayside.functions.text import trim
+from quayside.functions.delimited import ends_inside_quotes, join_fields
+from quayside.functions.expressions import SqlExpression
+from quayside.functions.padding import trim
 from quayside.operators.joins import lookup_join
 from quayside.operators.records import found_fields, with_column_once, with_fields
 from quayside.sources.archive import LandingArchive
@@ -30,113 +34,153 @@ DAMAGE_COSTS = {
     "inserted_delimiter": 0.0,
 }
 
-# Lengths are told apart up to this; all longer values count as free text.
+# All values longer than this have one shape: free text.
 _EXACT_LENGTHS = 32
+# The cost of a shape that a column has never had, and what it adds not to fit the column's type.
 _UNSEEN_COST = -math.log(1e-5)
+_MISFIT_COST = -math.log(0.1)
+# A repair that costs this much more than another has a thousandth of its probability.
+_NEGLIGIBLE_COST = -math.log(1e-3)
 
 
-def _shape(text: Column, conversion: Column) -> Column:
+@SqlExpression
+def _shape(text: str, conversion: str) -> str:
     """A trimmed value's length, the kinds of character at its ends, and whether it fits its type.
 
     A number's first significant digit is kept, since identifiers tend to have their own ranges.
-    There are only a few thousand shapes, which bounds the size of a column's model.
+    There are only a few thousand shapes, which bounds the size of a column's model. Those of values
+    that don't fit are negative.
     """
-
-    def kind(code: Column) -> Column:
-        return F.width_bucket(code, F.lit(ord(" ")), F.lit(ord("`")), F.lit(2))
-
-    first = F.ascii(F.ltrim(text, F.lit("+-0")))
-    last = F.ascii(F.substring(text, -1, 1))
-    return F.hash(
-        F.least(F.length(text), F.lit(_EXACT_LENGTHS + 1)),
-        F.when(first <= ord("9"), first).otherwise(-kind(first)),
-        F.when(last.between(ord("0"), ord("9")), -1).otherwise(kind(last)),
-        fails(text, conversion),
-    )
+    first, last = f"ascii(ltrim('+-0', {text}))", f"right({text}, 1)"
+    outline = f"""1 + 1000 * length({text})
+        + 4 * CASE WHEN {text} >= 'a' THEN 66 WHEN {text} >= 'A' THEN 65 ELSE least({first}, 64) END
+        + CASE WHEN {last} < '0' THEN 0 WHEN {last} <= '9' THEN 1 ELSE int({last} >= 'a') + 2 END"""
+    return f"""if(length({text}) > {_EXACT_LENGTHS},
+        if({conversion} = 'string', 0, -1),
+        if({fails.sql(text, conversion)}, -1, 1) * ({outline}))"""
 
 
 def learn_shapes(archive: LandingArchive) -> DataFrame:
     """Per ``table_name``, ``shape_costs``: a map from shape to cost for each column in order."""
     counts = (
-        with_column_once(archive.cells(), "text", trim(F.col("raw")))
-        .groupBy("table_name", "position", _shape(F.col("text"), F.col("conversion")).alias("shape"))
+        with_column_once(archive.cells(), "text", trim("raw"))
+        .groupBy("column_no", _shape("text", "conversion").alias("shape"))
         .count()
     )
-    per_column = counts.groupBy("table_name", "position").agg(
+    per_column = counts.groupBy("column_no").agg(
         F.map_from_entries(F.collect_list(F.struct("shape", "count"))).alias("counts"),
         F.sum("count").alias("total"),
     )
     costs = F.transform_values(
         "counts", lambda _, count: F.least(-F.log(count / F.col("total")), F.lit(_UNSEEN_COST))
     )
-    by_position = F.array_sort(
-        F.collect_list(F.struct("position", costs.alias("costs"))),
-        lambda left, right: left.position - right.position,
+    in_order = F.array_sort(
+        F.collect_list(F.struct("column_no", costs.alias("costs"))),
+        lambda left, right: left.column_no - right.column_no,
     )
-    return per_column.groupBy("table_name").agg(by_position.costs.alias("shape_costs"))
+    per_table = archive.name_columns(per_column).groupBy("table_name")
+    return per_table.agg(in_order.costs.alias("shape_costs"))
+
+
+@SqlExpression
+def _trimmed(values: str) -> str:
+    return f"transform({values}, value -> {trim.sql('value')})"
+
+
+@SqlExpression
+def _costs(values: str, start: str) -> str:
+    """The cost of each of some values, if they fill the columns from position ``start`` on."""
+    shape = _shape.sql("text", f"get(picked, {start} + i).conversion")
+    shapes = f"transform({_trimmed.sql(values)}, (text, i) -> {shape})"
+    unseen = f"{_UNSEEN_COST}D + if(shape < 0, {_MISFIT_COST}D, 0)"
+    return f"transform({shapes}, (shape, i) -> nvl(get(shape_costs, {start} + i)[shape], {unseen}))"
 
 
-def _cost_in_column(raw: Column, position: Column) -> Column:
-    shape = _shape(trim(raw), F.get("picked", position).conversion)
-    return F.coalesce(F.get("shape_costs", position)[shape], F.lit(_UNSEEN_COST))
+@SqlExpression
+def _total(costs: str) -> str:
+    return f"aggregate({costs}, 0D, (total, cost) -> total + cost)"
 
 
-def _total(costs: Column) -> Column:
-    return F.aggregate(costs, F.lit(0.0), lambda total, cost: total + cost)
+def _cost_around(at: str, removed: str) -> str:
+    before = f"slice(staying_costs, 1, {at})"
+    after = f"slice(shifted_costs, {at} + {removed} + 1, size(fields))"
+    return _total.sql(f"concat({before}, {after})")
 
 
-def _edits_at(at: Column, delimiter: str) -> Column:
-    """The repairs that replace ``removed`` fields from position ``at`` by ``values``."""
-    surplus = F.col("surplus")
-    field = F.get("fields", at)
+@SqlExpression
+def _priced(edits: str) -> str:
+    placed = _total.sql(_costs.sql("edit.values", "edit.at"))
+    # An inserted field was either empty or lost with its value, whichever is more likely.
+    own = f"""least({placed} + if(edit.removed = 0, 0, edit.damage_cost),
+        if(edit.removed = 0, edit.damage_cost, NULL))"""
+    cost = f"{_cost_around('edit.at', 'edit.removed')} + {own}"
+    return f"transform({edits}, edit -> struct({cost} AS cost, edit))"
+
+
+def _edit(repair: str, at: Column, removed: Column | int, *values: Column) -> Column:
+    return F.struct(
+        F.lit(repair).alias("repair"),
+        F.lit(DAMAGE_COSTS[repair]).alias("damage_cost"),
+        at.alias("at"),
+        F.lit(removed).alias("removed"),
+        F.array(*values).cast("array<string>").alias("values"),
+    )
+
+
+def _edits_of_whole_fields(at: Column, delimiter: str) -> Column:
+    """The edits at one position that insert, drop or join fields."""
+    surplus, width = F.col("surplus"), F.col("width")
     run = F.slice("fields", at + 1, surplus + 1)
     surplus_is_empty = F.array_join(F.slice("fields", at + 1, surplus), "") == ""
+    run_has_ends = (F.get("fields", at) != "") & (F.get("fields", at + surplus) != "")
     # In a row of empty fields every place is the same, so only the first is tried.
     follows_value = ~F.get("fields", at - 1).eqNullSafe("")
-
-    def edit(repair: str, removed: Column | int, *values: Column) -> Column:
-        return F.struct(
-            F.lit(repair).alias("repair"),
-            F.lit(DAMAGE_COSTS[repair]).alias("damage_cost"),
-            at.alias("at"),
-            F.lit(removed).alias("removed"),
-            F.array(*values).cast("array<string>").alias("values"),
-        )
-
     narrowing = F.array(
-        F.when(surplus_is_empty & follows_value, edit("removed_empty_fields", surplus)),
-        F.when(~surplus_is_empty & (at == F.col("width")), edit("dropped_last_fields", surplus)),
-        F.when(
-            at < F.col("width"), edit("quoted_delimiter", surplus + 1, F.array_join(run, delimiter))
-        ),
-        F.when(
-            (field != "") & (F.get("fields", at + surplus) != ""),
-            edit("removed_delimiter", surplus + 1, F.array_join(run, "")),
-        ),
+        F.when(surplus_is_empty & follows_value, _edit("removed_empty_fields", at, surplus)),
+        F.when(~surplus_is_empty & (at == width), _edit("dropped_last_fields", at, surplus)),
+        F.when(at < width, _edit("quoted_delimiter", at, surplus + 1, F.array_join(run, delimiter))),
+        F.when(run_has_ends, _edit("removed_delimiter", at, surplus + 1, F.array_join(run, ""))),
     )
-    # A cut with free text on both sides leaves no trace in the shapes, so it can't be located.
-    length = F.length(field)
-    near_an_end = F.sequence(F.lit(1), F.least(length - 1, F.lit(_EXACT_LENGTHS)))
-    cuts = F.array_union(near_an_end, F.transform(near_an_end, lambda cut: length - cut))
-    splitting = F.transform(
-        F.when(length > 1, cuts).otherwise(F.array()),
-        lambda cut: edit("inserted_delimiter", 1, F.left(field, cut), F.substr(field, cut + 1)),
-    )
-    padding = F.when(follows_value, edit("inserted_empty_field", 0, F.lit("")))
-    widening = F.array_append(splitting, padding)
+    widening = F.array(F.when(follows_value, _edit("inserted_empty_field", at, 0, F.lit(""))))
     return F.array_compact(F.when(surplus > 0, narrowing).otherwise(widening))
 
 
-def _edit_cost(edit: Column) -> Column:
-    """Fields before the edit stay in their columns, and those after it shift by the surplus."""
-    placed = _total(F.transform(edit["values"], lambda raw, i: _cost_in_column(raw, edit.at + i)))
-    # An inserted field was either empty or lost with its value, whichever is more likely.
-    own_cost = F.when(edit.removed == 0, F.least(placed, edit.damage_cost)).otherwise(
-        placed + edit.damage_cost
+def _cuts(at: Column) -> Column:
+    """The edits that cut one field in two.
+
+    All cuts with free text on both sides cost the same, so the outermost two stand for the rest.
+    """
+    text = F.get("texts", at)
+    length = F.length(text)
+    near_an_end = F.sequence(F.lit(1), F.least(length - 1, F.lit(_EXACT_LENGTHS + 1)))
+    places = F.array_union(near_an_end, F.transform(near_an_end, lambda place: length - place))
+    return F.transform(
+        F.when(length > 1, places).otherwise(F.array()),
+        lambda place: _edit(
+            "inserted_delimiter", at, 1, F.left(text, place), F.substr(text, place + 1)
+        ),
     )
-    before = F.slice("staying_costs", 1, edit.at)
-    after = F.slice("shifted_costs", edit.at + edit.removed + 1, F.size("fields"))
-    return _total(before) + own_cost + _total(after)
+
+
+def _with_repairs(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Add ``repairs``, the edits worth considering with their costs, and the ``best`` of them."""
+    places = F.sequence(F.lit(0), F.least(F.size("fields"), "width"))
+    # Cuts are many, but none of them can win if the fields around it already fit too badly.
+    can_win = f"{_cost_around('at', '1')} < array_min(repairs.cost) + {_NEGLIGIBLE_COST}D"
+    worth_cutting = F.expr(f"filter(sequence(0, size(fields) - 1), at -> surplus < 0 AND {can_win})")
+    steps = [
+        ("texts", _trimmed("fields")),
+        ("staying_costs", _costs("fields", "0")),
+        ("shifted_costs", _costs("fields", "-surplus")),
+        ("edits", F.flatten(F.transform(places, lambda at: _edits_of_whole_fields(at, delimiter)))),
+        ("repairs", _priced("edits")),
+        ("edits", F.flatten(F.transform(worth_cutting, _cuts))),
+        ("repairs", F.concat("repairs", _priced("edits"))),
+        ("best", F.array_min("repairs")),
+    ]
+    for name, value in steps:
+        lines = with_column_once(lines, name, value)
+    return lines
 
 
 def realign_malformed_lines(archive: LandingArchive) -> DataFrame:
@@ -145,41 +189,41 @@ def realign_malformed_lines(archive: LandingArchive) -> DataFrame:
     ``repaired_line`` is well-formed. ``repair`` says what was done and ``column_name`` where, null
     standing for the end of the line. ``confidence`` is the repair's share of the probability of all
     that were considered, and ``failed_values`` counts its values that still don't fit their type.
-    Lines that lack more fields are torn rather than misaligned, and stay in quarantine.
+
+    Lines that lack more fields are torn rather than misaligned, and those that end inside a quote
+    are the start of a record for :mod:`.recovery`. Both stay in quarantine.
     """
     shapes = ScratchTable(learn_shapes(archive), "value-shapes").rows
     surplus = found_fields(archive.delimiter) - F.col("width")
-    lines = with_column_once(archive.table_lines(), "surplus", surplus)
-    lines = lines.where((F.col("surplus") > 0) | (F.col("surplus") == -1))
+    lines = (
+        with_column_once(archive.table_lines(), "surplus", surplus)
+        .where("surplus > 0 OR surplus = -1")
+        .where(~ends_inside_quotes(F.col("line_text"), archive.delimiter))
+    )
     # Such lines come in runs, from one sender, and each takes far more work than a sound one.
     lines = lines.repartition(archive.spark.sparkContext.defaultParallelism, "file_id", "line_no")
     lines = with_fields(lookup_join(lines, shapes, ["table_name"]), archive.delimiter)
 
-    for name, shift in (("staying_costs", 0), ("shifted_costs", F.col("surplus"))):
-        costs = F.transform("fields", lambda raw, i: _cost_in_column(raw, i - shift))
-        lines = with_column_once(lines, name, costs)
-    places = F.sequence(F.lit(0), F.least(F.size("fields"), "width"))
-    edits = F.flatten(F.transform(places, lambda at: _edits_at(at, archive.delimiter)))
-    priced = F.transform(edits, lambda it: F.struct(_edit_cost(it).alias("cost"), it.alias("edit")))
-    lines = with_column_once(lines, "priced", priced)
-    lines = with_column_once(lines, "best", F.array_min("priced"))
-
     best = F.col("best.edit")
     repaired = F.concat(
         F.slice("fields", 1, best.at),
         best["values"],
         F.slice("fields", best.at + best.removed + 1, F.size("fields")),
     )
-    odds = F.transform("priced.cost", lambda cost: F.exp(F.col("best.cost") - cost))
-    failing = F.filter(repaired, lambda raw, i: fails(raw, F.get("picked", i).conversion))
-    return lines.select(
-        "file_id",
-        "line_no",
-        "table_name",
-        "line_text",
-        join_fields(repaired, archive.delimiter).alias("repaired_line"),
-        best.repair.alias("repair"),
-        F.get("picked", best.at).column_name.alias("column_name"),
-        (1 / _total(odds)).alias("confidence"),
-        F.size(failing).alias("failed_values"),
+    odds = _total("transform(repairs.cost, other -> exp(best.cost - other))")
+    failing = f"filter(repaired, (raw, i) -> {fails.sql('raw', 'picked[i].conversion')})"
+    return (
+        _with_repairs(lines, archive.delimiter)
+        .withColumn("repaired", repaired)
+        .select(
+            "file_id",
+            "line_no",
+            "table_name",
+            "line_text",
+            join_fields(F.col("repaired"), archive.delimiter).alias("repaired_line"),
+            best.repair.alias("repair"),
+            F.get("picked", best.at).column_name.alias("column_name"),
+            (1 / odds).alias("confidence"),
+            F.size(F.expr(failing)).alias("failed_values"),
+        )
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quayside.errors import LayoutError
 from quayside.functions.delimited import DEFAULT_DELIMITER, count_fields, split_fields
-from quayside.functions.text import is_blank, null_if_empty
+from quayside.functions.expressions import quoted
+from quayside.functions.padding import is_blank
 from quayside.layout import Layout
 from quayside.operators.cleaning import clean_table, filter_record_type
 
@@ -29,17 +30,24 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def found_fields(delimiter: str = DEFAULT_DELIMITER) -> Column:
     """The number of fields in ``line_text``, or null if the line is blank."""
-    line = F.col("line_text")
-    return F.when(~is_blank(line), count_fields(line, delimiter))
+    return F.when(~is_blank("line_text"), count_fields(F.col("line_text"), delimiter))
 
 
 def with_fields(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
     """Add ``fields``, the array of the line's unquoted fields. It is empty for a blank line."""
-    line = F.col("line_text")
-    fields = F.when(is_blank(line), F.array()).otherwise(split_fields(line, delimiter))
+    split = split_fields(F.col("line_text"), delimiter)
+    fields = F.when(is_blank("line_text"), F.array()).otherwise(split)
     return with_column_once(lines, "fields", fields)
 
 
+def _well_formed(lines: DataFrame, layout: Layout, keep: Sequence[str], value: str) -> DataFrame:
+    """The lines whose ``fields`` fit the layout. ``value`` is SQL for the field at an index."""
+    if taken := sorted(set(keep).intersection(layout.require_valid().column_names)):
+        raise LayoutError(f"{layout.origin} declares {', '.join(taken)}, which this job adds")
+    values = (f"{value.format(i)} AS {quoted(field.name)}" for i, field in enumerate(layout))
+    return lines.where(f"size(fields) = {layout.width}").selectExpr(*map(quoted, keep), *values)
+
+
 def drop_malformed(
     lines: DataFrame, layout: Layout, delimiter: str = DEFAULT_DELIMITER, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -47,12 +55,15 @@ def drop_malformed(
 
     Empty fields are null. The columns named in ``keep`` come first.
     """
-    if taken := sorted(set(keep).intersection(layout.require_valid().column_names)):
-        raise LayoutError(f"{layout.origin} declares {', '.join(taken)}, which this job adds")
-    fields = F.col("fields")
-    values = (null_if_empty(F.get(fields, i)).alias(field.name) for i, field in enumerate(layout))
-    well_formed = with_fields(lines, delimiter).where(F.size(fields) == layout.width)
-    return well_formed.select(*keep, *values)
+    return _well_formed(with_fields(lines, delimiter), layout, keep, "nullif(get(fields, {}), '')")
+
+
+def load_fields(
+    lines: DataFrame, layout: Layout, record_filter: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """As :func:`load_rows`, for lines that are already split into ``fields``."""
+    raw = _well_formed(lines, layout.require_filterable(record_filter), keep, "get(fields, {})")
+    return clean_table(filter_record_type(raw, record_filter), layout, keep)
 
 
 def load_rows(
@@ -63,5 +74,4 @@ def load_rows(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The typed table: drop blank and malformed lines, filter by record type, then clean."""
-    raw = drop_malformed(lines, layout.require_filterable(record_filter), delimiter, keep)
-    return clean_table(filter_record_type(raw, record_filter), layout, keep)
+    return load_fields(with_fields(lines, delimiter), layout, record_filter, keep)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.delimited import QUOTE, count_fields, ends_inside_quotes
 from quayside.functions.text import occurrences
+from quayside.operators.cleaning import clean_table
 from quayside.operators.ordering import with_line_positions, with_running_counts
 from quayside.operators.records import found_fields
 from quayside.sources.archive import LandingArchive
@@ -60,6 +61,20 @@ def recover_broken_records(archive: LandingArchive) -> DataFrame:
     )
 
 
+def load_recovered_records(archive: LandingArchive, table: str) -> DataFrame:
+    """A table's recovered records as the typed rows that its snapshot lacks, with their origin."""
+    layout = archive.layout(table)
+    origin = ["file_id", "first_line_no"]
+    positions = ", ".join(f"_{i} string" for i in range(layout.width))
+    fields = F.from_csv("record_text", positions, {"sep": archive.delimiter, "escape": QUOTE})
+    raw = (
+        recover_broken_records(archive.only(table))
+        .select(*origin, F.inline(F.array(fields)))
+        .toDF(*origin, *(field.name for field in layout))
+    )
+    return clean_table(raw, layout, origin)
+
+
 def _spans(dropped: DataFrame) -> DataFrame:
     """Pair each start with its end, and keep the spans that can be one record.
 

@@ -25,20 +25,19 @@ SKETCH_BITS = 14
 
 def column_cardinality(archive: LandingArchive) -> DataFrame:
     """Each column's exact number of values, and an estimate of how many are different."""
-    values = [F.col("string"), F.col("long"), unsigned_zero(F.col("double")), F.col("date")]
+    values = [F.col("string"), F.col("long"), unsigned_zero("double"), F.col("date")]
     hashed = F.coalesce(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in values))
     estimates = (
         with_typed_values(archive.cells())
-        .select(*COLUMN, hashed.alias("hashed"))
-        .groupBy(*COLUMN)
+        .select("column_no", hashed.alias("hashed"))
+        .groupBy("column_no")
         .agg(
             F.count("hashed").alias("filled_values"),
             F.hll_sketch_estimate(F.hll_sketch_agg("hashed", SKETCH_BITS)).alias("estimate"),
         )
     )
     return (
-        archive.columns()
-        .join(estimates, COLUMN, "left")
+        archive.for_every_column(estimates)
         .select(
             *COLUMN, "filled_values", F.least("estimate", "filled_values").alias("distinct_estimate")
         )
@@ -53,8 +52,8 @@ def numeric_quantiles(
     cells = archive.cells(lambda field: field.conversion == "double")
     shares = [point / 100 for point in percent_points]
     return (
-        with_column_once(cells, "value", to_double(F.col("raw")))
-        .where(is_finite(F.col("value")))
+        with_column_once(cells, "value", to_double("raw"))
+        .where(is_finite("value"))
         .groupBy("source", *COLUMN)
         .agg(
             F.lit(list(percent_points)).alias("percent_point"),

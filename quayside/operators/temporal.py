@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions import temporal
 from quayside.functions.convert import to_long
-from quayside.functions.text import column
+from quayside.functions.expressions import quoted
 from quayside.operators.cleaning import replace_columns
 
 Target = Literal["date", "timestamp"]
@@ -27,17 +28,18 @@ def iso_to_temporal(
     """Convert ISO date text in place. Invalid text fails the query or, if not strict, is null."""
     parse = temporal.strict_iso_date if strict else temporal.iso_date
     finish = _finish(to)
-    return replace_columns(table, columns, lambda text: finish(parse(text)))
+    return replace_columns(table, columns, lambda name: finish(parse(F.col(name))))
 
 
 def parts_to_temporal(
     table: DataFrame, year: str, month: str, day: str, name: str, to: Target = "date"
 ) -> DataFrame:
     """Add column ``name``: the day that three text or integer columns name, or null if none."""
-    parts = (to_long(column(part).cast("string")) for part in (year, month, day))
+    parts = (to_long(f"string({quoted(part)})") for part in (year, month, day))
     return table.withColumn(name, _finish(to)(temporal.date_from_parts(*parts)))
 
 
 def convert_date_timestamp(table: DataFrame, columns: Iterable[str], to: Target) -> DataFrame:
     """Narrow timestamps to their calendar day, or widen dates to their midnight, in place."""
-    return replace_columns(table, columns, _finish(to))
+    finish = _finish(to)
+    return replace_columns(table, columns, lambda name: finish(F.col(name)))

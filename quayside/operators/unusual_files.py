@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import fails, is_finite, to_double
-from quayside.functions.text import is_blank
+from quayside.functions.padding import is_blank
 from quayside.operators.records import with_fields
 from quayside.sources.archive import LandingArchive
 
@@ -52,12 +52,11 @@ def measure_files(archive: LandingArchive) -> DataFrame:
     lines = with_fields(archive.table_lines(), archive.delimiter)
     # A lost line has no cells, and is counted under a null column name.
     picked = F.inline_outer(F.when(F.size("fields") == F.col("width"), F.col("picked")))
-    raw, conversion, amount = F.get("fields", "position"), F.col("conversion"), F.col("amount")
     per_cell = {
-        "blank_share": is_blank(raw).cast("double"),
-        "failed_share": fails(raw, conversion).cast("double"),
-        "log_length": F.log(F.length(F.trim(raw))),
-        "log_amount": F.when(is_finite(amount), F.log1p(F.abs(amount))),
+        "blank_share": is_blank("raw").cast("double"),
+        "failed_share": fails("raw", "conversion").cast("double"),
+        "log_length": F.log(F.length(F.trim("raw"))),
+        "log_amount": F.when(is_finite("amount"), F.log1p(F.abs("amount"))),
     }
     column_name = F.col("column_name")
     measures = (
@@ -66,7 +65,8 @@ def measure_files(archive: LandingArchive) -> DataFrame:
     )
     per_column = (
         lines.select("file_id", "fields", picked)
-        .withColumn("amount", F.when(conversion == "double", to_double(raw)))
+        .withColumn("raw", F.get("fields", "position"))
+        .withColumn("amount", F.when(F.col("conversion") == "double", to_double("raw")))
         .withColumns(per_cell)
         .groupBy("file_id", column_name)
         .agg(F.count("*").alias("lines"), F.array(*measures).alias("measures"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.temporal import folder_date
-from quayside.functions.text import column
+from quayside.functions.expressions import column
 from quayside.operators.joins import fixed_row_bytes, lookup_join
 from quayside.sources.tables import small_table
 

@@ -33,7 +33,7 @@ def ingest_gated(spark: SparkSession, config: IngestConfig, max_error_rate: Frac
     landing, snapshots = config.landing(spark), config.snapshots(spark)
 
     def judge_and_load(table: str, layout: Layout) -> tuple[int, int, bool]:
-        lines = landing.lines(table).select("line_text")
+        lines = landing.lines(table)
         seen = Observation()
         counted = lines.observe(seen, F.count("*").alias("lines"))
         row_count = load_rows(counted, layout, config.delimiter, config.record_filter).count()

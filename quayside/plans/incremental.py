@@ -68,9 +68,13 @@ class IncrementalTable:
         typed = load_rows(lines, archive.layout(table), archive.delimiter, keep=["file_id"])
         rows.write(typed, run_no)
 
-        entries = new_files.withColumn("run_no", F.lit(run_no))
         stored = read_parquet(self.spark, "file_id long", rows.path(run_no))
-        for name, counted in (("raw_lines", lines), ("stored_rows", stored)):
-            counts = counted.groupBy("file_id").agg(F.count("*").alias(name))
-            entries = entries.join(counts, "file_id", "left").fillna(0, name)
-        ledger.write(entries, run_no)
+        counted = lines.select("file_id", F.lit(False).alias("is_stored")).unionByName(
+            stored.withColumn("is_stored", F.lit(True))
+        )
+        counts = counted.groupBy("file_id").agg(
+            F.count_if(~F.col("is_stored")).alias("raw_lines"),
+            F.count_if("is_stored").alias("stored_rows"),
+        )
+        entries = new_files.withColumn("run_no", F.lit(run_no)).join(counts, "file_id", "left")
+        ledger.write(entries.fillna(0), run_no)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[s
     def load(table: str, layout: Layout) -> int:
         log.info("loading %s by %s", table, layout.origin)
         seen = Observation()
-        lines = landing.lines(table).select("line_text").observe(seen, F.count("*").alias("lines"))
+        lines = landing.lines(table).observe(seen, F.count("*").alias("lines"))
         rows = load_rows(lines, layout, config.delimiter, config.record_filter)
         snapshots.write(rows, table, config.run_date)
         return seen.get["lines"]
@@ -85,6 +85,17 @@ def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[s
     return with_losses(small_table(landing.spark, audit, schema))
 
 
+def run_standing(
+    spark: SparkSession, config: IngestConfig, outcomes: Mapping[str, str]
+) -> DataFrame:
+    """Where a halted run stands: its ``outcomes``, with the rows of each finished table."""
+    finished = {table: config.run_date for table in outcomes if outcomes[table] == "finished"}
+    row_counts = dict.fromkeys(finished, 0)
+    row_counts.update(config.snapshots(spark).count_rows(finished).collect())
+    standing = [(table, outcome, row_counts.get(table)) for table, outcome in outcomes.items()]
+    return small_table(spark, standing, "table_name string, outcome string, parquet_rows long")
+
+
 def reconcile_counts(
     landing: LandingFolder,
     snapshots: SnapshotFolder,
@@ -104,3 +115,18 @@ def reconcile_counts(
         dates = {table: snapshots.require_finished(table, run_date) for table in tables}
     audited = small_table(landing.spark, dates.items(), "table_name string, snapshot_date date")
     return reconcile(audited, snapshots.count_rows(dates), landing.count_lines(list(dates)))
+
+
+def recount_audits(snapshots: SnapshotFolder, audits: DataFrame) -> DataFrame:
+    """The audits of past runs, by ``run_date``, with the rows that their snapshots hold now.
+
+    Raises:
+        NoSnapshotError: If one of the snapshots is no longer there.
+    """
+    snapshot = ["table_name", "run_date"]
+    audited = audits.select(*snapshot).collect()
+    counts = snapshots.count_dated((t, snapshots.require_finished(t, day)) for t, day in audited)
+    recounted = audits.select(*snapshot, "csv_lines").join(
+        counts.toDF(*snapshot, "parquet_rows"), snapshot, "left"
+    )
+    return with_losses(recounted).select("run_date", *AUDIT_COLUMNS)

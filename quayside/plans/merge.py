@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LayoutError
-from quayside.functions.text import column
+from quayside.functions.delimited import split_fields
+from quayside.functions.expressions import column
+from quayside.functions.padding import is_blank
 from quayside.layout import Layout
+from quayside.operators.deliveries import DELIMITER_CANDIDATES, detect_delimiter
 from quayside.operators.joins import last_per_key
-from quayside.operators.records import load_rows
+from quayside.operators.records import load_fields, load_rows, with_column_once
 from quayside.operators.versions import upsert
 from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
 from quayside.sources.scratch import ScratchTable
@@ -65,6 +68,31 @@ def merge_sources_by_name(
     return snapshots.read(table, run_date)
 
 
+def merge_delimiters(
+    archive: LandingArchive, table: str, snapshots: SnapshotFolder, run_date: datetime.date
+) -> DataFrame:
+    """Publish a table from all sources, splitting each file at the delimiter that fits it best.
+
+    A run with one delimiter loses every line of a source that uses another. Files whose delimiter
+    can't be told are split at the archive's own, and fields bind by the leading layout. Returns the
+    snapshot, which starts with a ``source`` column.
+    """
+    archive = archive.only(table)
+    layout = archive.layout(table)
+    detected = detect_delimiter(archive).select("file_id", "delimiter_name")
+    files = archive.data_files.select("file_id", "source").join(detected, "file_id", "left")
+    line = F.col("line_text")
+    by_candidate = (
+        F.when(F.col("delimiter_name") == name, split_fields(line, delimiter))
+        for name, delimiter in DELIMITER_CANDIDATES.items()
+        if delimiter != archive.delimiter
+    )
+    fields = F.coalesce(*by_candidate, split_fields(line, archive.delimiter))
+    lines = with_column_once(archive.lines_of(files).where(~is_blank("line_text")), "fields", fields)
+    snapshots.write(load_fields(lines, layout, keep=["source"]), table, run_date)
+    return snapshots.read(table, run_date)
+
+
 def merge_into_snapshot(
     archive: LandingArchive,
     table: str,

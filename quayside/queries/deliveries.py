@@ -108,6 +108,22 @@ QUALIFY file_id <> original_file_id
 """
 
 
+def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of each file that an earlier one has already delivered, as reloads do."""
+    return deliveries.overlapping_files(LandingArchive.open(spark, data_dir))
+
+
+OVERLAPPING_FILES_SQL = f"""
+WITH {sql.FILES},
+credited AS (
+    SELECT file_id, source, table_name,
+        arg_min(file_id, (landed_at, file_id)) OVER (PARTITION BY source, table_name, line_text)
+            AS earlier_file_id
+    FROM data_files JOIN landing_lines USING (file_id) WHERE {sql.trim("line_text")} <> '')
+SELECT *, count(*) AS repeated_lines FROM credited WHERE file_id <> earlier_file_id GROUP BY ALL
+"""
+
+
 def detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each data file which delimiter it has to be loaded with."""
     return deliveries.detect_delimiter(LandingArchive.open(spark, data_dir))

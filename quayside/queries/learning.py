@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators import line_classifier
 from quayside.operators.line_classifier import labelled_lines, predict_tables, train_line_classifier
 from quayside.operators.unusual_files import learn_norms, measure_files, rank_files
 from quayside.sources.archive import LandingArchive, landed_before
@@ -27,6 +28,12 @@ def learn_line_table(spark: SparkSession, data_dir: str, output: str | None = No
     return predicted.select("file_id", "line_no", "table_name", "predicted_table")
 
 
+def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the data files, old or new, whose lines look like those of another table's files."""
+    lines = labelled_lines(LandingArchive.open(spark, data_dir))
+    return line_classifier.misfiled_files(predict_tables(train_line_classifier(lines), lines))
+
+
 def learn_unusual_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the new data files by how far they stray from their table's earlier deliveries.
 

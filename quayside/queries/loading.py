@@ -11,6 +11,7 @@ from quayside.operators import cleaning
 from quayside.plans import merge
 from quayside.plans.incremental import IncrementalTable
 from quayside.queries import sql
+from quayside.queries.deliveries import DETECT_DELIMITER_SQL
 from quayside.queries.settings import RUN_DATE, run_start
 from quayside.sources.archive import LandingArchive
 from quayside.sources.scratch import new_folder
@@ -118,6 +119,30 @@ FROM contacts WHERE len(f) = len(names)
 """
 
 
+def merge_delimiters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one snapshot of loans from all sources, whichever delimiter each file has."""
+    snapshots = SnapshotFolder(spark, output or new_folder(spark, "lake"))
+    archive = LandingArchive.open(spark, data_dir)
+    return merge.merge_delimiters(archive, "LOANS", snapshots, RUN_DATE)
+
+
+_SPLIT_AS_DETECTED = " ".join(
+    f"WHEN '{name}' THEN {sql.split('line_text', delimiter)}"
+    for name, delimiter in {"pipe": "|", "comma": ",", "tab": "\t"}.items()
+)
+
+MERGE_DELIMITERS_SQL = f"""
+WITH {sql.LANDING},
+loans AS (
+    SELECT d.source, width,
+        CASE delimiter_name {_SPLIT_AS_DETECTED} ELSE {sql.split("line_text")} END AS f
+    FROM read_files d JOIN landing_lines USING (file_id)
+        LEFT JOIN ({DETECT_DELIMITER_SQL}) USING (file_id)
+    WHERE d.table_name = 'LOANS')
+SELECT source, {sql.typed_columns(sql.LOAN_FIELDS)} FROM loans WHERE len(f) = width
+"""
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append movements in two weekly runs and a catch-up run, and return the ledger of files."""
     archive = LandingArchive.open(spark, data_dir).only("MOVEMENTS")

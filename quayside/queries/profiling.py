@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import profiling, sketches
+from quayside.operators import keys, profiling, sketches
 from quayside.queries import sql
 from quayside.sources.archive import LandingArchive
 
@@ -145,6 +145,57 @@ FROM tallies
 """
 
 
+def conflicting_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the movement numbers that were sent again with other values, and tell which differ."""
+    movements = LandingArchive.open(spark, data_dir).rows("MOVEMENTS")
+    return keys.conflicting_keys(movements, "movement_id")
+
+
+_DIFFERING_COLUMNS = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)"
+    for name, *_ in map(str.split, sql.MOVEMENT_FIELDS.split(", "))
+)
+
+CONFLICTING_MOVEMENTS_SQL = f"""
+WITH {sql.MOVEMENTS}
+SELECT movement_id, count(*) AS row_count, concat_ws(',', {_DIFFERING_COLUMNS}) AS differing_columns
+FROM movements WHERE movement_id IS NOT NULL GROUP BY movement_id HAVING differing_columns <> ''
+"""
+
+
+def invisible_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the columns whose values hide no-break spaces, control characters and the like."""
+    return profiling.invisible_characters(LandingArchive.open(spark, data_dir))
+
+
+INVISIBLE_CHARACTERS_SQL = rf"""
+WITH {sql.LANDING},
+found AS (
+    SELECT table_name, column_name, file_id,
+        unnest(list_distinct(regexp_extract_all(text, '[\p{{Cc}}\p{{Cf}}\pZ\x{{FFFD}}]'))) AS c
+    FROM texts)
+SELECT table_name, column_name, unicode(c) AS code_point, count(*) AS value_count,
+    count(DISTINCT file_id) AS file_count
+FROM found WHERE c <> ' ' GROUP BY ALL
+"""
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total every amount per data file, so that each sender can confirm what was loaded."""
+    return profiling.control_totals(LandingArchive.open(spark, data_dir))
+
+
+CONTROL_TOTALS_SQL = f"""
+WITH {sql.LANDING},
+amounts AS (
+    SELECT *, TRY_CAST(CAST(as_double AS VARCHAR) AS DECIMAL(24, 6)) AS amount
+    FROM cells WHERE field_type = 'double')
+SELECT file_id, table_name, column_name, count(*) AS loaded_rows, count(amount) AS summed_rows,
+    CAST(sum(amount) AS DOUBLE) AS total
+FROM amounts GROUP BY ALL
+"""
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each column has, which shows keys and constants."""
     return sketches.column_cardinality(LandingArchive.open(spark, data_dir))

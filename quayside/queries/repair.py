@@ -52,6 +52,22 @@ SELECT * EXCLUDE (width) FROM joined WHERE len({sql.written_fields("record_text"
 """
 
 
+def load_recovered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the recovered contact records into the typed rows that the daily load misses."""
+    return recovery.load_recovered_records(LandingArchive.open(spark, data_dir), "CONTACTS")
+
+
+_CONTACT_FIELDS = (
+    "contact_id long, id_rp_pers long, contact_on date, medium, note, duration_min long"
+)
+
+LOAD_RECOVERED_RECORDS_SQL = f"""
+SELECT file_id, first_line_no, {sql.typed_columns(_CONTACT_FIELDS)}
+FROM (SELECT *, {sql.split("record_text")} AS f FROM ({RECOVER_BROKEN_RECORDS_SQL}))
+WHERE table_name = 'CONTACTS'
+"""
+
+
 def realign_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the most plausible repair for each line with a stray or a missing delimiter."""
     return realignment.realign_malformed_lines(LandingArchive.open(spark, data_dir))

@@ -18,6 +18,10 @@ ACCOUNT_FIELDS = (
     "line_type, account_id long, i_uniq_kpi long, product, account_status, opened_on date,"
     " balance double"
 )
+LOAN_FIELDS = (
+    "line_type, loan_id long, i_uniq_kpi long, id_rp_ej long, signed_on date, term_months long,"
+    " lent_amount double, yearly_rate double"
+)
 
 
 def trim(text: str) -> str:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import functools
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +21,25 @@ from quayside.errors import UnknownTableError
 from quayside.functions.delimited import DEFAULT_DELIMITER
 from quayside.functions.paths import is_in_area, path_part
 from quayside.layout import FORCED_LONG_NAMES, Field, Layout
-from quayside.operators.joins import is_among, lookup_join, row_bytes
+from quayside.operators.joins import fixed_row_bytes, is_among, join_listed, lookup_join
 from quayside.operators.records import drop_malformed, load_rows, with_fields
 from quayside.sources.filesystem import HIDDEN_PREFIXES
-from quayside.sources.landing import DATA_SUFFIX
+from quayside.sources.landing import DATA_SUFFIX, PATH_PARTS
 from quayside.sources.sidecars import collect_layouts, leading_sidecars
-from quayside.sources.tables import read_table, small_table, stream_table
+from quayside.sources.tables import DEFAULT_BYTES_PER_BATCH, read_table, small_table, stream_table
 
 AREA = "landing"
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 # Up to this many files are named in a filter on the scan, so that Parquet can skip the others.
 MAX_FILES_IN_FILTER = 10_000
-DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
+
+_COLUMNS_SCHEMA = (
+    "column_no int, table_name string, column_name string, field_type string, conversion string"
+)
+_LAYOUTS_SCHEMA = """
+    table_name string, width int,
+    picked array<struct<position: int, column_name: string, conversion: string, column_no: int>>"""
 
 FieldTest = Callable[[Field], bool]
 
@@ -52,9 +58,8 @@ def has_data_suffix(file_name: Column) -> Column:
 
 def _located(listing: DataFrame) -> DataFrame:
     path = F.col("file_path")
-    names = {"source": 3, "table_name": 2, "file_name": 1}
     return listing.where(is_in_area(path, AREA)).withColumns(
-        {name: path_part(path, from_end) for name, from_end in names.items()}
+        {name: path_part(path, from_end) for name, from_end in PATH_PARTS.items()}
     )
 
 
@@ -128,13 +133,13 @@ class LandingArchive:
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The lines of some files, together with the columns of ``files``."""
-        listed = files.select("file_id", row_bytes(files)).take(MAX_FILES_IN_FILTER + 1)
+        listed = files.take(MAX_FILES_IN_FILTER + 1)
         if len(listed) > MAX_FILES_IN_FILTER:
             return lookup_join(self.lines, files, ["file_id"], "inner")
-        lines = self.lines.where(is_among("file_id", [file_id for file_id, _ in listed]))
+        lines = self.lines.where(is_among("file_id", [file.file_id for file in listed]))
         if files.columns == ["file_id"]:
             return lines
-        return lookup_join(lines, files, ["file_id"], "inner", sum(size for _, size in listed))
+        return join_listed(lines, listed, files.schema, ["file_id"])
 
     @functools.cached_property
     def declared_layouts(self) -> dict[str, Layout]:
@@ -172,17 +177,27 @@ class LandingArchive:
         """The ``table_name`` of each table with a valid layout."""
         return small_table(self.spark, [(table,) for table in self.layouts], "table_name string")
 
-    def columns(self, pick: FieldTest = any_field) -> DataFrame:
-        """``table_name``, ``column_name`` and ``field_type`` of the picked fields."""
-        rows = [
-            (table, field.column_name, field.type)
-            for table, layout in self.layouts.items()
-            for field in layout
-            if pick(field)
+    def _numbered_fields(self) -> Iterator[tuple[int, str, int, Field]]:
+        """The fields of all tables, each after its ``column_no``, its table and its position."""
+        fields = ((table, *it) for table, layout in self.layouts.items() for it in enumerate(layout))
+        return ((column_no, *field) for column_no, field in enumerate(fields))
+
+    def _column_rows(self) -> list[tuple[int, str, str, str, str]]:
+        return [
+            (column_no, table, field.column_name, field.type, field.conversion)
+            for column_no, table, _, field in self._numbered_fields()
         ]
-        return small_table(
-            self.spark, rows, "table_name string, column_name string, field_type string"
-        )
+
+    def name_columns(self, numbered: DataFrame) -> DataFrame:
+        """Add each ``column_no``'s table, name, ``field_type`` and ``conversion``."""
+        return join_listed(numbered, self._column_rows(), _COLUMNS_SCHEMA, ["column_no"])
+
+    def for_every_column(self, figures: DataFrame) -> DataFrame:
+        """As :meth:`name_columns` for one row of numbers per column; absent columns get nulls."""
+        listed = self._column_rows()
+        columns = small_table(self.spark, listed, _COLUMNS_SCHEMA)
+        size = len(listed) * fixed_row_bytes(figures)
+        return lookup_join(columns, figures, ["column_no"], "left", size)
 
     def table_files(self, having: FieldTest = any_field) -> DataFrame:
         """The data files of the tables that have a valid layout with such a field."""
@@ -194,24 +209,16 @@ class LandingArchive:
     def table_lines(self, pick: FieldTest = any_field, having: FieldTest = any_field) -> DataFrame:
         """Every line of :meth:`table_files`, with its layout's ``width`` and ``picked`` fields.
 
-        ``picked`` is an array of ``position`` (from 0), ``column_name`` and ``conversion``.
+        ``picked`` is an array of ``position`` (from 0), ``column_name``, ``conversion`` and
+        ``column_no``, which numbers the fields of all tables and is the cheapest to group by.
         """
-        rows = [
-            (
-                table,
-                layout.width,
-                [(i, it.column_name, it.conversion) for i, it in enumerate(layout) if pick(it)],
-            )
-            for table, layout in self.layouts.items()
-        ]
-        layouts = small_table(
-            self.spark,
-            rows,
-            "table_name string, width int,"
-            " picked array<struct<position: int, column_name: string, conversion: string>>",
-        )
+        picked = {table: [] for table in self.layouts}
+        for column_no, table, position, field in self._numbered_fields():
+            if pick(field):
+                picked[table].append((position, field.column_name, field.conversion, column_no))
+        layouts = [(table, layout.width, picked[table]) for table, layout in self.layouts.items()]
         lines = self.lines_of(self.table_files(having))
-        return lookup_join(lines, layouts, ["table_name"], "inner", len(repr(rows).encode()))
+        return join_listed(lines, layouts, _LAYOUTS_SCHEMA, ["table_name"])
 
     def records(self, pick: FieldTest = any_field) -> DataFrame:
         """The well-formed lines of the tables with a picked field, with their ``fields``."""

@@ -30,6 +30,11 @@ def name_of(path: str, from_end: int = 1) -> str:
     return [part for part in path.split("/") if part][-from_end]
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over the file because of its name."""
+    return name_of(path).startswith(HIDDEN_PREFIXES)
+
+
 def literal(path: str) -> str:
     """Escape a path, so that globs and Spark's readers take none of it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
@@ -57,6 +62,18 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found if status.isFile())
 
 
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When each file that matches a pattern last changed, in milliseconds since 1970, by path."""
+    files = (status for status in _matches(spark, pattern) if status.isFile())
+    return {status.getPath().toString(): status.getModificationTime() for status in files}
+
+
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders directly under ``parent``."""
+    found = _matches(spark, join(literal(parent), "*"))
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return bool(glob_files(spark, join(literal(folder), SUCCESS_MARKER)))

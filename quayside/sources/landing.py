@@ -6,7 +6,7 @@ import dataclasses
 import functools
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import UnknownTableError
@@ -16,10 +16,14 @@ from quayside.layout import FORCED_LONG_NAMES, Layout
 from quayside.operators.records import drop_malformed
 from quayside.sources import filesystem
 from quayside.sources.sidecars import collect_layouts
+from quayside.sources.tables import ANY_FILE_AGE, count_by_folder
 
 SIDECAR_SUFFIX = ".meta"
 DATA_SUFFIX = ".csv"
 
+# What the parts of a landed file's path stand for, counted from its end.
+PATH_PARTS = {"source": 3, "table_name": 2, "file_name": 1}
+
 
 @dataclasses.dataclass(frozen=True)
 class LandingFolder:
@@ -43,11 +47,8 @@ class LandingFolder:
     @functools.cached_property
     def _sidecar_paths(self) -> list[str]:
         pattern = filesystem.join(self.root, "*", "*" + SIDECAR_SUFFIX)
-        return [
-            path
-            for path in filesystem.glob_files(self.spark, pattern)
-            if not filesystem.name_of(path).startswith(filesystem.HIDDEN_PREFIXES)
-        ]
+        paths = filesystem.glob_files(self.spark, pattern)
+        return [path for path in paths if not filesystem.is_hidden(path)]
 
     @functools.cached_property
     def _leading_paths(self) -> dict[str, str]:
@@ -74,40 +75,41 @@ class LandingFolder:
     def layout(self, table: str) -> Layout:
         return self.layouts([table])[table].require_valid()
 
-    def lines(self, *tables: str) -> DataFrame:
-        """Every physical line of the tables' data files, blank ones included, as ``line_text``."""
-        patterns = (
-            filesystem.join(self.root, filesystem.literal(table), "*" + DATA_SUFFIX)
-            for table in tables
-        )
-        present = [pattern for pattern in patterns if filesystem.has_match(self.spark, pattern)]
-        return _with_origin(self.spark.read.text(present), "line_text")
+    def _data_pattern(self, table: str) -> str:
+        return filesystem.join(self.root, filesystem.literal(table), "*" + DATA_SUFFIX)
 
-    def scan(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
-        """A table's well-formed lines as raw strings, named by its leading layout.
+    def lines(self, *tables: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Every physical line of the tables' data files, blank ones included, as ``line_text``.
 
-        ``keep`` may name ``source``, ``table_name`` and ``file_path`` to put before the fields.
+        ``keep`` may name ``source``, ``table_name`` and ``file_path`` to put before it.
         """
-        return drop_malformed(self.lines(table), self.layout(table), self.delimiter, keep)
+        patterns = map(self._data_pattern, tables)
+        present = [pattern for pattern in patterns if filesystem.has_match(self.spark, pattern)]
+        return _with_origin(self.spark.read.text(present), "line_text", keep)
+
+    def stream_lines(self, table: str, max_bytes_per_batch: int) -> DataFrame:
+        """As :meth:`lines`, as a stream of the files that land. Each must appear whole."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
+        scan = reader.option("maxFileAge", ANY_FILE_AGE).text(self._data_pattern(table))
+        return _with_origin(scan, "line_text", ())
+
+    def scan(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
+        """A table's well-formed lines as raw strings, named by its leading layout."""
+        lines = self.lines(table, keep=keep)
+        return drop_malformed(lines, self.layout(table), self.delimiter, keep)
 
     def count_lines(self, tables: Sequence[str]) -> DataFrame:
         """``csv_lines`` per ``table_name`` in one scan. Tables without a line have no row."""
-        per_file = self.lines(*tables).groupBy("file_uri").count()
-        table_name = path_part(decode_uri(F.col("file_uri")), 2).alias("table_name")
-        return per_file.groupBy(table_name).agg(F.sum("count").alias("csv_lines"))
+        return count_by_folder(self.lines(*tables), "csv_lines", table_name=2)
 
     def _read_sidecars(self, paths: Collection[str]) -> DataFrame:
         texts = self.spark.read.text([filesystem.literal(path) for path in paths], wholetext=True)
-        return _with_origin(texts, "sidecar_text").drop("file_uri")
-
-
-def _with_origin(text_scan: DataFrame, text_column: str) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    path = decode_uri(uri)
-    return text_scan.select(
-        uri.alias("file_uri"),
-        path.alias("file_path"),
-        path_part(path, 3).alias("source"),
-        path_part(path, 2).alias("table_name"),
-        F.col("value").alias(text_column),
-    )
+        return _with_origin(texts, "sidecar_text", ["file_path", "source", "table_name"])
+
+
+def _with_origin(text_scan: DataFrame, text_column: str, origin: Sequence[str]) -> DataFrame:
+    def part_of_path(name: str) -> Column:
+        path = decode_uri(F.col("_metadata.file_path"))
+        return (path if name == "file_path" else path_part(path, PATH_PARTS[name])).alias(name)
+
+    return text_scan.select(*map(part_of_path, origin), F.col("value").alias(text_column))

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LayoutError
-from quayside.functions.text import is_blank, lower, trim_to_null
-from quayside.layout import FORCED_LONG_NAMES, TYPE_TOKENS, Field, Layout
+from quayside.functions.padding import is_blank, trim_to_null
+from quayside.functions.text import lower
+from quayside.layout import FORCED_LONG_NAMES, TYPE_TOKENS, Layout
 
-# The most fields, over all tables, that one job holds as layouts and hands to its executors.
+# The most layouts, and fields in them, that one job holds and hands to its executors.
+MAX_LAYOUTS = 100_000
 MAX_LAYOUT_FIELDS = 1_000_000
 
 
@@ -34,19 +36,15 @@ def field_lines(sidecars: DataFrame, long_names: Collection[str] = FORCED_LONG_N
     ``line_no`` counts all lines of the sidecar and ``ordinal`` only its field lines. A sidecar
     without any keeps one row in which both are null.
     """
-    numbered = F.transform(
-        F.split("sidecar_text", "\n"),
-        lambda text, index: F.struct((index + 1).alias("line_no"), text.alias("text")),
-    )
-    declarations = F.filter(
-        numbered, lambda line: ~(is_blank(line.text) | line.text.startswith("#"))
-    )
-    tokens = F.split("line.text", r"\|")
-    name, type_token, date_format = (trim_to_null(F.get(tokens, i)) for i in range(3))
+    numbered = r"transform(split(sidecar_text, '\n'), (text, i) -> struct(i + 1 AS line_no, text))"
+    is_skipped = f"{is_blank.sql('line.text')} OR startswith(line.text, '#')"
+    declarations = F.expr(f"filter({numbered}, line -> NOT ({is_skipped}))")
+    name, type_token, date_format = (trim_to_null(f"get(tokens, {i})") for i in range(3))
     origin = ["file_path", "source", "table_name"]
     field_type = _resolved_type(F.col("field_name"), F.col("type_token"), long_names)
     return (
         sidecars.select(*origin, F.posexplode_outer(declarations).alias("position", "line"))
+        .withColumn("tokens", F.split("line.text", r"\|"))
         .select(
             *origin,
             "line.line_no",
@@ -108,21 +106,8 @@ def collect_layouts(
     A schema has to be known before a scan can be declared, so layouts are the one thing that jobs
     bring into Python. They are returned as declared; see :attr:`Layout.problem`.
     """
-    declared = ["field_name", "field_type", "date_format"]
-    rows = (
-        field_lines(sidecars, long_names)
-        .select("file_path", F.col(key).alias("key"), "line_no", *declared)
-        .take(MAX_LAYOUT_FIELDS + 1)
-    )
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise LayoutError(f"over {MAX_LAYOUT_FIELDS} fields are declared; select fewer tables")
-    rows.sort(key=lambda row: (row.file_path, row.line_no))
-    layouts = {}
-    for (path, name), lines in itertools.groupby(rows, lambda row: (row.file_path, row.key)):
-        fields = tuple(
-            Field(*(line[token] or "" for token in declared), line_no=line.line_no)
-            for line in lines
-            if line.line_no
-        )
-        layouts[name] = Layout(fields, origin=path)
+    rows = sidecars.select("file_path", key, "sidecar_text").take(MAX_LAYOUTS + 1)
+    layouts = {name: Layout.parse(text, path, long_names) for path, name, text in sorted(rows)}
+    if len(rows) > MAX_LAYOUTS or sum(it.width for it in layouts.values()) > MAX_LAYOUT_FIELDS:
+        raise LayoutError("too many tables or fields are declared for one job; select fewer tables")
     return layouts

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import NoSnapshotError
-from quayside.functions.paths import decode_uri, is_in_area, path_part
+from quayside.functions.paths import is_in_area, path_part
 from quayside.sources import filesystem
-from quayside.sources.tables import read_parquet, read_table
+from quayside.sources.tables import count_by_folder, read_parquet, read_table, small_table
 
 AREA = "lake"
 
@@ -79,16 +79,31 @@ class SnapshotFolder:
         rows = self.spark.read.parquet(*self._finished_paths(table, dates))
         return rows.select(date.alias("snapshot_date"), "*")
 
-    def count_rows(self, dates: Mapping[str, datetime.date]) -> DataFrame:
-        """``parquet_rows`` per ``table_name``, of each table's snapshot of the given date.
+    def count_dated(self, snapshots: Iterable[tuple[str, datetime.date]]) -> DataFrame:
+        """``parquet_rows`` per ``table_name`` and ``snapshot_date``. Empty snapshots have no row.
 
-        No column is read, so one scan serves all tables. Empty snapshots have no row.
+        No column is read, so one scan serves all tables.
         """
-        paths = (self.path(table, date) for table, date in dates.items())
-        files = read_parquet(self.spark, StructType(), *paths).select("_metadata.file_path")
-        table_name = path_part(decode_uri(F.col("file_path")), 3).alias("table_name")
-        per_file = files.groupBy("file_path").count()
-        return per_file.groupBy(table_name).agg(F.sum("count").alias("parquet_rows"))
+        paths = {self.path(table, date) for table, date in snapshots}
+        rows = read_parquet(self.spark, StructType(), *paths)
+        counts = count_by_folder(rows, "parquet_rows", table_name=3, snapshot_date=2)
+        return counts.withColumn("snapshot_date", F.to_date("snapshot_date"))
+
+    def count_rows(self, dates: Mapping[str, datetime.date]) -> DataFrame:
+        """As :meth:`count_dated` for one snapshot of each table, and without its date."""
+        return self.count_dated(dates.items()).drop("snapshot_date")
+
+    def inventory(self, table: str) -> DataFrame:
+        """``row_count`` and ``has_marker`` for each folder of a table, however it is named."""
+        root = filesystem.child(self.root, table)
+        finished = set(filesystem.finished_folders(self.spark, root))
+        marked = {name: name in finished for name in filesystem.subfolders(self.spark, root)}
+        folders = small_table(self.spark, marked.items(), "folder_name string, has_marker boolean")
+        paths = (filesystem.child(root, name) for name in marked)
+        rows = read_parquet(self.spark, StructType(), *paths)
+        counts = count_by_folder(rows, "row_count", folder_name=2)
+        counted = folders.join(counts, "folder_name", "left").fillna(0)
+        return counted.select("folder_name", "row_count", "has_marker")
 
     def require_finished(self, table: str, date: datetime.date) -> datetime.date:
         if not self.is_finished(table, date):

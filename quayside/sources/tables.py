@@ -6,9 +6,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions.paths import decode_uri, path_part
 from quayside.sources import filesystem
 
 # Each table lies at <data folder>/<name>.parquet, as one file or as a folder of files.
@@ -32,6 +34,10 @@ SCHEMAS = {
     "events": "event_id long, ts timestamp_ntz",
 }
 
+DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
+# By default a stream passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return filesystem.join(data_dir, f"{name}.parquet")
@@ -46,18 +52,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder, taking its columns from ``rows``. It must not be there yet."""
+    rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that are added to it."""
     # A stream takes a folder or a pattern; as a pattern, the name also matches a single file.
     pattern = filesystem.join(filesystem.literal(data_dir), f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def count_by_folder(scan: DataFrame, count: str, **folders: int) -> DataFrame:
+    """Count a file scan's rows by named parts of the files' paths, each numbered from the end.
+
+    Rows are counted per file first, so that each path is decoded only once.
+    """
+    per_file = scan.select("_metadata.file_path").groupBy("file_path").count()
+    path = decode_uri(F.col("file_path"))
+    parts = (path_part(path, from_end).alias(name) for name, from_end in folders.items())
+    return per_file.groupBy(*parts).agg(F.sum("count").alias(count))
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows held in Python. Passed as Arrow, it needs no Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import fails
 from quayside.functions.temporal import calendar_day
-from quayside.functions.text import column
+from quayside.functions.expressions import column
 from quayside.operators.records import with_fields
 from quayside.sources.archive import LandingArchive
 from quayside.streaming.sinks import keep_totals
@@ -15,10 +15,8 @@ from quayside.streaming.sinks import keep_totals
 
 def hourly_quality(archive: LandingArchive, target: str) -> DataFrame:
     """Per source and clock hour of landing: all lines, malformed ones and ones with a bad value."""
-
-    def has_failed(field: Column) -> Column:
-        return fails(F.get("fields", field.position), field.conversion)
-
+    has_failed = fails.sql("fields[field.position]", "field.conversion")
+    any_failed = F.expr(f"exists(picked, field -> {has_failed})")
     lines = with_fields(archive.table_lines(lambda field: field.can_fail), archive.delimiter)
     found, width = F.size("fields"), F.col("width")
     totals = (
@@ -26,7 +24,7 @@ def hourly_quality(archive: LandingArchive, target: str) -> DataFrame:
             "source",
             F.window("landed_at", "1 hour").start.alias("hour_start"),
             ((found > 0) & (found != width)).alias("is_malformed"),
-            ((found == width) & F.exists("picked", has_failed)).alias("has_failure"),
+            ((found == width) & any_failed).alias("has_failure"),
         )
         .groupBy("source", "hour_start")
         .agg(

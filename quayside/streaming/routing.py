@@ -62,8 +62,9 @@ class RoutedTables:
         for layout in archive.declared_layouts.values():
             layout.require_valid()
         lines = archive.lines_of(archive.table_files().select("file_id", "table_name"))
-        writer = lines.select("table_name", "line_text").writeStream
-        catch_up(writer.foreachBatch(functools.partial(self._load_batch, archive)), self.target)
+        load_batch = functools.partial(self._load_batch, archive)
+        writer = lines.select("table_name", "line_text").writeStream.foreachBatch(load_batch)
+        catch_up(self.spark, writer, self.target)
         return self.audit()
 
     def _load_batch(self, archive: LandingArchive, batch: DataFrame, number: int) -> None:

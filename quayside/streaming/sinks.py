@@ -2,20 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+import threading
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.sources import filesystem
 from quayside.sources.batches import BatchFolders
 from quayside.sources.tables import read_parquet
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(writer: DataStreamWriter, target: str) -> None:
+# Every partition of a stream's state commits files in every batch. Running totals are summed up
+# before they are shuffled and have few rows, so they need no more, whatever the cluster's size.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STARTING = threading.Lock()
+
+
+@contextlib.contextmanager
+def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """A stream takes its settings from the session, so they are changed there for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def catch_up(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    target: str,
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Process everything that has arrived, going on from the progress saved under ``target``."""
     progress = filesystem.child(target, "progress")
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    with _STARTING, _session_settings(spark, settings or {}):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -25,14 +62,19 @@ def catch_up(writer: DataStreamWriter, target: str) -> None:
 def append_to_table(rows: DataFrame, target: str) -> DataFrame:
     """Append a stream to ``<target>/rows`` through Spark's transactional file sink."""
     folder = filesystem.child(target, "rows")
-    catch_up(rows.writeStream.format("parquet").option("path", folder), target)
+    catch_up(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), target)
     return read_parquet(rows.sparkSession, rows.schema, folder)
 
 
 def append_updates(rows: DataFrame, target: str) -> DataFrame:
-    """Append what an aggregation emits in each batch to ``<target>/rows``, a folder per batch."""
-    table = BatchFolders(rows.sparkSession, filesystem.child(target, "rows"))
-    catch_up(rows.writeStream.outputMode("update").foreachBatch(table.write), target)
+    """Append what an aggregation emits in each batch to ``<target>/rows``, a folder per batch.
+
+    Its state is kept in RocksDB, off the heap, unless the session has made its own choice.
+    """
+    spark = rows.sparkSession
+    table = BatchFolders(spark, filesystem.child(target, "rows"))
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    catch_up(spark, rows.writeStream.outputMode("update").foreachBatch(table.write), target, settings)
     return table.read(table.finished(), like=rows)
 
 
@@ -41,6 +83,7 @@ def keep_versions(
     target: str,
     output_mode: str,
     next_version: Callable[[DataFrame, DataFrame], DataFrame],
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Keep a table that each batch replaces, under ``<target>/versions``, and return its latest.
 
@@ -54,11 +97,12 @@ def keep_versions(
         earlier = [version for version in versions.finished() if version < number]
         versions.write(next_version(versions.read(earlier[-1:], like=batch), batch), number)
 
-    catch_up(rows.writeStream.outputMode(output_mode).foreachBatch(publish), target)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish)
+    catch_up(rows.sparkSession, writer, target, settings)
     versions = BatchFolders(rows.sparkSession, root)
     return versions.read(versions.finished()[-1:], like=rows)
 
 
 def keep_totals(totals: DataFrame, target: str) -> DataFrame:
-    """Keep the current result of a streaming aggregation as a stored table."""
-    return keep_versions(totals, target, "complete", lambda _, batch: batch)
+    """Keep the current result of an aggregation with few groups as a stored table."""
+    return keep_versions(totals, target, "complete", lambda _, batch: batch, _SMALL_STATE)

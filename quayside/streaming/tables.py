@@ -2,36 +2,29 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import column
+from quayside.functions.expressions import column
 from quayside.operators.joins import last_per_key
+from quayside.operators.records import load_rows
 from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
+from quayside.sources.landing import LandingFolder
+from quayside.sources.tables import DEFAULT_BYTES_PER_BATCH
 from quayside.streaming.sinks import append_to_table, append_updates, keep_versions
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
-@contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB, off the heap, unless the session has made its own choice."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def append_landed_files(
+    landing: LandingFolder,
+    table: str,
+    target: str,
+    record_filter: str | None = None,
+    max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH,
+) -> DataFrame:
+    """Append the typed rows of the files that are new in a landing folder. Needs no archive."""
+    lines = landing.stream_lines(table, max_bytes_per_batch)
+    rows = load_rows(lines, landing.layout(table), landing.delimiter, record_filter)
+    return append_to_table(rows, target)
 
 
 def append_rows(
@@ -59,8 +52,7 @@ def append_distinct_rows(
         .where("_is_new")
         .drop("_is_new")
     )
-    with _state_on_disk(archive.spark):
-        return append_updates(new_rows, target)
+    return append_updates(new_rows, target)
 
 
 def keep_current_rows(

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions import convert, text
+from quayside.functions import convert, padding, text
 from quayside.sources.tables import small_table
 from tests import rules
 from tests.support import assert_rows
@@ -15,7 +15,7 @@ from tests.support import assert_rows
 
 def check(spark, function, expected):
     texts = small_table(spark, [(value,) for value in expected], "raw string")
-    assert_rows(texts.select("raw", function(F.col("raw"))), expected.items())
+    assert_rows(texts.select("raw", function("raw")), expected.items())
 
 
 def texts_over(alphabet, max_length):
@@ -29,11 +29,12 @@ def texts_over(alphabet, max_length):
 def test_trimming_removes_control_characters_but_no_unicode_spaces(spark):
     kept = {value: value for value in ("a b", "\xa0a", "a ", "a\x7f")}
     padded = dict.fromkeys((" a ", "\ta\r\n", "\x01a\x00"), "a")
-    check(spark, text.trim_to_null, kept | padded | dict.fromkeys(("", "  ", "\x1a", None)))
+    check(spark, padding.trim_to_null, kept | padded | dict.fromkeys(("", "  ", "\x1a", None)))
 
 
 def test_lower_case_covers_all_of_unicode(spark):
-    check(spark, text.lower, {it: it.lower() for it in ("LINE_Type", "ÉTAT", "İD", "")})
+    names = ("LINE_Type", "ÉTAT", "İD", "")
+    check(spark, lambda raw: text.lower(F.col(raw)), {name: name.lower() for name in names})
 
 
 def test_longs(spark):
@@ -72,7 +73,7 @@ def test_dates(spark):
 
 @pytest.mark.parametrize("name", ["to_long", "to_double"])
 def test_numbers_agree_with_plain_python_on_every_short_text(spark, name):
-    texts = texts_over("07+-,.e\t", 5)
+    texts = texts_over("07+-,.e\t\x7f", 5)
     check(spark, getattr(convert, name), {raw: getattr(rules, name)(raw) for raw in texts})
 
 

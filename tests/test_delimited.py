@@ -42,7 +42,7 @@ def test_quoting_rules(spark):
     expected = {
         '1;"semi;colon";"say ""hi"""': ["1", "semi;colon", 'say "hi"'],
         ';"";': ["", "", ""],
-        '#1;back\;17" wide ""x""': ["#1", "back\\", '17" wide ""x""'],
+        r'#1;back\;17" wide ""x""': ["#1", "back\\", '17" wide ""x""'],
         ' "not;quoted"': [' "not', 'quoted"'],
         'a;"never; closed': ["a", "never; closed"],
         'a;"': ["a", '"'],
