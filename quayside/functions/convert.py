@@ -14,19 +14,16 @@ from collections.abc import Callable
 from quayside.functions.expressions import SqlExpression
 from quayside.functions.padding import PADDING_PATTERN, is_blank, last_byte, trim_to_null
 
-_LONG = r"[+-]?\d+"
+_PADDED = rf"^{PADDING_PATTERN}(?:%s){PADDING_PATTERN}\z"
+_LONG = _PADDED % r"[+-]?\d+"
 _DECIMAL = r"(?:\d+(?:[.,]\d*)?|[.,]\d+)(?:[eE][+-]?\d+)?"
 _HEXADECIMAL = r"0[xX](?:\p{XDigit}+(?:[.,]\p{XDigit}*)?|[.,]\p{XDigit}+)[pP][+-]?\d+"
-_DOUBLE = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
+_DOUBLE = _PADDED % rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
 _DATE = rf"^{PADDING_PATTERN}(\d{{4}})-(\d\d?)-(\d\d?)(?!\d)"
 # How Spark prints the dates of years 1 to 9999.
 _DATE_IN_RANGE = r"^(?!0000)\d{4}-.*"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^{PADDING_PATTERN}{pattern}{PADDING_PATTERN}\z'"
-
-
 def _looks_numeric(text: str) -> str:
     """Whether the text ends in a digit and starts with one, or with a sign or a decimal mark."""
     last = last_byte(text)
@@ -36,14 +33,14 @@ def _looks_numeric(text: str) -> str:
 @SqlExpression
 def to_long(text: str) -> str:
     """An optional sign and ASCII digits within 64 bits, with any number of leading zeros."""
-    fits = f"{_looks_numeric(text)} OR {_matches(text, _LONG)}"
+    fits = f"{_looks_numeric(text)} OR {text} RLIKE r'{_LONG}'"
     return f"if({fits}, try_cast({text} AS BIGINT), NULL)"
 
 
 @SqlExpression
 def to_double(text: str) -> str:
     """A floating-point literal whose decimal mark is a comma or a dot; no thousands separator."""
-    fits = f"{_looks_numeric(text)} OR {_matches(text, _DOUBLE)}"
+    fits = f"{_looks_numeric(text)} OR {text} RLIKE r'{_DOUBLE}'"
     return f"if({fits}, try_cast(replace({text}, ',', '.') AS DOUBLE), NULL)"
 
 
@@ -97,7 +94,7 @@ def _by_conversion(text: str, conversion: str, then: Callable[[str], str], other
     return f"""CASE {conversion}
         WHEN 'long' THEN {then(to_long.sql(text))}
         WHEN 'double' THEN {then(unsigned_zero.sql(to_double.sql(text)))}
-        WHEN 'date' THEN {then(to_date.sql(text))}
+        WHEN 'date' THEN {then(f'unix_date({to_date.sql(text)})')}
         ELSE {otherwise} END"""
 
 
@@ -108,6 +105,19 @@ def fails(text: str, conversion: str) -> str:
     return f"({is_null} AND NOT {is_blank.sql(text)})"
 
 
+@SqlExpression
+def has_wrong_form(text: str, conversion: str) -> str:
+    """As :func:`fails`, but by pattern alone, which overlooks values that are out of range.
+
+    This is the cheaper test where much of the text is expected not to fit.
+    """
+    return f"""(CASE {conversion}
+        WHEN 'long' THEN {text} NOT RLIKE r'{_LONG}'
+        WHEN 'double' THEN {text} NOT RLIKE r'{_DOUBLE}'
+        WHEN 'date' THEN {text} NOT RLIKE r'{_DATE}'
+        ELSE false END AND NOT {is_blank.sql(text)})"""
+
+
 @SqlExpression
 def loads_as_null(text: str, conversion: str) -> str:
     """Whether the conversion named in another column gives null, for whatever reason."""
@@ -117,7 +127,7 @@ def loads_as_null(text: str, conversion: str) -> str:
 
 @SqlExpression
 def canonical_text(text: str, conversion: str) -> str:
-    """The converted value written out again, so that equal values have equal text."""
+    """Text that is equal for two values of a column exactly if they are equal once converted."""
     otherwise = f"if({conversion} = 'string', {trim_to_null.sql(text)}, NULL)"
     return _by_conversion(text, conversion, "string({})".format, otherwise)
 

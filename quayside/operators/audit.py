@@ -23,13 +23,5 @@ def error_rate() -> Column:
 
 
 def with_losses(counts: DataFrame) -> DataFrame:
-    """Add ``lines_in_error`` and ``error_rate``. A count that is missing is zero."""
-    return counts.fillna(0, ["parquet_rows", "csv_lines"]).withColumns(
-        {"lines_in_error": lost_lines(), "error_rate": error_rate()}
-    )
-
-
-def reconcile(tables: DataFrame, row_counts: DataFrame, line_counts: DataFrame) -> DataFrame:
-    """Audit each of ``tables``, given ``parquet_rows`` and ``csv_lines`` by ``table_name``."""
-    counts = tables.join(row_counts, "table_name", "left").join(line_counts, "table_name", "left")
-    return with_losses(counts)
+    """Add ``lines_in_error`` and ``error_rate`` to ``parquet_rows`` and ``csv_lines``."""
+    return counts.withColumns({"lines_in_error": lost_lines(), "error_rate": error_rate()})

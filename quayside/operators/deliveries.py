@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import QUOTE, count_fields
+from quayside.functions.delimited import count_fields
 from quayside.functions.padding import is_blank, trim
 from quayside.functions.text import lower
 from quayside.layout import RECORD_FILTERS, Field
@@ -130,12 +130,11 @@ def record_type_census(archive: LandingArchive, record_filter: str) -> DataFrame
 
 def loaded_header_lines(archive: LandingArchive) -> DataFrame:
     """The well-formed lines that spell out their layout's field names, and so load as a row."""
-    line = F.col("line_text")
-    # Nearly every line already fails on its first field, and is never split.
-    starts_alike = lower(trim("start")) == F.get("picked", 0).column_name
-    candidates = with_column_once(
-        archive.table_lines(), "start", F.substring_index(line, archive.delimiter, 1)
-    ).where(starts_alike | line.startswith(QUOTE))
+    # Nearly every line already fails on its first character, and is never split. Quotes and letters
+    # beyond ASCII are left to the full comparison.
+    initial, wanted = F.ascii(trim("line_text")), F.ascii(F.get("picked", 0).column_name)
+    may_match = (initial - wanted).isin(0, ord("A") - ord("a")) | ~initial.between(ord("#"), 127)
+    candidates = with_column_once(archive.table_lines(), "may_match", may_match).where("may_match")
     names = F.transform(F.expr(f"transform(fields, field -> {trim.sql('field')})"), lower)
     return (
         with_fields(candidates, archive.delimiter)
@@ -174,23 +173,24 @@ def overlapping_files(archive: LandingArchive) -> DataFrame:
     """How many of each data file's lines an earlier file of its folder has already delivered.
 
     This finds the partial reloads that :func:`resent_files` doesn't. A line is credited to the
-    first file that held it, so a much-repeated line makes no pairs. Blank lines don't count.
+    first file that held it, so a much-repeated line makes no pairs. Blank lines don't count. Lines
+    are compared by 128 bits of hash, so no text is shuffled.
     """
     files = archive.data_files.select("file_id", "landed_at", *FOLDER)
-    same_text = [*FOLDER, "line_text"]
-    first_file = F.first("file_id").over(
-        Window.partitionBy(*same_text).orderBy("landed_at", "file_id")
-    )
-    return (
+    hashes = {"high": F.xxhash64(*FOLDER, "line_text"), "low": F.xxhash64("line_text", *FOLDER)}
+    in_arrival_order = Window.partitionBy(*hashes).orderBy("landed_at", "file_id")
+    repeats = (
         archive.lines_of(files)
         .where(~is_blank("line_text"))
-        .groupBy(*same_text, "landed_at", "file_id")
+        .withColumns(hashes)
+        .groupBy(*hashes, "landed_at", "file_id")
         .count()
-        .withColumn("earlier_file_id", first_file)
+        .withColumn("earlier_file_id", F.first("file_id").over(in_arrival_order))
         .where(F.col("file_id") != F.col("earlier_file_id"))
-        .groupBy("file_id", *FOLDER, "earlier_file_id")
+        .groupBy("file_id", "earlier_file_id")
         .agg(F.sum("count").alias("repeated_lines"))
     )
+    return files.drop("landed_at").join(repeats, "file_id")
 
 
 def _summed_words(digest: str) -> Column:

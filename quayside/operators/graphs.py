@@ -68,7 +68,7 @@ def top_parents(links: DataFrame, node: str, parent: str) -> DataFrame:
 
 def _shared_identifier_edges(identifiers: ScratchTable) -> DataFrame:
     """Tie each record to the smallest one with the same identifier: a star, never all pairs."""
-    identifier = ["kind", "value"]
+    identifier = ["value", "kind"]
     shared = (
         identifiers.rows.groupBy(*identifier)
         .agg(F.min("high").alias("low"), F.count("*").alias("records"))
@@ -129,7 +129,8 @@ def cluster_records(records: DataFrame, record_id: str, identifiers: Sequence[st
     stored.drop()
 
     members = stars.rows.select(F.col("high").alias(record_id), "low")
-    labelled = _look_up(records.select(column(record_id)), members, [record_id], stars.count, "left")
+    ids = records.select(column(record_id))
+    labelled = _look_up(ids, members, [record_id], stars.count, "left")
     clustered = labelled.withColumn("cluster_id", F.coalesce("low", column(record_id)))
     sizes = stars.rows.groupBy("low").count().toDF("cluster_id", "others")
     return _look_up(clustered, sizes, ["cluster_id"], stars.count, "left").select(

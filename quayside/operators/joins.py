@@ -17,6 +17,10 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with this share of the rows is hot. There can be at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.001
+# Hot keys are looked for in this share of the rows. That decides only which rows are spread out.
+_SEARCHED_SHARE = 0.01
+# The most copies of a whole lookup table, which a join with a stream needs.
+_STREAM_SALTS = 32
 
 _WORD_BYTES = 8
 
@@ -33,13 +37,13 @@ def fixed_row_bytes(frame: DataFrame) -> int:
     return _WORD_BYTES * (len(frame.columns) + 1)
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """About how much memory each row takes. Collections are measured by their printed form."""
+def measured_bytes(frame: DataFrame) -> int:
+    """About how much memory all rows take. Collections are measured by their printed form."""
     size = F.lit(fixed_row_bytes(frame)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-    return size
+    return frame.agg(F.sum(size)).first()[0] or 0
 
 
 def lookup_join(
@@ -55,7 +59,7 @@ def lookup_join(
     small it is broadcast and ``rows`` don't move; otherwise the join is salted.
     """
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
+        lookup_bytes = measured_bytes(lookup)
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     if lookup_bytes <= int(limit):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -84,9 +88,10 @@ def salted_join(
     key_hash = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
     rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     if rows.isStreaming:
-        is_hot = F.lit(True)
+        is_hot, salts = F.lit(True), min(salts, _STREAM_SALTS)
     else:
-        is_hot = is_among("_key_hash", rows.freqItems(["_key_hash"], HOT_SHARE).first()[0])
+        searched = rows.sample(_SEARCHED_SHARE, seed=0)
+        is_hot = is_among("_key_hash", searched.freqItems(["_key_hash"], HOT_SHARE).first()[0])
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).drop("_key_hash")

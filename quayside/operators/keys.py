@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.convert import to_long
 from quayside.functions.expressions import column, quoted
 from quayside.functions.padding import trim_to_null
-from quayside.operators.joins import last_per_key, lookup_join
+from quayside.operators.joins import last_per_key, lookup_join, measured_bytes
 from quayside.operators.records import with_column_once
 from quayside.sources.archive import LandingArchive
 
@@ -45,7 +45,7 @@ def orphan_keys(archive: LandingArchive, registers: Mapping[str, Sequence[DataFr
         key_values(archive, registers)
         .groupBy("table_name", "column_name", "key_value")
         .agg(F.count("*").alias("row_count"))
-        .join(known.distinct(), ["column_name", "key_value"], "anti")
+        .join(known.distinct(), ["key_value", "column_name"], "anti")
         .select("table_name", "column_name", "key_value", "row_count")
     )
 
@@ -77,7 +77,10 @@ def attach_holders(
     rows: DataFrame, key: str, registers: Sequence[tuple[str, DataFrame, str]]
 ) -> DataFrame:
     """Add each row's holder, as :func:`current_holders` picks it. No row is lost or multiplied."""
-    return lookup_join(rows, current_holders(key, registers), [key])
+    # The holders can't be larger than all records together, which take no shuffle to measure.
+    records = (raw.select("record_no", F.lit(kind), quoted(name)) for kind, raw, name in registers)
+    most_bytes = measured_bytes(functools.reduce(DataFrame.union, records))
+    return lookup_join(rows, current_holders(key, registers), [key], "left", most_bytes)
 
 
 def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:

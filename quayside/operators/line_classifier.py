@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, Window
@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.functions.padding import is_blank
+from quayside.operators.records import with_column_once
 from quayside.sources.archive import LandingArchive
+from quayside.sources.scratch import ScratchTable
 
-# A line's tokens are what stays the same from record to record: codes in capitals, the first two
-# digits and the length of each identifier, and the outline of dates, amounts and free text. This
-# is SQL so that it is saved with the model.
-_TOKENS_SQL = r"""
-SELECT *, split(
-    regexp_replace(
-        regexp_replace(
-            regexp_replace(line_text, r'(?<!\d)0*+(\d{7,})|\d+', '#$1'),
-            r'(?<=\d\d)\d', '#'),
-        r'[\p{L}&&[^A-Z]][\p{L} ]*', 'a'),
-    r'[;|,\t]') AS tokens
+# A field's token is what stays the same from record to record: a code in capitals, the range and
+# the length of an identifier, and the outline of a date, an amount or free text. This is SQL so
+# that it is saved with the model.
+_FIELDS = r"split(replace(replace(line_text, '|', ';'), '\t', ';'), ';')"
+_UNPADDED = "ltrim('0 +\"', field)"
+_TOKEN = """
+CASE WHEN text >= 'a' THEN 'text'
+    WHEN text >= 'A' THEN if(octet_length(text) > 16, 'text', text)
+    WHEN contains(text, ',') OR contains(text, '.') THEN 'amount ' || octet_length(text)
+    WHEN octet_length(text) < 7 THEN 'number ' || octet_length(text)
+    ELSE left(text, 2) || ' ' || octet_length(text) END"""
+_TOKENS_SQL = f"""
+SELECT *, transform(transform({_FIELDS}, field -> {_UNPADDED}), text -> {_TOKEN}) AS tokens
 FROM __THIS__
 """
 _TOKEN_BUCKETS = 2**14
@@ -37,19 +41,28 @@ def labelled_lines(archive: LandingArchive) -> DataFrame:
 def train_line_classifier(lines: DataFrame) -> PipelineModel:
     """Fit naive Bayes to ``line_text`` and ``table_name``.
 
-    It only counts tokens, so it needs no iterations, and a misfiled file barely moves it. The
-    model's size depends on the number of tables alone.
+    The model needs only how often each table has each token, so one scan counts them and it is
+    fitted to the counts. A misfiled file barely moves it, and its size depends on the number of
+    tables alone.
     """
-    labels = StringIndexer(inputCol="table_name", outputCol="label").fit(lines)
-    if not labels.labels:
+    fields = lines.selectExpr("table_name", f"explode({_FIELDS}) AS field")
+    tokens = with_column_once(fields, "text", F.expr(_UNPADDED)).withColumn("token", F.expr(_TOKEN))
+    counts = ScratchTable(tokens.groupBy("table_name", "token").count(), "token-counts")
+    if not counts.count:
         raise QuaysideError("there are no lines to learn from")
+
+    labels = StringIndexer(inputCol="table_name", outputCol="label").fit(counts.rows)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS)
+    examples = labels.transform(counts.rows).withColumn("tokens", F.array("token"))
+    bayes = NaiveBayes(smoothing=0.001, weightCol="count", rawPredictionCol="", probabilityCol="")
     stages = [
         SQLTransformer(statement=_TOKENS_SQL),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS),
-        NaiveBayes(smoothing=0.001, rawPredictionCol="", probabilityCol=""),
+        hashing,
+        bayes.fit(hashing.transform(examples)),
         IndexToString(inputCol="prediction", outputCol="predicted_table", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(lines).select("label", "line_text"))
+    counts.drop()
+    return PipelineModel(stages)
 
 
 def predict_tables(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import (
     CONVERSIONS,
     canonical_text,
     fails,
+    has_wrong_form,
     is_finite,
     loads_as_null,
     rolls_over,
@@ -120,7 +121,7 @@ def column_profile(archive: LandingArchive) -> DataFrame:
 def null_rate_drift(
     archive: LandingArchive, min_excess: Fraction = Fraction(1, 4), min_rows: int = 20
 ) -> DataFrame:
-    """The files in which a column is null more often, by ``min_excess``, than in the table's others.
+    """The files in which a column's null rate is ``min_excess`` above that of the other files.
 
     Both sides need ``min_rows`` rows. Rates are compared as exact fractions.
     """
@@ -156,9 +157,10 @@ def null_rate_drift(
 
 def duplicate_rows_report(archive: LandingArchive) -> DataFrame:
     """Per table, how many of the loaded rows are repeats once their values are converted."""
-    value = canonical_text.sql("fields[field.position]", "field.conversion")
+    value = canonical_text.sql("raw", "conversion")
+    values = F.expr(f"zip_with(fields, picked.conversion, (raw, conversion) -> {value})")
     # No value is empty or holds a line feed, so this text is equal exactly when the rows are.
-    row = F.array_join(F.expr(f"transform(picked, field -> {value})"), "\n", "")
+    row = F.array_join(values, "\n", "")
     different_rows = (
         archive.records()
         .select("table_name", "file_id", row.alias("row"))
@@ -186,6 +188,10 @@ def infer_missing_layouts(
     """
     candidates = ("long", "double", "date")
     files = archive.data_files.join(archive.sidecars, FOLDER, "anti").select("file_id", *FOLDER)
+
+    def converted(name: str) -> Column:
+        return F.when(~has_wrong_form("raw", f"'{name}'"), CONVERSIONS[name]("raw"))
+
     tallies = (
         with_fields(archive.lines_of(files), archive.delimiter)
         .select(*FOLDER, F.size("fields").alias("width"), F.posexplode("fields").alias("at", "raw"))
@@ -193,7 +199,7 @@ def infer_missing_layouts(
         .agg(
             F.count("*").alias("lines"),
             F.count_if(~is_blank("raw")).alias("filled_values"),
-            *(F.count(CONVERSIONS[name]("raw")).alias(name) for name in candidates),
+            *(F.count(converted(name)).alias(name) for name in candidates),
         )
     )
     filled = F.col("filled_values")

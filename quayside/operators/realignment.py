@@ -15,10 +15,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.convert import fails
+from quayside.functions.convert import fails, has_wrong_form
 from quayside.functions.delimited import ends_inside_quotes, join_fields
 from quayside.functions.expressions import SqlExpression
-from quayside.functions.padding import trim
+from quayside.functions.padding import last_byte, trim
 from quayside.operators.joins import lookup_join
 from quayside.operators.records import found_fields, with_column_once, with_fields
 from quayside.sources.archive import LandingArchive
@@ -33,9 +33,15 @@ DAMAGE_COSTS = {
     "removed_delimiter": 4.0,
     "inserted_delimiter": 0.0,
 }
+# A delimiter inside a text is followed by more words. This is added where it is not.
+_NO_WORDS_COST = -math.log(0.01)
 
-# All values longer than this have one shape: free text.
+# All values of more bytes than this have one shape: free text.
 _EXACT_LENGTHS = 32
+_FREE_TEXT = 0
+# Free text stands for about this many lengths, over which its probability is spread. Otherwise a
+# repair would gain by making a text longer.
+_FREE_TEXT_LENGTHS = 100
 # The cost of a shape that a column has never had, and what it adds not to fit the column's type.
 _UNSEEN_COST = -math.log(1e-5)
 _MISFIT_COST = -math.log(0.1)
@@ -44,36 +50,37 @@ _NEGLIGIBLE_COST = -math.log(1e-3)
 
 
 @SqlExpression
-def _shape(text: str, conversion: str) -> str:
-    """A trimmed value's length, the kinds of character at its ends, and whether it fits its type.
+def _shape(text: str, conversion: str, is_misfit: str) -> str:
+    """A trimmed value's size, the kinds of character at its ends, and whether it fits its type.
 
     A number's first significant digit is kept, since identifiers tend to have their own ranges.
     There are only a few thousand shapes, which bounds the size of a column's model. Those of values
     that don't fit are negative.
     """
-    first, last = f"ascii(ltrim('+-0', {text}))", f"right({text}, 1)"
-    outline = f"""1 + 1000 * length({text})
-        + 4 * CASE WHEN {text} >= 'a' THEN 66 WHEN {text} >= 'A' THEN 65 ELSE least({first}, 64) END
-        + CASE WHEN {last} < '0' THEN 0 WHEN {last} <= '9' THEN 1 ELSE int({last} >= 'a') + 2 END"""
-    return f"""if(length({text}) > {_EXACT_LENGTHS},
-        if({conversion} = 'string', 0, -1),
-        if({fails.sql(text, conversion)}, -1, 1) * ({outline}))"""
+    first = f"""CASE WHEN {text} >= 'a' THEN 66 WHEN {text} >= 'A' THEN 65
+        ELSE least(ascii(ltrim('0+-', {text})), 64) END"""
+    last = f"""CASE WHEN {last_byte(text)} <= binary('9') THEN int({last_byte(text)} >= binary('0'))
+        ELSE 2 + int({last_byte(text)} >= binary('a')) END"""
+    return f"""if(octet_length({text}) > {_EXACT_LENGTHS},
+        if({conversion} = 'string', {_FREE_TEXT}, -1),
+        if({is_misfit}, -1, 1) * (1 + 1000 * octet_length({text}) + 4 * {first} + {last}))"""
 
 
 def learn_shapes(archive: LandingArchive) -> DataFrame:
     """Per ``table_name``, ``shape_costs``: a map from shape to cost for each column in order."""
-    counts = (
-        with_column_once(archive.cells(), "text", trim("raw"))
-        .groupBy("column_no", _shape("text", "conversion").alias("shape"))
-        .count()
-    )
+    values = with_column_once(archive.cells(), "text", trim("raw"))
+    shape = _shape("text", "conversion", fails.sql("text", "conversion"))
+    counts = values.groupBy("column_no", shape.alias("shape")).count()
     per_column = counts.groupBy("column_no").agg(
         F.map_from_entries(F.collect_list(F.struct("shape", "count"))).alias("counts"),
         F.sum("count").alias("total"),
     )
-    costs = F.transform_values(
-        "counts", lambda _, count: F.least(-F.log(count / F.col("total")), F.lit(_UNSEEN_COST))
-    )
+
+    def cost(shape: Column, count: Column) -> Column:
+        spread = F.when(shape == _FREE_TEXT, _FREE_TEXT_LENGTHS).otherwise(1)
+        return F.least(-F.log(count / F.col("total") / spread), F.lit(_UNSEEN_COST))
+
+    costs = F.transform_values("counts", cost)
     in_order = F.array_sort(
         F.collect_list(F.struct("column_no", costs.alias("costs"))),
         lambda left, right: left.column_no - right.column_no,
@@ -90,7 +97,8 @@ def _trimmed(values: str) -> str:
 @SqlExpression
 def _costs(values: str, start: str) -> str:
     """The cost of each of some values, if they fill the columns from position ``start`` on."""
-    shape = _shape.sql("text", f"get(picked, {start} + i).conversion")
+    conversion = f"get(picked, {start} + i).conversion"
+    shape = _shape.sql("text", conversion, has_wrong_form.sql("text", conversion))
     shapes = f"transform({_trimmed.sql(values)}, (text, i) -> {shape})"
     unseen = f"{_UNSEEN_COST}D + if(shape < 0, {_MISFIT_COST}D, 0)"
     return f"transform({shapes}, (shape, i) -> nvl(get(shape_costs, {start} + i)[shape], {unseen}))"
@@ -117,10 +125,12 @@ def _priced(edits: str) -> str:
     return f"transform({edits}, edit -> struct({cost} AS cost, edit))"
 
 
-def _edit(repair: str, at: Column, removed: Column | int, *values: Column) -> Column:
+def _edit(
+    repair: str, at: Column, removed: Column | int, *values: Column, doubt: Column | float = 0.0
+) -> Column:
     return F.struct(
         F.lit(repair).alias("repair"),
-        F.lit(DAMAGE_COSTS[repair]).alias("damage_cost"),
+        F.lit(DAMAGE_COSTS[repair] + doubt).alias("damage_cost"),
         at.alias("at"),
         F.lit(removed).alias("removed"),
         F.array(*values).cast("array<string>").alias("values"),
@@ -135,10 +145,12 @@ def _edits_of_whole_fields(at: Column, delimiter: str) -> Column:
     run_has_ends = (F.get("fields", at) != "") & (F.get("fields", at + surplus) != "")
     # In a row of empty fields every place is the same, so only the first is tried.
     follows_value = ~F.get("fields", at - 1).eqNullSafe("")
+    no_words = F.when(F.get("fields", at + surplus).rlike(r"\pL"), 0.0).otherwise(_NO_WORDS_COST)
+    as_text = F.array_join(run, delimiter)
     narrowing = F.array(
         F.when(surplus_is_empty & follows_value, _edit("removed_empty_fields", at, surplus)),
         F.when(~surplus_is_empty & (at == width), _edit("dropped_last_fields", at, surplus)),
-        F.when(at < width, _edit("quoted_delimiter", at, surplus + 1, F.array_join(run, delimiter))),
+        F.when(at < width, _edit("quoted_delimiter", at, surplus + 1, as_text, doubt=no_words)),
         F.when(run_has_ends, _edit("removed_delimiter", at, surplus + 1, F.array_join(run, ""))),
     )
     widening = F.array(F.when(follows_value, _edit("inserted_empty_field", at, 0, F.lit(""))))
@@ -167,14 +179,14 @@ def _with_repairs(lines: DataFrame, delimiter: str) -> DataFrame:
     places = F.sequence(F.lit(0), F.least(F.size("fields"), "width"))
     # Cuts are many, but none of them can win if the fields around it already fit too badly.
     can_win = f"{_cost_around('at', '1')} < array_min(repairs.cost) + {_NEGLIGIBLE_COST}D"
-    worth_cutting = F.expr(f"filter(sequence(0, size(fields) - 1), at -> surplus < 0 AND {can_win})")
+    cuttable = F.expr(f"filter(sequence(0, size(fields) - 1), at -> surplus < 0 AND {can_win})")
     steps = [
         ("texts", _trimmed("fields")),
         ("staying_costs", _costs("fields", "0")),
         ("shifted_costs", _costs("fields", "-surplus")),
         ("edits", F.flatten(F.transform(places, lambda at: _edits_of_whole_fields(at, delimiter)))),
         ("repairs", _priced("edits")),
-        ("edits", F.flatten(F.transform(worth_cutting, _cuts))),
+        ("edits", F.flatten(F.transform(cuttable, _cuts))),
         ("repairs", F.concat("repairs", _priced("edits"))),
         ("best", F.array_min("repairs")),
     ]

@@ -75,3 +75,16 @@ def load_rows(
 ) -> DataFrame:
     """The typed table: drop blank and malformed lines, filter by record type, then clean."""
     return load_fields(with_fields(lines, delimiter), layout, record_filter, keep)
+
+
+def count_loadable(
+    lines: DataFrame,
+    layout: Layout,
+    delimiter: str = DEFAULT_DELIMITER,
+    record_filter: str | None = None,
+) -> int:
+    """How many rows :func:`load_rows` would give. Without a filter, no line is even split."""
+    if record_filter is None:
+        counted = with_column_once(lines, "found_fields", found_fields(delimiter))
+        return counted.where(f"found_fields = {layout.width}").count()
+    return load_rows(lines, layout, delimiter, record_filter).count()

@@ -1,4 +1,4 @@
-"""What the sidecars say before any line is read: which tables exist, and what is wrong with them."""
+"""What the sidecars say before any line is read: which tables exist, and what is wrong."""
 
 from __future__ import annotations
 

@@ -39,7 +39,9 @@ def column_cardinality(archive: LandingArchive) -> DataFrame:
     return (
         archive.for_every_column(estimates)
         .select(
-            *COLUMN, "filled_values", F.least("estimate", "filled_values").alias("distinct_estimate")
+            *COLUMN,
+            "filled_values",
+            F.least("estimate", "filled_values").alias("distinct_estimate"),
         )
         .fillna(0)
     )

@@ -46,8 +46,8 @@ def _variance_of_mean(variance: Column, count: Column) -> Column:
 def measure_files(archive: LandingArchive) -> DataFrame:
     """One row per data file and ``measure``, with its ``value`` and the variance of its ``noise``.
 
-    A file is measured by its volume and lost lines, and each of its columns by its blanks, failures,
-    lengths and size of amounts, all in one scan.
+    A file is measured by its volume and lost lines, and each of its columns by its blanks,
+    failures, lengths and size of amounts, all in one scan.
     """
     lines = with_fields(archive.table_lines(), archive.delimiter)
     # A lost line has no cells, and is counted under a null column name.

@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.temporal import folder_date
 from quayside.functions.expressions import column
-from quayside.operators.joins import fixed_row_bytes, lookup_join
+from quayside.functions.temporal import folder_date
+from quayside.operators.joins import fixed_row_bytes, join_listed, lookup_join
+from quayside.operators.records import with_column_once
+from quayside.sources.scratch import ScratchTable
 from quayside.sources.tables import small_table
 
+_WORD_BITS = 64
+
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys whose set of rows differs, as ``inserted``, ``deleted`` or ``changed``.
@@ -63,16 +67,26 @@ def condense_history(
     """One row per version of ``columns`` and unbroken run of snapshots that hold it.
 
     ``valid_from`` is the run's first date. ``valid_to`` is the date of the snapshot after the run,
-    or null if it reaches the latest. A version gathers at most one number per snapshot, however
-    often it is repeated, so this takes one shuffle and no window.
+    or null if it reaches the latest. A version gathers one bit per snapshot, however often it is
+    repeated, so this takes one shuffle and no window.
     """
     dates = sorted(dates)
-    numbers = small_table(dated_rows.sparkSession, enumerate(dates), "_no int, snapshot_date date")
-    numbered = lookup_join(
-        dated_rows, numbers, ["snapshot_date"], "inner", len(dates) * fixed_row_bytes(numbers)
+    numbered = join_listed(
+        dated_rows, list(enumerate(dates)), "_no int, snapshot_date date", ["snapshot_date"]
     )
+    words = (
+        F.expr(f"bit_or(if(_no DIV {_WORD_BITS} = {i}, shiftleft(1L, _no % {_WORD_BITS}), 0L))")
+        for i in range(len(dates) // _WORD_BITS + 1)
+    )
+
+    def numbers_in(word: Column, i: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length(F.bin(word)) - 1)
+        set_places = F.filter(places, lambda place: F.getbit(word, place) == 1)
+        return F.transform(set_places, lambda place: i * _WORD_BITS + place)
+
     version = [column(name) for name in columns]
-    held = numbered.groupBy(*version).agg(F.sort_array(F.collect_set("_no")).alias("_held"))
+    gathered = numbered.groupBy(*version).agg(F.array(*words).alias("_words"))
+    held = with_column_once(gathered, "_held", F.flatten(F.transform("_words", numbers_in)))
 
     following = F.transform("_held", lambda number: number + 1)
     runs = F.arrays_zip(
@@ -102,16 +116,23 @@ def _with_snapshot_date(rows: DataFrame, day: Column, dates: Sequence[datetime.d
 
 
 def as_of_join(
-    rows: DataFrame, day: str, dated_lookup: DataFrame, dates: Sequence[datetime.date], key: str
+    rows: DataFrame,
+    day: str,
+    dated_rows: DataFrame,
+    dates: Sequence[datetime.date],
+    key: str,
+    **aggregates: Column,
 ) -> DataFrame:
     """Look up each row's ``key`` in the snapshot that was the latest on its ``day``.
 
-    ``dated_lookup`` has one row per ``snapshot_date`` and key. The result has its columns, which
-    are null without a match; earlier snapshots are not consulted. Each row is given its snapshot's
-    date first, which makes this an equi-join rather than a join on a range.
+    The key's rows in that snapshot are reduced to the named ``aggregates``, which are null without
+    a match; earlier snapshots are not consulted. Each row is given its ``snapshot_date`` first,
+    which makes this an equi-join rather than a join on a range.
     """
     dated = _with_snapshot_date(rows, column(day), sorted(dates))
-    return lookup_join(dated, dated_lookup, ["snapshot_date", key])
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    lookup = dated_rows.groupBy(column(key), "snapshot_date").agg(*named)
+    return lookup_join(dated, ScratchTable(lookup, "as-of-lookup").rows, [key, "snapshot_date"])
 
 
 def snapshot_freshness(listing: DataFrame, today: datetime.date) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.layout import Layout
 from quayside.operators.audit import AUDIT_COLUMNS, with_losses
-from quayside.operators.records import load_rows
+from quayside.operators.records import count_loadable, load_rows
 from quayside.plans.config import IngestConfig
 from quayside.plans.run import for_unfinished_tables, run_order
 from quayside.sources.reports import write_audit_report
@@ -36,7 +36,7 @@ def ingest_gated(spark: SparkSession, config: IngestConfig, max_error_rate: Frac
         lines = landing.lines(table)
         seen = Observation()
         counted = lines.observe(seen, F.count("*").alias("lines"))
-        row_count = load_rows(counted, layout, config.delimiter, config.record_filter).count()
+        row_count = count_loadable(counted, layout, config.delimiter, config.record_filter)
         line_count = seen.get["lines"]
         passes = line_count > 0 and line_count - row_count <= max_error_rate * line_count
         if passes:
@@ -48,10 +48,10 @@ def ingest_gated(spark: SparkSession, config: IngestConfig, max_error_rate: Frac
 
     tables = run_order(landing, config.tables)
     verdicts = for_unfinished_tables(landing, config, tables, judge_and_load)
-    if earlier := [table for table in tables if table not in verdicts]:
-        row_counts = dict(snapshots.count_rows(dict.fromkeys(earlier, config.run_date)).collect())
-        line_counts = dict(landing.count_lines(earlier).collect())
-        verdicts |= {name: (row_counts.get(name), line_counts.get(name), True) for name in earlier}
+    earlier = [table for table in tables if table not in verdicts]
+    line_counts = landing.count_lines(earlier)
+    for (table, _), rows in snapshots.count_rows((it, config.run_date) for it in earlier).items():
+        verdicts[table] = rows, line_counts[table], True
 
     schema = "table_name string, parquet_rows long, csv_lines long, published boolean"
     counts = small_table(spark, [(table, *verdicts[table]) for table in tables], schema)

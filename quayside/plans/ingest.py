@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layout import Layout
-from quayside.operators.audit import AUDIT_COLUMNS, reconcile, with_losses
+from quayside.operators.audit import AUDIT_COLUMNS, with_losses
 from quayside.operators.records import load_rows
 from quayside.plans.config import IngestConfig
 from quayside.plans.run import for_unfinished_tables, run_order
@@ -66,20 +66,13 @@ def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[s
         return seen.get["lines"]
 
     loaded = for_unfinished_tables(landing, config, tables, load)
-    line_counts = dict(loaded)
     if skipped := [table for table in tables if table not in loaded]:
         log.info("already finished for %s: %s", config.run_date, ", ".join(skipped))
-        line_counts.update(landing.count_lines(skipped).collect())
-    # The counts, two per table, are fixed here so that the audit outlives later changes to files.
-    row_counts = dict(snapshots.count_rows(dict.fromkeys(tables, config.run_date)).collect())
+    line_counts = loaded | landing.count_lines(skipped)
+    row_counts = snapshots.count_rows((table, config.run_date) for table in tables)
     audit = [
-        (
-            table,
-            "loaded" if table in loaded else "skipped",
-            row_counts.get(table),
-            line_counts.get(table),
-        )
-        for table in tables
+        (table, "loaded" if table in loaded else "skipped", rows, line_counts[table])
+        for (table, _), rows in row_counts.items()
     ]
     schema = "table_name string, outcome string, parquet_rows long, csv_lines long"
     return with_losses(small_table(landing.spark, audit, schema))
@@ -89,10 +82,10 @@ def run_standing(
     spark: SparkSession, config: IngestConfig, outcomes: Mapping[str, str]
 ) -> DataFrame:
     """Where a halted run stands: its ``outcomes``, with the rows of each finished table."""
-    finished = {table: config.run_date for table in outcomes if outcomes[table] == "finished"}
-    row_counts = dict.fromkeys(finished, 0)
-    row_counts.update(config.snapshots(spark).count_rows(finished).collect())
-    standing = [(table, outcome, row_counts.get(table)) for table, outcome in outcomes.items()]
+    day = config.run_date
+    finished = [(table, day) for table, outcome in outcomes.items() if outcome == "finished"]
+    rows = config.snapshots(spark).count_rows(finished)
+    standing = [(table, outcome, rows.get((table, day))) for table, outcome in outcomes.items()]
     return small_table(spark, standing, "table_name string, outcome string, parquet_rows long")
 
 
@@ -113,8 +106,10 @@ def reconcile_counts(
         dates = {table: snapshots.latest_date(table) for table in tables}
     else:
         dates = {table: snapshots.require_finished(table, run_date) for table in tables}
-    audited = small_table(landing.spark, dates.items(), "table_name string, snapshot_date date")
-    return reconcile(audited, snapshots.count_rows(dates), landing.count_lines(list(dates)))
+    rows, lines = snapshots.count_rows(dates.items()), landing.count_lines(dates)
+    counts = [(table, day, rows[table, day], lines[table]) for table, day in dates.items()]
+    schema = "table_name string, snapshot_date date, parquet_rows long, csv_lines long"
+    return with_losses(small_table(landing.spark, counts, schema))
 
 
 def recount_audits(snapshots: SnapshotFolder, audits: DataFrame) -> DataFrame:
@@ -123,10 +118,9 @@ def recount_audits(snapshots: SnapshotFolder, audits: DataFrame) -> DataFrame:
     Raises:
         NoSnapshotError: If one of the snapshots is no longer there.
     """
-    snapshot = ["table_name", "run_date"]
-    audited = audits.select(*snapshot).collect()
-    counts = snapshots.count_dated((t, snapshots.require_finished(t, day)) for t, day in audited)
-    recounted = audits.select(*snapshot, "csv_lines").join(
-        counts.toDF(*snapshot, "parquet_rows"), snapshot, "left"
-    )
-    return with_losses(recounted).select("run_date", *AUDIT_COLUMNS)
+    audited = audits.select("table_name", "run_date", "csv_lines").collect()
+    lines = {(table, snapshots.require_finished(table, day)): n for table, day, n in audited}
+    rows = snapshots.count_rows(lines)
+    counts = [(day, table, rows[table, day], lines[table, day]) for table, day in lines]
+    schema = "run_date date, table_name string, parquet_rows long, csv_lines long"
+    return with_losses(small_table(snapshots.spark, counts, schema))

@@ -88,8 +88,9 @@ def merge_delimiters(
         if delimiter != archive.delimiter
     )
     fields = F.coalesce(*by_candidate, split_fields(line, archive.delimiter))
-    lines = with_column_once(archive.lines_of(files).where(~is_blank("line_text")), "fields", fields)
-    snapshots.write(load_fields(lines, layout, keep=["source"]), table, run_date)
+    lines = archive.lines_of(files).where(~is_blank("line_text"))
+    rows = load_fields(with_column_once(lines, "fields", fields), layout, keep=["source"])
+    snapshots.write(rows, table, run_date)
     return snapshots.read(table, run_date)
 
 
@@ -109,7 +110,7 @@ def merge_into_snapshot(
     snapshot doesn't have.
     """
     landed = archive.rows(table, record_filter, keep=ARRIVAL_ORDER).where(column(key).isNotNull())
-    changes = ScratchTable(last_per_key(landed, [key], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER), "changes")
-    merged = upsert(base, changes.rows, key)
+    changes = last_per_key(landed, [key], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    merged = upsert(base, ScratchTable(changes, "changes").rows, key)
     snapshots.write(merged.drop("merge_action"), table, run_date)
     return merged

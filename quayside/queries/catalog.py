@@ -81,7 +81,8 @@ def sidecar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 SIDECAR_CONFLICTS_SQL = f"""
 WITH {sql.LANDING},
 compared AS (
-    SELECT l.file_path, table_name FROM layouts l JOIN read_tables USING (table_name) WHERE is_valid),
+    SELECT l.file_path, table_name
+    FROM layouts l JOIN read_tables USING (table_name) WHERE is_valid),
 differences AS (
     SELECT file_path, table_name, column_name,
         CASE WHEN a.ordinal IS NULL THEN 'extra'

@@ -60,7 +60,8 @@ registered (i_uniq_kpi, record_no, holder_kind, holder_name) AS (
     FROM raw_entities),
 holders AS (
     SELECT * FROM registered
-    QUALIFY row_number() OVER (PARTITION BY i_uniq_kpi ORDER BY holder_kind DESC, record_no DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY i_uniq_kpi ORDER BY holder_kind DESC, record_no DESC) = 1)
 SELECT movement_id, i_uniq_kpi, amount, holder_kind, holder_name
 FROM movements LEFT JOIN holders USING (i_uniq_kpi)
 """

@@ -39,7 +39,7 @@ FROM records WHERE table_name = 'ACCOUNTS'
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the raw web visits lower-case column names; their sidecar's have case, dots and spaces."""
+    """Lower-case the column names of the raw web visits, which have capitals, dots and spaces."""
     return cleaning.lowercase_columns(LandingArchive.open(spark, data_dir).raw_rows("webVisits"))
 
 
@@ -86,7 +86,7 @@ SELECT {sql.typed_columns(_LINK_FIELDS)} FROM records WHERE table_name = 'HOLDER
 def merge_sources_by_name(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish one snapshot of contacts from sources that order and extend the fields differently."""
+    """Publish one snapshot of contacts from sources whose fields differ in order and number."""
     snapshots = SnapshotFolder(spark, output or new_folder(spark, "lake"))
     archive = LandingArchive.open(spark, data_dir)
     merged = merge.merge_sources_by_name(archive, "CONTACTS", snapshots, RUN_DATE)

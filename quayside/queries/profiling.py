@@ -202,7 +202,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each source's quantiles of every amount, which shows other units or decimal marks."""
+    """Estimate each source's quantiles of every amount, to show other units or decimal marks."""
     return sketches.numeric_quantiles(LandingArchive.open(spark, data_dir), (1, 25, 50, 75, 99))
 
 

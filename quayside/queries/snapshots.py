@@ -123,18 +123,16 @@ FROM runs LEFT JOIN finished USING (age)
 
 
 def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each movement its account's status in the snapshot that was current when it was booked."""
+    """Give each movement its account's status in the latest snapshot as of its booking day."""
     stored = account_snapshots(spark, data_dir)
-    statuses = (
-        stored.read_dated(stored.finished_dates)
-        .groupBy("snapshot_date", ACCOUNT)
-        .agg(F.lit(True).alias("account_found"), F.min("account_status").alias("account_status"))
-    )
     columns = ("movement_id", ACCOUNT, "booked_on")
     movements = LandingArchive.open(spark, data_dir).rows("MOVEMENTS").select(*columns)
+    dates = stored.finished_dates
+    accounts = stored.read_dated(dates)
+    found = {"account_found": F.lit(True), "account_status": F.min("account_status")}
     return (
-        versions.as_of_join(movements, "booked_on", statuses, stored.finished_dates, ACCOUNT)
-        .select(*columns, "snapshot_date", "account_found", "account_status")
+        versions.as_of_join(movements, "booked_on", accounts, dates, ACCOUNT, **found)
+        .select(*columns, "snapshot_date", *found)
         .fillna(False, "account_found")
     )
 

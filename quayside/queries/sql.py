@@ -132,7 +132,8 @@ layouts AS (
             AND count(date_format) = count(*) FILTER (field_type = 'date') AS is_valid
     FROM metas m LEFT JOIN declared USING (file_path) GROUP BY ALL),
 own_layouts AS (
-    SELECT * FROM layouts QUALIFY file_path = min(file_path) OVER (PARTITION BY source, table_name))"""
+    SELECT * FROM layouts
+    QUALIFY file_path = min(file_path) OVER (PARTITION BY source, table_name))"""
 
 
 def landing(source: str = "%", delimiter: str = ";") -> str:
@@ -195,7 +196,8 @@ last_account_rows AS (
 
 LAKE = f"""
 folders AS (
-    SELECT split_part(file_path, '/', 3) AS table_name, split_part(file_path, '/', 4) AS folder_name,
+    SELECT split_part(file_path, '/', 3) AS table_name,
+        split_part(file_path, '/', 4) AS folder_name,
         {folder_date("split_part(file_path, '/', 4)")} AS snapshot_date,
         bool_or(split_part(file_path, '/', 5) = '_SUCCESS') AS has_marker
     FROM snapshot_files WHERE regexp_full_match(file_path, '/lake/[^/]+/[^/]+/[^/]+') GROUP BY ALL),

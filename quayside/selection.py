@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 @dataclasses.dataclass(frozen=True)
 class TablePattern:
-    """One entry of a selection. It matches whole names, with case, by ``*``, ``?`` and ``[...]``."""
+    """One entry of a selection. It matches whole names with case, by ``*``, ``?`` and ``[...]``."""
 
     text: str
 

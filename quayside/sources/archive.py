@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import functools
+import itertools
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -179,8 +180,10 @@ class LandingArchive:
 
     def _numbered_fields(self) -> Iterator[tuple[int, str, int, Field]]:
         """The fields of all tables, each after its ``column_no``, its table and its position."""
-        fields = ((table, *it) for table, layout in self.layouts.items() for it in enumerate(layout))
-        return ((column_no, *field) for column_no, field in enumerate(fields))
+        numbers = itertools.count()
+        for table, layout in self.layouts.items():
+            for position, field in enumerate(layout):
+                yield next(numbers), table, position, field
 
     def _column_rows(self) -> list[tuple[int, str, str, str, str]]:
         return [

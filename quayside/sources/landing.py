@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from quayside.layout import FORCED_LONG_NAMES, Layout
 from quayside.operators.records import drop_malformed
 from quayside.sources import filesystem
 from quayside.sources.sidecars import collect_layouts
-from quayside.sources.tables import ANY_FILE_AGE, count_by_folder
+from quayside.sources.tables import ANY_FILE_AGE, count_each
 
 SIDECAR_SUFFIX = ".meta"
 DATA_SUFFIX = ".csv"
@@ -78,13 +78,13 @@ class LandingFolder:
     def _data_pattern(self, table: str) -> str:
         return filesystem.join(self.root, filesystem.literal(table), "*" + DATA_SUFFIX)
 
-    def lines(self, *tables: str, keep: Sequence[str] = ()) -> DataFrame:
-        """Every physical line of the tables' data files, blank ones included, as ``line_text``.
+    def lines(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Every physical line of a table's data files, blank ones included, as ``line_text``.
 
         ``keep`` may name ``source``, ``table_name`` and ``file_path`` to put before it.
         """
-        patterns = map(self._data_pattern, tables)
-        present = [pattern for pattern in patterns if filesystem.has_match(self.spark, pattern)]
+        pattern = self._data_pattern(table)
+        present = [pattern] if filesystem.has_match(self.spark, pattern) else []
         return _with_origin(self.spark.read.text(present), "line_text", keep)
 
     def stream_lines(self, table: str, max_bytes_per_batch: int) -> DataFrame:
@@ -95,12 +95,11 @@ class LandingFolder:
 
     def scan(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
         """A table's well-formed lines as raw strings, named by its leading layout."""
-        lines = self.lines(table, keep=keep)
-        return drop_malformed(lines, self.layout(table), self.delimiter, keep)
+        return drop_malformed(self.lines(table, keep), self.layout(table), self.delimiter, keep)
 
-    def count_lines(self, tables: Sequence[str]) -> DataFrame:
-        """``csv_lines`` per ``table_name`` in one scan. Tables without a line have no row."""
-        return count_by_folder(self.lines(*tables), "csv_lines", table_name=2)
+    def count_lines(self, tables: Iterable[str]) -> dict[str, int]:
+        """The number of physical lines in each table's data files."""
+        return count_each({table: self.lines(table) for table in tables})
 
     def _read_sidecars(self, paths: Collection[str]) -> DataFrame:
         texts = self.spark.read.text([filesystem.literal(path) for path in paths], wholetext=True)

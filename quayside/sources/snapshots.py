@@ -11,7 +11,7 @@ import dataclasses
 import datetime
 import functools
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,12 @@ from pyspark.sql.types import StructType
 from quayside.errors import NoSnapshotError
 from quayside.functions.paths import is_in_area, path_part
 from quayside.sources import filesystem
-from quayside.sources.tables import count_by_folder, read_parquet, read_table, small_table
+from quayside.sources.tables import count_each, read_parquet, read_table, small_table
 
 AREA = "lake"
 
+Snapshot = tuple[str, datetime.date]
+
 
 def _dates_among(folder_names: Iterable[str]) -> list[datetime.date]:
     dates = []
@@ -79,31 +81,23 @@ class SnapshotFolder:
         rows = self.spark.read.parquet(*self._finished_paths(table, dates))
         return rows.select(date.alias("snapshot_date"), "*")
 
-    def count_dated(self, snapshots: Iterable[tuple[str, datetime.date]]) -> DataFrame:
-        """``parquet_rows`` per ``table_name`` and ``snapshot_date``. Empty snapshots have no row.
-
-        No column is read, so one scan serves all tables.
-        """
-        paths = {self.path(table, date) for table, date in snapshots}
-        rows = read_parquet(self.spark, StructType(), *paths)
-        counts = count_by_folder(rows, "parquet_rows", table_name=3, snapshot_date=2)
-        return counts.withColumn("snapshot_date", F.to_date("snapshot_date"))
-
-    def count_rows(self, dates: Mapping[str, datetime.date]) -> DataFrame:
-        """As :meth:`count_dated` for one snapshot of each table, and without its date."""
-        return self.count_dated(dates.items()).drop("snapshot_date")
+    def count_rows(self, snapshots: Iterable[Snapshot]) -> dict[Snapshot, int]:
+        """The number of stored rows of each snapshot, given as its table and date."""
+        return count_each({it: self._without_columns(self.path(*it)) for it in snapshots})
 
     def inventory(self, table: str) -> DataFrame:
         """``row_count`` and ``has_marker`` for each folder of a table, however it is named."""
         root = filesystem.child(self.root, table)
+        names = filesystem.subfolders(self.spark, root)
+        counts = count_each({it: self._without_columns(filesystem.child(root, it)) for it in names})
         finished = set(filesystem.finished_folders(self.spark, root))
-        marked = {name: name in finished for name in filesystem.subfolders(self.spark, root)}
-        folders = small_table(self.spark, marked.items(), "folder_name string, has_marker boolean")
-        paths = (filesystem.child(root, name) for name in marked)
-        rows = read_parquet(self.spark, StructType(), *paths)
-        counts = count_by_folder(rows, "row_count", folder_name=2)
-        counted = folders.join(counts, "folder_name", "left").fillna(0)
-        return counted.select("folder_name", "row_count", "has_marker")
+        folders = [(name, counts[name], name in finished) for name in names]
+        schema = "folder_name string, row_count long, has_marker boolean"
+        return small_table(self.spark, folders, schema)
+
+    def _without_columns(self, path: str) -> DataFrame:
+        """A folder's rows for counting, which takes only the files' footers."""
+        return read_parquet(self.spark, StructType(), path)
 
     def require_finished(self, table: str, date: datetime.date) -> datetime.date:
         if not self.is_finished(table, date):

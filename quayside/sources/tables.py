@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import functools
+from collections.abc import Iterable, Mapping, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.functions.paths import decode_uri, path_part
 from quayside.sources import filesystem
 
+Key = TypeVar("Key")
+
 # Each table lies at <data folder>/<name>.parquet, as one file or as a folder of files.
 SCHEMAS = {
     "sidecars": "file_path string, sidecar_text string",
@@ -67,15 +70,13 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
-def count_by_folder(scan: DataFrame, count: str, **folders: int) -> DataFrame:
-    """Count a file scan's rows by named parts of the files' paths, each numbered from the end.
-
-    Rows are counted per file first, so that each path is decoded only once.
-    """
-    per_file = scan.select("_metadata.file_path").groupBy("file_path").count()
-    path = decode_uri(F.col("file_path"))
-    parts = (path_part(path, from_end).alias(name) for name, from_end in folders.items())
-    return per_file.groupBy(*parts).agg(F.sum("count").alias(count))
+def count_each(frames: Mapping[Key, DataFrame]) -> dict[Key, int]:
+    """The number of rows of each of some DataFrames, all counted in one job."""
+    if not frames:
+        return {}
+    numbered = (frame.select(F.lit(i).alias("i")) for i, frame in enumerate(frames.values()))
+    counts = dict(functools.reduce(DataFrame.union, numbered).groupBy("i").count().collect())
+    return {key: counts.get(i, 0) for i, key in enumerate(frames)}
 
 
 def small_table(

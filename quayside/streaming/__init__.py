@@ -1,9 +1,9 @@
-"""Structured Streaming jobs over the lines of a landing archive.
+"""Structured Streaming jobs over landing lines.
 
-Each job takes an archive from :meth:`LandingArchive.open_stream` and a target folder, which holds
-both its output and its progress. A call works through the lines that have arrived since the last
-one, in batches of a bounded size, and returns the stored result; a scheduler calls it as often as
-needed. A job may be stopped at any moment without losing or doubling a row.
+Each job takes an archive from :meth:`LandingArchive.open_stream`, or a landing folder, and a target
+folder, which holds both its output and its progress. A call works through the lines that have
+arrived since the last one, in batches of a bounded size, and returns the stored result; a scheduler
+calls it as often as needed. A job may be stopped at any moment without losing or doubling a row.
 
 There are no watermarks. Files arrive weeks late and dates lie centuries ahead, and every line still
 has to count.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import fails
-from quayside.functions.temporal import calendar_day
 from quayside.functions.expressions import column
+from quayside.functions.temporal import calendar_day
 from quayside.operators.records import with_fields
 from quayside.sources.archive import LandingArchive
 from quayside.streaming.sinks import keep_totals
@@ -15,16 +15,16 @@ from quayside.streaming.sinks import keep_totals
 
 def hourly_quality(archive: LandingArchive, target: str) -> DataFrame:
     """Per source and clock hour of landing: all lines, malformed ones and ones with a bad value."""
-    has_failed = fails.sql("fields[field.position]", "field.conversion")
-    any_failed = F.expr(f"exists(picked, field -> {has_failed})")
-    lines = with_fields(archive.table_lines(lambda field: field.can_fail), archive.delimiter)
+    has_failed = fails.sql("raw", "conversion")
+    failures = F.expr(f"zip_with(fields, picked.conversion, (raw, conversion) -> {has_failed})")
+    lines = with_fields(archive.table_lines(), archive.delimiter)
     found, width = F.size("fields"), F.col("width")
     totals = (
         lines.select(
             "source",
             F.window("landed_at", "1 hour").start.alias("hour_start"),
             ((found > 0) & (found != width)).alias("is_malformed"),
-            ((found == width) & any_failed).alias("has_failure"),
+            ((found == width) & F.array_contains(failures, True)).alias("has_failure"),
         )
         .groupBy("source", "hour_start")
         .agg(

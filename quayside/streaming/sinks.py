@@ -18,6 +18,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Every partition of a stream's state commits files in every batch. Running totals are summed up
@@ -74,35 +75,42 @@ def append_updates(rows: DataFrame, target: str) -> DataFrame:
     spark = rows.sparkSession
     table = BatchFolders(spark, filesystem.child(target, "rows"))
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    catch_up(spark, rows.writeStream.outputMode("update").foreachBatch(table.write), target, settings)
+    writer = rows.writeStream.outputMode("update").foreachBatch(table.write)
+    catch_up(spark, writer, target, settings)
     return table.read(table.finished(), like=rows)
 
 
-def keep_versions(
-    rows: DataFrame,
-    target: str,
-    output_mode: str,
-    next_version: Callable[[DataFrame, DataFrame], DataFrame],
-    settings: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Keep a table that each batch replaces, under ``<target>/versions``, and return its latest.
+def keep_totals(totals: DataFrame, target: str) -> DataFrame:
+    """Store an aggregation with few groups after each batch, and return its latest result.
 
-    ``next_version`` is given the version before and the batch. Each version has a folder of its
-    own, so readers never see a half-written one and a replayed batch starts from the same base.
+    Each result has its own folder under ``<target>/versions``, so none is ever seen half-written.
     """
-    root = filesystem.child(target, "versions")
-
-    def publish(batch: DataFrame, number: int) -> None:
-        versions = BatchFolders(batch.sparkSession, root)
-        earlier = [version for version in versions.finished() if version < number]
-        versions.write(next_version(versions.read(earlier[-1:], like=batch), batch), number)
+    spark = totals.sparkSession
+    versions = BatchFolders(spark, filesystem.child(target, "versions"))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(versions.write)
+    catch_up(spark, writer, target, _SMALL_STATE)
+    return versions.read(versions.finished()[-1:], like=totals)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish)
-    catch_up(rows.sparkSession, writer, target, settings)
-    versions = BatchFolders(rows.sparkSession, root)
-    return versions.read(versions.finished()[-1:], like=rows)
 
+def keep_merged(rows: DataFrame, target: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep the ``merge`` of all rows so far under ``<target>/versions``, and return it.
 
-def keep_totals(totals: DataFrame, target: str) -> DataFrame:
-    """Keep the current result of an aggregation with few groups as a stored table."""
-    return keep_versions(totals, target, "complete", lambda _, batch: batch, _SMALL_STATE)
+    Merging parts that are already merged must give the same as merging all their rows. A batch is
+    merged by itself into ``<target>/changes``, and the table takes those in when the stream has
+    caught up, so it is rewritten once per call and not once per batch. A version has the number of
+    the last batch that it covers.
+    """
+    spark = rows.sparkSession
+    versions = BatchFolders(spark, filesystem.child(target, "versions"))
+    changes = BatchFolders(spark, filesystem.child(target, "changes"))
+
+    def store(batch: DataFrame, number: int) -> None:
+        (versions if number == 0 else changes).write(merge(batch), number)
+
+    catch_up(spark, rows.writeStream.foreachBatch(store), target)
+    latest = versions.finished()[-1:]
+    if pending := [number for number in changes.finished() if number > latest[0]]:
+        both = versions.read(latest, like=rows).unionByName(changes.read(pending, like=rows))
+        versions.write(merge(both), pending[-1])
+        latest = pending[-1:]
+    return versions.read(latest, like=rows)

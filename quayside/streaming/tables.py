@@ -11,7 +11,7 @@ from quayside.operators.records import load_rows
 from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
 from quayside.sources.landing import LandingFolder
 from quayside.sources.tables import DEFAULT_BYTES_PER_BATCH
-from quayside.streaming.sinks import append_to_table, append_updates, keep_versions
+from quayside.streaming.sinks import append_to_table, append_updates, keep_merged
 
 
 def append_landed_files(
@@ -64,9 +64,5 @@ def keep_current_rows(
     Rows without a key are left out.
     """
     rows = archive.rows(table, record_filter, ARRIVAL_ORDER).where(column(key).isNotNull())
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return last_per_key(current.unionByName(batch), [key], ARRIVAL_ORDER)
-
-    columns = map(column, [*archive.layout(table).column_names, *ARRIVAL_ORDER])
-    return keep_versions(rows.select(*columns), target, "append", merge)
+    ordered = rows.select(*map(column, [*archive.layout(table).column_names, *ARRIVAL_ORDER]))
+    return keep_merged(ordered, target, lambda part: last_per_key(part, [key], ARRIVAL_ORDER))

@@ -14,7 +14,10 @@ VALUES = {
         *("1", "2", "3", "4", "5", "007", " +2\t", "-0", '"3"', "", "  ", "1.0", "N/A", "5\x7f"),
         *("9223372036854775807", "-9223372036854775808", "9223372036854775808", "٣"),
     ],
-    "double": ["1,5", "1.50", "-0,0", "0", ",5", "NaN", "-NaN", "-Infinity", "1e999", "", "1 0", "-"],
+    "double": [
+        *("1,5", "1.50", "-0,0", "0", ",5"),
+        *("NaN", "-NaN", "-Infinity", "1e999", "", "1 0", "-"),
+    ],
     "date": [
         *("2025-02-20", "2025-02-22", "2025-2-25", "2025-02-30", "2025-03-01 10:00", "2024-02-29"),
         *("0001-01-01", "0000-13-01", "9999-12-31", "9999-12-32", "1582-10-10", "", "01/02/2025"),
@@ -107,7 +110,8 @@ def _write_landing(rng: random.Random, data_dir: Path) -> None:
 def _write_registers(rng: random.Random, data_dir: Path) -> None:
     pools = {kind: [*values, None] for kind, values in VALUES.items()}
     pools["id"] = [*map(str, range(6, 150)), "1", "02", "", None, "x"]
-    pools["iso"] = ["2020", "2020-2", "2020-02-29", "2021-02-29", "0000", " 2020", "2020\n", "", None]
+    pools["iso"] = ["2020", "2020-2", "2020-02-29", "2021-02-29", "0000"]
+    pools["iso"] += [" 2020", "2020\n", "", None]
     pools["part"] = ["0", "1", "2", "+12", "029", "31", "2024", "10000", "4294967297", "-1", None]
     registers = {
         "raw_persons": "line_type type, i_uniq_kpi id, i_regrp_kpi long, id_rp_pers id,"
@@ -127,7 +131,8 @@ def _write_registers(rng: random.Random, data_dir: Path) -> None:
 
 
 def _write_lake(rng: random.Random, data_dir: Path) -> None:
-    stored = ["2025-02-20", "2025-02-21", "2025-02-24", "2025-02-27", "2025-02-30", "2025-3-1", "tmp"]
+    stored = ["2025-02-20", "2025-02-21", "2025-02-24", "2025-02-27"]
+    stored += ["2025-02-30", "2025-3-1", "tmp"]
     paths = [f"/lake/ACCOUNTS/{name}/_SUCCESS" for name in [*stored, "2025-02-22"]]
     paths += ["/lake/ACCOUNTS/2025-03-02/_SUCCESS.tmp", "/lake/ACCOUNTS/2025-03-02/x/_SUCCESS"]
     paths += ["/lake/CARDS/2025-03-20/_SUCCESS", "/lake/LOANS/2025-03-01/a", "/lake/ODD/tmp/a"]

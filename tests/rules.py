@@ -10,28 +10,29 @@ PADDING = "".join(map(chr, range(0x21)))
 
 def read_line(line: str, delimiter: str = ";") -> tuple[list[str], bool]:
     """A line's fields, and whether it ends inside an open quote."""
-    fields, state, at = [""], "start", 0
+    fields, state, at = [[]], "start", 0
     while at < len(line):
         character = line[at]
         if state == "quoted":
             if line.startswith('""', at):
-                fields[-1] += '"'
+                fields[-1].append('"')
                 at += 1
             elif character == '"':
                 state = "plain"
             else:
-                fields[-1] += character
+                fields[-1].append(character)
         elif character == delimiter:
-            fields.append("")
+            fields.append([])
             state = "start"
         elif state == "start" and character == '"':
             state = "quoted"
-            fields[-1] = '"' if at == len(line) - 1 else ""
+            if at == len(line) - 1:
+                fields[-1].append('"')
         else:
-            fields[-1] += character
+            fields[-1].append(character)
             state = "plain"
         at += 1
-    return fields, state == "quoted"
+    return ["".join(field) for field in fields], state == "quoted"
 
 
 def is_well_formed(text: str, width: int) -> bool:

@@ -79,7 +79,8 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 

@@ -26,8 +26,8 @@ def lake(spark, tmp_path):
 
 
 def test_quarantine_is_by_table_and_the_well_formed_lines_come_separately(archive_of, tmp_path):
-    archive = archive_of({"a/007/t.meta": "A|long\nB|long", "a/007/1.csv": ["x;y", " ", "1;2;", "1"]})
-    lines = quarantine_malformed_lines(archive, str(tmp_path / "quarantine"))
+    files = {"a/007/t.meta": "A|long\nB|long", "a/007/1.csv": ["x;y", " ", "1;2;", "1"]}
+    lines = quarantine_malformed_lines(archive_of(files), str(tmp_path / "quarantine"))
     assert_rows(lines.malformed, [(1, 3, "007", 2, 3, "1;2;"), (1, 4, "007", 2, 1, "1")])
     assert_rows(lines.well_formed, [(1, 1, "007", "x;y")])
     assert (tmp_path / "quarantine/table_name=007").is_dir()

@@ -54,6 +54,11 @@ def test_casting_follows_the_layouts_order_and_drops_undeclared_columns(spark):
     assert_rows(cast, [(" k ", 1.5, "p")])
 
 
+def test_a_field_name_cannot_read_the_environment(spark):
+    with pytest.raises(ValueError, match="variable"):
+        cleaning.cast_by_schema(raw_table(spark, "a", ("x",)), Layout.of(Field("${env:HOME}")))
+
+
 def test_trimming_and_nulling_are_separate_and_leave_other_types_alone(spark):
     table = small_table(spark, [(1, " a "), (2, "\t"), (3, None)], "id long, text string")
     assert_rows(cleaning.trim_columns(table), [(1, "a"), (2, ""), (3, None)])

@@ -94,3 +94,12 @@ def test_dates_agree_with_plain_python_around_every_month_end(spark):
 def test_very_long_values_are_read_whole(spark):
     check(spark, convert.to_long, {"0" * 200_000 + "7": 7, " " * 200_000 + "x": None})
     check(spark, convert.to_double, {"0," + "0" * 200_000: 0.0, "1" * 200_000 + "x": None})
+
+
+def test_text_that_only_looks_right_at_its_ends_is_judged_like_any_other(spark):
+    numbers = [f"{first}{inner}1" for first in "1-+,/" for inner in texts_over("0 _dNx/\x7f٣", 2)]
+    check(spark, convert.to_long, {raw: rules.to_long(raw) for raw in numbers})
+    check(spark, convert.to_double, {raw: rules.to_double(raw) for raw in numbers})
+    starts = ("2024-02-", "2024-2--", "+024-02-", "1 24-02-", "2024-+2-", "2024-2 -", "2024-2T-")
+    dates = [start + rest for start in starts for rest in texts_over("029T -\x7f", 3)]
+    check(spark, convert.to_date, {raw: rules.to_date(raw) for raw in dates})

@@ -13,7 +13,7 @@ DAY = datetime.date(2025, 3, 10)
 
 def test_lines_keep_their_numbers_when_a_file_spans_many_tasks(spark, tmp_path):
     files = {
-        "a/T/long +%20[1].csv": [f"é{'x' * (number % 7)}" * (number % 3) for number in range(3_000)],
+        "a/T/long +%20[1].csv": [f"é{'x' * (i % 7)}" * (i % 3) for i in range(3_000)],
         "a/T/short.csv": ["same", "same", ""],
         "b/T/empty.csv": [],
     }

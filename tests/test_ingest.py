@@ -14,6 +14,7 @@ from quayside import (
     ingest_all,
     ingest_gated,
     ingest_table,
+    run_standing,
 )
 from quayside.sources.reports import read_audit_report
 from tests.support import assert_rows, file_states, write_folder
@@ -162,6 +163,8 @@ def test_a_run_stops_at_the_first_table_that_cannot_be_loaded(
         ingest_all(spark, config(tables="C,B,A", record_filter="R3"))
     assert halted.value.outcomes == {"C": "finished", "B": "failed", "A": "not_started"}
     assert lake.read("C", DAY).count() == 1
+    standing = [("C", "finished", 1), ("B", "failed", None), ("A", "not_started", None)]
+    assert_rows(run_standing(spark, config(), halted.value.outcomes), standing)
     assert [path.name for path in (tmp_path / "lake").iterdir()] == ["C"]
     assert not (tmp_path / "logs").exists()
 
@@ -200,7 +203,8 @@ def folder_options(tmp_path):
 
 
 def test_the_command_line_runs_a_load(spark, land, lake, tmp_path):
-    land({"north/T/t.meta": NOTES, "north/T/1.csv": ["1\tX\ta;b", "2\tY\tc"], "north/U/u.meta": "?"})
+    land({"north/T/t.meta": NOTES, "north/T/1.csv": ["1\tX\ta;b", "2\tY\tc"]})
+    land({"north/U/u.meta": "?"})
     options = [*folder_options(tmp_path), "--colSep", r"\t", "--filter", "R3", f"--run-date={DAY}"]
     assert cli.main([*options, "--tables", "T"]) == 0
     assert_rows(lake.read("T", DAY), [(1, "X", "a;b")])

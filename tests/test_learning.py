@@ -9,7 +9,12 @@ from pyspark.ml import PipelineModel
 
 from quayside.operators.line_classifier import predict_tables
 from quayside.queries import sql
-from quayside.queries.learning import TRAINING_CUTOFF, learn_line_table, learn_unusual_files
+from quayside.queries.learning import (
+    TRAINING_CUTOFF,
+    learn_line_table,
+    learn_unusual_files,
+    misfiled_files,
+)
 from quayside.sources.tables import small_table
 from tests.support import assert_rows, database, write_archive
 
@@ -48,8 +53,23 @@ def test_the_saved_model_routes_misfiled_lines(spark, tmp_path):
     assert routed.first().predicted_table == "VISITS"
 
 
+def test_a_file_is_misfiled_only_if_most_of_its_lines_belong_elsewhere(spark, tmp_path):
+    payments = [f"X;{9100000000 + i};{i},50;EUR" for i in range(200)]
+    visits = [f"{8500000 + i};2025-03-01;page" for i in range(200)]
+    files = {
+        "a/VISITS/misfiled.csv": [*payments[:3], visits[0], "", " "],
+        "a/VISITS/half.csv": [payments[3], visits[1]],
+        "a/VISITS/empty.csv": [],
+        "a/VISITS/1.csv": visits[2:],
+        "a/PAYMENTS/1.csv": [*payments[4:], '"', ";;;"],
+    }
+    found = misfiled_files(spark, write_archive(tmp_path, files))
+    assert_rows(found, [(1, "VISITS", "PAYMENTS", 3, 0.75)])
+
+
 def delivery(rng, lines=400, amount="{:.2f}", day="2025-03-01", code="EUR", scale=1, extra=""):
-    amounts = (scale * rng.lognormvariate(3, 1) for _ in range(lines + rng.randrange(lines // 5 + 1)))
+    count = lines + rng.randrange(lines // 5 + 1)
+    amounts = (scale * rng.lognormvariate(3, 1) for _ in range(count))
     return [f"{day};{amount.format(value)};{code}{extra}" for value in amounts]
 
 

@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
+import re
+
 import pytest
 
 from quayside import LandingArchive, LandingFolder, QuaysideError
@@ -22,6 +24,16 @@ def test_the_load_is_one_stage_that_splits_each_line_once(spark, tmp_path):
     assert plan.count("split(line_text") == 1
 
 
+@pytest.mark.parametrize("width", [10, 50])
+def test_a_load_compiles_to_methods_that_the_jvm_will_optimize(spark, tmp_path, capsys, width):
+    types = ["long", "double", "string", "long", "date|YYYY-MM-DD"] * (width // 5)
+    files = {"T/t.meta": [f"F{i}|{token}" for i, token in enumerate(types)], "T/1.csv": ["1"]}
+    landing = LandingFolder(spark, str(write_folder(tmp_path, files)))
+    load_rows(landing.lines("T"), landing.layout("T")).explain("codegen")
+    (method_bytes,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(method_bytes) <= 8_000
+
+
 def test_a_tables_files_are_chosen_in_the_parquet_scan(spark, sample_dir):
     plan = plan_of(LandingArchive.open(spark, sample_dir).rows("CARDS"))
     assert "PushedFilters: [In(file_id" in plan

@@ -44,7 +44,9 @@ def test_recovery_agrees_with_trying_every_start(spark, tmp_path, line_step):
     assert_rows(recover_broken_records(archive), expected)
 
 
-PAYMENTS = "TYPE|string\nID|long\nDAY|date|YYYY-MM-DD\nAMOUNT|double\nCODE|string\nTEXT|string\nN|long"
+PAYMENTS = (
+    "TYPE|string\nID|long\nDAY|date|YYYY-MM-DD\nAMOUNT|double\nCODE|string\nTEXT|string\nN|long"
+)
 
 
 def payment(rng):
@@ -120,6 +122,19 @@ def test_every_repair_is_well_formed_however_odd_the_lines(spark, awkward_dir):
         assert 0 < row.confidence <= 1
 
 
+def test_a_surplus_value_is_not_taken_into_a_text_and_open_quotes_are_left_alone(spark, tmp_path):
+    rng = random.Random(5)
+    originals = [payment(rng) for _ in range(100)]
+    files = {
+        "a/T/t.meta": PAYMENTS,
+        "a/T/damaged.csv": [";".join([*fields, rng.choice(["", "7"])]) for fields in originals],
+        "a/T/broken.csv": [";".join([*payment(rng)[:5], '"goes on'])],
+        "a/T/sound.csv": [";".join(payment(rng)) for _ in range(1_000)],
+    }
+    repairs = realign_malformed_lines(LandingArchive.open(spark, write_archive(tmp_path, files)))
+    assert_rows(repairs.select("repaired_line"), [(";".join(fields),) for fields in originals])
+
+
 def test_a_table_without_sound_lines_is_repaired_by_its_types(spark, tmp_path):
     files = {
         "a/T/t.meta": "N|long\nTEXT|string\nDAY|date|YYYY-MM-DD",

@@ -1,5 +1,7 @@
 """Reading layouts from sidecars, and finding tables. Faulty sidecars are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def layout_of(spark, text, **options):
 
 
 def test_types_resolve_in_any_case_and_comments_are_skipped(spark):
-    text = "#first\nA|String\nB|Integer\nC|Long\nD|DATE|YYYY-MM-DD\nE|Double\nI_UNIQ_KPI|String\n#end"
+    text = "#first\nA|String\nB|Integer\nC|Long\n"
+    text += "D|DATE|YYYY-MM-DD\nE|Double\nI_UNIQ_KPI|String\n#end"
     assert layout_of(spark, text) == Layout.of(
         Field("A", "string"),
         Field("B", "long"),
@@ -36,7 +39,8 @@ def test_types_resolve_in_any_case_and_comments_are_skipped(spark):
 
 
 def test_padding_unknown_types_and_forced_names(spark):
-    text = " QTY | LONG \r\n\r\nPRICE|decimal\nNOTE|string|extra\nID_RP_GA\nid_rp_ej|string\nD|date|yyyy"
+    text = " QTY | LONG \r\n\r\nPRICE|decimal\nNOTE|string|extra\n"
+    text += "ID_RP_GA\nid_rp_ej|string\nD|date|yyyy"
     assert [(field.name, field.conversion) for field in layout_of(spark, text)] == [
         ("QTY", "long"),
         ("PRICE", "string"),
@@ -71,6 +75,23 @@ def test_the_check_and_the_load_agree_on_what_is_invalid(spark, text, line_no, p
         layout_of(spark, text).require_valid()
 
 
+def test_layouts_and_the_catalog_read_any_sidecar_alike(spark):
+    rng = random.Random(7)
+    pieces = [*"\n\n||| \r#AÉ\xa0", "ID_RP_GA", "Date", "INTEGER"]
+    texts = sidecars_of(spark, *("".join(rng.choices(pieces, k=14)) for _ in range(500)))
+    layouts = sidecars.collect_layouts(texts, "source")
+    assert_rows(
+        sidecars.schema_catalog(texts).drop("file_path", "table_name").fillna(""),
+        [
+            (source, ordinal, field.name, field.column_name, field.type, field.date_format)
+            for source, layout in layouts.items()
+            for ordinal, field in enumerate(layout, start=1)
+        ],
+    )
+    invalid = validate_sidecars(texts).where("severity = 'error'").select("file_path").distinct()
+    assert_rows(invalid, [(layout.origin,) for layout in layouts.values() if layout.problem])
+
+
 def test_too_many_fields_are_refused_rather_than_cut_off(spark, monkeypatch):
     monkeypatch.setattr(sidecars, "MAX_LAYOUT_FIELDS", 2)
     with pytest.raises(LayoutError, match="select fewer tables"):

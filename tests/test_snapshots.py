@@ -1,12 +1,15 @@
 """Writing and finding dated snapshots."""
 
 import datetime
+import itertools
+import random
 
 import pytest
 
 from quayside import LandingFolder, NoSnapshotError, SnapshotFolder, reconcile_counts
 from quayside.operators import versions
 from quayside.queries import snapshots as jobs
+from quayside.sources.tables import small_table
 from tests.support import assert_rows, file_states, write_archive, write_folder, write_table
 
 DAYS = [datetime.date(2024, 1, day) for day in (1, 2, 3)]
@@ -74,6 +77,28 @@ def test_history_can_be_condensed_straight_from_the_folders(lake):
     assert_rows(history, [(0, DAYS[0], None), (1, DAYS[1], None)])
 
 
+def test_history_follows_runs_over_hundreds_of_snapshots(spark):
+    rng = random.Random(8)
+    dates = [DAYS[0] + datetime.timedelta(days=2 * number) for number in range(192)]
+    shares = {"rare": 0.05, "flickering": 0.5, "steady": 0.97, None: 1}
+    held = {version: [rng.random() < share for _ in dates] for version, share in shares.items()}
+    rows = [(day, version) for version in held for day in itertools.compress(dates, held[version])]
+    runs = []
+    for version, flags in held.items():
+        for is_held, run in itertools.groupby(range(len(dates)), flags.__getitem__):
+            first, *_, last = [*run] * 2
+            runs += [(version, dates[first], [*dates, None][last + 1])] * is_held
+    dated_rows = small_table(spark, rows * 2, "snapshot_date date, version string")
+    assert_rows(versions.condense_history(dated_rows, dates, ["version"]), runs)
+
+
+def test_the_inventory_covers_unfinished_and_stray_folders(lake, tmp_path):
+    write_folder(tmp_path / "lake/T", {"old [1]/_SUCCESS": "", "a file": ""})
+    dated = [("2024-01-01", 1, True), ("2024-01-02", 2, True), ("2024-01-03", 3, False)]
+    assert_rows(lake.inventory("T"), [*dated, ("old [1]", 0, True)])
+    assert lake.inventory("U").isEmpty()
+
+
 def test_jobs_cope_with_a_table_that_never_finished(spark, tmp_path):
     files = {
         "a/ACCOUNTS/a.meta": "LINE_TYPE|string\nACCOUNT_ID|long\nI_UNIQ_KPI\nPRODUCT|string\n"

@@ -1,16 +1,17 @@
 """Streams give the batch result whatever the order of arrival, the batches and the restarts."""
 
+import os
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from quayside import LandingArchive, LayoutError
+from quayside import LandingArchive, LandingFolder, LayoutError
 from quayside.queries.index import JOBS, sql_of
 from quayside.streaming import monitors, tables
 from quayside.streaming.routing import RoutedTables
-from tests.support import assert_matches_sql, assert_rows, write_archive, write_table
+from tests.support import assert_matches_sql, assert_rows, write_archive, write_folder, write_table
 
 
 def forget_last_commit(target: Path) -> None:
@@ -36,6 +37,27 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, awkward_dir,
     assert_matches_sql(result, sql_of(name), awkward_dir)
 
 
+def test_landed_files_are_appended_once_however_old_they_are(spark, tmp_path):
+    root = write_folder(tmp_path / "landing", {"a/T/t.meta": "N|long", "a/T/1.csv": ["1", "", "2"]})
+    landing, target = LandingFolder(spark, f"{root}/*"), tmp_path / "target"
+    assert_rows(tables.append_landed_files(landing, "T", str(target)), [(1,), (2,)])
+
+    write_folder(root, {"b/T/old.csv": ["2", "3;4"], "b/T/new.csv.tmp": ["5"]})
+    os.utime(root / "b/T/old.csv", (1, 1))
+    forget_last_commit(target)
+    assert_rows(tables.append_landed_files(landing, "T", str(target)), [(1,), (2,), (2,)])
+
+
+def test_the_current_rows_are_rewritten_once_for_many_batches(spark, tmp_path):
+    data_dir = write_archive(tmp_path, {"a/T/t.meta": "K|long\nV|long", "a/T/1.csv": ["0;1"]})
+    for line_no in (5, 2, 4, 3):
+        write_table(tmp_path, "landing_lines", [(1, line_no, f"{line_no % 2};{line_no}")])
+    archive = LandingArchive.open_stream(spark, data_dir, max_bytes_per_batch=1)
+    current = tables.keep_current_rows(archive, "T", "k", str(tmp_path / "target"))
+    assert_rows(current.select("k", "v"), [(0, 4), (1, 5)])
+    assert len(list((tmp_path / "target/versions").iterdir())) == 2
+
+
 def test_routed_tables_hold_the_rows_of_a_batch_load(spark, awkward_dir, tmp_path):
     routed = RoutedTables(spark, str(tmp_path))
     routed.load(LandingArchive.open_stream(spark, awkward_dir, max_bytes_per_batch=1))
