@@ -57,13 +57,15 @@ def _shape(text: str, conversion: str, is_misfit: str) -> str:
     There are only a few thousand shapes, which bounds the size of a column's model. Those of values
     that don't fit are negative.
     """
-    first = f"""CASE WHEN {text} >= 'a' THEN 66 WHEN {text} >= 'A' THEN 65
-        ELSE least(ascii(ltrim('0+-', {text})), 64) END"""
-    last = f"""CASE WHEN {last_byte(text)} <= binary('9') THEN int({last_byte(text)} >= binary('0'))
-        ELSE 2 + int({last_byte(text)} >= binary('a')) END"""
+    end = last_byte(text)
+    first = f"""CASE WHEN {text} >= 'a' THEN 'a' WHEN {text} >= 'A' THEN 'A'
+        ELSE least(left(ltrim('0+-', {text}), 1), 'A') END"""
+    last = f"""CASE WHEN {end} < binary('0') THEN '.' WHEN {end} <= binary('9') THEN '9'
+        WHEN {end} < binary('a') THEN 'A' ELSE 'a' END"""
+    outline = f"1 + shiftrightunsigned(hash(octet_length({text}), {first}, {last}), 2)"
     return f"""if(octet_length({text}) > {_EXACT_LENGTHS},
         if({conversion} = 'string', {_FREE_TEXT}, -1),
-        if({is_misfit}, -1, 1) * (1 + 1000 * octet_length({text}) + 4 * {first} + {last}))"""
+        if({is_misfit}, -1, 1) * ({outline}))"""
 
 
 def learn_shapes(archive: LandingArchive) -> DataFrame:
@@ -119,8 +121,7 @@ def _cost_around(at: str, removed: str) -> str:
 def _priced(edits: str) -> str:
     placed = _total.sql(_costs.sql("edit.values", "edit.at"))
     # An inserted field was either empty or lost with its value, whichever is more likely.
-    own = f"""least({placed} + if(edit.removed = 0, 0, edit.damage_cost),
-        if(edit.removed = 0, edit.damage_cost, NULL))"""
+    own = f"if(edit.removed = 0, least({placed}, edit.damage_cost), {placed} + edit.damage_cost)"
     cost = f"{_cost_around('edit.at', 'edit.removed')} + {own}"
     return f"transform({edits}, edit -> struct({cost} AS cost, edit))"
 

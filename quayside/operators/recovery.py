@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import QUOTE, count_fields, ends_inside_quotes
@@ -15,6 +17,18 @@ from quayside.sources.scratch import ScratchTable
 
 # Lines are matched with the spans around them in buckets of 2 ** 4 positions.
 _BUCKET_BITS = 4
+# No more lines than this are put together before they are known to be one record.
+BLOCK_LINES = 4096
+
+_SPAN = (
+    "file_id",
+    "first_position",
+    "last_position",
+    "first_line_no",
+    "last_line_no",
+    "table_name",
+    "width",
+)
 
 
 def recover_broken_records(archive: LandingArchive) -> DataFrame:
@@ -43,21 +57,15 @@ def recover_broken_records(archive: LandingArchive) -> DataFrame:
         "dropped-lines",
     ).rows
 
-    first, last, position = map(F.col, ("first_position", "last_position", "position"))
-    buckets = F.sequence(F.shiftright(first, _BUCKET_BITS), F.shiftright(last, _BUCKET_BITS))
-    pieces = dropped.select(
-        "file_id", F.shiftright(position, _BUCKET_BITS).alias("bucket"), position, line
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(position, line)))
+    is_long = F.col("last_position") - F.col("first_position") >= BLOCK_LINES
+    stored = ScratchTable(_spans(dropped), "spans", long_spans=F.count_if(is_long))
+    spans = stored.rows.where(~is_long)
+    if stored.measures["long_spans"]:
+        spans = spans.union(_fitting(stored.rows.where(is_long), dropped, archive.delimiter))
     return (
-        _spans(dropped)
-        .withColumn("bucket", F.explode(buckets))
-        .join(pieces, ["file_id", "bucket"])
-        .where(position.between(first, last))
-        .groupBy("file_id", "table_name", "first_line_no", "last_line_no", "width")
-        .agg(F.array_join(in_order.line_text, "\n").alias("record_text"))
+        _joined_text(_lines_in(spans, dropped), _SPAN)
         .where(count_fields(F.col("record_text"), archive.delimiter) == F.col("width"))
-        .drop("width")
+        .select("file_id", "table_name", "first_line_no", "last_line_no", "record_text")
     )
 
 
@@ -108,4 +116,46 @@ def _spans(dropped: DataFrame) -> DataFrame:
         F.col("position").alias("last_position"),
     )
     paired = starts.join(ends, ["file_id", "loaded", "odd"])
-    return paired.where(F.col("starts") <= F.col("most_starts"))
+    return paired.where(F.col("starts") <= F.col("most_starts")).select(*_SPAN)
+
+
+def _lines_in(spans: DataFrame, dropped: DataFrame) -> DataFrame:
+    first, last, position = map(F.col, ("first_position", "last_position", "position"))
+    buckets = F.sequence(F.shiftright(first, _BUCKET_BITS), F.shiftright(last, _BUCKET_BITS))
+    lines = dropped.select(
+        "file_id", F.shiftright(position, _BUCKET_BITS).alias("bucket"), position, "line_text"
+    )
+    # Spark would judge the spans' size as it is before they are exploded, and broadcast them.
+    covered = spans.withColumn("bucket", F.explode(buckets)).hint("merge")
+    return covered.join(lines, ["bucket", "file_id"]).where(position.between(first, last))
+
+
+def _joined_text(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line_text")))
+    return lines.groupBy(*group).agg(F.array_join(in_order.line_text, "\n").alias("record_text"))
+
+
+def _fitting(spans: DataFrame, dropped: DataFrame, delimiter: str) -> DataFrame:
+    """The spans that have their layout's number of fields, found without putting any together.
+
+    A stray quote can open a span over most of a file. Each block of its lines is therefore read
+    apart, both as if it began inside quotes and as if it didn't, and only the outcomes are chained.
+    """
+    block = F.floor((F.col("position") - F.col("first_position")) / BLOCK_LINES)
+    blocks = _joined_text(_lines_in(spans, dropped).withColumn("block", block), [*_SPAN, "block"])
+
+    def outcome(delimiters: Column, is_open: Column) -> Column:
+        return F.struct(delimiters.cast("long").alias("delimiters"), is_open.alias("is_open"))
+
+    def read_after(lead: str) -> Column:
+        text = F.concat_ws("\n", F.when(F.col("block") > 0, lead), "record_text")
+        return outcome(count_fields(text, delimiter) - 1, ends_inside_quotes(text, delimiter))
+
+    def chain(so_far: Column, following: Column) -> Column:
+        taken = F.when(so_far.is_open, following.quoted).otherwise(following.plain)
+        return outcome(so_far.delimiters + taken.delimiters, taken.is_open)
+
+    both = F.struct("block", read_after(QUOTE).alias("quoted"), read_after("").alias("plain"))
+    whole = F.aggregate(F.sort_array(F.collect_list(both)), outcome(F.lit(0), F.lit(False)), chain)
+    counted = blocks.groupBy(*_SPAN).agg((whole.delimiters + 1).alias("fields"))
+    return counted.where(F.col("fields") == F.col("width")).drop("fields")

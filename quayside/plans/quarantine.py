@@ -34,6 +34,8 @@ def quarantine_malformed_lines(archive: LandingArchive, folder: str) -> SortedLi
         "line_text",
     )
     fits = F.col("found_fields") == F.col("expected_fields")
-    lines.where(~fits).write.partitionBy("table_name").parquet(folder)
+    # Malformed lines are spread thinly over all tasks, which would each write a few tiny files.
+    malformed = lines.where(~fits).hint("rebalance", "table_name")
+    malformed.write.partitionBy("table_name").parquet(folder)
     written = read_parquet(archive.spark, lines.schema, folder).select(lines.columns)
     return SortedLines(written, lines.where(fits).drop("expected_fields", "found_fields"))

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources import filesystem
+from quayside.sources.tables import write_with_marker
 
 _FOLDER_NAME = re.compile(r"batch-(\d+)", re.ASCII)
 
@@ -27,7 +28,7 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch, in place of any earlier attempt at the same one."""
-        rows.write.mode("overwrite").parquet(self.path(number))
+        write_with_marker(rows, self.path(number))
 
     def finished(self) -> list[int]:
         names = filesystem.finished_folders(self.spark, self.root)

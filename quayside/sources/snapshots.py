@@ -20,7 +20,13 @@ from pyspark.sql.types import StructType
 from quayside.errors import NoSnapshotError
 from quayside.functions.paths import is_in_area, path_part
 from quayside.sources import filesystem
-from quayside.sources.tables import count_each, read_parquet, read_table, small_table
+from quayside.sources.tables import (
+    count_each,
+    read_parquet,
+    read_table,
+    small_table,
+    write_with_marker,
+)
 
 AREA = "lake"
 
@@ -66,7 +72,7 @@ class SnapshotFolder:
     def write(self, rows: DataFrame | None, table: str, date: datetime.date) -> None:
         """Replace the table's snapshot of that one date. An absent table writes nothing."""
         if rows is not None:
-            rows.write.mode("overwrite").parquet(self.path(table, date))
+            write_with_marker(rows, self.path(table, date))
 
     def read(self, table: str, date: datetime.date) -> DataFrame:
         return self.spark.read.parquet(*self._finished_paths(table, [date]))

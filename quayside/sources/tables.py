@@ -51,6 +51,12 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
 
 
+def write_with_marker(rows: DataFrame, folder: str) -> None:
+    """Replace a folder by Parquet files and a marker, also on clusters that turn markers off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.mode("overwrite").parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
 

@@ -68,24 +68,25 @@ class RoutedTables:
         return self.audit()
 
     def _load_batch(self, archive: LandingArchive, batch: DataFrame, number: int) -> None:
+        # The batch is read once. Cached blocks know their range of table names, so once they are
+        # sorted each table's load skips the blocks of the others.
+        cached = batch.sortWithinPartitions("table_name").persist()
+
         def load_table(table: str) -> int:
-            lines = batch.where(F.col("table_name") == table)
+            lines = cached.where(F.col("table_name") == table)
             rows = load_rows(lines, archive.layout(table), archive.delimiter)
             written = Observation()
             self._table(table).write(rows.observe(written, F.count("*").alias("rows")), number)
             return written.get["rows"]
 
-        # The batch is read once. Cached blocks know their range of table names, so each table's
-        # load skips the blocks of the others.
-        batch.persist()
         try:
-            line_counts = dict(batch.groupBy("table_name").count().collect())
+            line_counts = dict(cached.groupBy("table_name").count().collect())
             with ThreadPoolExecutor(self.parallel_tables) as pool:
                 loads = {
                     table: pool.submit(inheritable_thread_target(self.spark)(load_table), table)
                     for table in line_counts
                 }
         finally:
-            batch.unpersist()
+            cached.unpersist()
         counts = [(table, load.result(), line_counts[table]) for table, load in loads.items()]
         self._counts.write(small_table(self.spark, counts, _COUNTS_SCHEMA).coalesce(1), number)

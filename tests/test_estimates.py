@@ -1,4 +1,7 @@
-"""Estimates against exact counts from SQL, on data large enough to fill the sketches."""
+"""Estimates against exact counts from SQL, on data large enough to fill the sketches.
+
+That data is made up for the tests, its torn lines included.
+"""
 
 import bisect
 import collections

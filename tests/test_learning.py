@@ -1,4 +1,7 @@
-"""The learned checks, judged on deliveries that they were not trained on."""
+"""The learned checks, judged on deliveries that they were not trained on.
+
+The payments, visits and faults in this file are made up for the tests.
+"""
 
 import collections
 import datetime

@@ -1,5 +1,7 @@
 """Every ready-made job against its SQL, on sample data and on a folder of edge cases."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside.operators.joins import BROADCAST_BYTES_SETTING
@@ -11,14 +13,23 @@ from tests.support import assert_matches_sql, settings
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sql_of(name), sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one folder. Small jobs mostly wait, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = {test.callspec.params["name"] for test in tests}
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql_on_edge_cases(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), sql_of(name), awkward_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

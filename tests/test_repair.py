@@ -5,6 +5,7 @@ import random
 import pytest
 
 from quayside import LandingArchive
+from quayside.operators import recovery
 from quayside.operators.realignment import realign_malformed_lines
 from quayside.operators.recovery import recover_broken_records
 from tests import rules
@@ -24,8 +25,13 @@ def recovered_by_python(lines, width):
                 yield first + 1, last + 1, joined
 
 
-@pytest.mark.parametrize("line_step", [1, 1_000])
-def test_recovery_agrees_with_trying_every_start(spark, tmp_path, line_step):
+@pytest.mark.parametrize(
+    ("line_step", "block_lines"), [(1, recovery.BLOCK_LINES), (1_000, recovery.BLOCK_LINES), (1, 2)]
+)
+def test_recovery_agrees_with_trying_every_start(
+    spark, tmp_path, monkeypatch, line_step, block_lines
+):
+    monkeypatch.setattr(recovery, "BLOCK_LINES", block_lines)
     rng = random.Random(3)
     noise = ["".join(rng.choices('a;""', k=rng.randrange(7))) for _ in range(6_000)]
     long_record = ['1;"a', *["", "b;c", 'say ""d""'] * 50, 'e";2;3']

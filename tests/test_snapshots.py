@@ -10,7 +10,14 @@ from quayside import LandingFolder, NoSnapshotError, SnapshotFolder, reconcile_c
 from quayside.operators import versions
 from quayside.queries import snapshots as jobs
 from quayside.sources.tables import small_table
-from tests.support import assert_rows, file_states, write_archive, write_folder, write_table
+from tests.support import (
+    assert_rows,
+    file_states,
+    settings,
+    write_archive,
+    write_folder,
+    write_table,
+)
 
 DAYS = [datetime.date(2024, 1, day) for day in (1, 2, 3)]
 
@@ -50,6 +57,12 @@ def test_a_write_replaces_its_own_date_and_touches_no_other(spark, lake, tmp_pat
     assert [file_states(folder) for folder in others] == before
 
 
+def test_a_snapshot_is_marked_even_where_the_session_turns_markers_off(spark, lake):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        lake.write(spark.range(1), "T", DAYS[2])
+    assert lake.finished_dates("T") == DAYS
+
+
 def test_an_absent_table_writes_nothing(spark, tmp_path):
     SnapshotFolder(spark, str(tmp_path)).write(None, "T", DAYS[0])
     assert not list(tmp_path.iterdir())

@@ -1,4 +1,7 @@
-"""Streams give the batch result whatever the order of arrival, the batches and the restarts."""
+"""Streams give the batch result whatever the order of arrival, the batches and the restarts.
+
+Damaged lines in this file are made up for the tests.
+"""
 
 import os
 import shutil
