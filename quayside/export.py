@@ -76,7 +76,7 @@ def _write_lines(files: DataFrame, scan: DataFrame, area: str, data_dir: str, ta
 def export_landing(spark: SparkSession, landing_root: str, data_dir: str) -> None:
     """Write ``sidecars``, ``landing_files`` and ``landing_lines`` for ``<root>/<source>/<table>``.
 
-    Spark reads no file whose name starts with ``_`` or ``.``, so those are listed without lines.
+    Spark passes over files whose name starts with ``_`` or ``.``, so those are listed as empty.
     """
     times = filesystem.modification_times(spark, _all_files(landing_root))
     readable = [path for path in times if not filesystem.is_hidden(path)]

@@ -6,17 +6,16 @@ executors is a few numbers per file however large a file is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import count_fields
 from quayside.functions.padding import is_blank, trim
 from quayside.functions.text import lower
 from quayside.layout import RECORD_FILTERS, Field
-from quayside.operators.ordering import with_line_positions
 from quayside.operators.records import found_fields, with_column_once, with_fields
-from quayside.operators.sidecar_checks import FOLDER, own_layouts
-from quayside.sources.archive import LandingArchive, has_data_suffix, is_hidden
+from quayside.operators.sidecar_checks import own_layouts
+from quayside.sources.archive import FOLDER, LandingArchive, has_data_suffix, is_hidden
 
 # The delimiters that senders use, in order of preference.
 DELIMITER_CANDIDATES = {"semicolon": ";", "pipe": "|", "comma": ",", "tab": "\t"}
@@ -26,15 +25,10 @@ def _is_record_type(field: Field) -> bool:
     return field.is_record_type
 
 
-def _with_line_count(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counts = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
-    return files.join(counts, "file_id", "left").fillna(0, "line_count")
-
-
 def count_raw_lines(archive: LandingArchive) -> DataFrame:
     """Data files, empty files and physical lines per folder. No line's text is read."""
     return (
-        _with_line_count(archive.data_files, archive.lines)
+        archive.with_line_count(archive.data_files)
         .groupBy(*FOLDER)
         .agg(
             F.count("*").alias("data_files"),
@@ -58,7 +52,7 @@ def unloaded_files(archive: LandingArchive) -> DataFrame:
         .select("file_id", "file_path", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
-    return _with_line_count(unloaded, archive.lines)
+    return archive.with_line_count(unloaded)
 
 
 def line_loss_breakdown(archive: LandingArchive, record_filter: str | None = None) -> DataFrame:
@@ -167,74 +161,3 @@ def detect_delimiter(archive: LandingArchive) -> DataFrame:
         most.alias("well_formed_lines"),
         "nonblank_lines",
     )
-
-
-def overlapping_files(archive: LandingArchive) -> DataFrame:
-    """How many of each data file's lines an earlier file of its folder has already delivered.
-
-    This finds the partial reloads that :func:`resent_files` doesn't. A line is credited to the
-    first file that held it, so a much-repeated line makes no pairs. Blank lines don't count. Lines
-    are compared by 128 bits of hash, so no text is shuffled.
-    """
-    files = archive.data_files.select("file_id", "landed_at", *FOLDER)
-    hashes = {"high": F.xxhash64(*FOLDER, "line_text"), "low": F.xxhash64("line_text", *FOLDER)}
-    in_arrival_order = Window.partitionBy(*hashes).orderBy("landed_at", "file_id")
-    repeats = (
-        archive.lines_of(files)
-        .where(~is_blank("line_text"))
-        .withColumns(hashes)
-        .groupBy(*hashes, "landed_at", "file_id")
-        .count()
-        .withColumn("earlier_file_id", F.first("file_id").over(in_arrival_order))
-        .where(F.col("file_id") != F.col("earlier_file_id"))
-        .groupBy("file_id", "earlier_file_id")
-        .agg(F.sum("count").alias("repeated_lines"))
-    )
-    return files.drop("landed_at").join(repeats, "file_id")
-
-
-def _summed_words(digest: str) -> Column:
-    """Add up hexadecimal digests as three 60-bit words, in sums too wide ever to overflow."""
-    words = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16, 31))
-    return F.array(*(F.sum(word.cast("decimal(28, 0)")) for word in words))
-
-
-def resent_files(archive: LandingArchive) -> DataFrame:
-    """Data files that hold the same lines as one that landed earlier in their folder.
-
-    Only files with the line count of another in their folder are read. Each is reduced to the sum
-    of its lines' SHA-256 digests, which ignores their order but not how often they occur, and to a
-    second sum that also covers each line's position. Sums add up across tasks, so no line is
-    shuffled and no pair of files is compared.
-    """
-    same_size = [*FOLDER, "line_count"]
-    candidates = (
-        _with_line_count(archive.data_files, archive.lines)
-        .withColumn("alike", F.count("*").over(Window.partitionBy(*same_size)))
-        .where((F.col("alike") > 1) & (F.col("line_count") > 0))
-    )
-    lines = with_line_positions(archive.lines_of(candidates.select("file_id")))
-    fingerprints = (
-        lines.select(
-            "file_id",
-            F.sha2("line_text", 256).alias("content"),
-            F.sha2(F.concat_ws(":", "position", "line_text"), 256).alias("sequence"),
-        )
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            _summed_words("content").alias("content"),
-            _summed_words("sequence").alias("sequence"),
-        )
-    )
-    copies = Window.partitionBy(*same_size, "content").orderBy("landed_at", "file_id")
-    return (
-        archive.data_files.join(fingerprints, "file_id")
-        .select(
-            "file_id",
-            F.first("file_id").over(copies).alias("original_file_id"),
-            "line_count",
-            (F.col("sequence") == F.first("sequence").over(copies)).alias("same_order"),
-        )
-        .where(F.col("file_id") != F.col("original_file_id"))
-    )

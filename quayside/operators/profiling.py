@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.convert import (
     CONVERSIONS,
-    canonical_text,
     fails,
     has_wrong_form,
     is_finite,
@@ -23,10 +22,7 @@ from quayside.functions.convert import (
 )
 from quayside.functions.padding import is_blank, trim
 from quayside.operators.records import with_column_once, with_fields
-from quayside.operators.sidecar_checks import FOLDER
-from quayside.sources.archive import LandingArchive
-
-COLUMN = ["table_name", "column_name"]
+from quayside.sources.archive import COLUMN, FOLDER, LandingArchive
 
 # Control and format characters, spaces other than the plain one, and the mark of a failed decoding.
 _INVISIBLE = r"[^ -~](?<=[\p{Cc}\p{Cf}\p{Z}\uFFFD])"
@@ -155,28 +151,6 @@ def null_rate_drift(
     )
 
 
-def duplicate_rows_report(archive: LandingArchive) -> DataFrame:
-    """Per table, how many of the loaded rows are repeats once their values are converted."""
-    value = canonical_text.sql("raw", "conversion")
-    values = F.expr(f"zip_with(fields, picked.conversion, (raw, conversion) -> {value})")
-    # No value is empty or holds a line feed, so this text is equal exactly when the rows are.
-    row = F.array_join(values, "\n", "")
-    different_rows = (
-        archive.records()
-        .select("table_name", "file_id", row.alias("row"))
-        .groupBy("table_name", "row")
-        .agg(F.count("*").alias("copies"), (F.min("file_id") < F.max("file_id")).alias("spread"))
-    )
-    report = different_rows.groupBy("table_name").agg(
-        F.sum("copies").alias("loaded_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.count_if(F.col("copies") > 1).alias("repeated_rows"),
-        F.count_if("spread").alias("cross_file_rows"),
-        F.max("copies").alias("max_copies"),
-    )
-    return archive.tables().join(report, "table_name", "left").fillna(0)
-
-
 def infer_missing_layouts(
     archive: LandingArchive, min_share: Fraction = Fraction(9, 10)
 ) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from quayside.errors import UnknownTableError
 from quayside.layout import FORCED_LONG_NAMES, SUPPORTED_DATE_FORMAT, TYPE_TOKENS
 from quayside.selection import parse_selection
+from quayside.sources.archive import FOLDER
 from quayside.sources.sidecars import field_lines, own_sidecars
 
-FOLDER = ["source", "table_name"]
-
 
 def discover_tables(
     sidecars: DataFrame, data_files: DataFrame, selection: str | None = None

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.convert import is_finite, to_double, unsigned_zero
 from quayside.operators.keys import key_values
-from quayside.operators.profiling import COLUMN, with_typed_values
+from quayside.operators.profiling import with_typed_values
 from quayside.operators.records import with_column_once
-from quayside.sources.archive import LandingArchive
+from quayside.sources.archive import COLUMN, LandingArchive
 from quayside.sources.tables import small_table
 
 # Distinct-count sketches keep 2 ** 14 entries, for a standard error below 1 percent.

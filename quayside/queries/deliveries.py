@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import deliveries
+from quayside.operators import deliveries, repeats
 from quayside.queries import sql
 from quayside.queries.settings import RECORD_FILTER
 from quayside.sources.archive import LandingArchive
@@ -91,7 +91,7 @@ HAVING bool_and(coalesce(lower(text) = column_name, false))
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were sent again under another name, and so double their rows."""
-    return deliveries.resent_files(LandingArchive.open(spark, data_dir))
+    return repeats.resent_files(LandingArchive.open(spark, data_dir))
 
 
 RESENT_FILES_SQL = f"""
@@ -110,7 +110,7 @@ QUALIFY file_id <> original_file_id
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines of each file that an earlier one has already delivered, as reloads do."""
-    return deliveries.overlapping_files(LandingArchive.open(spark, data_dir))
+    return repeats.overlapping_files(LandingArchive.open(spark, data_dir))
 
 
 OVERLAPPING_FILES_SQL = f"""

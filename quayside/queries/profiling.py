@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import keys, profiling, sketches
+from quayside.operators import profiling, repeats, sketches
 from quayside.queries import sql
 from quayside.sources.archive import LandingArchive
 
@@ -93,7 +93,7 @@ FROM compared WHERE n >= 20 AND other_n >= 20 AND 4 * (k * other_n - other_k * n
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each table's rows are repeats, since the load removes none."""
-    return profiling.duplicate_rows_report(LandingArchive.open(spark, data_dir))
+    return repeats.duplicate_rows_report(LandingArchive.open(spark, data_dir))
 
 
 DUPLICATE_ROWS_REPORT_SQL = f"""
@@ -148,7 +148,7 @@ FROM tallies
 def conflicting_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movement numbers that were sent again with other values, and tell which differ."""
     movements = LandingArchive.open(spark, data_dir).rows("MOVEMENTS")
-    return keys.conflicting_keys(movements, "movement_id")
+    return repeats.conflicting_keys(movements, "movement_id")
 
 
 _DIFFERING_COLUMNS = ", ".join(

@@ -30,6 +30,10 @@ from quayside.sources.sidecars import collect_layouts, leading_sidecars
 from quayside.sources.tables import DEFAULT_BYTES_PER_BATCH, read_table, small_table, stream_table
 
 AREA = "landing"
+
+# The columns that identify a landing folder and a table's column, and those that order all lines.
+FOLDER = ["source", "table_name"]
+COLUMN = ["table_name", "column_name"]
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 # Up to this many files are named in a filter on the scan, so that Parquet can skip the others.
@@ -142,6 +146,11 @@ class LandingArchive:
             return lines
         return join_listed(lines, listed, files.schema, ["file_id"])
 
+    def with_line_count(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``line_count``. No line's text is read."""
+        counts = self.lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+        return files.join(counts, "file_id", "left").fillna(0, "line_count")
+
     @functools.cached_property
     def declared_layouts(self) -> dict[str, Layout]:
         """Every table's leading layout, valid or not."""

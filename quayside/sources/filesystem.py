@@ -31,7 +31,7 @@ def name_of(path: str, from_end: int = 1) -> str:
 
 
 def is_hidden(path: str) -> bool:
-    """Whether Spark's readers pass over the file because of its name."""
+    """Whether the file's name marks it as one that isn't to be read."""
     return name_of(path).startswith(HIDDEN_PREFIXES)
 
 

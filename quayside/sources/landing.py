@@ -20,6 +20,8 @@ from quayside.sources.tables import ANY_FILE_AGE, count_each
 
 SIDECAR_SUFFIX = ".meta"
 DATA_SUFFIX = ".csv"
+# Hidden names are ruled out here, since Spark itself would read one such as ``_day=1.csv``.
+_DATA_FILES = f"[!{''.join(filesystem.HIDDEN_PREFIXES)}]*{DATA_SUFFIX}"
 
 # What the parts of a landed file's path stand for, counted from its end.
 PATH_PARTS = {"source": 3, "table_name": 2, "file_name": 1}
@@ -75,22 +77,26 @@ class LandingFolder:
     def layout(self, table: str) -> Layout:
         return self.layouts([table])[table].require_valid()
 
-    def _data_pattern(self, table: str) -> str:
-        return filesystem.join(self.root, filesystem.literal(table), "*" + DATA_SUFFIX)
+    def _pattern(self, table: str, *inside: str) -> str:
+        return filesystem.join(self.root, filesystem.literal(table), *inside)
 
     def lines(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
         """Every physical line of a table's data files, blank ones included, as ``line_text``.
 
         ``keep`` may name ``source``, ``table_name`` and ``file_path`` to put before it.
         """
-        pattern = self._data_pattern(table)
+        # Given a folder, Spark lists it once rather than looking up each of its files. But it could
+        # take subfolders for partitions.
+        has_subfolders = filesystem.has_match(self.spark, self._pattern(table, "*", "*"))
+        pattern = self._pattern(table, _DATA_FILES) if has_subfolders else self._pattern(table)
         present = [pattern] if filesystem.has_match(self.spark, pattern) else []
-        return _with_origin(self.spark.read.text(present), "line_text", keep)
+        scan = self.spark.read.text(present, pathGlobFilter=_DATA_FILES)
+        return _with_origin(scan, "line_text", keep)
 
     def stream_lines(self, table: str, max_bytes_per_batch: int) -> DataFrame:
         """As :meth:`lines`, as a stream of the files that land. Each must appear whole."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-        scan = reader.option("maxFileAge", ANY_FILE_AGE).text(self._data_pattern(table))
+        scan = reader.option("maxFileAge", ANY_FILE_AGE).text(self._pattern(table, _DATA_FILES))
         return _with_origin(scan, "line_text", ())
 
     def scan(self, table: str, keep: Sequence[str] = ()) -> DataFrame:

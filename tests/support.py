@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -19,9 +20,13 @@ from quayside.sources.tables import SCHEMAS
 
 LANDED = datetime.datetime(2025, 3, 1, 2)
 
+# In a virtual machine, touching a new heap page by page can take as long as the tests do.
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
+
 
 def local_session(checkpoint_dir: Path) -> SparkSession:
     """A session whose time zone has daylight saving, which no result may depend on."""
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", JVM_OPTIONS)
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")

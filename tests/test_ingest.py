@@ -68,6 +68,13 @@ def test_a_scan_is_all_strings_and_has_the_same_rows_whichever_columns_are_used(
     assert sorted(row.ID for row in scan.select("ID").collect()) == [*"123678", "bad"]
 
 
+@pytest.mark.parametrize("stray", ["b.txt", "day=1/b.csv", "old/day=1/b.csv"])
+def test_only_the_data_files_directly_in_a_tables_folder_are_read(spark, land, stray):
+    ignored = (stray, "_b.csv", ".b.csv", "_day=1.csv", "_metadata.csv", "b.CSV")
+    root = land({"T/a.csv": ["read"]} | {f"T/{name}": ["not read"] for name in ignored})
+    assert_rows(LandingFolder(spark, str(root)).lines("T"), [("read",)])
+
+
 def test_one_table_is_filtered_before_it_is_cleaned(spark, land, config, lake):
     land({"north/T/t.meta": NOTES, "north/T/a.csv": NOTE_LINES})
     audit = ingest_table(spark, "T", config(record_filter="R3"))
