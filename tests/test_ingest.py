@@ -4,16 +4,19 @@ import datetime
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside import (
     IngestConfig,
     IngestHalted,
     LandingFolder,
+    NoSnapshotError,
     SnapshotFolder,
     cli,
     ingest_all,
     ingest_gated,
     ingest_table,
+    recount_audits,
     run_standing,
 )
 from quayside.sources.reports import read_audit_report
@@ -153,6 +156,16 @@ def test_the_next_day_adds_a_full_snapshot(spark, land, config, lake):
     assert (lake.read("T", DAY).count(), lake.read_latest("T").count()) == (1, 2)
 
 
+def test_a_recount_shows_a_snapshot_that_changed_after_its_audit(spark, land, config, lake):
+    land({"north/T/t.meta": NOTES, "north/T/1.csv": ["1;X;a", "2;X;b"]})
+    audit = ingest_all(spark, config())
+    lake.write(spark.range(1), "T", DAY)
+    recounted = recount_audits(lake, audit.withColumn("run_date", F.lit(DAY)))
+    assert_rows(recounted, [(DAY, "T", 1, 2, 1, 0.5)])
+    with pytest.raises(NoSnapshotError):
+        recount_audits(lake, audit.withColumn("run_date", F.lit(DAY.replace(day=9))))
+
+
 @pytest.mark.parametrize(
     ("sidecar", "reason"),
     [
@@ -204,6 +217,13 @@ def test_the_gate_compares_exactly_and_leaves_a_rejected_table_as_it_was(
     assert len(report_lines(tmp_path)) == 4
 
 
+def test_the_gate_counts_filtered_lines_as_lost(spark, land, config):
+    land({"north/T/t.meta": NOTES, "north/T/a.csv": NOTE_LINES})
+    audit = ingest_gated(spark, config(record_filter="R3"), Fraction(2, 5))
+    assert_rows(audit, [("T", 5, 10, 5, 0.5, False)])
+    assert_rows(ingest_gated(spark, config(), Fraction(2, 5)), [("T", 7, 10, 3, 0.3, True)])
+
+
 def folder_options(tmp_path):
     folders = {"--input": "landing/north", "--output": "lake", "--log": "logs"}
     return [f"{option}={tmp_path / folder}" for option, folder in folders.items()]
