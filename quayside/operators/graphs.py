@@ -97,7 +97,7 @@ def _small_star(edges: DataFrame, max_edges: int) -> DataFrame:
     )
 
 
-def _contract_to_stars(edges: DataFrame) -> ScratchTable:
+def contract_to_stars(edges: DataFrame) -> ScratchTable:
     """Rewire ``high``-``low`` edges until each leads to the smallest node of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
@@ -125,7 +125,7 @@ def cluster_records(records: DataFrame, record_id: str, identifiers: Sequence[st
         records.select(column(record_id).alias("high"), values).where(F.isnotnull("value")),
         "identifiers",
     )
-    stars = _contract_to_stars(_shared_identifier_edges(stored))
+    stars = contract_to_stars(_shared_identifier_edges(stored))
     stored.drop()
 
     members = stars.rows.select(F.col("high").alias(record_id), "low")

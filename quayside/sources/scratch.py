@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,15 @@ class ScratchTable:
     passed by name. All are taken during the write, at no extra pass.
     """
 
+    write_options: Mapping[str, str] = {}
+
     def __init__(self, frame: DataFrame, purpose: str, **measures: Column) -> None:
         self._spark = frame.sparkSession
         self._folder = new_folder(self._spark, purpose)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        frame.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder)
+        observed = frame.observe(observation, F.count("*").alias("count"), *named)
+        observed.write.options(**self.write_options).parquet(self._folder)
         self.measures = observation.get
         self.count: int = self.measures["count"]
         self.rows = read_parquet(self._spark, frame.schema, self._folder)
