@@ -81,11 +81,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
