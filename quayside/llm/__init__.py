@@ -10,4 +10,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry this package's code with them, so executors need only its third-party libraries.
+# Whatever a task refers to must therefore not lead to other parts of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

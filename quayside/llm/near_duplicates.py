@@ -251,8 +251,9 @@ def _link_in_tiles(unsettled: ScratchTable, sets: DataFrame, similarity: Similar
             "shingles",
         )
     )
-    tiles = tiled.groupBy("host", "left", "right")
-    return tiles.applyInArrow(lambda tile: _merge(tile, similarity.threshold), "high long, low long")
+    return tiled.groupBy("host", "left", "right").applyInArrow(
+        lambda tile: _merge(tile, similarity.threshold), "high long, low long"
+    )
 
 
 def _merge(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -10,7 +10,7 @@ from quayside.llm.batches import offsets_of, ranges, run_heads
 
 
 class Matches(NamedTuple):
-    """Runs of ``length`` words at ``start`` in the text and at ``pattern_start`` in the patterns."""
+    """Runs of ``length`` words at ``start`` in the text and ``pattern_start`` in the patterns."""
 
     start: np.ndarray
     length: np.ndarray
