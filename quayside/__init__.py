@@ -7,7 +7,7 @@ from quayside.errors import (
     QuaysideError,
     UnknownTableError,
 )
-from quayside.layout import Field, Layout
+from quayside.layout import Field, Layout, Separators
 from quayside.plans.config import IngestConfig
 from quayside.plans.gate import ingest_gated
 from quayside.plans.ingest import (
@@ -20,9 +20,11 @@ from quayside.plans.ingest import (
 )
 from quayside.sources.archive import LandingArchive
 from quayside.sources.landing import LandingFolder
+from quayside.sources.reports import FailureLog
 from quayside.sources.snapshots import SnapshotFolder
 
 __all__ = [
+    "FailureLog",
     "Field",
     "IngestConfig",
     "IngestHalted",
@@ -32,6 +34,7 @@ __all__ = [
     "LayoutError",
     "NoSnapshotError",
     "QuaysideError",
+    "Separators",
     "SnapshotFolder",
     "UnknownTableError",
     "ingest_all",

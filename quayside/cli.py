@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import IngestHalted
 from quayside.functions.delimited import DEFAULT_DELIMITER, check_delimiter
+from quayside.layout import Separators
 from quayside.plans.config import DEFAULT_PARALLEL_TABLES, IngestConfig
 from quayside.plans.gate import ingest_gated
 from quayside.plans.ingest import ingest_all
@@ -19,8 +20,12 @@ from quayside.plans.ingest import ingest_all
 log = logging.getLogger("quayside")
 
 
+def separator(text: str) -> str:
+    return text.replace(r"\t", "\t").replace(r"\r", "\r").replace(r"\n", "\n")
+
+
 def delimiter(text: str) -> str:
-    return check_delimiter("\t" if text == r"\t" else text)
+    return check_delimiter(separator(text))
 
 
 def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -36,6 +41,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     add("--run-date", type=datetime.date.fromisoformat, help="yyyy-mm-dd; default today")
     add("--max-error-rate", type=Fraction, help="publish only tables that lose at most this share")
     add("--parallel-tables", type=int, default=DEFAULT_PARALLEL_TABLES, help="default %(default)s")
+    add("--log-failures", action="store_true", help="log each value that becomes null")
+    add("--sidecar-line-sep", type=separator, default=Separators.line, help=r"default '\n'")
+    add("--sidecar-token-sep", type=separator, default=Separators.token, help="default '|'")
     return parser.parse_args(arguments)
 
 
@@ -50,6 +58,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         tables=options.tables,
         run_date=options.run_date or datetime.date.today(),
         parallel_tables=options.parallel_tables,
+        separators=Separators(options.sidecar_line_sep, options.sidecar_token_sep),
+        log_failures=options.log_failures,
     )
     if options.max_error_rate is None:
         return ingest_all(spark, config)

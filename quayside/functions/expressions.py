@@ -7,9 +7,9 @@ of a ``Column`` is a call into the JVM, while a whole expression in SQL is a sin
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,10 +29,26 @@ class SqlExpression:
 
 def quoted(name: str) -> str:
     """Refer to a column by its literal name, which may hold dots, spaces or backticks."""
-    if "${" in name:
-        raise ValueError(f"Spark would take the column name {name!r} for a variable")
     return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str) -> Column:
     return F.col(quoted(name))
+
+
+def _disarmed(name: str) -> str:
+    """In SQL text, even between backticks, Spark takes ``${`` for the start of a variable."""
+    return name.replace("$", "$_")
+
+
+def in_sql(name: str) -> str:
+    """Refer to a column by any literal name in the SQL that is given to :func:`select_sql`."""
+    return quoted(_disarmed(name))
+
+
+def select_sql(table: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Select SQL expressions under any literal names."""
+    if any("$" in name for name in table.columns):
+        table = table.toDF(*map(_disarmed, table.columns))
+    selected = table.selectExpr(*(f"{value} AS {in_sql(name)}" for name, value in values.items()))
+    return selected.toDF(*values) if any("$" in name for name in values) else selected

@@ -37,6 +37,18 @@ RECORD_TYPE_FIELD = "LINE_TYPE"
 RECORD_FILTERS = {"R3": "X"}
 
 
+@dataclasses.dataclass(frozen=True)
+class Separators:
+    """What ends a sidecar's lines, and what stands between the tokens of a line."""
+
+    line: str = "\n"
+    token: str = "|"
+
+    def __post_init__(self) -> None:
+        if not (self.line and self.token) or self.line in self.token:
+            raise ValueError("a sidecar needs two different separators, and neither may be empty")
+
+
 @dataclasses.dataclass(frozen=True)
 class Field:
     """One field with its resolved type. What a faulty sidecar leaves out is the empty string."""
@@ -98,12 +110,13 @@ class Layout:
         sidecar_text: str,
         origin: str = "the layout",
         long_names: Collection[str] = FORCED_LONG_NAMES,
+        separators: Separators = Separators(),
     ) -> Layout:
         """The layout that one sidecar declares, valid or not; see :attr:`problem`."""
         fields = []
-        for line_no, line in enumerate(sidecar_text.split("\n"), start=1):
+        for line_no, line in enumerate(sidecar_text.split(separators.line), start=1):
             if line.strip(PADDING) and not line.startswith("#"):
-                tokens = (token.strip(PADDING) for token in (line + "||").split("|")[:3])
+                tokens = (it.strip(PADDING) for it in [*line.split(separators.token), "", ""][:3])
                 fields.append(Field.declare(*tokens, long_names, line_no))
         return cls(tuple(fields), origin)
 

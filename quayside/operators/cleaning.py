@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.convert import CONVERSIONS, to_double, to_long
-from quayside.functions.expressions import quoted
-from quayside.functions.padding import null_if_blank, trim, trim_to_null
+from quayside.functions.convert import CONVERSIONS, fails, to_double, to_long
+from quayside.functions.expressions import SqlExpression, in_sql, quoted, select_sql
+from quayside.functions.padding import null_if_blank, trim
 from quayside.layout import (
     FORCED_LONG_NAMES,
     RECORD_FILTERS,
@@ -26,12 +26,18 @@ log = logging.getLogger(__name__)
 # more conversions than this. Left that way, a table of 50 fields loads four times slower.
 _NARROW_LAYOUT = 10
 
+_CELL = "struct<column_name: string, field_type: string, raw_value: string>"
 
-def replace_columns(
-    table: DataFrame, names: Iterable[str], function: Callable[[str], Column]
-) -> DataFrame:
+
+def _unchanged(names: Iterable[str]) -> dict[str, str]:
+    return {name: in_sql(name) for name in names}
+
+
+def replace_columns(table: DataFrame, names: Iterable[str], function: SqlExpression) -> DataFrame:
     """Apply an expression to each named column, in place."""
-    return table.withColumns({name: function(quoted(name)) for name in names})
+    spelled = {name.lower(): name for name in table.columns}
+    replaced = {spelled.get(name.lower(), name): function.sql(in_sql(name)) for name in names}
+    return select_sql(table, _unchanged(table.columns) | replaced)
 
 
 def _text_columns(table: DataFrame) -> list[str]:
@@ -63,9 +69,8 @@ def parse_date_columns(
     table: DataFrame, columns: Iterable[str], date_format: str = SUPPORTED_DATE_FORMAT
 ) -> DataFrame:
     """Convert year-month-day text to dates leniently. An unsupported format gives only nulls."""
-    return table.withColumns(
-        {name: F.expr(_converted(Field(name, "date", date_format))) for name in columns}
-    )
+    names = list(columns)
+    return replace_columns(table, names, _conversion(Field(", ".join(names), "date", date_format)))
 
 
 def force_key_types(table: DataFrame, long_names: Collection[str] = FORCED_LONG_NAMES) -> DataFrame:
@@ -92,10 +97,10 @@ def filter_record_type(table: DataFrame, name: str | None = None) -> DataFrame:
     return table
 
 
-def _converted(field: Field) -> str:
+def _conversion(field: Field) -> SqlExpression:
     if field.conversion == "unsupported":
         log.warning("%s has the unsupported format %r and is null", field.name, field.date_format)
-    return CONVERSIONS[field.conversion].sql(quoted(field.name))
+    return CONVERSIONS[field.conversion]
 
 
 def _compiled_apart(value: str) -> str:
@@ -109,11 +114,11 @@ def cast_by_schema(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -
     Blank values and values that don't fit become null; no row is dropped. Undeclared columns are
     left out, except those in ``keep``, which come first and stay as they are.
     """
-    values = [_converted(field) for field in layout.require_valid()]
+    values = [_conversion(field).sql(in_sql(field.name)) for field in layout.require_valid()]
     if layout.width > _NARROW_LAYOUT:
         values = map(_compiled_apart, values)
-    named = (f"{value} AS {quoted(field.name)}" for value, field in zip(values, layout))
-    return table.selectExpr(*map(quoted, keep), *named)
+    named = {field.name: value for field, value in zip(layout, values)}
+    return select_sql(table, _unchanged(keep) | named)
 
 
 def clean_table(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
@@ -123,15 +128,10 @@ def clean_table(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> D
 
 def parse_failures(table: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """One row per value of a raw table that isn't blank but that cleaning turns into null."""
-
-    def checked(field: Field) -> Column:
-        raw = quoted(field.name)
-        lost = CONVERSIONS[field.conversion](raw).isNull() if field.can_fail else F.lit(False)
-        return F.struct(
-            F.lit(field.column_name).alias("column_name"),
-            F.lit(field.type).alias("field_type"),
-            F.when(lost, trim_to_null(raw)).alias("raw_value"),
-        )
-
-    values = F.inline(F.array(*map(checked, layout.require_valid())))
-    return table.select(*map(quoted, keep), values).where(F.col("raw_value").isNotNull())
+    cells = (
+        F.struct(F.lit(field.column_name), F.lit(field.type), quoted(field.name)).cast(_CELL)
+        for field in layout.require_valid()
+        if field.can_fail
+    )
+    values = table.select(*map(quoted, keep), F.inline(F.array(*cells).cast(f"array<{_CELL}>")))
+    return values.where(fails("raw_value", "field_type")).withColumn("raw_value", trim("raw_value"))

@@ -6,17 +6,17 @@ it has exactly as many fields as its layout, and *malformed* otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import LayoutError
 from quayside.functions.delimited import DEFAULT_DELIMITER, count_fields, split_fields
-from quayside.functions.expressions import quoted
+from quayside.functions.expressions import in_sql, quoted, select_sql
 from quayside.functions.padding import is_blank
 from quayside.layout import Layout
-from quayside.operators.cleaning import clean_table, filter_record_type
+from quayside.operators.cleaning import clean_table, filter_record_type, parse_failures
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -44,8 +44,9 @@ def _well_formed(lines: DataFrame, layout: Layout, keep: Sequence[str], value: s
     """The lines whose ``fields`` fit the layout. ``value`` is SQL for the field at an index."""
     if taken := sorted(set(keep).intersection(layout.require_valid().column_names)):
         raise LayoutError(f"{layout.origin} declares {', '.join(taken)}, which this job adds")
-    values = (f"{value.format(i)} AS {quoted(field.name)}" for i, field in enumerate(layout))
-    return lines.where(f"size(fields) = {layout.width}").selectExpr(*map(quoted, keep), *values)
+    values = {name: in_sql(name) for name in keep}
+    values |= {field.name: value.format(i) for i, field in enumerate(layout)}
+    return select_sql(lines.where(f"size(fields) = {layout.width}"), values)
 
 
 def drop_malformed(
@@ -77,6 +78,22 @@ def load_rows(
     return load_fields(with_fields(lines, delimiter), layout, record_filter, keep)
 
 
+def failed_values(
+    lines: DataFrame,
+    layout: Layout,
+    delimiter: str = DEFAULT_DELIMITER,
+    record_filter: str | None = None,
+    keep: Iterable[str] = (),
+) -> DataFrame:
+    """One row per value that isn't blank but that is null in the rows of :func:`load_rows`."""
+    # The names of fields are trimmed, so none can clash with this one.
+    kept = " kept"
+    packed = lines.select(F.struct(*map(quoted, keep)).alias(kept), "line_text")
+    raw = drop_malformed(packed, layout.require_filterable(record_filter), delimiter, [kept])
+    failures = parse_failures(filter_record_type(raw, record_filter), layout, [kept])
+    return failures.select(f"{quoted(kept)}.*", "*").drop(kept)
+
+
 def count_loadable(
     lines: DataFrame,
     layout: Layout,

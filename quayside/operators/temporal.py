@@ -6,12 +6,10 @@ from collections.abc import Callable, Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions import temporal
 from quayside.functions.convert import to_long
-from quayside.functions.expressions import quoted
-from quayside.operators.cleaning import replace_columns
+from quayside.functions.expressions import column, quoted
 
 Target = Literal["date", "timestamp"]
 
@@ -28,7 +26,7 @@ def iso_to_temporal(
     """Convert ISO date text in place. Invalid text fails the query or, if not strict, is null."""
     parse = temporal.strict_iso_date if strict else temporal.iso_date
     finish = _finish(to)
-    return replace_columns(table, columns, lambda name: finish(parse(F.col(name))))
+    return table.withColumns({name: finish(parse(column(name))) for name in columns})
 
 
 def parts_to_temporal(
@@ -42,4 +40,4 @@ def parts_to_temporal(
 def convert_date_timestamp(table: DataFrame, columns: Iterable[str], to: Target) -> DataFrame:
     """Narrow timestamps to their calendar day, or widen dates to their midnight, in place."""
     finish = _finish(to)
-    return replace_columns(table, columns, lambda name: finish(F.col(name)))
+    return table.withColumns({name: finish(column(name)) for name in columns})

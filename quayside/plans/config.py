@@ -8,8 +8,9 @@ import datetime
 from pyspark.sql import SparkSession
 
 from quayside.functions.delimited import DEFAULT_DELIMITER, check_delimiter
-from quayside.layout import FORCED_LONG_NAMES
+from quayside.layout import FORCED_LONG_NAMES, Separators
 from quayside.sources.landing import LandingFolder
+from quayside.sources.reports import FailureLog
 from quayside.sources.snapshots import SnapshotFolder
 
 DEFAULT_PARALLEL_TABLES = 8
@@ -29,6 +30,8 @@ class IngestConfig:
         run_date: Fixed for the whole run, also if it passes midnight. Today by default.
         long_names: Fields that are 64-bit integers whatever their sidecar says.
         parallel_tables: How many tables load at once, so that small ones don't idle the cluster.
+        separators: Those of the sidecars' lines and tokens.
+        log_failures: Also log every value that becomes null, which takes a second scan.
     """
 
     input_root: str
@@ -40,6 +43,8 @@ class IngestConfig:
     run_date: datetime.date = dataclasses.field(default_factory=datetime.date.today)
     long_names: tuple[str, ...] = FORCED_LONG_NAMES
     parallel_tables: int = DEFAULT_PARALLEL_TABLES
+    separators: Separators = Separators()
+    log_failures: bool = False
 
     def __post_init__(self) -> None:
         check_delimiter(self.delimiter)
@@ -49,7 +54,12 @@ class IngestConfig:
             raise ValueError("at least one table must load at a time")
 
     def landing(self, spark: SparkSession) -> LandingFolder:
-        return LandingFolder(spark, self.input_root, self.delimiter, self.long_names)
+        return LandingFolder(
+            spark, self.input_root, self.delimiter, self.long_names, self.separators
+        )
 
     def snapshots(self, spark: SparkSession) -> SnapshotFolder:
         return SnapshotFolder(spark, self.output_root)
+
+    def failure_log(self, spark: SparkSession) -> FailureLog:
+        return FailureLog(spark, self.log_root, self.run_date, self.landing(spark).source_label)

@@ -4,57 +4,82 @@ from __future__ import annotations
 
 import logging
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.layout import Layout
 from quayside.operators.audit import AUDIT_COLUMNS, with_losses
-from quayside.operators.records import count_loadable, load_rows
+from quayside.operators.records import count_loadable
 from quayside.plans.config import IngestConfig
-from quayside.plans.run import for_unfinished_tables, run_order
-from quayside.sources.reports import write_audit_report
-from quayside.sources.tables import small_table
+from quayside.plans.run import for_unfinished_tables, lines_to_load, run_order, write_unfinished
+from quayside.sources.reports import verdicts_folder, write_audit_report
+from quayside.sources.tables import replace_folder, small_table
 
 log = logging.getLogger(__name__)
 
+# A snapshot that passed holds an empty file of this name, followed by the lines it was judged on.
+PASSED_MARK = "_PASSED-"
+
+_VERDICTS_SCHEMA = """
+    table_name string, parquet_rows long, csv_lines long, published boolean, late_lines long"""
+
+
+class _Verdict(NamedTuple):
+    rows: int
+    lines: int
+    passed: bool
+    late_lines: int = 0
+
 
 def ingest_gated(spark: SparkSession, config: IngestConfig, max_error_rate: Fraction) -> DataFrame:
     """Publish the tables that have lines and lose at most ``max_error_rate`` of them.
 
     A table is judged by a counting pass, which converts no value and writes nothing, and is then
     loaded from the very same files. A rejected table so never has a marker, or even a folder, and
-    consumers keep reading its previous snapshot. It doesn't stop the other tables. A table that
-    was already published for the run date stays published.
+    consumers keep reading its previous snapshot. It doesn't stop the other tables.
+
+    A finished snapshot of the run date is left as it is. If it came through the gate it is reported
+    with the lines that it was judged on, and those that landed since are its ``late_lines``. Any
+    other is judged by the lines that are there now.
 
-    Returns the audit of all tables with a ``published`` column, which is also the day's report.
-    For a rejected table, ``parquet_rows`` is the number of rows that it would have had.
+    Returns the audit, which is also the day's report, followed by ``published`` and ``late_lines``.
+    The whole is stored among the log folder's verdicts. For a rejected table, ``parquet_rows`` is
+    the number of rows that it would have had.
     """
-    landing, snapshots = config.landing(spark), config.snapshots(spark)
-
-    def judge_and_load(table: str, layout: Layout) -> tuple[int, int, bool]:
-        lines = landing.lines(table)
-        seen = Observation()
-        counted = lines.observe(seen, F.count("*").alias("lines"))
-        row_count = count_loadable(counted, layout, config.delimiter, config.record_filter)
-        line_count = seen.get["lines"]
-        passes = line_count > 0 and line_count - row_count <= max_error_rate * line_count
-        if passes:
-            rows = load_rows(lines, layout, config.delimiter, config.record_filter)
-            snapshots.write(rows, table, config.run_date)
+    landing, snapshots, day = config.landing(spark), config.snapshots(spark), config.run_date
+
+    def judge(rows: int, lines: int, late_lines: int = 0) -> _Verdict:
+        passes = lines > 0 and lines - rows <= max_error_rate * lines
+        return _Verdict(rows, lines, passes, late_lines)
+
+    def judge_and_load(table: str, layout: Layout) -> _Verdict:
+        lines, seen = lines_to_load(landing, config, table), Observation()
+        counted = lines.select("line_text").observe(seen, F.count("*").alias("lines"))
+        rows = count_loadable(counted, layout, config.delimiter, config.record_filter)
+        verdict = judge(rows, seen.get["lines"])
+        if verdict.passed:
+            write_unfinished(lines, table, layout, config)
+        return verdict
+
+    def publish(table: str, verdict: _Verdict) -> None:
+        if verdict.passed:
+            snapshots.mark(table, day, f"{PASSED_MARK}{verdict.lines}")
+            snapshots.mark(table, day)
         else:
-            log.warning("%s is not published: %d rows of %d lines", table, row_count, line_count)
-        return row_count, line_count, passes
+            log.warning("%s is rejected: %d rows of %d lines", table, verdict.rows, verdict.lines)
 
     tables = run_order(landing, config.tables)
-    verdicts = for_unfinished_tables(landing, config, tables, judge_and_load)
-    earlier = [table for table in tables if table not in verdicts]
-    line_counts = landing.count_lines(earlier)
-    for (table, _), rows in snapshots.count_rows((it, config.run_date) for it in earlier).items():
-        verdicts[table] = rows, line_counts[table], True
-
-    schema = "table_name string, parquet_rows long, csv_lines long, published boolean"
-    counts = small_table(spark, [(table, *verdicts[table]) for table in tables], schema)
-    audit = with_losses(counts).select(*AUDIT_COLUMNS, "published")
-    write_audit_report(audit, config.log_root, config.run_date, landing.source_label)
+    verdicts = for_unfinished_tables(landing, config, tables, judge_and_load, publish)
+    landed = landing.count_lines(table for table in tables if table not in verdicts)
+    passed = snapshots.marks(day, PASSED_MARK + "*")
+    for (table, _), rows in snapshots.count_rows((table, day) for table in landed).items():
+        lines = int(passed[table].removeprefix(PASSED_MARK)) if table in passed else landed[table]
+        verdicts[table] = judge(rows, lines, landed[table] - lines)
+
+    counts = small_table(spark, [(table, *verdicts[table]) for table in tables], _VERDICTS_SCHEMA)
+    audit = with_losses(counts).select(*AUDIT_COLUMNS, "published", "late_lines")
+    replace_folder(audit.coalesce(1), verdicts_folder(config.log_root, day, landing.source_label))
+    write_audit_report(audit.select(*AUDIT_COLUMNS), config.log_root, day, landing.source_label)
     return audit

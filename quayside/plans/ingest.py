@@ -10,14 +10,12 @@ import datetime
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.layout import Layout
 from quayside.operators.audit import AUDIT_COLUMNS, with_losses
-from quayside.operators.records import load_rows
 from quayside.plans.config import IngestConfig
-from quayside.plans.run import for_unfinished_tables, run_order
+from quayside.plans.run import for_unfinished_tables, lines_to_load, run_order, write_unfinished
 from quayside.sources.landing import LandingFolder
 from quayside.sources.reports import write_audit_report
 from quayside.sources.snapshots import SnapshotFolder
@@ -59,13 +57,13 @@ def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[s
 
     def load(table: str, layout: Layout) -> int:
         log.info("loading %s by %s", table, layout.origin)
-        seen = Observation()
-        lines = landing.lines(table).observe(seen, F.count("*").alias("lines"))
-        rows = load_rows(lines, layout, config.delimiter, config.record_filter)
-        snapshots.write(rows, table, config.run_date)
-        return seen.get["lines"]
+        return write_unfinished(lines_to_load(landing, config, table), table, layout, config)
 
-    loaded = for_unfinished_tables(landing, config, tables, load)
+    def publish(table: str, lines: int) -> None:
+        snapshots.mark(table, config.run_date)
+        log.info("finished %s, which has %d lines", table, lines)
+
+    loaded = for_unfinished_tables(landing, config, tables, load, publish)
     if skipped := [table for table in tables if table not in loaded]:
         log.info("already finished for %s: %s", config.run_date, ", ".join(skipped))
     line_counts = loaded | landing.count_lines(skipped)

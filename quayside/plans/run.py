@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quayside.errors import IngestHalted, QuaysideError, UnknownTableError
 from quayside.layout import Layout
+from quayside.operators.records import failed_values, load_rows
 from quayside.plans.config import IngestConfig
 from quayside.selection import parse_selection
-from quayside.sources.landing import LandingFolder
+from quayside.sources.landing import PATH_PARTS, LandingFolder
 
 Result = TypeVar("Result")
 
@@ -23,29 +25,46 @@ def run_order(landing: LandingFolder, selection: str | None) -> list[str]:
     names = (
         name
         for entry in parse_selection(selection)
-        for name in entry.pick(landing.tables()) or [entry.text]
+        for name in landing.tables(entry.pick(landing.folder_names())) or [entry.text]
     )
     return list(dict.fromkeys(names))
 
 
+def lines_to_load(landing: LandingFolder, config: IngestConfig, table: str) -> DataFrame:
+    """A table's lines, fixed to the files that are there now, with what a load needs of them."""
+    return landing.lines(table, keep=list(PATH_PARTS) if config.log_failures else [])
+
+
+def write_unfinished(lines: DataFrame, table: str, layout: Layout, config: IngestConfig) -> int:
+    """Write all of a table's load but its marker, and return the number of its lines."""
+    spark, seen = lines.sparkSession, Observation()
+    counted = lines.select("line_text").observe(seen, F.count("*").alias("lines"))
+    rows = load_rows(counted, layout, config.delimiter, config.record_filter)
+    config.snapshots(spark).write_unfinished(rows, table, config.run_date)
+    if config.log_failures:
+        failures = failed_values(lines, layout, config.delimiter, config.record_filter, PATH_PARTS)
+        config.failure_log(spark).write(failures, table)
+    return seen.get["lines"]
+
+
 def for_unfinished_tables(
     landing: LandingFolder,
     config: IngestConfig,
     tables: list[str],
-    work: Callable[[str, Layout], Result],
+    prepare: Callable[[str, Layout], Result],
+    finish: Callable[[str, Result], None],
 ) -> dict[str, Result]:
-    """Call ``work`` for each table that has no finished snapshot of the run date.
+    """Prepare and finish each table that has no finished snapshot of the run date.
 
     Tables are checked in order before any work starts, and only those before the first that can't
-    be loaded are worked on, several at a time. If work itself fails, tables already under way run
-    to their end and no further one starts.
+    be loaded are prepared, several at a time. They are finished strictly in order, so no table
+    after a failed one takes effect, however far it had come.
 
     Raises:
-        IngestHalted: If any table failed, once all work has ended.
+        IngestHalted: If a table failed, once all work has ended.
     """
-    snapshots = config.snapshots(landing.spark)
-    known = set(landing.tables()).intersection(tables)
-    finished = {table for table in known if snapshots.is_finished(table, config.run_date)}
+    known = set(landing.tables(tables))
+    finished = known.intersection(config.snapshots(landing.spark).marks(config.run_date))
     layouts = landing.layouts(sorted(known - finished))
 
     loadable: list[str] = []
@@ -61,32 +80,24 @@ def for_unfinished_tables(
         loadable.append(table)
 
     results: dict[str, Result] = {}
-    halt = threading.Event()
-
-    def attempt(table: str) -> None:
-        if halt.is_set():
-            return
-        try:
-            results[table] = work(table, layouts[table])
-        except Exception as error:
-            halt.set()
-            failures[table] = error
-
-    with ThreadPoolExecutor(config.parallel_tables) as pool:
-        attempts = [
-            pool.submit(inheritable_thread_target(landing.spark)(attempt), table)
-            for table in loadable
-        ]
-        try:
-            for running in attempts:
-                running.result()
-        finally:
-            halt.set()
+    in_thread = inheritable_thread_target(landing.spark)
+    pool = ThreadPoolExecutor(config.parallel_tables)
+    try:
+        prepared = {it: pool.submit(in_thread(prepare), it, layouts[it]) for it in loadable}
+        for table, preparation in prepared.items():
+            try:
+                finish(table, preparation.result())
+            except Exception as error:
+                failures[table] = error
+                break
+            results[table] = preparation.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
 
     if failures:
         outcomes = dict.fromkeys(tables, "not_started")
         outcomes.update(dict.fromkeys([*finished, *results], "finished"))
-        outcomes.update(dict.fromkeys(failures, "failed"))
         first = next(table for table in tables if table in failures)
+        outcomes[first] = "failed"
         raise IngestHalted(first, str(failures[first]), outcomes) from failures[first]
     return results

@@ -13,6 +13,7 @@ import dataclasses
 import datetime
 import functools
 import itertools
+import operator
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,9 @@ COLUMN = ["table_name", "column_name"]
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 # Up to this many files are named in a filter on the scan, so that Parquet can skip the others.
+# More are covered by a few ranges, which are found on a grid of 2 ** _GRID_BITS cells.
 MAX_FILES_IN_FILTER = 10_000
+_MAX_RANGES, _GRID_BITS = 32, 12
 
 _COLUMNS_SCHEMA = (
     "column_no int, table_name string, column_name string, field_type string, conversion string"
@@ -68,6 +71,18 @@ def _located(listing: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges_of(files: DataFrame) -> Column:
+    """A few ranges of ``file_id`` that hold all of some files, and leave out the widest gaps."""
+    extremes = F.min("file_id"), F.max("file_id")
+    least, greatest = files.agg(*extremes).first()
+    cell = F.shiftright("file_id", max((greatest - least).bit_length() - _GRID_BITS, 0))
+    cells = sorted(files.groupBy(cell).agg(*extremes).collect())
+    gaps = [(end, start) for (*_, end), (_, start, _) in zip(cells, cells[1:]) if start > end + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [least, *itertools.chain.from_iterable(sorted(widest)), greatest]
+    return functools.reduce(operator.or_, map(F.col("file_id").between, ends[::2], ends[1::2]))
+
+
 @dataclasses.dataclass(frozen=True, eq=False)
 class LandingArchive:
     """All sources of a landing area, read with one delimiter and each table's leading layout."""
@@ -77,6 +92,7 @@ class LandingArchive:
     lines: DataFrame
     delimiter: str = DEFAULT_DELIMITER
     long_names: Collection[str] = FORCED_LONG_NAMES
+    data_dir: str | None = None
 
     @classmethod
     def open(
@@ -93,6 +109,7 @@ class LandingArchive:
             read_table(spark, data_dir, "landing_lines"),
             delimiter,
             long_names,
+            data_dir,
         )
 
     @classmethod
@@ -105,12 +122,17 @@ class LandingArchive:
     ) -> LandingArchive:
         """Open the archive with its lines as a stream.
 
-        Files and sidecars are static and read as they are now, so list a file before its lines
-        are added, and open the archive anew for each run of a stream.
+        Files and sidecars are static and read as they are now, so open the archive anew for each
+        run of a stream.
         """
         lines = stream_table(spark, data_dir, "landing_lines", max_bytes_per_batch)
         return dataclasses.replace(cls.open(spark, data_dir, delimiter), lines=lines)
 
+    def at_rest(self) -> LandingArchive:
+        """An opened archive with the lines that are stored just now, as a table and no stream."""
+        lines = read_table(self.spark, self.data_dir, "landing_lines")
+        return dataclasses.replace(self, lines=lines)
+
     @property
     def spark(self) -> SparkSession:
         return self.files.sparkSession
@@ -140,7 +162,7 @@ class LandingArchive:
         """The lines of some files, together with the columns of ``files``."""
         listed = files.take(MAX_FILES_IN_FILTER + 1)
         if len(listed) > MAX_FILES_IN_FILTER:
-            return lookup_join(self.lines, files, ["file_id"], "inner")
+            return lookup_join(self.lines.where(_in_ranges_of(files)), files, ["file_id"], "inner")
         lines = self.lines.where(is_among("file_id", [file.file_id for file in listed]))
         if files.columns == ["file_id"]:
             return lines
@@ -161,10 +183,17 @@ class LandingArchive:
         """The valid leading layouts. Reports leave the other tables out."""
         return {name: it for name, it in self.declared_layouts.items() if not it.problem}
 
+    @functools.cached_property
+    def _fetched_layouts(self) -> dict[str, Layout]:
+        return {}
+
     def layout(self, table: str) -> Layout:
-        if table not in self.declared_layouts:
+        """One table's valid leading layout. No other table's is fetched for it."""
+        if table not in self._fetched_layouts:
+            self._fetched_layouts.update(self.only(table).declared_layouts)
+        if table not in self._fetched_layouts:
             raise UnknownTableError(f"no sidecar for {table}")
-        return self.declared_layouts[table].require_valid()
+        return self._fetched_layouts[table].require_valid()
 
     def rows(
         self, table: str, record_filter: str | None = None, keep: Sequence[str] = ()
@@ -200,16 +229,18 @@ class LandingArchive:
             for column_no, table, _, field in self._numbered_fields()
         ]
 
+    def columns(self) -> DataFrame:
+        """Every ``column_no`` with its table, name, ``field_type`` and ``conversion``."""
+        return small_table(self.spark, self._column_rows(), _COLUMNS_SCHEMA)
+
     def name_columns(self, numbered: DataFrame) -> DataFrame:
         """Add each ``column_no``'s table, name, ``field_type`` and ``conversion``."""
         return join_listed(numbered, self._column_rows(), _COLUMNS_SCHEMA, ["column_no"])
 
     def for_every_column(self, figures: DataFrame) -> DataFrame:
         """As :meth:`name_columns` for one row of numbers per column; absent columns get nulls."""
-        listed = self._column_rows()
-        columns = small_table(self.spark, listed, _COLUMNS_SCHEMA)
-        size = len(listed) * fixed_row_bytes(figures)
-        return lookup_join(columns, figures, ["column_no"], "left", size)
+        size = len(self._column_rows()) * fixed_row_bytes(figures)
+        return lookup_join(self.columns(), figures, ["column_no"], "left", size)
 
     def table_files(self, having: FieldTest = any_field) -> DataFrame:
         """The data files of the tables that have a valid layout with such a field."""
@@ -218,8 +249,8 @@ class LandingArchive:
             "file_id", "source", "table_name", "landed_at"
         )
 
-    def table_lines(self, pick: FieldTest = any_field, having: FieldTest = any_field) -> DataFrame:
-        """Every line of :meth:`table_files`, with its layout's ``width`` and ``picked`` fields.
+    def with_layouts(self, rows: DataFrame, pick: FieldTest = any_field) -> DataFrame:
+        """The rows whose ``table_name`` has a valid layout, with its ``width`` and some fields.
 
         ``picked`` is an array of ``position`` (from 0), ``column_name``, ``conversion`` and
         ``column_no``, which numbers the fields of all tables and is the cheapest to group by.
@@ -229,8 +260,11 @@ class LandingArchive:
             if pick(field):
                 picked[table].append((position, field.column_name, field.conversion, column_no))
         layouts = [(table, layout.width, picked[table]) for table, layout in self.layouts.items()]
-        lines = self.lines_of(self.table_files(having))
-        return join_listed(lines, layouts, _LAYOUTS_SCHEMA, ["table_name"])
+        return join_listed(rows, layouts, _LAYOUTS_SCHEMA, ["table_name"])
+
+    def table_lines(self, pick: FieldTest = any_field, having: FieldTest = any_field) -> DataFrame:
+        """Every line of :meth:`table_files`, with the columns that :meth:`with_layouts` adds."""
+        return self.with_layouts(self.lines_of(self.table_files(having)), pick)
 
     def records(self, pick: FieldTest = any_field) -> DataFrame:
         """The well-formed lines of the tables with a picked field, with their ``fields``."""

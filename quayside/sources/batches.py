@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources import filesystem
-from quayside.sources.tables import write_with_marker
+from quayside.sources.tables import ANY_FILE_AGE, replace_folder
 
 _FOLDER_NAME = re.compile(r"batch-(\d+)", re.ASCII)
 
@@ -28,7 +28,11 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Write a batch, in place of any earlier attempt at the same one."""
-        write_with_marker(rows, self.path(number))
+        replace_folder(rows, self.path(number))
+
+    def append(self, rows: DataFrame) -> None:
+        """Write the batch after the last finished one."""
+        self.write(rows, max(self.finished(), default=-1) + 1)
 
     def finished(self) -> list[int]:
         names = filesystem.finished_folders(self.spark, self.root)
@@ -38,3 +42,8 @@ class BatchFolders:
         """The rows of some batches. Given ``like`` for the schema, there need not be any."""
         reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
         return reader.parquet(*(filesystem.literal(self.path(number)) for number in numbers))
+
+    def stream(self, like: DataFrame) -> DataFrame:
+        """The rows of all batches as a stream. None may be half-written while it runs."""
+        reader = self.spark.readStream.schema(like.schema).option("maxFileAge", ANY_FILE_AGE)
+        return reader.parquet(filesystem.join(filesystem.literal(self.root), "batch-*"))

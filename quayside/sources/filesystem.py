@@ -7,6 +7,7 @@ Spark's readers hide ``_SUCCESS`` markers and empty files, so those are looked u
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -40,13 +41,61 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _hadoop(spark, "Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, as listings give it."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    filesystem, hadoop_path = resolve(spark, path)
+    filesystem.create(hadoop_path).close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that isn't taken."""
+    origin, destination = resolve(spark, source), resolve(spark, target)
+    _hadoop(spark, "FileUtil").copy(*origin, *destination, False, False, origin[0].getConf())
+
+
+def _entries(spark: SparkSession, folders: Sequence[str], name_pattern: str):
+    """What lies directly in some folders. Unlike a glob, this copes with any name in them."""
+    if not folders:
+        return ()
+    filesystem, _ = resolve(spark, folders[0])
+    path_class = _hadoop(spark, "Path")
+    paths = spark.sparkContext._gateway.new_array(path_class, len(folders))
+    for index, folder in enumerate(folders):
+        paths[index] = path_class(folder)
+    return filesystem.listStatus(paths, _hadoop(spark, "GlobFilter")(name_pattern))
+
+
+def files_in(spark: SparkSession, folders: Sequence[str], name_pattern: str) -> list[str]:
+    """The paths of the matching files directly in some folders, in code point order."""
+    found = _entries(spark, folders, name_pattern)
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
+def folders_under(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders directly in those that match a pattern. They aren't looked into."""
+
+    def folders(found) -> list[str]:
+        return [status.getPath().toString() for status in found if status.isDirectory()]
+
+    return folders(_entries(spark, folders(_matches(spark, pattern)), "*"))
+
+
 def _matches(spark: SparkSession, pattern: str):
     filesystem, path = resolve(spark, pattern)
     return filesystem.globStatus(path) or ()
@@ -70,8 +119,7 @@ def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
 
 def subfolders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders directly under ``parent``."""
-    found = _matches(spark, join(literal(parent), "*"))
-    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+    return sorted(map(name_of, folders_under(spark, literal(parent))))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

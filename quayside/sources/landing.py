@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import dataclasses
 import functools
 from collections.abc import Collection, Iterable, Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from quayside.errors import UnknownTableError
 from quayside.functions.delimited import DEFAULT_DELIMITER
 from quayside.functions.paths import decode_uri, path_part
-from quayside.layout import FORCED_LONG_NAMES, Layout
+from quayside.layout import FORCED_LONG_NAMES, Layout, Separators
 from quayside.operators.records import drop_malformed
 from quayside.sources import filesystem
 from quayside.sources.sidecars import collect_layouts
-from quayside.sources.tables import ANY_FILE_AGE, count_each
+from quayside.sources.tables import ANY_FILE_AGE, count_by_folder
 
 SIDECAR_SUFFIX = ".meta"
 DATA_SUFFIX = ".csv"
@@ -32,13 +33,14 @@ class LandingFolder:
     """The tables that one source delivers under ``root``.
 
     ``root`` may be a pattern. With ``/landing/*``, the same-named folders of all sources form one
-    table, whose fields bind by position.
+    table, whose fields bind by position. Only the folders of the tables asked for are looked into.
     """
 
     spark: SparkSession
     root: str
     delimiter: str = DEFAULT_DELIMITER
     long_names: Collection[str] = FORCED_LONG_NAMES
+    separators: Separators = Separators()
 
     @property
     def source_label(self) -> str:
@@ -47,32 +49,42 @@ class LandingFolder:
         return "all" if name == "*" else name
 
     @functools.cached_property
-    def _sidecar_paths(self) -> list[str]:
-        pattern = filesystem.join(self.root, "*", "*" + SIDECAR_SUFFIX)
-        paths = filesystem.glob_files(self.spark, pattern)
+    def _folders(self) -> dict[str, list[str]]:
+        by_name = collections.defaultdict(list)
+        for folder in filesystem.folders_under(self.spark, self.root):
+            by_name[filesystem.name_of(folder)].append(folder)
+        return dict(by_name)
+
+    def _folders_of(self, names: Iterable[str]) -> list[str]:
+        return [folder for name in names for folder in self._folders.get(name, ())]
+
+    def _sidecar_paths(self, names: Iterable[str]) -> list[str]:
+        paths = filesystem.files_in(self.spark, self._folders_of(names), "*" + SIDECAR_SUFFIX)
         return [path for path in paths if not filesystem.is_hidden(path)]
 
-    @functools.cached_property
-    def _leading_paths(self) -> dict[str, str]:
-        return {filesystem.name_of(path, 2): path for path in reversed(self._sidecar_paths)}
+    def _leading_paths(self, names: Iterable[str]) -> dict[str, str]:
+        return {filesystem.name_of(path, 2): path for path in reversed(self._sidecar_paths(names))}
+
+    def folder_names(self) -> list[str]:
+        return sorted(self._folders)
 
-    def tables(self) -> list[str]:
-        """The names of the folders that hold a sidecar. Other folders are not tables."""
-        return sorted(self._leading_paths)
+    def tables(self, among: Iterable[str] | None = None) -> list[str]:
+        """Those of some folder names, or of all, that have a sidecar. The others are no tables."""
+        return sorted(self._leading_paths(self._folders if among is None else among))
 
     def sidecars(self) -> DataFrame:
         """All sidecars that have any text, in the form that :mod:`.sidecars` works on."""
-        return self._read_sidecars(self._sidecar_paths)
+        return self._read_sidecars(self._sidecar_paths(self._folders))
 
     def layouts(self, tables: Sequence[str]) -> dict[str, Layout]:
         """The leading layout of each table, as declared."""
-        if unknown := [table for table in tables if table not in self._leading_paths]:
+        paths = self._leading_paths(tables)
+        if unknown := [table for table in tables if table not in paths]:
             raise UnknownTableError(f"no sidecar for {', '.join(unknown)} under {self.root}")
-        paths = {table: self._leading_paths[table] for table in tables}
         declared = collect_layouts(
-            self._read_sidecars(paths.values()), "table_name", self.long_names
+            self._read_sidecars(paths.values()), "table_name", self.long_names, self.separators
         )
-        return {table: declared.get(table, Layout((), path)) for table, path in paths.items()}
+        return {table: declared.get(table, Layout((), paths[table])) for table in tables}
 
     def layout(self, table: str) -> Layout:
         return self.layouts([table])[table].require_valid()
@@ -104,8 +116,13 @@ class LandingFolder:
         return drop_malformed(self.lines(table, keep), self.layout(table), self.delimiter, keep)
 
     def count_lines(self, tables: Iterable[str]) -> dict[str, int]:
-        """The number of physical lines in each table's data files."""
-        return count_each({table: self.lines(table) for table in tables})
+        """The number of physical lines in each table's data files, all counted in one scan."""
+        counts = dict.fromkeys(tables, 0)
+        folders = self._folders_of(counts)
+        reader = self.spark.read.format("text").option("pathGlobFilter", _DATA_FILES)
+        for folder, lines in zip(folders, count_by_folder(reader, folders)):
+            counts[filesystem.name_of(folder)] += lines
+        return counts
 
     def _read_sidecars(self, paths: Collection[str]) -> DataFrame:
         texts = self.spark.read.text([filesystem.literal(path) for path in paths], wholetext=True)

@@ -1,7 +1,13 @@
-"""Audit reports: one small ``;``-separated file per run, at ``<log>/<run date>/<source>``."""
+"""What a run leaves in the log folder::
+
+    <run date>/<source>/                    the audit report, one small ``;``-separated file
+    verdicts/<run date>/<source>/           the quality gate's decisions, as Parquet
+    failures/<run date>/<source>/<table>/   the values that became null, as Parquet
+"""
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.paths import is_in_area, path_part
 from quayside.functions.temporal import folder_date
 from quayside.sources import filesystem
+from quayside.sources.tables import read_parquet, replace_folder
 
 AREA = "logs"
 
@@ -26,6 +33,9 @@ REPORT_HEADERS = {
 _REPORT_SCHEMA = (
     "table_name string, parquet_rows long, csv_lines long, lines_in_error long, error_rate double"
 )
+_FAILURES_SCHEMA = """
+    source string, table_name string, file_name string, column_name string, field_type string,
+    raw_value string"""
 _CSV_OPTIONS = {
     "sep": REPORT_DELIMITER,
     "header": True,
@@ -59,6 +69,34 @@ def read_audit_report(
     return spark.read.csv(folder, _REPORT_SCHEMA, **_CSV_OPTIONS)
 
 
+def verdicts_folder(log_root: str, run_date: datetime.date, source_label: str) -> str:
+    return report_folder(filesystem.child(log_root, "verdicts"), run_date, source_label)
+
+
+@dataclasses.dataclass(frozen=True)
+class FailureLog:
+    """One run's values that didn't fit their type: a row for each, with the file it came from."""
+
+    spark: SparkSession
+    log_root: str
+    run_date: datetime.date
+    source_label: str
+
+    @property
+    def _folder(self) -> str:
+        root = filesystem.child(self.log_root, "failures")
+        return report_folder(root, self.run_date, self.source_label)
+
+    def write(self, failures: DataFrame, table: str) -> None:
+        """Write one table's part of the log, in place of that of any earlier attempt."""
+        replace_folder(failures, filesystem.child(self._folder, table))
+
+    def read(self) -> DataFrame:
+        tables = filesystem.finished_folders(self.spark, self._folder)
+        folders = (filesystem.child(self._folder, table) for table in tables)
+        return read_parquet(self.spark, _FAILURES_SCHEMA, *folders)
+
+
 def report_entries(report_lines: DataFrame) -> DataFrame:
     """The counts in old reports: one row per ``report_date``, ``source`` and ``table_name``.
 

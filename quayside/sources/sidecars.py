@@ -8,6 +8,7 @@ the columns ``file_path``, ``source``, ``table_name`` and ``sidecar_text``.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from quayside.errors import LayoutError
 from quayside.functions.padding import is_blank, trim_to_null
 from quayside.functions.text import lower
-from quayside.layout import FORCED_LONG_NAMES, TYPE_TOKENS, Layout
+from quayside.layout import FORCED_LONG_NAMES, TYPE_TOKENS, Layout, Separators
 
-# The most layouts, and fields in them, that one job holds and hands to its executors.
-MAX_LAYOUTS = 100_000
-MAX_LAYOUT_FIELDS = 1_000_000
+# The session settings for the most layouts, and fields in them, that one job holds and hands to
+# its executors, and their defaults.
+LAYOUT_LIMITS = {"spark.quayside.maxLayouts": 100_000, "spark.quayside.maxLayoutFields": 1_000_000}
 
 
 def _resolved_type(name: Column, type_token: Column, long_names: Collection[str]) -> Column:
@@ -30,21 +31,26 @@ def _resolved_type(name: Column, type_token: Column, long_names: Collection[str]
     )
 
 
-def field_lines(sidecars: DataFrame, long_names: Collection[str] = FORCED_LONG_NAMES) -> DataFrame:
+def field_lines(
+    sidecars: DataFrame,
+    long_names: Collection[str] = FORCED_LONG_NAMES,
+    separators: Separators = Separators(),
+) -> DataFrame:
     """One row per field line, valid or not; missing tokens are null.
 
     ``line_no`` counts all lines of the sidecar and ``ordinal`` only its field lines. A sidecar
     without any keeps one row in which both are null.
     """
-    numbered = r"transform(split(sidecar_text, '\n'), (text, i) -> struct(i + 1 AS line_no, text))"
+    numbered = "transform(lines, (text, i) -> struct(i + 1 AS line_no, text))"
     is_skipped = f"{is_blank.sql('line.text')} OR startswith(line.text, '#')"
     declarations = F.expr(f"filter({numbered}, line -> NOT ({is_skipped}))")
     name, type_token, date_format = (trim_to_null(f"get(tokens, {i})") for i in range(3))
     origin = ["file_path", "source", "table_name"]
     field_type = _resolved_type(F.col("field_name"), F.col("type_token"), long_names)
     return (
-        sidecars.select(*origin, F.posexplode_outer(declarations).alias("position", "line"))
-        .withColumn("tokens", F.split("line.text", r"\|"))
+        sidecars.withColumn("lines", F.split("sidecar_text", re.escape(separators.line)))
+        .select(*origin, F.posexplode_outer(declarations).alias("position", "line"))
+        .withColumn("tokens", F.split("line.text", re.escape(separators.token)))
         .select(
             *origin,
             "line.line_no",
@@ -64,11 +70,13 @@ def field_lines(sidecars: DataFrame, long_names: Collection[str] = FORCED_LONG_N
 
 
 def schema_catalog(
-    sidecars: DataFrame, long_names: Collection[str] = FORCED_LONG_NAMES
+    sidecars: DataFrame,
+    long_names: Collection[str] = FORCED_LONG_NAMES,
+    separators: Separators = Separators(),
 ) -> DataFrame:
     """Every field of every sidecar with its resolved type, invalid layouts included."""
     return (
-        field_lines(sidecars, long_names)
+        field_lines(sidecars, long_names, separators)
         .where(F.col("ordinal").isNotNull())
         .select(
             "file_path",
@@ -99,15 +107,20 @@ def own_sidecars(sidecars: DataFrame) -> DataFrame:
 
 
 def collect_layouts(
-    sidecars: DataFrame, key: str, long_names: Collection[str] = FORCED_LONG_NAMES
+    sidecars: DataFrame,
+    key: str,
+    long_names: Collection[str] = FORCED_LONG_NAMES,
+    separators: Separators = Separators(),
 ) -> dict[str, Layout]:
     """The layouts of sidecars that differ in column ``key``, by that key and in path order.
 
     A schema has to be known before a scan can be declared, so layouts are the one thing that jobs
     bring into Python. They are returned as declared; see :attr:`Layout.problem`.
     """
-    rows = sidecars.select("file_path", key, "sidecar_text").take(MAX_LAYOUTS + 1)
-    layouts = {name: Layout.parse(text, path, long_names) for path, name, text in sorted(rows)}
-    if len(rows) > MAX_LAYOUTS or sum(it.width for it in layouts.values()) > MAX_LAYOUT_FIELDS:
-        raise LayoutError("too many tables or fields are declared for one job; select fewer tables")
+    settings = sidecars.sparkSession.conf
+    max_layouts, max_fields = (int(settings.get(name, str(n))) for name, n in LAYOUT_LIMITS.items())
+    rows = sorted(sidecars.select("file_path", key, "sidecar_text").take(max_layouts + 1))
+    layouts = {name: Layout.parse(text, path, long_names, separators) for path, name, text in rows}
+    if len(rows) > max_layouts or sum(it.width for it in layouts.values()) > max_fields:
+        raise LayoutError(f"too many tables or fields for one job: see {', '.join(LAYOUT_LIMITS)}")
     return layouts

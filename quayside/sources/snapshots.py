@@ -20,13 +20,8 @@ from pyspark.sql.types import StructType
 from quayside.errors import NoSnapshotError
 from quayside.functions.paths import is_in_area, path_part
 from quayside.sources import filesystem
-from quayside.sources.tables import (
-    count_each,
-    read_parquet,
-    read_table,
-    small_table,
-    write_with_marker,
-)
+from quayside.sources.filesystem import SUCCESS_MARKER
+from quayside.sources.tables import count_by_folder, read_table, replace_folder, small_table
 
 AREA = "lake"
 
@@ -72,7 +67,21 @@ class SnapshotFolder:
     def write(self, rows: DataFrame | None, table: str, date: datetime.date) -> None:
         """Replace the table's snapshot of that one date. An absent table writes nothing."""
         if rows is not None:
-            write_with_marker(rows, self.path(table, date))
+            replace_folder(rows, self.path(table, date))
+
+    def write_unfinished(self, rows: DataFrame, table: str, date: datetime.date) -> None:
+        """As :meth:`write`, but the snapshot doesn't count until it is given its marker."""
+        replace_folder(rows, self.path(table, date), marker=False)
+
+    def mark(self, table: str, date: datetime.date, name: str = SUCCESS_MARKER) -> None:
+        """Put an empty file into a snapshot's folder; by default, the one that finishes it."""
+        filesystem.create_empty(self.spark, filesystem.child(self.path(table, date), name))
+
+    def marks(self, date: datetime.date, pattern: str = SUCCESS_MARKER) -> dict[str, str]:
+        """For all tables at once, the name of a file that matches in their folder of one date."""
+        anywhere = filesystem.join(filesystem.literal(self.root), "*", date.isoformat(), pattern)
+        found = filesystem.glob_files(self.spark, anywhere)
+        return {filesystem.name_of(path, 3): filesystem.name_of(path) for path in found}
 
     def read(self, table: str, date: datetime.date) -> DataFrame:
         return self.spark.read.parquet(*self._finished_paths(table, [date]))
@@ -89,21 +98,24 @@ class SnapshotFolder:
 
     def count_rows(self, snapshots: Iterable[Snapshot]) -> dict[Snapshot, int]:
         """The number of stored rows of each snapshot, given as its table and date."""
-        return count_each({it: self._without_columns(self.path(*it)) for it in snapshots})
+        distinct = list(dict.fromkeys(snapshots))
+        return dict(zip(distinct, self._count(distinct)))
 
     def inventory(self, table: str) -> DataFrame:
         """``row_count`` and ``has_marker`` for each folder of a table, however it is named."""
         root = filesystem.child(self.root, table)
         names = filesystem.subfolders(self.spark, root)
-        counts = count_each({it: self._without_columns(filesystem.child(root, it)) for it in names})
+        counts = dict(zip(names, self._count([(table, name) for name in names])))
         finished = set(filesystem.finished_folders(self.spark, root))
         folders = [(name, counts[name], name in finished) for name in names]
         schema = "folder_name string, row_count long, has_marker boolean"
         return small_table(self.spark, folders, schema)
 
-    def _without_columns(self, path: str) -> DataFrame:
-        """A folder's rows for counting, which takes only the files' footers."""
-        return read_parquet(self.spark, StructType(), path)
+    def _count(self, folders: Sequence[tuple[str, object]]) -> list[int]:
+        """The rows in some tables' folders. No column is read, only the files' footers."""
+        root = filesystem.qualified(self.spark, self.root)
+        reader = self.spark.read.format("parquet").schema(StructType())
+        return count_by_folder(reader, [filesystem.join(root, *folder) for folder in folders])
 
     def require_finished(self, table: str, date: datetime.date) -> datetime.date:
         if not self.is_finished(table, date):
@@ -124,7 +136,7 @@ def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             path_part(path, 3).alias("table_name"),
             path_part(path, 2).alias("folder_name"),
-            (path_part(path, 1) == filesystem.SUCCESS_MARKER).alias("is_marker"),
+            (path_part(path, 1) == SUCCESS_MARKER).alias("is_marker"),
         )
     )
 

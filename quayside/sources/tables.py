@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Mapping, Sequence
-from typing import TypeVar
+import re
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.functions.paths import decode_uri
 from quayside.sources import filesystem
 
-Key = TypeVar("Key")
-
 # Each table lies at <data folder>/<name>.parquet, as one file or as a folder of files.
 SCHEMAS = {
     "sidecars": "file_path string, sidecar_text string",
@@ -34,6 +32,8 @@ SCHEMAS = {
         record_no long, line_type string, i_uniq_kpi string, id_rp_ej string,
         i_uniq_kpi_jurid_m string, id_rp_ga string, legal_name string, registered_on string,
         closing_year string, closing_month string, closing_day string, turnover string""",
+    "control_figures": """
+        figure_id long, file_id long, batch_no long, measure string, figure_text string""",
     "events": "event_id long, ts timestamp_ntz",
 }
 
@@ -51,9 +51,9 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
 
 
-def write_with_marker(rows: DataFrame, folder: str) -> None:
-    """Replace a folder by Parquet files and a marker, also on clusters that turn markers off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def replace_folder(rows: DataFrame, folder: str, marker: bool = True) -> None:
+    """Replace a folder by Parquet files, with or without a marker whatever Spark's default."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
     writer.mode("overwrite").parquet(folder)
 
 
@@ -76,13 +76,19 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
-def count_each(frames: Mapping[Key, DataFrame]) -> dict[Key, int]:
-    """The number of rows of each of some DataFrames, all counted in one job."""
-    if not frames:
-        return {}
-    numbered = (frame.select(F.lit(i).alias("i")) for i, frame in enumerate(frames.values()))
-    counts = dict(functools.reduce(DataFrame.union, numbered).groupBy("i").count().collect())
-    return {key: counts.get(i, 0) for i, key in enumerate(frames)}
+def count_by_folder(reader: DataFrameReader, folders: Sequence[str]) -> list[int]:
+    """The rows in the files directly in each of any number of folders, counted in one scan.
+
+    The folders must exist, and be given by their qualified paths.
+    """
+    if not folders:
+        return []
+    # A recursive scan doesn't take subfolders for partitions.
+    scan = reader.load([filesystem.literal(it) for it in folders], recursiveFileLookup=True)
+    per_file = scan.groupBy(F.col("_metadata.file_path").alias("uri")).count()
+    folder = F.regexp_replace(decode_uri(F.col("uri")), r"/[^/]*\z|/(?=/)", "")
+    counts = dict(per_file.groupBy(folder).sum("count").collect())
+    return [counts.get(re.sub("/+", "/", it), 0) for it in folders]
 
 
 def small_table(

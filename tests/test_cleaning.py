@@ -54,9 +54,13 @@ def test_casting_follows_the_layouts_order_and_drops_undeclared_columns(spark):
     assert_rows(cast, [(" k ", 1.5, "p")])
 
 
-def test_a_field_name_cannot_read_the_environment(spark):
-    with pytest.raises(ValueError, match="variable"):
-        cleaning.cast_by_schema(raw_table(spark, "a", ("x",)), Layout.of(Field("${env:HOME}")))
+def test_a_field_name_that_looks_like_a_variable_is_only_a_name(spark):
+    names = ["${env:HOME}", "$_{env:HOME}"]
+    raw = raw_table(spark, names, (" 1", "x "))
+    layout = Layout.of(*(Field(name, "long") for name in names))
+    assert cleaning.cast_by_schema(raw, layout).first().asDict() == dict(zip(names, [1, None]))
+    assert cleaning.trim_columns(raw).first().asDict() == dict(zip(names, "1x"))
+    assert_rows(cleaning.parse_failures(raw, layout), [("$_{env:home}", "long", "x")])
 
 
 def test_trimming_and_nulling_are_separate_and_leave_other_types_alone(spark):

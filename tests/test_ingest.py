@@ -195,7 +195,7 @@ def test_a_table_that_fails_while_it_is_read_has_no_marker_and_stops_the_run(
     land({f"north/{table}/t.meta": NOTES for table in "ABC"})
     write_folder(tmp_path / "lake", {"B": "a file where the table's folder belongs"})
     with pytest.raises(IngestHalted) as halted:
-        ingest_all(spark, config(parallel_tables=1))
+        ingest_all(spark, config())
     assert halted.value.outcomes == {"A": "finished", "B": "failed", "C": "not_started"}
     assert [lake.is_finished(table, DAY) for table in "ABC"] == [True, False, False]
 
@@ -211,7 +211,7 @@ def test_the_gate_compares_exactly_and_leaves_a_rejected_table_as_it_was(
 
     for _ in range(2):
         audit = ingest_gated(spark, config(), Fraction(1, 20))
-        assert_rows(audit.drop("lines_in_error", "error_rate"), verdicts)
+        assert_rows(audit.drop("lines_in_error", "error_rate", "late_lines"), verdicts)
     assert lake.read("AT", DAY).count() == 19
     assert [path.name for path in (tmp_path / "lake/OVER").iterdir()] == [str(yesterday)]
     assert len(report_lines(tmp_path)) == 4
@@ -220,8 +220,56 @@ def test_the_gate_compares_exactly_and_leaves_a_rejected_table_as_it_was(
 def test_the_gate_counts_filtered_lines_as_lost(spark, land, config):
     land({"north/T/t.meta": NOTES, "north/T/a.csv": NOTE_LINES})
     audit = ingest_gated(spark, config(record_filter="R3"), Fraction(2, 5))
-    assert_rows(audit, [("T", 5, 10, 5, 0.5, False)])
-    assert_rows(ingest_gated(spark, config(), Fraction(2, 5)), [("T", 7, 10, 3, 0.3, True)])
+    assert_rows(audit, [("T", 5, 10, 5, 0.5, False, 0)])
+    assert_rows(ingest_gated(spark, config(), Fraction(2, 5)), [("T", 7, 10, 3, 0.3, True, 0)])
+
+
+def test_a_rerun_of_the_gate_shows_late_lines_apart_from_those_it_judged(
+    spark, land, config, tmp_path
+):
+    land({f"north/{table}/t.meta": NOTES for table in ("GATED", "UNGATED")})
+    land({"north/GATED/1.csv": ["1;X;a"], "north/UNGATED/1.csv": ["1;X;a", "torn"]})
+    ingest_all(spark, config(tables="UNGATED"))
+    ingest_gated(spark, config(), Fraction(1, 20))
+    land({"north/GATED/2.csv": ["2;X;late"]})
+
+    expected = [("GATED", 1, 1, 0, 0.0, True, 1), ("UNGATED", 1, 2, 1, 0.5, False, 0)]
+    assert_rows(ingest_gated(spark, config(), Fraction(1, 20)), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / f"logs/verdicts/{DAY}/north")), expected)
+    assert report_lines(tmp_path)[1:] == ["GATED;1;1;0;0.0", "UNGATED;1;2;1;0.5"]
+
+
+def test_nothing_outside_the_selected_folders_can_stop_a_run(spark, land, config):
+    land({"north/T/t.meta": NOTES, "north/T/1.csv": ["1;X;a"]})
+    land({"north/OTHER/x_06:00.csv": ["1"], "north/at 06:00/t.meta": NOTES})
+    assert_rows(ingest_table(spark, "T", config()), [("T", "loaded", 1, 1, 0, 0.0)])
+    assert_rows(ingest_all(spark, config("*", tables="T*")), [("T", "skipped", 1, 1, 0, 0.0)])
+
+
+def test_many_tables_are_counted_without_a_scan_for_each(spark, land, monkeypatch):
+    expected = {f"T+{number} [x]": number % 3 for number in range(300)}
+    land({f"a/{table}/1.csv": ["line"] * lines for table, lines in expected.items()})
+    root = land({"b/T+1 [x]/old/day=1/1.csv": ["nested"], "b/T+1 [x]/_1.csv": ["hidden"]})
+    monkeypatch.delattr(LandingFolder, "lines")
+    counts = LandingFolder(spark, f"{root}/*").count_lines([*expected, "ABSENT"])
+    assert counts == expected | {"ABSENT": 0}
+
+
+def test_failed_values_of_loaded_lines_are_logged_once(spark, land, config, lake, tmp_path):
+    sidecar = "LINE_TYPE,string~SOURCE,long~DAY,date,YYYY-MM-DD~OLD,date,DD/MM"
+    lines = ['X;" 1,5 ";2024-02-30;x', "X; ;soon;", "Y;filtered;;", "X;malformed", "X; ;soon;"]
+    land({"north/T/t.meta": sidecar, "north/T/1.csv": lines, "north/U/u.meta": "LINE_TYPE,text"})
+    options = [*folder_options(tmp_path), "--filter=R3", f"--run-date={DAY}", "--log-failures"]
+    options += ["--sidecar-line-sep=~", "--sidecar-token-sep=,"]
+    failures = [("source", "long", "1,5"), ("day", "date", "soon"), ("day", "date", "soon")]
+
+    for half_written in (False, False, True):
+        if half_written:
+            (tmp_path / f"lake/T/{DAY}/_SUCCESS").unlink()
+        assert cli.main(options) == 0
+        logged = config().failure_log(spark).read()
+        assert_rows(logged, [("north", "T", "1.csv", *failure) for failure in failures])
+        assert report_lines(tmp_path)[1:] == ["T;3;5;2;0.4", "U;0;0;0;"]
 
 
 def folder_options(tmp_path):

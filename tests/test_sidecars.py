@@ -5,14 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import Field, LandingArchive, Layout, LayoutError, UnknownTableError
+from quayside import Field, LandingArchive, Layout, LayoutError, Separators, UnknownTableError
 from quayside.functions.paths import path_part
 from quayside.operators.deliveries import line_loss_breakdown
 from quayside.operators.sidecar_checks import discover_tables, sidecar_conflicts, validate_sidecars
 from quayside.selection import parse_selection
 from quayside.sources import filesystem, sidecars
 from quayside.sources.tables import small_table
-from tests.support import assert_rows, write_archive
+from tests.support import assert_rows, settings, write_archive
 
 
 def sidecars_of(spark, *texts):
@@ -92,10 +92,21 @@ def test_layouts_and_the_catalog_read_any_sidecar_alike(spark):
     assert_rows(invalid, [(layout.origin,) for layout in layouts.values() if layout.problem])
 
 
-def test_too_many_fields_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(sidecars, "MAX_LAYOUT_FIELDS", 2)
-    with pytest.raises(LayoutError, match="select fewer tables"):
-        layout_of(spark, "A|long\nB|long\nC|long")
+def test_too_many_fields_are_refused_rather_than_cut_off(spark, tmp_path):
+    files = {"a/T/t.meta": "A|long\nB|long", "a/U/u.meta": "C|long"}
+    archive = LandingArchive.open(spark, write_archive(tmp_path, files))
+    with settings(spark, {"spark.quayside.maxLayoutFields": "2"}):
+        assert archive.layout("T").width == 2
+        with pytest.raises(LayoutError, match="maxLayoutFields"):
+            archive.tables()
+
+
+def test_sidecars_can_have_other_separators(spark):
+    text, separators = "#note$$A|1.long$$D.date.YYYY-MM-DD", Separators(line="$$", token=".")
+    layout = layout_of(spark, text, separators=separators)
+    assert layout == Layout.of(Field("A|1", "long"), Field.declare("D", "date"))
+    catalog = sidecars.schema_catalog(sidecars_of(spark, text), separators=separators)
+    assert_rows(catalog.select("field_name", "field_type"), [("A|1", "long"), ("D", "date")])
 
 
 def test_nothing_conflicts_with_an_invalid_leading_layout(spark):
