@@ -42,9 +42,10 @@ def top_parents(links: DataFrame, node: str, parent: str) -> DataFrame:
         (~climbs).alias("at_top"),
     )
 
-    arrived = None
+    arrived, steps = None, [stored]
     while True:
         step = ScratchTable(reached, "ancestors", arrivals=F.count_if("at_top"))
+        steps.append(step)
         newly_arrived, climbing = step.rows.where("at_top"), step.rows.where("not at_top")
         arrived = newly_arrived if arrived is None else arrived.union(newly_arrived)
         if step.measures["arrivals"] in (0, step.count):
@@ -56,14 +57,17 @@ def top_parents(links: DataFrame, node: str, parent: str) -> DataFrame:
             (F.col("depth") + F.col("further_depth")).alias("depth"),
             F.col("ends").alias("at_top"),
         )
-    stored.drop()
 
     at_top = F.col("at_top")
-    return arrived.union(climbing).select(
+    tops = arrived.union(climbing).select(
         F.col("node").alias(node),
         F.when(at_top, F.col("up")).alias("top_parent"),
         F.when(at_top, F.col("depth").cast("int")).alias("depth"),
     )
+    result = ScratchTable(tops, "top-parents")
+    for step in steps:
+        step.drop()
+    return result.rows
 
 
 def _shared_identifier_edges(identifiers: ScratchTable) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from quayside.functions.expressions import column, quoted
+from quayside.sources.scratch import ScratchTable
 from quayside.sources.tables import small_table
 
 # The session setting for the largest lookup table that is broadcast, and its default.
@@ -37,13 +38,13 @@ def fixed_row_bytes(frame: DataFrame) -> int:
     return _WORD_BYTES * (len(frame.columns) + 1)
 
 
-def measured_bytes(frame: DataFrame) -> int:
+def _total_bytes(frame: DataFrame) -> Column:
     """About how much memory all rows take. Collections are measured by their printed form."""
     size = F.lit(fixed_row_bytes(frame)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-    return frame.agg(F.sum(size)).first()[0] or 0
+    return F.zeroifnull(F.sum(size))
 
 
 def lookup_join(
@@ -52,18 +53,28 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     lookup_bytes: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, by an inner, left, semi or anti join.
 
     The lookup is measured first, unless the caller knows a bound on ``lookup_bytes``. If it is
-    small it is broadcast and ``rows`` don't move; otherwise the join is salted.
+    small it is broadcast and ``rows`` don't move; otherwise the join is salted. That looks at the
+    rows twice, so ``costly_rows`` are stored first.
     """
     if lookup_bytes is None:
-        lookup_bytes = measured_bytes(lookup)
+        lookup_bytes = lookup.agg(_total_bytes(lookup)).first()[0]
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     if lookup_bytes <= int(limit):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(ScratchTable(rows, "rows").rows if costly_rows else rows, lookup, keys, how)
+
+
+def stored_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], costly_rows: bool = False
+) -> DataFrame:
+    """A left :func:`lookup_join` whose lookup is computed once, and measured while it is stored."""
+    stored = ScratchTable(lookup, "lookup", bytes=_total_bytes(lookup))
+    return lookup_join(rows, stored.rows, keys, "left", stored.measures["bytes"], costly_rows)
 
 
 def join_listed(

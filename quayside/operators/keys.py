@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from quayside.functions.convert import to_long
 from quayside.functions.expressions import column, quoted
 from quayside.functions.padding import trim_to_null
-from quayside.operators.joins import last_per_key, lookup_join, measured_bytes
+from quayside.operators.joins import last_per_key, stored_lookup_join
 from quayside.operators.records import with_column_once
-from quayside.sources.archive import LandingArchive
+from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
 
 
 def _with_key(raw: DataFrame, text_column: str, name: str) -> DataFrame:
@@ -77,7 +77,17 @@ def attach_holders(
     rows: DataFrame, key: str, registers: Sequence[tuple[str, DataFrame, str]]
 ) -> DataFrame:
     """Add each row's holder, as :func:`current_holders` picks it. No row is lost or multiplied."""
-    # The holders can't be larger than all records together, which take no shuffle to measure.
-    records = (raw.select("record_no", F.lit(kind), quoted(name)) for kind, raw, name in registers)
-    most_bytes = measured_bytes(functools.reduce(DataFrame.union, records))
-    return lookup_join(rows, current_holders(key, registers), [key], "left", most_bytes)
+    return stored_lookup_join(rows, current_holders(key, registers), [key], costly_rows=True)
+
+
+def standing_rows(
+    archive: LandingArchive,
+    table: str,
+    key: str,
+    columns: Sequence[str],
+    record_filter: str | None = None,
+) -> DataFrame:
+    """Some columns of the row that arrived last for each ``key``. Rows without one are ignored."""
+    rows = archive.rows(table, record_filter, ARRIVAL_ORDER).where(column(key).isNotNull())
+    needed = rows.select(column(key), *map(column, columns), *ARRIVAL_ORDER)
+    return last_per_key(needed, [key], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)

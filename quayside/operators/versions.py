@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.expressions import column
 from quayside.functions.temporal import folder_date
-from quayside.operators.joins import fixed_row_bytes, join_listed, lookup_join
+from quayside.operators.joins import fixed_row_bytes, join_listed, lookup_join, stored_lookup_join
 from quayside.operators.records import with_column_once
-from quayside.sources.scratch import ScratchTable
 from quayside.sources.tables import small_table
 
 _WORD_BITS = 64
@@ -132,7 +131,7 @@ def as_of_join(
     dated = _with_snapshot_date(rows, column(day), sorted(dates))
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     lookup = dated_rows.groupBy(column(key), "snapshot_date").agg(*named)
-    return lookup_join(dated, ScratchTable(lookup, "as-of-lookup").rows, [key, "snapshot_date"])
+    return stored_lookup_join(dated, lookup, [key, "snapshot_date"], costly_rows=True)
 
 
 def snapshot_freshness(listing: DataFrame, today: datetime.date) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quayside.queries.index import JOBS
+from quayside.sources import scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,14 +28,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     job = JOBS[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
+    writes = "output" in inspect.signature(job).parameters
+    if options.output and not writes:
         parser.error(f"{options.job} writes nothing, so it takes no --output")
+    if writes and not options.output:
+        parser.error(f"{options.job} needs an --output to keep what it writes")
     spark = SparkSession.builder.appName(f"quayside {options.job}").getOrCreate()
-    result = job(spark, options.data, **({"output": options.output} if options.output else {}))
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=60)
+    with scratch.cleaned_up():
+        result = job(spark, options.data, **({"output": options.output} if writes else {}))
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(truncate=60)
 
 
 if __name__ == "__main__":

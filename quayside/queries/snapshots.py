@@ -11,7 +11,7 @@ from quayside.plans.merge import merge_into_snapshot
 from quayside.queries import sql
 from quayside.queries.settings import RECORD_FILTER, RUN_DATE, account_snapshots
 from quayside.sources.archive import LandingArchive
-from quayside.sources.scratch import new_folder
+from quayside.sources.scratch import new_folder, run_folder
 from quayside.sources.snapshots import SnapshotFolder, read_listing
 from quayside.sources.tables import read_parquet
 
@@ -99,7 +99,7 @@ def snapshot_history(spark: SparkSession, data_dir: str, output: str | None = No
     stored = account_snapshots(spark, data_dir)
     rows = stored.read_dated(stored.finished_dates).where(F.isnotnull(ACCOUNT))
     history = versions.condense_history(rows, stored.finished_dates, TRACKED_COLUMNS)
-    folder = output or new_folder(spark, "account-history")
+    folder = run_folder(spark, output, "account-history")
     history.write.parquet(folder)
     return read_parquet(spark, history.schema, folder)
 

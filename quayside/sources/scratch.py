@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from quayside.errors import QuaysideError
 from quayside.sources import filesystem
 from quayside.sources.tables import read_parquet
 
+_MADE: contextvars.ContextVar[list[ScratchTable]] = contextvars.ContextVar("scratch tables")
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -38,6 +42,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.child(_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def run_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a job writes its result: the next ``<output>/run-<number>``, or else a new folder.
+
+    A rerun thus neither collides with an earlier result nor removes it.
+    """
+    if not output:
+        return new_folder(spark, purpose)
+    names = (name.removeprefix("run-") for name in filesystem.subfolders(spark, output))
+    last = max((int(name) for name in names if name.isdecimal()), default=0)
+    return filesystem.child(output, f"run-{last + 1}")
+
+
+@contextlib.contextmanager
+def cleaned_up() -> Iterator[None]:
+    """Remove the intermediate tables made in this block at its end.
+
+    A DataFrame that a job returns may still read them, so write or collect it inside the block.
+    """
+    token = _MADE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE.reset(token)
+        for table in made:
+            table.drop()
+
+
 class ScratchTable:
     """A DataFrame written out and read back, which cuts its lineage.
 
@@ -50,6 +81,7 @@ class ScratchTable:
     def __init__(self, frame: DataFrame, purpose: str, **measures: Column) -> None:
         self._spark = frame.sparkSession
         self._folder = new_folder(self._spark, purpose)
+        _MADE.get([]).append(self)
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = frame.observe(observation, F.count("*").alias("count"), *named)

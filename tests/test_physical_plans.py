@@ -1,14 +1,16 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
+import os
 import re
 
 import pytest
 
 from quayside import LandingArchive, LandingFolder, QuaysideError
+from quayside.operators.joins import BROADCAST_BYTES_SETTING
 from quayside.operators.records import load_rows
 from quayside.queries.index import JOBS
-from quayside.sources import scratch
-from tests.support import plan_of, write_folder
+from quayside.sources import archive, scratch
+from tests.support import plan_of, settings, write_archive, write_folder
 
 
 def shuffles(plan: str) -> int:
@@ -41,6 +43,23 @@ def test_a_tables_files_are_chosen_in_the_parquet_scan(spark, sample_dir):
     assert "Exchange" not in plan
 
 
+def test_too_many_files_to_name_are_chosen_by_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_FILES_IN_FILTER", 2)
+    files = {f"{source}/{table}/{n}.csv": ["1"] for source in "ab" for table in "TU" for n in "12"}
+    data_dir = write_archive(tmp_path, files | {"a/T/t.meta": "N|long"})
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows = LandingArchive.open(spark, data_dir).rows("T")
+        pushed = re.findall(r"ThanOrEqual\(file_id,(\d+)\)", plan_of(rows))
+    assert pushed[:4] == ["1", "2", "5", "6"]
+    assert rows.count() == 4
+
+
+@pytest.mark.parametrize("name", ["join_on_forced_keys", "snapshot_as_of_join"])
+def test_a_salted_join_does_not_go_back_to_the_lines(spark, sample_dir, name):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "-1"}):
+        assert "line_text" not in plan_of(JOBS[name](spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["parse_failures", "rolled_over_dates", "loaded_header_lines", "clean_table"]
 )
@@ -66,6 +85,15 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.rows.inputFiles())
 
 
+def test_a_loop_keeps_only_its_result_and_a_block_removes_that_too(spark, awkward_dir):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(folder))
+    with scratch.cleaned_up():
+        JOBS["entity_top_parent"](spark, awkward_dir)
+        assert len(set(os.listdir(folder)) - before) == 1
+    assert set(os.listdir(folder)) == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     class Cluster:
         """Stands in for both a session and its context."""

@@ -63,6 +63,11 @@ def test_command_line_keeps_a_jobs_result(spark, awkward_dir, tmp_path):
     assert_matches_sql(kept, sql_of("count_raw_lines"), awkward_dir)
 
 
+def test_command_line_needs_an_output_for_a_job_that_writes(awkward_dir):
+    with pytest.raises(SystemExit):
+        main(["stream_ingest_table", "--data", awkward_dir])
+
+
 def test_command_line_refuses_an_output_for_a_job_that_writes_nothing(awkward_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["count_raw_lines", "--data", awkward_dir, "--output", str(tmp_path)])
