@@ -14,12 +14,20 @@ from collections.abc import Callable
 from quayside.functions.expressions import SqlExpression
 from quayside.functions.padding import PADDING_PATTERN, is_blank, last_byte, trim_to_null
 
-_PADDED = rf"^{PADDING_PATTERN}(?:%s){PADDING_PATTERN}\z"
-_LONG = _PADDED % r"[+-]?\d+"
 _DECIMAL = r"(?:\d+(?:[.,]\d*)?|[.,]\d+)(?:[eE][+-]?\d+)?"
-_HEXADECIMAL = r"0[xX](?:\p{XDigit}+(?:[.,]\p{XDigit}*)?|[.,]\p{XDigit}+)[pP][+-]?\d+"
-_DOUBLE = _PADDED % rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
-_DATE = rf"^{PADDING_PATTERN}(\d{{4}})-(\d\d?)-(\d\d?)(?!\d)"
+_HEXADECIMAL = r"0[xX](?:[\da-fA-F]+(?:[.,][\da-fA-F]*)?|[.,][\da-fA-F]+)[pP][+-]?\d+"
+_DAY = r"(\d{4})-(\d\d?)-(\d\d?)(?!\d)"
+# What the whole of a trimmed value of each type looks like. Python and Spark read these alike.
+FORMS = {
+    "long": r"[+-]?\d+",
+    "double": rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)",
+    "date": rf"{_DAY}.*",
+}
+
+_PADDED = rf"^{PADDING_PATTERN}(?:%s){PADDING_PATTERN}\z"
+_LONG = _PADDED % FORMS["long"]
+_DOUBLE = _PADDED % FORMS["double"]
+_DATE = rf"^{PADDING_PATTERN}{_DAY}"
 # How Spark prints the dates of years 1 to 9999.
 _DATE_IN_RANGE = r"^(?!0000)\d{4}-.*"
 

@@ -1 +1,8 @@
 """Table transforms. Each returns a DataFrame and leaves it to the caller where that is kept."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry what they need of this package with them, so executors don't have to install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,242 +1,241 @@
-"""Repairing lines that have stray delimiters or lack one, by what their table's values look like.
+"""Repairing lines that have stray or missing delimiters, by what their table's values look like.
 
-The well-formed lines teach how common each *shape* of value is in each column. A repair's cost is
-how surprising the shapes are where it puts them, plus a cost for the kind of damage it assumes.
-Costs are negative natural logarithms of probabilities, and the cheapest repair wins.
-
-An *edit* replaces ``removed`` fields from position ``at`` by ``values``. Fields before it stay in
-their columns, and those after it shift by the line's ``surplus`` of fields.
+The well-formed lines teach how common each shape of value is in each column (see :mod:`.shapes`).
+A line's fields are then aligned to the columns by dynamic programming. An alignment costs as much
+as its values are surprising where it puts them, plus a cost for each damage that it assumes. Costs
+are negative natural logarithms of probabilities, and the cheapest alignment wins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quayside.functions.convert import fails, has_wrong_form
-from quayside.functions.delimited import ends_inside_quotes, join_fields
-from quayside.functions.expressions import SqlExpression
-from quayside.functions.padding import last_byte, trim
-from quayside.operators.joins import lookup_join
+from quayside.functions.convert import fails
+from quayside.functions.delimited import ends_inside_quotes, join_fields, split_fields
+from quayside.operators.deliveries import DELIMITER_CANDIDATES
 from quayside.operators.records import found_fields, with_column_once, with_fields
+from quayside.operators.shapes import ColumnShapes, learn_shapes
 from quayside.sources.archive import LandingArchive
-from quayside.sources.scratch import ScratchTable
 
 # Damage between values is more usual than damage inside one, and keeping text beats dropping it.
 DAMAGE_COSTS = {
-    "removed_empty_fields": 0.0,
-    "quoted_delimiter": 1.0,
-    "inserted_empty_field": 3.0,
-    "dropped_last_fields": 3.0,
-    "removed_delimiter": 4.0,
-    "inserted_delimiter": 0.0,
+    "inserted_delimiter": 2.0,
+    "removed_empty_fields": 2.0,
+    "other_delimiter": 2.0,
+    "quoted_delimiter": 3.0,
+    "inserted_empty_field": 5.0,
+    "dropped_last_fields": 5.0,
+    "torn": 5.0,
+    "removed_delimiter": 6.0,
 }
 # A delimiter inside a text is followed by more words. This is added where it is not.
 _NO_WORDS_COST = -math.log(0.01)
-
-# All values of more bytes than this have one shape: free text.
-_EXACT_LENGTHS = 32
-_FREE_TEXT = 0
-# Free text stands for about this many lengths, over which its probability is spread. Otherwise a
-# repair would gain by making a text longer.
-_FREE_TEXT_LENGTHS = 100
-# The cost of a shape that a column has never had, and what it adds not to fit the column's type.
-_UNSEEN_COST = -math.log(1e-5)
-_MISFIT_COST = -math.log(0.1)
-# A repair that costs this much more than another has a thousandth of its probability.
+# An alignment that costs this much more than another has a thousandth of its probability.
 _NEGLIGIBLE_COST = -math.log(1e-3)
 
-
-@SqlExpression
-def _shape(text: str, conversion: str, is_misfit: str) -> str:
-    """A trimmed value's size, the kinds of character at its ends, and whether it fits its type.
-
-    A number's first significant digit is kept, since identifiers tend to have their own ranges.
-    There are only a few thousand shapes, which bounds the size of a column's model. Those of values
-    that don't fit are negative.
-    """
-    end = last_byte(text)
-    first = f"""CASE WHEN {text} >= 'a' THEN 'a' WHEN {text} >= 'A' THEN 'A'
-        ELSE least(left(ltrim('0+-', {text}), 1), 'A') END"""
-    last = f"""CASE WHEN {end} < binary('0') THEN '.' WHEN {end} <= binary('9') THEN '9'
-        WHEN {end} < binary('a') THEN 'A' ELSE 'a' END"""
-    outline = f"1 + shiftrightunsigned(hash(octet_length({text}), {first}, {last}), 2)"
-    return f"""if(octet_length({text}) > {_EXACT_LENGTHS},
-        if({conversion} = 'string', {_FREE_TEXT}, -1),
-        if({is_misfit}, -1, 1) * ({outline}))"""
-
-
-def learn_shapes(archive: LandingArchive) -> DataFrame:
-    """Per ``table_name``, ``shape_costs``: a map from shape to cost for each column in order."""
-    values = with_column_once(archive.cells(), "text", trim("raw"))
-    shape = _shape("text", "conversion", fails.sql("text", "conversion"))
-    counts = values.groupBy("column_no", shape.alias("shape")).count()
-    per_column = counts.groupBy("column_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("shape", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
-    )
-
-    def cost(shape: Column, count: Column) -> Column:
-        spread = F.when(shape == _FREE_TEXT, _FREE_TEXT_LENGTHS).otherwise(1)
-        return F.least(-F.log(count / F.col("total") / spread), F.lit(_UNSEEN_COST))
-
-    costs = F.transform_values("counts", cost)
-    in_order = F.array_sort(
-        F.collect_list(F.struct("column_no", costs.alias("costs"))),
-        lambda left, right: left.column_no - right.column_no,
-    )
-    per_table = archive.name_columns(per_column).groupBy("table_name")
-    return per_table.agg(in_order.costs.alias("shape_costs"))
-
-
-@SqlExpression
-def _trimmed(values: str) -> str:
-    return f"transform({values}, value -> {trim.sql('value')})"
-
-
-@SqlExpression
-def _costs(values: str, start: str) -> str:
-    """The cost of each of some values, if they fill the columns from position ``start`` on."""
-    conversion = f"get(picked, {start} + i).conversion"
-    shape = _shape.sql("text", conversion, has_wrong_form.sql("text", conversion))
-    shapes = f"transform({_trimmed.sql(values)}, (text, i) -> {shape})"
-    unseen = f"{_UNSEEN_COST}D + if(shape < 0, {_MISFIT_COST}D, 0)"
-    return f"transform({shapes}, (shape, i) -> nvl(get(shape_costs, {start} + i)[shape], {unseen}))"
-
-
-@SqlExpression
-def _total(costs: str) -> str:
-    return f"aggregate({costs}, 0D, (total, cost) -> total + cost)"
-
-
-def _cost_around(at: str, removed: str) -> str:
-    before = f"slice(staying_costs, 1, {at})"
-    after = f"slice(shifted_costs, {at} + {removed} + 1, size(fields))"
-    return _total.sql(f"concat({before}, {after})")
-
-
-@SqlExpression
-def _priced(edits: str) -> str:
-    placed = _total.sql(_costs.sql("edit.values", "edit.at"))
-    # An inserted field was either empty or lost with its value, whichever is more likely.
-    own = f"if(edit.removed = 0, least({placed}, edit.damage_cost), {placed} + edit.damage_cost)"
-    cost = f"{_cost_around('edit.at', 'edit.removed')} + {own}"
-    return f"transform({edits}, edit -> struct({cost} AS cost, edit))"
-
-
-def _edit(
-    repair: str, at: Column, removed: Column | int, *values: Column, doubt: Column | float = 0.0
-) -> Column:
-    return F.struct(
-        F.lit(repair).alias("repair"),
-        F.lit(DAMAGE_COSTS[repair] + doubt).alias("damage_cost"),
-        at.alias("at"),
-        F.lit(removed).alias("removed"),
-        F.array(*values).cast("array<string>").alias("values"),
-    )
-
-
-def _edits_of_whole_fields(at: Column, delimiter: str) -> Column:
-    """The edits at one position that insert, drop or join fields."""
-    surplus, width = F.col("surplus"), F.col("width")
-    run = F.slice("fields", at + 1, surplus + 1)
-    surplus_is_empty = F.array_join(F.slice("fields", at + 1, surplus), "") == ""
-    run_has_ends = (F.get("fields", at) != "") & (F.get("fields", at + surplus) != "")
-    # In a row of empty fields every place is the same, so only the first is tried.
-    follows_value = ~F.get("fields", at - 1).eqNullSafe("")
-    no_words = F.when(F.get("fields", at + surplus).rlike(r"\pL"), 0.0).otherwise(_NO_WORDS_COST)
-    as_text = F.array_join(run, delimiter)
-    narrowing = F.array(
-        F.when(surplus_is_empty & follows_value, _edit("removed_empty_fields", at, surplus)),
-        F.when(~surplus_is_empty & (at == width), _edit("dropped_last_fields", at, surplus)),
-        F.when(at < width, _edit("quoted_delimiter", at, surplus + 1, as_text, doubt=no_words)),
-        F.when(run_has_ends, _edit("removed_delimiter", at, surplus + 1, F.array_join(run, ""))),
+_ALIGNED = """
+    file_id long, line_no long, table_name string, line_text string, repaired array<string>,
+    repair string, position int, confidence double, reason string"""
+
+# How far a line has been read: the index of a field, and of a character in that.
+_Place = tuple[int, int]
+
+
+class _Step(NamedTuple):
+    """Reading on to ``place`` and making ``values`` of that, at a cost besides the values' own."""
+
+    place: _Place
+    values: tuple[str, ...]
+    damage: str | None = None
+    extra_cost: float = 0.0
+
+
+class _Alignment(NamedTuple):
+    """The best way to some place, and the probability of all ways there over that of the best."""
+
+    cost: float
+    values: tuple[str, ...] = ()
+    damages: tuple[tuple[int, str], ...] = ()
+    odds: float = 1.0
+
+    def beside(self, other: _Alignment | None) -> _Alignment:
+        if other is None:
+            return self
+        best, worse = (self, other) if self.cost < other.cost else (other, self)
+        return best._replace(odds=best.odds + worse.odds * math.exp(best.cost - worse.cost))
+
+
+def _narrowing_steps(fields: list[str], at: int, columns: int, delimiter: str) -> Iterator[_Step]:
+    """The ways to lose fields from index ``at``, where more are left than ``columns``."""
+    for end in range(at + 1, len(fields) - columns + 1):
+        # In a row of empty fields every place is the same, so only the first is tried.
+        if not any(fields[at:end]) and (at == 0 or fields[at - 1]):
+            yield _Step((end, 0), (), "removed_empty_fields")
+        if columns:
+            run = fields[at : end + 1]
+            doubt = 0.0 if any(map(str.isalpha, run[-1])) else _NO_WORDS_COST
+            yield _Step((end + 1, 0), (delimiter.join(run),), "quoted_delimiter", doubt)
+            if run[0] and run[-1]:
+                yield _Step((end + 1, 0), ("".join(run),), "removed_delimiter")
+    if not columns and any(fields[at:]):
+        yield _Step((len(fields), 0), (), "dropped_last_fields")
+
+
+def _widening_steps(
+    fields: list[str], place: _Place, column: ColumnShapes, missing: int
+) -> Iterator[_Step]:
+    """The ways to fill a column without using up a field, where ``missing`` ones are needed."""
+    at, offset = place
+    if at == len(fields) and missing > 1:
+        yield _Step(place, ("",) * missing, "torn")
+    elif not offset:
+        yield _Step(place, ("",), "inserted_empty_field")
+    for cut in range(offset + 1, len(fields[at]) if at < len(fields) else 0):
+        value = fields[at][offset:cut]
+        # Cutting a field again and again is believable only if that gives the usual values.
+        if missing == 1 or column.is_usual(value):
+            yield _Step((at, cut), (value,), "inserted_delimiter")
+
+
+def _steps(
+    fields: list[str], place: _Place, columns: Sequence[ColumnShapes], delimiter: str
+) -> Iterator[tuple[_Step, float]]:
+    """All ways to go on from ``place`` with the remaining ``columns``, and what each costs."""
+    at, offset = place
+    surplus, steps = len(fields) - at - len(columns), []
+    if columns and at < len(fields):
+        steps.append(_Step((at + 1, 0), (fields[at][offset:],)))
+    if surplus > 0:
+        steps += _narrowing_steps(fields, at, len(columns), delimiter)
+    elif surplus < 0:
+        steps += _widening_steps(fields, place, columns[0], -surplus)
+    for step in steps:
+        placed = sum(column.cost(value) for column, value in zip(columns, step.values))
+        damage = DAMAGE_COSTS.get(step.damage, 0.0) + step.extra_cost
+        if step.damage in ("torn", "inserted_empty_field"):
+            # Such fields were either lost with their values or empty, whichever is more likely.
+            yield step, min(damage, placed + DAMAGE_COSTS["inserted_delimiter"])
+        else:
+            yield step, damage + placed
+
+
+def _align(
+    fields: list[str], resplit: list[list[str]], columns: Sequence[ColumnShapes], delimiter: str
+) -> _Alignment:
+    """The best alignment of a line. ``resplit`` has its fields under other delimiters that fit."""
+    end = (len(fields), 0)
+    # The alignments so far, by the number of columns filled and by the place reached.
+    reached: list[dict[_Place, _Alignment]] = [{(0, 0): _Alignment(0.0)}, *({} for _ in columns)]
+    for values in resplit:
+        cost = sum(map(ColumnShapes.cost, columns, values), DAMAGE_COSTS["other_delimiter"])
+        whole = _Alignment(cost, tuple(values), ((0, "other_delimiter"),))
+        reached[-1][end] = whole.beside(reached[-1].get(end))
+    limit = reached[-1][end].cost + _NEGLIGIBLE_COST if resplit else math.inf
+
+    for filled, places in enumerate(reached):
+        while places and (filled, min(places)) != (len(columns), end):
+            so_far = places.pop(place := min(places))
+            for step, cost in _steps(fields, place, columns[filled:], delimiter):
+                if so_far.cost + cost < limit:
+                    damages = (*so_far.damages, (filled, step.damage))
+                    further = so_far._replace(
+                        cost=so_far.cost + cost,
+                        values=so_far.values + step.values,
+                        damages=damages if step.damage else so_far.damages,
+                    )
+                    rivals = reached[len(further.values)]
+                    rivals[step.place] = further.beside(rivals.get(step.place))
+    return reached[-1][end]
+
+
+def _proposal(line: dict, columns: Sequence[ColumnShapes], delimiter: str) -> dict:
+    if line["is_open"]:
+        return {"reason": "open_quote"}
+    best = _align(line["fields"], line["resplit"], columns, delimiter)
+    positions, damages = zip(*best.damages)
+    strange = sum(not it.is_usual(value) for it, value in zip(columns, best.values) if value)
+    if strange > max(1, len(columns) // 4):
+        return {"reason": "no_fit"}
+    if "torn" in damages or damages.count("inserted_empty_field") > 1:
+        return {"reason": "torn"}
+    return {
+        "repaired": best.values,
+        "repair": ",".join(dict.fromkeys(damages)),
+        "position": positions[0],
+        "confidence": 1 / best.odds,
+    }
+
+
+def _malformed_lines(archive: LandingArchive) -> DataFrame:
+    line, delimiter, width = F.col("line_text"), archive.delimiter, F.col("width")
+    lines = with_column_once(archive.table_lines(), "found", found_fields(delimiter))
+    others = (split_fields(line, it) for it in DELIMITER_CANDIDATES.values() if it != delimiter)
+    return with_fields(lines.where(F.col("found") != width), delimiter).select(
+        "file_id",
+        "line_no",
+        "table_name",
+        "line_text",
+        "fields",
+        F.filter(F.array(*others), lambda it: (F.size(it) == width) & (width > 1)).alias("resplit"),
+        ends_inside_quotes(line, delimiter).alias("is_open"),
     )
-    widening = F.array(F.when(follows_value, _edit("inserted_empty_field", at, 0, F.lit(""))))
-    return F.array_compact(F.when(surplus > 0, narrowing).otherwise(widening))
-
-
-def _cuts(at: Column) -> Column:
-    """The edits that cut one field in two.
-
-    All cuts with free text on both sides cost the same, so the outermost two stand for the rest.
-    """
-    text = F.get("texts", at)
-    length = F.length(text)
-    near_an_end = F.sequence(F.lit(1), F.least(length - 1, F.lit(_EXACT_LENGTHS + 1)))
-    places = F.array_union(near_an_end, F.transform(near_an_end, lambda place: length - place))
-    return F.transform(
-        F.when(length > 1, places).otherwise(F.array()),
-        lambda place: _edit(
-            "inserted_delimiter", at, 1, F.left(text, place), F.substr(text, place + 1)
-        ),
-    )
-
-
-def _with_repairs(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Add ``repairs``, the edits worth considering with their costs, and the ``best`` of them."""
-    places = F.sequence(F.lit(0), F.least(F.size("fields"), "width"))
-    # Cuts are many, but none of them can win if the fields around it already fit too badly.
-    can_win = f"{_cost_around('at', '1')} < array_min(repairs.cost) + {_NEGLIGIBLE_COST}D"
-    cuttable = F.expr(f"filter(sequence(0, size(fields) - 1), at -> surplus < 0 AND {can_win})")
-    steps = [
-        ("texts", _trimmed("fields")),
-        ("staying_costs", _costs("fields", "0")),
-        ("shifted_costs", _costs("fields", "-surplus")),
-        ("edits", F.flatten(F.transform(places, lambda at: _edits_of_whole_fields(at, delimiter)))),
-        ("repairs", _priced("edits")),
-        ("edits", F.flatten(F.transform(cuttable, _cuts))),
-        ("repairs", F.concat("repairs", _priced("edits"))),
-        ("best", F.array_min("repairs")),
-    ]
-    for name, value in steps:
-        lines = with_column_once(lines, name, value)
-    return lines
 
 
 def realign_malformed_lines(archive: LandingArchive) -> DataFrame:
-    """Propose a repair for every line with too many fields, or with one too few.
+    """One row for every malformed line: a proposed repair, or the ``reason`` why there is none.
 
-    ``repaired_line`` is well-formed. ``repair`` says what was done and ``column_name`` where, null
-    standing for the end of the line. ``confidence`` is the repair's share of the probability of all
-    that were considered, and ``failed_values`` counts its values that still don't fit their type.
+    ``repaired_line`` is well-formed. ``repair`` lists what was done, and ``column_name`` says where
+    that began, null standing for the end of the line. ``confidence`` is the repair's share of the
+    probability of all that were considered, and ``failed_values`` counts its values that still
+    don't fit their type.
 
-    Lines that lack more fields are torn rather than misaligned, and those that end inside a quote
-    are the start of a record for :mod:`.recovery`. Both stay in quarantine.
+    The reason is ``open_quote`` if the line ends inside a quote, which makes it the start of a
+    record for :mod:`.recovery`. It is ``no_fit`` if even the best alignment leaves over a quarter
+    of the columns, and at least two, with shapes that they never had, and ``torn`` if the line most
+    likely lost several values.
     """
-    shapes = ScratchTable(learn_shapes(archive), "value-shapes").rows
-    surplus = found_fields(archive.delimiter) - F.col("width")
-    lines = (
-        with_column_once(archive.table_lines(), "surplus", surplus)
-        .where("surplus > 0 OR surplus = -1")
-        .where(~ends_inside_quotes(F.col("line_text"), archive.delimiter))
-    )
-    # Such lines come in runs, from one sender, and each takes far more work than a sound one.
-    lines = lines.repartition(archive.spark.sparkContext.defaultParallelism, "file_id", "line_no")
-    lines = with_fields(lookup_join(lines, shapes, ["table_name"]), archive.delimiter)
-
-    best = F.col("best.edit")
-    repaired = F.concat(
-        F.slice("fields", 1, best.at),
-        best["values"],
-        F.slice("fields", best.at + best.removed + 1, F.size("fields")),
+    delimiter, schema = archive.delimiter, to_arrow_schema(StructType.fromDDL(_ALIGNED))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: list[ColumnShapes] = []
+        for batch in batches:
+            aligned = []
+            for row in batch.to_pylist():
+                if row["columns"]:
+                    columns = [ColumnShapes(**column) for column in row["columns"]]
+                else:
+                    aligned.append(row | _proposal(row, columns, delimiter))
+            yield pa.RecordBatch.from_pylist(aligned, schema)
+
+    # Malformed lines come in runs, from one sender, and each takes far more work than a sound one.
+    # So they are dealt evenly, and every task gets a table's shapes just before its lines.
+    tasks = archive.spark.sparkContext.defaultParallelism
+    lines = _malformed_lines(archive).withColumn("task", F.hash("file_id", "line_no"))
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    aligned = (
+        lines.unionByName(learn_shapes(archive).withColumn("task", every_task), True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("table_name", F.isnull("columns"))
+        .mapInArrow(align, _ALIGNED)
     )
-    odds = _total("transform(repairs.cost, other -> exp(best.cost - other))")
     failing = f"filter(repaired, (raw, i) -> {fails.sql('raw', 'picked[i].conversion')})"
-    return (
-        _with_repairs(lines, archive.delimiter)
-        .withColumn("repaired", repaired)
-        .select(
-            "file_id",
-            "line_no",
-            "table_name",
-            "line_text",
-            join_fields(F.col("repaired"), archive.delimiter).alias("repaired_line"),
-            best.repair.alias("repair"),
-            F.get("picked", best.at).column_name.alias("column_name"),
-            (1 / odds).alias("confidence"),
-            F.size(F.expr(failing)).alias("failed_values"),
-        )
+    return archive.with_layouts(aligned).select(
+        "file_id",
+        "line_no",
+        "table_name",
+        "line_text",
+        join_fields(F.col("repaired"), delimiter).alias("repaired_line"),
+        "repair",
+        F.get("picked", "position").column_name.alias("column_name"),
+        "confidence",
+        F.array_size(F.expr(failing)).alias("failed_values"),
+        "reason",
     )

@@ -8,7 +8,7 @@ from quayside.operators import realignment, recovery
 from quayside.plans import quarantine
 from quayside.queries import sql
 from quayside.sources.archive import LandingArchive
-from quayside.sources.scratch import new_folder
+from quayside.sources.scratch import run_folder
 
 
 def quarantine_malformed_lines(
@@ -16,7 +16,7 @@ def quarantine_malformed_lines(
 ) -> DataFrame:
     """Set the malformed lines aside by table, with their origin, for their senders to repair."""
     archive = LandingArchive.open(spark, data_dir)
-    folder = output or new_folder(spark, "quarantine")
+    folder = run_folder(spark, output, "quarantine")
     return quarantine.quarantine_malformed_lines(archive, folder).malformed
 
 
@@ -69,5 +69,5 @@ WHERE table_name = 'CONTACTS'
 
 
 def realign_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the most plausible repair for each line with a stray or a missing delimiter."""
+    """Propose the most plausible repair for each malformed line, or say why there is none."""
     return realignment.realign_malformed_lines(LandingArchive.open(spark, data_dir))

@@ -8,6 +8,8 @@ from quayside import LandingArchive
 from quayside.operators import recovery
 from quayside.operators.realignment import realign_malformed_lines
 from quayside.operators.recovery import recover_broken_records
+from quayside.operators.shapes import UNSEEN_COST, ColumnShapes, learn_shapes
+from quayside.queries.repair import quarantine_malformed_lines
 from tests import rules
 from tests.support import assert_rows, write_archive
 
@@ -110,7 +112,8 @@ def test_realignment_restores_records_that_it_has_never_seen(spark, tmp_path):
         "a/T/sound.csv": [";".join(payment(rng)) for _ in range(3_000)] + ["", "X;torn"],
     }
     repairs = realign_malformed_lines(LandingArchive.open(spark, write_archive(tmp_path, files)))
-    repaired = {row.line_no: rules.read_line(row.repaired_line)[0] for row in repairs.collect()}
+    proposed = [row for row in repairs.collect() if not row.reason]
+    repaired = {row.line_no: rules.read_line(row.repaired_line)[0] for row in proposed}
 
     assert len(repaired) == len(cases)
     restored = dict.fromkeys((damage.__name__ for damage in kinds), 0)
@@ -119,11 +122,14 @@ def test_realignment_restores_records_that_it_has_never_seen(spark, tmp_path):
     assert min(restored.values()) >= 95, restored
 
 
-def test_every_repair_is_well_formed_however_odd_the_lines(spark, awkward_dir):
+def test_every_malformed_line_gets_a_well_formed_repair_or_a_reason(spark, awkward_dir):
     archive = LandingArchive.open(spark, awkward_dir)
     repairs = realign_malformed_lines(archive).collect()
-    assert repairs
-    for row in repairs:
+    quarantined = quarantine_malformed_lines(spark, awkward_dir)
+    assert_rows(quarantined.select("file_id", "line_no"), [row[:2] for row in repairs])
+    assert repairs and all((row.reason is None) != (row.repaired_line is None) for row in repairs)
+    assert all((row.reason == "open_quote") == rules.read_line(row.line_text)[1] for row in repairs)
+    for row in (row for row in repairs if not row.reason):
         assert rules.is_well_formed(row.repaired_line, archive.layout(row.table_name).width)
         assert 0 < row.confidence <= 1
 
@@ -138,7 +144,46 @@ def test_a_surplus_value_is_not_taken_into_a_text_and_open_quotes_are_left_alone
         "a/T/sound.csv": [";".join(payment(rng)) for _ in range(1_000)],
     }
     repairs = realign_malformed_lines(LandingArchive.open(spark, write_archive(tmp_path, files)))
-    assert_rows(repairs.select("repaired_line"), [(";".join(fields),) for fields in originals])
+    expected = [(";".join(fields), None) for fields in originals] + [(None, "open_quote")]
+    assert_rows(repairs.select("repaired_line", "reason"), expected)
+
+
+def test_several_lost_delimiters_long_values_and_torn_lines(spark, tmp_path):
+    padded = "1001".zfill(40)
+    files = {
+        "a/T/t.meta": "ID|long\nDAY|date|YYYY-MM-DD\nAMOUNT|double\nCODE|string",
+        "a/T/sound.csv": [f"{1000 + i};2025-01-{i:02};{i},25;EUR" for i in range(10, 29)],
+        "a/T/damaged.csv": [
+            "10012025-01-02;12,50EUR",
+            f"{padded}2025-01-02;12,50;EUR",
+            "1001|2025-01-03|12,50|EUR",
+            "1001;2025-0",
+            "a line;of some;other table",
+        ],
+        "a/U/u.meta": "FIRST|string\nSECOND|string",
+        "a/U/1.csv": [f"{'a' * 200};{'b' * 200}"] * 5 + ["c" * 400],
+    }
+    repairs = realign_malformed_lines(LandingArchive.open(spark, write_archive(tmp_path, files)))
+    assert_rows(
+        repairs.select("repaired_line", "repair", "failed_values", "reason"),
+        [
+            ("1001;2025-01-02;12,50;EUR", "inserted_delimiter", 0, None),
+            (f"{padded};2025-01-02;12,50;EUR", "inserted_delimiter", 0, None),
+            ("1001;2025-01-03;12,50;EUR", "other_delimiter", 0, None),
+            (None, None, None, "torn"),
+            (None, None, None, "no_fit"),
+            (f"{'c' * 200};{'c' * 200}", "inserted_delimiter", 0, None),
+        ],
+    )
+
+
+def test_every_value_that_a_column_has_had_is_usual_for_it(spark, tmp_path):
+    values = ["", "Zé", "é9", "-", "😀", "_x_", "\xa0", " padded ", "y" * 33, "y" * 300]
+    files = {"a/T/t.meta": "N|long\nS|string", "a/T/1.csv": [f"-007;{it}" for it in values]}
+    archive = LandingArchive.open(spark, write_archive(tmp_path, files))
+    number, text = (ColumnShapes(*column) for column in learn_shapes(archive).first().columns)
+    assert number.cost("7") == 0 and number.cost("x") > number.cost("77") == UNSEEN_COST
+    assert all(text.cost(value) < 3 for value in values)
 
 
 def test_a_table_without_sound_lines_is_repaired_by_its_types(spark, tmp_path):
