@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
@@ -25,11 +25,15 @@ CASE WHEN text >= 'a' THEN 'text'
     WHEN contains(text, ',') OR contains(text, '.') THEN 'amount ' || octet_length(text)
     WHEN octet_length(text) < 7 THEN 'number ' || octet_length(text)
     ELSE left(text, 2) || ' ' || octet_length(text) END"""
-_TOKENS_SQL = f"""
-SELECT *, transform(transform({_FIELDS}, field -> {_UNPADDED}), text -> {_TOKEN}) AS tokens
-FROM __THIS__
-"""
-_TOKEN_BUCKETS = 2**14
+_TOKENS = f"transform(transform({_FIELDS}, field -> {_UNPADDED}), text -> {_TOKEN})"
+
+TOKEN_BUCKETS = 2**14
+SMOOTHING = 0.001
+
+
+def line_tokens() -> Column:
+    """The token of each field of ``line_text``."""
+    return F.expr(_TOKENS)
 
 
 def labelled_lines(archive: LandingArchive) -> DataFrame:
@@ -52,11 +56,13 @@ def train_line_classifier(lines: DataFrame) -> PipelineModel:
         raise QuaysideError("there are no lines to learn from")
 
     labels = StringIndexer(inputCol="table_name", outputCol="label").fit(counts.rows)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS)
     examples = labels.transform(counts.rows).withColumn("tokens", F.array("token"))
-    bayes = NaiveBayes(smoothing=0.001, weightCol="count", rawPredictionCol="", probabilityCol="")
+    bayes = NaiveBayes(
+        smoothing=SMOOTHING, weightCol="count", rawPredictionCol="", probabilityCol=""
+    )
     stages = [
-        SQLTransformer(statement=_TOKENS_SQL),
+        SQLTransformer(statement=f"SELECT *, {_TOKENS} AS tokens FROM __THIS__"),
         hashing,
         bayes.fit(hashing.transform(examples)),
         IndexToString(inputCol="prediction", outputCol="predicted_table", labels=labels.labels),
@@ -68,14 +74,3 @@ def train_line_classifier(lines: DataFrame) -> PipelineModel:
 def predict_tables(model: PipelineModel, lines: DataFrame) -> DataFrame:
     """Add ``predicted_table`` to any DataFrame with a ``line_text``, without a shuffle."""
     return model.transform(lines).select(*lines.columns, "predicted_table")
-
-
-def misfiled_files(predictions: DataFrame) -> DataFrame:
-    """The files in which more than half of the lines are predicted to belong to one other table."""
-    votes = predictions.groupBy("file_id", "table_name", "predicted_table").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_id"))
-    return (
-        votes.withColumn("share", share)
-        .where((F.col("share") > 0.5) & (F.col("predicted_table") != F.col("table_name")))
-        .withColumnRenamed("count", "predicted_lines")
-    )

@@ -6,11 +6,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import line_classifier
+from quayside.operators import misfiling
 from quayside.operators.line_classifier import labelled_lines, predict_tables, train_line_classifier
 from quayside.operators.unusual_files import learn_norms, measure_files, rank_files
 from quayside.sources.archive import LandingArchive, landed_before
-from quayside.sources.scratch import ScratchTable, new_folder
+from quayside.sources.scratch import ScratchTable, run_folder
 from quayside.sources.tables import read_parquet
 
 TRAINING_CUTOFF = datetime.datetime(2025, 3, 11)
@@ -19,29 +19,28 @@ TRAINING_CUTOFF = datetime.datetime(2025, 3, 11)
 def learn_line_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each new line's table from its text alone, which exposes misfiled deliveries.
 
-    The model is saved to ``output``, from where ``PipelineModel.load`` reads it.
+    The model is saved to ``<output>/run-<number>``, from where ``PipelineModel.load`` reads it.
     """
     archive = LandingArchive.open(spark, data_dir)
     model = train_line_classifier(labelled_lines(archive.before(TRAINING_CUTOFF)))
-    model.save(output or new_folder(spark, "line-classifier"))
+    model.save(run_folder(spark, output, "line-classifier"))
     predicted = predict_tables(model, labelled_lines(archive.since(TRAINING_CUTOFF)))
     return predicted.select("file_id", "line_no", "table_name", "predicted_table")
 
 
 def misfiled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the data files, old or new, whose lines look like those of another table's files."""
-    lines = labelled_lines(LandingArchive.open(spark, data_dir))
-    return line_classifier.misfiled_files(predict_tables(train_line_classifier(lines), lines))
+    return misfiling.misfiled_files(labelled_lines(LandingArchive.open(spark, data_dir)))
 
 
 def learn_unusual_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank the new data files by how far they stray from their table's earlier deliveries.
 
-    The learned norms are saved to ``output`` as a Parquet table.
+    The learned norms are saved to ``<output>/run-<number>`` as a Parquet table.
     """
     measures = ScratchTable(measure_files(LandingArchive.open(spark, data_dir)), "measures").rows
     is_earlier = landed_before(TRAINING_CUTOFF)
     norms = learn_norms(measures.where(is_earlier))
-    folder = output or new_folder(spark, "delivery-norms")
+    folder = run_folder(spark, output, "delivery-norms")
     norms.write.parquet(folder)
     return rank_files(measures.where(~is_earlier), read_parquet(spark, norms.schema, folder))

@@ -8,6 +8,7 @@ import datetime
 import math
 import random
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from quayside.operators.line_classifier import predict_tables
@@ -52,7 +53,7 @@ def test_the_saved_model_routes_misfiled_lines(spark, tmp_path):
     assert_rows(predictions, [(4, 1, "VISITS", "PAYMENTS"), (5, 1, "UNSEEN", "VISITS")])
 
     unlabelled = small_table(spark, [("8500123;2025-04-01;cart",)], "line_text string")
-    routed = predict_tables(PipelineModel.load(model_dir), unlabelled)
+    routed = predict_tables(PipelineModel.load(f"{model_dir}/run-1"), unlabelled)
     assert routed.first().predicted_table == "VISITS"
 
 
@@ -70,6 +71,21 @@ def test_a_file_is_misfiled_only_if_most_of_its_lines_belong_elsewhere(spark, tm
     assert_rows(found, [(1, "VISITS", "PAYMENTS", 3, 0.75)])
 
 
+@pytest.mark.parametrize(("currency", "count"), [("CHF", 100), ("USD", 1_000)])
+def test_a_misfiled_file_does_not_vouch_for_itself(spark, tmp_path, currency, count):
+    def payments(code, lines):
+        return [f"X;{9100000000 + i};{i},50;{code}" for i in range(lines)]
+
+    files = {
+        "a/VISITS/misfiled.csv": payments(currency, count),
+        "a/VISITS/1.csv": [f"{8500000 + i};2025-03-01;page" for i in range(1_000)],
+        "a/PAYMENTS/1.csv": payments("EUR", 500),
+        "a/PAYMENTS/2.csv": payments("EUR", 500),
+    }
+    found = misfiled_files(spark, write_archive(tmp_path, files))
+    assert_rows(found, [(1, "VISITS", "PAYMENTS", count, 1.0)])
+
+
 def delivery(rng, lines=400, amount="{:.2f}", day="2025-03-01", code="EUR", scale=1, extra=""):
     count = lines + rng.randrange(lines // 5 + 1)
     amounts = (scale * rng.lognormvariate(3, 1) for _ in range(count))
