@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.delimited import count_fields
 from quayside.functions.padding import is_blank, trim
 from quayside.functions.text import lower
-from quayside.layout import RECORD_FILTERS, Field
+from quayside.layout import RECORD_FILTERS, RECORD_TYPE_FIELD, Field
 from quayside.operators.records import found_fields, with_column_once, with_fields
 from quayside.operators.sidecar_checks import own_layouts
 from quayside.sources.archive import FOLDER, LandingArchive, has_data_suffix, is_hidden
@@ -22,7 +22,7 @@ DELIMITER_CANDIDATES = {"semicolon": ";", "pipe": "|", "comma": ",", "tab": "\t"
 
 
 def _is_record_type(field: Field) -> bool:
-    return field.is_record_type
+    return field.name == RECORD_TYPE_FIELD
 
 
 def count_raw_lines(archive: LandingArchive) -> DataFrame:
@@ -140,14 +140,18 @@ def loaded_header_lines(archive: LandingArchive) -> DataFrame:
 def detect_delimiter(archive: LandingArchive) -> DataFrame:
     """For each data file, the delimiter under which most lines fit its folder's own layout."""
     valid = own_layouts(archive.sidecars, archive.long_names).where("is_valid")
-    files = archive.data_files.join(valid, FOLDER).select("file_id", *FOLDER, "width")
+    return best_delimiters(archive, archive.data_files.join(valid, FOLDER))
+
+
+def best_delimiters(archive: LandingArchive, files: DataFrame) -> DataFrame:
+    """For each of some files, the delimiter that gives most of its lines its ``width``."""
     line = F.col("line_text")
     fits = (
         F.count_if(count_fields(line, delimiter) == F.col("width")).alias(name)
         for name, delimiter in DELIMITER_CANDIDATES.items()
     )
     counts = (
-        archive.lines_of(files)
+        archive.lines_of(files.select("file_id", *FOLDER, "width"))
         .where(~is_blank("line_text"))
         .groupBy("file_id", *FOLDER)
         .agg(F.count("*").alias("nonblank_lines"), *fits)

@@ -14,7 +14,7 @@ from quayside.functions.delimited import split_fields
 from quayside.functions.expressions import column
 from quayside.functions.padding import is_blank
 from quayside.layout import Layout
-from quayside.operators.deliveries import DELIMITER_CANDIDATES, detect_delimiter
+from quayside.operators.deliveries import DELIMITER_CANDIDATES, best_delimiters
 from quayside.operators.joins import last_per_key
 from quayside.operators.records import load_fields, load_rows, with_column_once
 from quayside.operators.versions import upsert
@@ -73,13 +73,14 @@ def merge_delimiters(
 ) -> DataFrame:
     """Publish a table from all sources, splitting each file at the delimiter that fits it best.
 
-    A run with one delimiter loses every line of a source that uses another. Files whose delimiter
-    can't be told are split at the archive's own, and fields bind by the leading layout. Returns the
+    A run with one delimiter loses every line of a source that uses another. The leading layout
+    decides what fits and binds the fields, whatever sidecar a source has or lacks. Returns the
     snapshot, which starts with a ``source`` column.
     """
     archive = archive.only(table)
     layout = archive.layout(table)
-    detected = detect_delimiter(archive).select("file_id", "delimiter_name")
+    sized = archive.data_files.withColumn("width", F.lit(layout.width))
+    detected = best_delimiters(archive, sized).select("file_id", "delimiter_name")
     files = archive.data_files.select("file_id", "source").join(detected, "file_id", "left")
     line = F.col("line_text")
     by_candidate = (
@@ -111,6 +112,8 @@ def merge_into_snapshot(
     """
     landed = archive.rows(table, record_filter, keep=ARRIVAL_ORDER).where(column(key).isNotNull())
     changes = last_per_key(landed, [key], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    merged = upsert(base, ScratchTable(changes, "changes").rows, key)
+    stored = ScratchTable(changes, "changes")
+    merged = ScratchTable(upsert(base, stored.rows, key), "merged").rows
+    stored.drop()
     snapshots.write(merged.drop("merge_action"), table, run_date)
     return merged

@@ -11,7 +11,6 @@ from quayside.operators import cleaning
 from quayside.plans import merge
 from quayside.plans.incremental import IncrementalTable
 from quayside.queries import sql
-from quayside.queries.deliveries import DETECT_DELIMITER_SQL
 from quayside.queries.settings import RUN_DATE, run_start
 from quayside.sources.archive import LandingArchive
 from quayside.sources.scratch import new_folder
@@ -126,19 +125,18 @@ def merge_delimiters(spark: SparkSession, data_dir: str, output: str | None = No
     return merge.merge_delimiters(archive, "LOANS", snapshots, RUN_DATE)
 
 
-_SPLIT_AS_DETECTED = " ".join(
-    f"WHEN '{name}' THEN {sql.split('line_text', delimiter)}"
-    for name, delimiter in {"pipe": "|", "comma": ",", "tab": "\t"}.items()
-)
+_EVERY_SPLIT = ", ".join(sql.split("line_text", delimiter) for delimiter in ";|,\t")
 
 MERGE_DELIMITERS_SQL = f"""
 WITH {sql.LANDING},
+splits AS (
+    SELECT file_id, source, width, unnest([{_EVERY_SPLIT}]) AS f, unnest(range(4)) AS preference
+    FROM read_files JOIN landing_lines USING (file_id) WHERE table_name = 'LOANS'),
+scored AS (
+    SELECT *, count(*) FILTER (len(f) = width) OVER (PARTITION BY file_id, preference) AS fitting
+    FROM splits),
 loans AS (
-    SELECT d.source, width,
-        CASE delimiter_name {_SPLIT_AS_DETECTED} ELSE {sql.split("line_text")} END AS f
-    FROM read_files d JOIN landing_lines USING (file_id)
-        LEFT JOIN ({DETECT_DELIMITER_SQL}) USING (file_id)
-    WHERE d.table_name = 'LOANS')
+    FROM scored QUALIFY rank() OVER (PARTITION BY file_id ORDER BY fitting DESC, preference) = 1)
 SELECT source, {sql.typed_columns(sql.LOAN_FIELDS)} FROM loans WHERE len(f) = width
 """
 

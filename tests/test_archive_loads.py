@@ -6,8 +6,9 @@ import pytest
 
 from quayside import LandingArchive, LayoutError, SnapshotFolder
 from quayside.plans.incremental import IncrementalTable
-from quayside.plans.merge import merge_into_snapshot, merge_sources_by_name
+from quayside.plans.merge import merge_delimiters, merge_into_snapshot, merge_sources_by_name
 from quayside.plans.quarantine import quarantine_malformed_lines
+from quayside.queries import repair
 from quayside.sources.tables import small_table
 from tests.support import LANDED, assert_rows, file_states, write_archive
 
@@ -41,6 +42,22 @@ def test_sources_are_merged_by_name_and_invalid_ones_are_left_out(archive_of, la
     assert_rows(lake.read_latest("T"), [("a", 1, "a", None), ("b", 2, "b", 0.5)])
 
 
+def test_no_source_is_lost_to_its_delimiter_whatever_its_own_sidecar(archive_of, lake):
+    files = {"a/T/t.meta": "N|long\nS|string", "invalid/T/t.meta": "N", "narrow/T/t.meta": "N|long"}
+    files |= {"a/T/1.csv": ["1;a|b"], "bare/T/1.csv": ["2|b;c;d"]}
+    files |= {"invalid/T/1.csv": ["3|c"], "narrow/T/1.csv": ["4|d"]}
+    merged = merge_delimiters(archive_of(files), "T", lake, DAY)
+    expected = [("a", 1, "a|b"), ("bare", 2, "b;c;d"), ("invalid", 3, "c"), ("narrow", 4, "d")]
+    assert_rows(merged, expected)
+
+
+def test_a_rerun_into_the_same_output_keeps_the_earlier_result(spark, tmp_path):
+    data_dir = write_archive(tmp_path / "in", {"a/T/t.meta": "N|long", "a/T/1.csv": ["1;2"]})
+    for _ in range(2):
+        assert repair.quarantine_malformed_lines(spark, data_dir, f"{tmp_path}/out").count() == 1
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["run-1", "run-2"]
+
+
 def test_one_name_with_two_types_cannot_be_merged(archive_of, lake):
     archive = archive_of({"a/T/t.meta": "N|long", "b/T/t.meta": "n|double"})
     with pytest.raises(LayoutError, match="T.n is long in .* but double in"):
