@@ -18,14 +18,13 @@ from quayside.functions.convert import (
     loads_as_null,
     rolls_over,
     to_date,
-    to_double,
 )
 from quayside.functions.padding import is_blank, trim
 from quayside.operators.records import with_column_once, with_fields
 from quayside.sources.archive import COLUMN, FOLDER, LandingArchive
 
 # Control and format characters, spaces other than the plain one, and the mark of a failed decoding.
-_INVISIBLE = r"[^ -~](?<=[\p{Cc}\p{Cf}\p{Z}\uFFFD])"
+_INVISIBLE = r"[[^ -~]&&[\p{Cc}\p{Cf}\p{Z}\x{FFFD}]]"
 
 
 def parse_failures(archive: LandingArchive) -> DataFrame:
@@ -208,25 +207,3 @@ def invisible_characters(archive: LandingArchive) -> DataFrame:
         .agg(F.count("*").alias("value_count"), F.count_distinct("file_id").alias("file_count"))
     )
     return archive.name_columns(counts).select(*COLUMN, "code_point", "value_count", "file_count")
-
-
-def control_totals(archive: LandingArchive) -> DataFrame:
-    """Each data file's sum of every double column, to check against what its sender booked.
-
-    Amounts are added as decimals of six places, so a total doesn't depend on the order of rows.
-    ``summed_rows`` leaves out nulls, NaN, infinities and amounts of 10 ** 18 or more.
-    """
-    amount = to_double("raw").try_cast("decimal(24, 6)")
-    totals = (
-        archive.cells(lambda field: field.conversion == "double")
-        .select("file_id", "column_no", amount.alias("amount"))
-        .groupBy("file_id", "column_no")
-        .agg(
-            F.count("*").alias("loaded_rows"),
-            F.count("amount").alias("summed_rows"),
-            F.sum("amount").cast("double").alias("total"),
-        )
-    )
-    return archive.name_columns(totals).select(
-        "file_id", *COLUMN, "loaded_rows", "summed_rows", "total"
-    )

@@ -92,7 +92,8 @@ def duplicate_rows_report(archive: LandingArchive) -> DataFrame:
     value = canonical_text.sql("raw", "conversion")
     values = F.expr(f"zip_with(fields, picked.conversion, (raw, conversion) -> {value})")
     # No value is empty or holds a line feed, so this text is equal exactly when the rows are.
-    row = F.array_join(values, "\n", "")
+    # Only its digest is shuffled.
+    row = F.unhex(F.sha2(F.array_join(values, "\n", ""), 256))
     different_rows = (
         archive.records()
         .select("table_name", "file_id", row.alias("row"))

@@ -5,7 +5,9 @@ The input is :func:`quayside.sources.reports.report_entries`, which has one row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.audit import error_rate, lost_lines
@@ -13,6 +15,8 @@ from quayside.operators.audit import error_rate, lost_lines
 FEED = ["source", "table_name"]
 DAYS_PER_WEEK = 7
 
+_INTEGER = "decimal(38, 0)"
+
 
 def monthly_totals(entries: DataFrame) -> DataFrame:
     """Each feed's volume and losses per month, and the first day on which it lost most lines."""
@@ -28,13 +32,32 @@ def monthly_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def _is_greater(left: tuple[Column, Column], right: tuple[Column, Column]) -> Column:
+    """Compare two fractions exactly: one of decimals of up to 31 digits, and one of longs of 18.
+
+    Their cross products are too long for a decimal, so the right one is taken six digits at a time.
+    A difference that is too large for the remaining digits to outweigh needs to grow no further.
+    """
+    base, decisive = 10**6, F.lit(str(10**31)).cast(_INTEGER)
+    difference = F.lit(0).cast(_INTEGER)
+    for unit in (base**2, base, 1):
+        above, below = (F.call_function("div", part, F.lit(unit)) % base for part in right)
+        so_far = F.greatest(F.least(difference, decisive), -decisive)
+        difference = so_far * base + left[0] * below - left[1] * above
+    return difference > 0
+
+
 def error_spikes(
-    entries: DataFrame, margin: float = 0.1, lookback_days: int = 14, min_entries: int = 5
+    entries: DataFrame,
+    margin: Fraction = Fraction(1, 10),
+    lookback_days: int = 14,
+    min_entries: int = 5,
 ) -> DataFrame:
     """The days on which a feed's error rate was more than ``margin`` above its usual rate.
 
     The usual rate is the median over the ``lookback_days`` before, so one bad day doesn't hide the
-    next. It needs ``min_entries`` entries; days without lines don't count.
+    next. It needs ``min_entries`` entries; days without lines don't count. Rates are compared as
+    exact fractions, for any margin in whole percent.
     """
     days_before = (
         Window.partitionBy(*FEED)
@@ -42,14 +65,21 @@ def error_spikes(
         .rangeBetween(-lookback_days, -1)
     )
     count = F.size("earlier")
-    middle_two = [F.get("earlier", F.shiftright(count - back, 1)) for back in (1, 0)]
+    low, high = (F.get("earlier", F.shiftright(count - back, 1)) for back in (1, 0))
+    # A rate is above the usual one by as much as the share of lines kept is below the usual share.
+    usually_kept = low.rows * high.lines + high.rows * low.lines, low.lines * high.lines * 2
+    rows, lines = F.col("parquet_rows"), F.col("csv_lines")
+    allowed = rows * margin.denominator + lines * margin.numerator, lines * margin.denominator
+    entry = F.struct(
+        "error_rate", rows.cast(_INTEGER).alias("rows"), lines.cast(_INTEGER).alias("lines")
+    )
+    usual_rate = (low.error_rate + high.error_rate) / 2
     return (
-        entries.where(F.col("csv_lines") > 0)
+        entries.where(lines > 0)
         .withColumn("error_rate", error_rate())
-        .withColumn("earlier", F.sort_array(F.collect_list("error_rate").over(days_before)))
-        .withColumn("usual_rate", (middle_two[0] + middle_two[1]) / 2)
-        .where((count >= min_entries) & (F.col("error_rate") - F.col("usual_rate") > margin))
-        .select(*FEED, "report_date", "error_rate", "usual_rate")
+        .withColumn("earlier", F.sort_array(F.collect_list(entry).over(days_before)))
+        .where((count >= min_entries) & _is_greater(usually_kept, allowed))
+        .select(*FEED, "report_date", "error_rate", usual_rate.alias("usual_rate"))
     )
 
 

@@ -57,7 +57,7 @@ rates AS (
 SELECT a.*, median(b.error_rate) AS usual_rate
 FROM rates a JOIN rates b USING (source, table_name)
 WHERE a.report_date - b.report_date BETWEEN 1 AND 14
-GROUP BY ALL HAVING count(*) >= 5 AND a.error_rate - usual_rate > 0.1
+GROUP BY ALL HAVING count(*) >= 5 AND round(a.error_rate - usual_rate, 12) > 0.1
 """
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import deliveries, repeats
+from quayside.operators import deliveries, repeats, sequences
 from quayside.queries import sql
 from quayside.queries.settings import RECORD_FILTER
-from quayside.sources.archive import LandingArchive
+from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
 
 
 def count_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,18 @@ def line_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.line_loss_breakdown(LandingArchive.open(spark, data_dir), RECORD_FILTER)
 
 
+_TYPED_TABLES = "(SELECT table_name FROM read_fields WHERE field_name = 'LINE_TYPE')"
+
 LINE_LOSS_BREAKDOWN_SQL = f"""
-WITH {sql.LANDING}
+WITH {sql.LANDING},
+judged AS (
+    SELECT *, table_name IN {_TYPED_TABLES} AND NOT passes_filter AS is_rejected FROM read_lines)
 SELECT file_id, d.source, d.table_name, count(line_no) AS raw_lines,
     count(*) FILTER (len(f) = 0) AS blank_lines,
     count(*) FILTER (len(f) > 0 AND NOT is_well_formed) AS malformed_lines,
-    count(*) FILTER (is_well_formed AND NOT passes_filter) AS filtered_lines,
-    count(*) FILTER (is_well_formed AND coalesce(passes_filter, true)) AS loaded_rows
-FROM read_files d LEFT JOIN read_lines USING (file_id) GROUP BY ALL
+    count(*) FILTER (is_well_formed AND is_rejected) AS filtered_lines,
+    count(*) FILTER (is_well_formed AND NOT is_rejected) AS loaded_rows
+FROM read_files d LEFT JOIN judged USING (file_id) GROUP BY ALL
 """
 
 
@@ -70,7 +74,7 @@ RECORD_TYPE_CENSUS_SQL = f"""
 WITH {sql.LANDING},
 types AS (
     SELECT table_name, f[type_at] AS raw_line_type, count(*) AS row_count
-    FROM records WHERE type_at IS NOT NULL GROUP BY ALL)
+    FROM records WHERE table_name IN {_TYPED_TABLES} GROUP BY ALL)
 SELECT *, raw_line_type = 'X' AS kept,
     raw_line_type <> 'X' AND {sql.trim("raw_line_type")} IN ('X', 'x') AS near_miss
 FROM types
@@ -148,3 +152,23 @@ SELECT file_id, source, table_name,
     list_max(fits) AS well_formed_lines, nonblank_lines
 FROM tried
 """
+
+
+def missing_movement_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ranges of movement numbers that never loaded, for senders to deliver again."""
+    movements = LandingArchive.open(spark, data_dir).rows("MOVEMENTS", keep=ARRIVAL_ORDER)
+    return sequences.missing_ranges(movements, "movement_id")
+
+
+MISSING_MOVEMENT_NUMBERS_SQL = f"""
+WITH {sql.MOVEMENTS},
+present AS (
+    SELECT movement_id AS number, first(file_id ORDER BY landed_at, file_id) AS file_id
+    FROM movements WHERE number IS NOT NULL GROUP BY number),
+neighbours AS (
+    SELECT *, lead(number) OVER rising AS next_number, lead(file_id) OVER rising AS next_file_id
+    FROM present WINDOW rising AS (ORDER BY number))
+SELECT number + 1 AS first_missing, next_number - 1 AS last_missing,
+    file_id AS before_file_id, next_file_id AS after_file_id
+FROM neighbours WHERE CAST(next_number AS HUGEINT) - number > 1
+"""

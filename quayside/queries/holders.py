@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.convert import is_finite
 from quayside.operators import graphs, keys
 from quayside.operators.cleaning import parse_long_columns
 from quayside.operators.joins import last_per_key
 from quayside.queries import sql
+from quayside.queries.settings import RECORD_FILTER
 from quayside.sources.archive import LandingArchive
 from quayside.sources.tables import read_table
 
@@ -16,6 +20,14 @@ HOLDER = "i_uniq_kpi"
 PARENT = "i_uniq_kpi_jurid_m"
 PERSON_IDENTIFIERS = (HOLDER, "id_rp_pers", "id_rp_pers_lg")
 
+# The tables that name a holder: each one's record number, and the columns that the overview needs.
+HOLDINGS = {
+    "ACCOUNTS": ("account_id", ["balance"]),
+    "CARDS": ("card_id", []),
+    "LOANS": ("loan_id", ["lent_amount"]),
+    "MOVEMENTS": ("movement_id", ["amount", "booked_on"]),
+}
+
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holder, person and entity numbers in loaded rows that the registers don't know."""
@@ -67,6 +79,61 @@ FROM movements LEFT JOIN holders USING (i_uniq_kpi)
 """
 
 
+def holder_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each holder's accounts, cards, loans and movements, counting re-sent records once.
+
+    Of the X records with one number, the last to arrive stands whole, and belongs to the holder
+    that it names. Sums leave out NaN and infinities. The tables are stacked and aggregated rather
+    than joined, so a holder with much of the data is summed before the shuffle.
+    """
+    archive = LandingArchive.open(spark, data_dir)
+    standing = (
+        keys.standing_rows(archive, table, number, [HOLDER, *columns], RECORD_FILTER)
+        for table, (number, columns) in HOLDINGS.items()
+    )
+    stack = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+
+    def total(name: str, counts: Column | bool = True) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_finite(name) & counts, F.col(name))))
+
+    holders = functools.reduce(stack, standing).where(F.isnotnull(HOLDER)).groupBy(HOLDER)
+    return holders.agg(
+        *(F.count(number).alias(table.lower()) for table, (number, _) in HOLDINGS.items()),
+        total("balance").alias("total_balance"),
+        total("lent_amount").alias("total_lent"),
+        total("amount", F.col("amount") > 0).alias("money_in"),
+        total("amount", F.col("amount") < 0).alias("money_out"),
+        F.max("booked_on").alias("last_booked_on"),
+    )
+
+
+_STANDING_ROWS = " UNION ALL BY NAME ".join(
+    f"""(
+    SELECT {sql.typed_columns(fields)} FROM records
+    WHERE table_name = '{table}' AND passes_filter AND {HOLDINGS[table][0]} IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {HOLDINGS[table][0]} ORDER BY (landed_at, file_id, line_no) DESC) = 1)"""
+    for table, fields in {
+        "ACCOUNTS": sql.ACCOUNT_FIELDS,
+        "CARDS": "line_type, card_id long, card_account long, i_uniq_kpi long",
+        "LOANS": sql.LOAN_FIELDS,
+        "MOVEMENTS": sql.MOVEMENT_FIELDS.replace("account_id", "booked_account"),
+    }.items()
+)
+
+HOLDER_OVERVIEW_SQL = f"""
+WITH {sql.LANDING}
+SELECT i_uniq_kpi, count(account_id) AS accounts, count(card_id) AS cards,
+    count(loan_id) AS loans, count(movement_id) AS movements,
+    coalesce(sum(balance) FILTER (isfinite(balance)), 0) AS total_balance,
+    coalesce(sum(lent_amount) FILTER (isfinite(lent_amount)), 0) AS total_lent,
+    coalesce(sum(amount) FILTER (isfinite(amount) AND amount > 0), 0) AS money_in,
+    coalesce(sum(amount) FILTER (isfinite(amount) AND amount < 0), 0) AS money_out,
+    max(booked_on) AS last_booked_on
+FROM ({_STANDING_ROWS}) WHERE i_uniq_kpi IS NOT NULL GROUP BY i_uniq_kpi
+"""
+
+
 def entity_top_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each entity's parents, as its last record names them, to the top of its group."""
     entities = parse_long_columns(read_table(spark, data_dir, "raw_entities"), [HOLDER, PARENT])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import profiling, repeats, sketches
+from quayside.operators import profiling, repeats, sketches, totals
 from quayside.queries import sql
 from quayside.sources.archive import LandingArchive
+from quayside.sources.tables import read_table
 
 
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,17 +183,48 @@ FROM found WHERE c <> ' ' GROUP BY ALL
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every amount per data file, so that each sender can confirm what was loaded."""
-    return profiling.control_totals(LandingArchive.open(spark, data_dir))
+    return totals.control_totals(LandingArchive.open(spark, data_dir))
 
 
 CONTROL_TOTALS_SQL = f"""
+WITH {sql.LANDING}
+SELECT file_id, table_name, column_name, count(*) AS loaded_rows,
+    count(*) FILTER (isfinite(as_double)) AS summed_rows,
+    count(*) FILTER (NOT isfinite(as_double)) AS non_finite_rows,
+    sum(as_double ORDER BY abs(as_double) DESC) FILTER (isfinite(as_double)) AS total
+FROM cells WHERE field_type = 'double' GROUP BY ALL
+"""
+
+
+def reconcile_control_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each file's lines and amounts against the figures that its sender declared."""
+    figures = read_table(spark, data_dir, "control_figures")
+    return totals.reconcile_control_figures(LandingArchive.open(spark, data_dir), figures)
+
+
+RECONCILE_CONTROL_FIGURES_SQL = f"""
 WITH {sql.LANDING},
-amounts AS (
-    SELECT *, TRY_CAST(CAST(as_double AS VARCHAR) AS DECIMAL(24, 6)) AS amount
-    FROM cells WHERE field_type = 'double')
-SELECT file_id, table_name, column_name, count(*) AS loaded_rows, count(amount) AS summed_rows,
-    CAST(sum(amount) AS DOUBLE) AS total
-FROM amounts GROUP BY ALL
+standing AS (
+    SELECT file_id, lower({sql.trim("measure")}) AS name, {sql.to_double("figure_text")} AS figure
+    FROM control_figures
+    QUALIFY figure_id = max(figure_id) OVER (PARTITION BY file_id, batch_no, name)),
+stated AS (
+    SELECT file_id, name AS measure, count(*) AS batches,
+        if(count(*) FILTER (isfinite(figure)) = batches, sum(figure), NULL) AS declared
+    FROM standing GROUP BY file_id, name),
+measured (file_id, measure, loaded) AS (
+    SELECT file_id, '#lines', count(line_no)
+    FROM data_files LEFT JOIN landing_lines USING (file_id) GROUP BY file_id
+    UNION ALL
+    SELECT file_id, column_name, coalesce(total, 0)
+    FROM read_files JOIN read_fields USING (table_name)
+        LEFT JOIN ({CONTROL_TOTALS_SQL}) USING (file_id, column_name)
+    WHERE field_type = 'double')
+SELECT file_id, table_name, measure, batches, declared, loaded,
+    CASE WHEN table_name IS NULL THEN 'no_data_file' WHEN loaded IS NULL THEN 'no_such_amount'
+        WHEN declared IS NULL THEN 'unreadable' WHEN abs(loaded - declared) < 0.005 THEN 'agrees'
+        ELSE 'differs' END AS verdict
+FROM stated LEFT JOIN measured USING (file_id, measure) LEFT JOIN data_files USING (file_id)
 """
 
 

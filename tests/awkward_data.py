@@ -94,6 +94,7 @@ def _write_landing(rng: random.Random, data_dir: Path) -> None:
                 files[f"{folder}/nearly.csv"] = [*lines[:-1], lines[-1] + " "]
                 files[f"{folder}/{rng.choice(['_a.csv', '.a.csv', 'a.CSV', 'acsv'])}"] = lines
     files["/landing/trial/LOANS/t.csv"] = ["X"]
+    sidecars["/landing/central/CLOSURES/c.meta"] = "LINE_TYPE|string\nACCOUNT_ID|long"
 
     ids = dict(zip(files, rng.sample(range(-500, 500), len(files))))
     write_table(data_dir, "sidecars", sidecars.items())
@@ -105,6 +106,14 @@ def _write_landing(rng: random.Random, data_dir: Path) -> None:
     rng.shuffle(rows)
     for part in range(2):
         write_table(data_dir, "landing_lines", rows[part::2])
+    _write_figures(random.Random(len(rows)), data_dir, [*ids.values(), 9_999])
+
+
+def _write_figures(rng: random.Random, data_dir: Path, file_ids: list[int]) -> None:
+    measures = ["#lines", " #LINES", "AMOUNT", "amount\t", "BALANCE", "WORDING"]
+    choices = file_ids, [1, 2], measures, [*VALUES["double"], None, "0", "0", "000"]
+    figures = [(number, *map(rng.choice, choices)) for number in range(400)]
+    write_table(data_dir, "control_figures", figures)
 
 
 def _write_registers(rng: random.Random, data_dir: Path) -> None:
