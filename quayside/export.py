@@ -7,7 +7,8 @@ of text files doesn't give it.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+import contextlib
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quayside.functions.paths import decode_uri, path_part
 from quayside.operators.joins import lookup_join
 from quayside.sources import archive, filesystem, reports, snapshots
 from quayside.sources.landing import SIDECAR_SUFFIX
-from quayside.sources.scratch import ScratchTable
+from quayside.sources.scratch import ScratchTable, new_folder
 from quayside.sources.tables import small_table, write_table
 
 
@@ -30,6 +31,10 @@ def _in_area(path: Column, area: str) -> Column:
     return F.concat_ws("/", F.lit(f"/{area}"), *parts).alias("file_path")
 
 
+def _plain(path: Column) -> Column:
+    return F.regexp_replace(path, "/+", "/")
+
+
 def _listing(spark: SparkSession, times: dict[str, int], area: str, time_column: str) -> DataFrame:
     """Files numbered in path order, with their times on the wall clock of the session's zone."""
     numbered = ((file_id, *file) for file_id, file in enumerate(sorted(times.items()), start=1))
@@ -44,29 +49,46 @@ def _scan(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> Dat
     return spark.read.text([filesystem.literal(path) for path in paths], wholetext=whole)
 
 
-def _write_lines(files: DataFrame, scan: DataFrame, area: str, data_dir: str, table: str) -> None:
+@contextlib.contextmanager
+def _made_visible(spark: SparkSession, paths: Sequence[str]) -> Iterator[list[str]]:
+    """Spark's readers pass over hidden names, so such files are read from copies that aren't."""
+    folder, visible = filesystem.qualified(spark, new_folder(spark, "hidden-files")), list(paths)
+    for index, path in enumerate(paths):
+        if filesystem.is_hidden(path):
+            visible[index] = filesystem.child(folder, f"{index}{filesystem.name_of(path)}")
+            filesystem.copy_file(spark, path, visible[index])
+    try:
+        yield visible
+    finally:
+        storage, copies = filesystem.resolve(spark, folder)
+        storage.delete(copies, True)
+
+
+def _write_lines(files: DataFrame, paths: Iterable[str], data_dir: str, table: str) -> None:
     """Number the lines of each file from 1, without a shuffle of the lines.
 
     A task reads a block of a file in order and gives its lines consecutive ids. Only the blocks'
     sizes are then added up along the file. The ids are stored first, as a second scan might split
     the files differently.
     """
-    read = ScratchTable(
-        scan.select(
+    spark = files.sparkSession
+    with _made_visible(spark, sorted(paths)) as visible:
+        scan = _scan(spark, visible).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
-        ),
-        "read-lines",
-    )
+        )
+        read = ScratchTable(scan, "read-lines")
+    sources = small_table(spark, enumerate(visible, start=1), "file_id long, path string")
     lines_through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     blocks = (
         read.rows.groupBy("uri", "block")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumn("offset", lines_through - F.col("last_id"))
-        .select("uri", "block", "offset", _in_area(decode_uri(F.col("uri")), area))
-        .join(files.select("file_path", "file_id"), "file_path")
+        .join(sources, _plain(decode_uri(F.col("uri"))) == _plain(F.col("path")))
+        .join(files, "file_id")
+        .select("uri", "block", "offset", "file_id", "file_path")
     )
     lines = lookup_join(read.rows, blocks, ["uri", "block"], "inner")
     write_table(lines.withColumn("line_no", F.col("id") + F.col("offset")), data_dir, table)
@@ -76,7 +98,7 @@ def _write_lines(files: DataFrame, scan: DataFrame, area: str, data_dir: str, ta
 def export_landing(spark: SparkSession, landing_root: str, data_dir: str) -> None:
     """Write ``sidecars``, ``landing_files`` and ``landing_lines`` for ``<root>/<source>/<table>``.
 
-    Spark passes over files whose name starts with ``_`` or ``.``, so those are listed as empty.
+    Hidden files keep their lines too. As in a load, a byte-order mark at a file's start is no text.
     """
     times = filesystem.modification_times(spark, _all_files(landing_root))
     readable = [path for path in times if not filesystem.is_hidden(path)]
@@ -91,8 +113,7 @@ def export_landing(spark: SparkSession, landing_root: str, data_dir: str) -> Non
 
     files = _listing(spark, times, archive.AREA, "landed_at")
     write_table(files, data_dir, "landing_files")
-    scan = _scan(spark, [path for path in readable if path in times])
-    _write_lines(files, scan, archive.AREA, data_dir, "landing_lines")
+    _write_lines(files, times, data_dir, "landing_lines")
 
 
 def export_snapshot_listing(spark: SparkSession, output_root: str, data_dir: str) -> None:
@@ -103,10 +124,10 @@ def export_snapshot_listing(spark: SparkSession, output_root: str, data_dir: str
 
 def export_reports(spark: SparkSession, log_root: str, data_dir: str) -> None:
     """Write ``report_lines``, the lines of all reports under ``<root>/<date>/<source>``."""
-    times = filesystem.modification_times(spark, _all_files(log_root))
+    found = filesystem.modification_times(spark, _all_files(log_root))
+    times = {path: time for path, time in found.items() if not filesystem.is_hidden(path)}
     files = _listing(spark, times, reports.AREA, "modified_at")
-    scan = _scan(spark, [path for path in times if not filesystem.is_hidden(path)])
-    _write_lines(files, scan, reports.AREA, data_dir, "report_lines")
+    _write_lines(files, times, data_dir, "report_lines")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,5 +6,5 @@ arrived since the last one, in batches of a bounded size, and returns the stored
 calls it as often as needed. A job may be stopped at any moment without losing or doubling a row.
 
 There are no watermarks. Files arrive weeks late and dates lie centuries ahead, and every line still
-has to count.
+has to count. So does a line whose file is only listed later.
 """

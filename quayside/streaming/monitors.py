@@ -10,46 +10,59 @@ from quayside.functions.expressions import column
 from quayside.functions.temporal import calendar_day
 from quayside.operators.records import with_fields
 from quayside.sources.archive import LandingArchive
+from quayside.streaming.late_files import with_late_files
 from quayside.streaming.sinks import keep_totals
 
 
-def hourly_quality(archive: LandingArchive, target: str) -> DataFrame:
-    """Per source and clock hour of landing: all lines, malformed ones and ones with a bad value."""
-    has_failed = fails.sql("raw", "conversion")
-    failures = F.expr(f"zip_with(fields, picked.conversion, (raw, conversion) -> {has_failed})")
-    lines = with_fields(archive.table_lines(), archive.delimiter)
+def _judged_lines(archive: LandingArchive) -> DataFrame:
+    """Each line's ``source`` and ``hour_start``, and what is wrong with it."""
+    has_failed = fails.sql("get(fields, field.position)", "field.conversion")
+    lines = with_fields(archive.table_lines(lambda field: field.can_fail), archive.delimiter)
     found, width = F.size("fields"), F.col("width")
-    totals = (
-        lines.select(
-            "source",
-            F.window("landed_at", "1 hour").start.alias("hour_start"),
-            ((found > 0) & (found != width)).alias("is_malformed"),
-            ((found == width) & F.array_contains(failures, True)).alias("has_failure"),
-        )
-        .groupBy("source", "hour_start")
-        .agg(
+    return lines.select(
+        "source",
+        F.window("landed_at", "1 hour").start.alias("hour_start"),
+        ((found > 0) & (found != width)).alias("is_malformed"),
+        ((found == width) & F.expr(f"exists(picked, field -> {has_failed})")).alias("has_failure"),
+    )
+
+
+def hourly_quality(
+    archive: LandingArchive, target: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Per source and clock hour of landing: all lines, malformed ones and ones with a bad value."""
+    keys = ["source", "hour_start"]
+    with with_late_files(archive, target) as arrived:
+        hours = _judged_lines(arrived).groupBy(*keys)
+        totals = hours.agg(
             F.count("*").alias("raw_lines"),
             F.count_if("is_malformed").alias("malformed_lines"),
             F.count_if("has_failure").alias("lines_with_failures"),
         )
-    )
-    return keep_totals(totals, target)
+        return keep_totals(totals, keys, target, state_partitions)
 
 
 def late_rows(
-    archive: LandingArchive, table: str, day: str, target: str, grace_days: int = 1
+    archive: LandingArchive,
+    table: str,
+    day: str,
+    target: str,
+    grace_days: int = 1,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per source and value of the date column ``day``: the rows, and how late they landed.
 
     A row is late if its file landed more than ``grace_days`` after its day. Rows without a day are
     left out.
     """
-    rows = archive.rows(table, keep=["source", "landed_at"])
     delay = F.datediff(calendar_day(F.col("landed_at")), column(day))
-    totals = rows.groupBy("source", column(day)).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(delay > grace_days).alias("late_rows"),
-        F.max(delay).alias("max_delay_days"),
-    )
-    # Testing the aggregate, not the day, keeps Spark from parsing each date again in a filter.
-    return keep_totals(totals.where(F.isnotnull("max_delay_days")), target)
+    with with_late_files(archive, target) as arrived:
+        rows = arrived.rows(table, keep=["source", "landed_at"])
+        totals = rows.groupBy("source", column(day)).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(delay > grace_days).alias("late_rows"),
+            F.max(delay).alias("max_delay_days"),
+        )
+        # Testing the aggregate, not the day, keeps Spark from parsing each date again in a filter.
+        dated = totals.where(F.isnotnull("max_delay_days"))
+        return keep_totals(dated, ["source", day], target, state_partitions)

@@ -17,6 +17,7 @@ from quayside.sources import filesystem
 from quayside.sources.archive import LandingArchive
 from quayside.sources.batches import BatchFolders
 from quayside.sources.tables import read_parquet, small_table
+from quayside.streaming.late_files import with_late_files
 from quayside.streaming.sinks import catch_up
 
 _COUNTS_SCHEMA = "table_name string, parquet_rows long, csv_lines long"
@@ -61,10 +62,11 @@ class RoutedTables:
         """
         for layout in archive.declared_layouts.values():
             layout.require_valid()
-        lines = archive.lines_of(archive.table_files().select("file_id", "table_name"))
         load_batch = functools.partial(self._load_batch, archive)
-        writer = lines.select("table_name", "line_text").writeStream.foreachBatch(load_batch)
-        catch_up(self.spark, writer, self.target)
+        with with_late_files(archive, self.target) as arrived:
+            lines = arrived.lines_of(archive.table_files().select("file_id", "table_name"))
+            writer = lines.select("table_name", "line_text").writeStream
+            catch_up(writer.foreachBatch(load_batch), self.target)
         return self.audit()
 
     def _load_batch(self, archive: LandingArchive, batch: DataFrame, number: int) -> None:
@@ -74,7 +76,7 @@ class RoutedTables:
 
         def load_table(table: str) -> int:
             lines = cached.where(F.col("table_name") == table)
-            rows = load_rows(lines, archive.layout(table), archive.delimiter)
+            rows = load_rows(lines, archive.layouts[table], archive.delimiter)
             written = Observation()
             self._table(table).write(rows.observe(written, F.count("*").alias("rows")), number)
             return written.get["rows"]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import contextlib
-import threading
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.operators.joins import last_per_key
 from quayside.sources import filesystem
 from quayside.sources.batches import BatchFolders
 from quayside.sources.tables import read_parquet
@@ -21,75 +22,68 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every partition of a stream's state commits files in every batch. Running totals are summed up
-# before they are shuffled and have few rows, so they need no more, whatever the cluster's size.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-_STARTING = threading.Lock()
-
-
-@contextlib.contextmanager
-def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """A stream takes its settings from the session, so they are changed there for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def _with_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with other settings. The session itself is untouched."""
+    spark = stream.sparkSession
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    # A global view is how one session hands a plan to another.
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def catch_up(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    target: str,
-    settings: Mapping[str, str] | None = None,
-) -> None:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def catch_up(writer: DataStreamWriter, target: str) -> None:
     """Process everything that has arrived, going on from the progress saved under ``target``."""
     progress = filesystem.child(target, "progress")
-    with _STARTING, _session_settings(spark, settings or {}):
-        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_to_table(rows: DataFrame, target: str) -> DataFrame:
-    """Append a stream to ``<target>/rows`` through Spark's transactional file sink."""
-    folder = filesystem.child(target, "rows")
-    catch_up(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), target)
-    return read_parquet(rows.sparkSession, rows.schema, folder)
+def append_to_table(rows: DataFrame, target: str, large_state: bool = False) -> DataFrame:
+    """Append a stream to ``<target>/rows`` through Spark's transactional file sink.
 
-
-def append_updates(rows: DataFrame, target: str) -> DataFrame:
-    """Append what an aggregation emits in each batch to ``<target>/rows``, a folder per batch.
-
-    Its state is kept in RocksDB, off the heap, unless the session has made its own choice.
+    A ``large_state`` is kept in RocksDB, off the heap, unless the session has made its own choice.
     """
-    spark = rows.sparkSession
-    table = BatchFolders(spark, filesystem.child(target, "rows"))
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    writer = rows.writeStream.outputMode("update").foreachBatch(table.write)
-    catch_up(spark, writer, target, settings)
-    return table.read(table.finished(), like=rows)
+    spark, folder = rows.sparkSession, filesystem.child(target, "rows")
+    if large_state:
+        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        rows = _with_settings(rows, chosen)
+    catch_up(rows.writeStream.format("parquet").option("path", folder), target)
+    return read_parquet(spark, rows.schema, folder)
+
+
+def keep_totals(
+    totals: DataFrame, keys: Sequence[str], target: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Run an aggregation by ``keys``, and return its result so far.
+
+    A batch writes only the groups that it changed, to its own folder under ``<target>/changes``.
+    The first run fixes ``state_partitions``. By default there is one for each core, since each of
+    them commits files in every batch.
+    """
+    spark = totals.sparkSession
+    changes = BatchFolders(spark, filesystem.child(target, "changes"))
 
+    def numbered(batch: DataFrame, number: int) -> DataFrame:
+        return batch.withColumn("_batch", F.lit(number).cast("long"))
 
-def keep_totals(totals: DataFrame, target: str) -> DataFrame:
-    """Store an aggregation with few groups after each batch, and return its latest result.
+    def store(batch: DataFrame, number: int) -> None:
+        changes.write(numbered(batch, number), number)
 
-    Each result has its own folder under ``<target>/versions``, so none is ever seen half-written.
-    """
-    spark = totals.sparkSession
-    versions = BatchFolders(spark, filesystem.child(target, "versions"))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(versions.write)
-    catch_up(spark, writer, target, _SMALL_STATE)
-    return versions.read(versions.finished()[-1:], like=totals)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    stream = _with_settings(totals, {"spark.sql.shuffle.partitions": str(partitions)})
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(store), target)
+    stored = changes.read(changes.finished(), like=numbered(totals, 0))
+    return last_per_key(stored, keys, ["_batch"]).drop("_batch")
 
 
 def keep_merged(rows: DataFrame, target: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -107,7 +101,7 @@ def keep_merged(rows: DataFrame, target: str, merge: Callable[[DataFrame], DataF
     def store(batch: DataFrame, number: int) -> None:
         (versions if number == 0 else changes).write(merge(batch), number)
 
-    catch_up(spark, rows.writeStream.foreachBatch(store), target)
+    catch_up(rows.writeStream.foreachBatch(store), target)
     latest = versions.finished()[-1:]
     if pending := [number for number in changes.finished() if number > latest[0]]:
         both = versions.read(latest, like=rows).unionByName(changes.read(pending, like=rows))

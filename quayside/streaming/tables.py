@@ -11,7 +11,11 @@ from quayside.operators.records import load_rows
 from quayside.sources.archive import ARRIVAL_ORDER, LandingArchive
 from quayside.sources.landing import LandingFolder
 from quayside.sources.tables import DEFAULT_BYTES_PER_BATCH
-from quayside.streaming.sinks import append_to_table, append_updates, keep_merged
+from quayside.streaming.late_files import with_late_files
+from quayside.streaming.sinks import append_to_table, keep_merged
+
+# Among how many tasks the copies of a row are spread.
+_SALTS = 32
 
 
 def append_landed_files(
@@ -31,7 +35,8 @@ def append_rows(
     archive: LandingArchive, table: str, target: str, record_filter: str | None = None
 ) -> DataFrame:
     """Append the table's typed rows, each with its ``file_id`` and ``line_no``. Keeps no state."""
-    return append_to_table(archive.rows(table, record_filter, ["file_id", "line_no"]), target)
+    with with_late_files(archive, target) as arrived:
+        return append_to_table(arrived.rows(table, record_filter, ["file_id", "line_no"]), target)
 
 
 def append_distinct_rows(
@@ -39,20 +44,21 @@ def append_distinct_rows(
 ) -> DataFrame:
     """Append each different typed row once, however long after the first its repeats come.
 
-    That means remembering every row, so the state is kept on disk. It is an aggregation's, because
-    unlike ``dropDuplicates`` an aggregation merges copies before the shuffle, and a much-repeated
-    row doesn't end up as one task's load. A row is new if only the current batch has held it.
+    That means remembering every row, so the state is kept on disk. Copies are first thinned out in
+    several places, chosen by their lines' addresses, so a much-repeated row isn't one task's load.
     """
-    rows = archive.rows(table, record_filter)
-    # In a stream this is the batch's time, which is saved with its offsets and kept on a replay.
-    seen = rows.withColumn("_batch", F.current_timestamp())
-    new_rows = (
-        seen.groupBy(*map(column, rows.columns))
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-    return append_updates(new_rows, target)
+    with with_late_files(archive, target) as arrived:
+        address = ["file_id", "line_no"]
+        rows = arrived.rows(table, record_filter, address)
+        # The state compares bytes, by which -0.0 would differ from 0.0.
+        values = (
+            (column(name) + 0.0 if data_type == "double" else column(name)).alias(name)
+            for name, data_type in rows.drop(*address).dtypes
+        )
+        salt = F.pmod(F.hash(*address), F.lit(_SALTS))
+        salted = rows.select(F.struct(*values).alias("row"), salt.alias("salt"))
+        distinct = salted.dropDuplicates().drop("salt").dropDuplicates()
+        return append_to_table(distinct.select("row.*"), target, large_state=True)
 
 
 def keep_current_rows(
@@ -63,6 +69,7 @@ def keep_current_rows(
     Rows keep their place in arrival order, so an old or replayed row never replaces a newer one.
     Rows without a key are left out.
     """
-    rows = archive.rows(table, record_filter, ARRIVAL_ORDER).where(column(key).isNotNull())
-    ordered = rows.select(*map(column, [*archive.layout(table).column_names, *ARRIVAL_ORDER]))
-    return keep_merged(ordered, target, lambda part: last_per_key(part, [key], ARRIVAL_ORDER))
+    with with_late_files(archive, target) as arrived:
+        rows = arrived.rows(table, record_filter, ARRIVAL_ORDER).where(column(key).isNotNull())
+        ordered = rows.select(*map(column, [*arrived.layout(table).column_names, *ARRIVAL_ORDER]))
+        return keep_merged(ordered, target, lambda part: last_per_key(part, [key], ARRIVAL_ORDER))

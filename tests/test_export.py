@@ -2,8 +2,9 @@
 
 import datetime
 import os
+from fractions import Fraction
 
-from quayside import IngestConfig, export, ingest_all
+from quayside import IngestConfig, LandingArchive, export, ingest_all, ingest_gated
 from quayside.queries import audits, catalog, deliveries, profiling, snapshots
 from quayside.sources.tables import read_table
 from tests.support import assert_rows, settings, write_folder
@@ -50,9 +51,25 @@ def test_the_checks_run_on_an_export_of_a_real_load(spark, tmp_path):
     export.main([f"--landing={landing}", f"--output={lake}", f"--log={logs}", f"--data={data_dir}"])
 
     assert_rows(profiling.parse_failures(spark, data_dir), [(1, 3, "T", "n", "long", "bad")])
-    assert_rows(deliveries.unloaded_files(spark, data_dir).select("reason"), [("hidden_name",)])
+    unloaded = deliveries.unloaded_files(spark, data_dir).select("reason", "line_count")
+    assert_rows(unloaded, [("hidden_name", 1)])
     assert_rows(catalog.sidecar_validation(spark, data_dir).select("problem"), [("no_fields",)])
     assert_rows(snapshots.snapshot_freshness(spark, data_dir), [("T", DAY, 4, 1, 0, 0)])
     assert_rows(
         audits.audit_history(spark, data_dir), [("a", "T", DAY.replace(day=1), 1, 3, 4, 0.25, DAY)]
     )
+
+
+def test_a_gated_run_is_in_the_history_and_its_export_loads_the_same_rows(spark, tmp_path):
+    # Only the mark at the start of the file is no text.
+    files = {"a/T/t.meta": "LINE_TYPE|string", "a/T/1.csv": ["\ufeffX", "\ufeffX"]}
+    landing = write_folder(tmp_path / "landing", files | {"a/U/u.meta": "LINE_TYPE|string"})
+    lake, logs, data_dir = (str(tmp_path / name) for name in ("lake", "logs", "data"))
+    config = IngestConfig(str(landing / "a"), lake, logs, record_filter="R3", run_date=DAY)
+    ingest_gated(spark, config, Fraction(1, 2))
+    export.main([f"--landing={landing}", f"--log={logs}", f"--data={data_dir}"])
+
+    history = audits.audit_history(spark, data_dir)
+    assert_rows(history.select("table_name", "error_rate"), [("T", 0.5), ("U", None)])
+    assert_rows(config.snapshots(spark).read("T", DAY), [("X",)])
+    assert_rows(LandingArchive.open(spark, data_dir).rows("T", "R3"), [("X",)])

@@ -14,7 +14,14 @@ from quayside import LandingArchive, LandingFolder, LayoutError
 from quayside.queries.index import JOBS, sql_of
 from quayside.streaming import monitors, tables
 from quayside.streaming.routing import RoutedTables
-from tests.support import assert_matches_sql, assert_rows, write_archive, write_folder, write_table
+from tests.support import (
+    LANDED,
+    assert_matches_sql,
+    assert_rows,
+    write_archive,
+    write_folder,
+    write_table,
+)
 
 
 def forget_last_commit(target: Path) -> None:
@@ -79,7 +86,43 @@ def test_an_invalid_layout_stops_routing_before_anything_is_written(spark, tmp_p
     assert not (tmp_path / "target").exists()
 
 
-def test_streams_without_lines_give_empty_tables_and_leave_the_session_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_lines_of_a_file_that_is_listed_late_load_exactly_once(spark, tmp_path, stopped):
+    data_dir = write_archive(tmp_path, {"a/T/t.meta": "N|long", "a/T/1.csv": ["1"]})
+
+    def loaded():
+        archive = LandingArchive.open_stream(spark, data_dir)
+        rows = tables.append_rows(archive, "T", str(tmp_path / "target"))
+        return sorted(row.n for row in rows.collect())
+
+    write_table(tmp_path, "landing_lines", [(2, 1, "2"), (3, 1, "-1")])
+    assert loaded() == [1]
+    if stopped:
+        (tmp_path / "target/late-files/parked/batch-0/_SUCCESS").unlink()
+        forget_last_commit(tmp_path / "target")
+    write_table(tmp_path, "landing_files", [(2, "/landing/a/T/2.csv", LANDED)])
+    write_table(tmp_path, "landing_lines", [(2, 2, "3")])
+    assert loaded() == [1, 2, 3]
+    write_table(tmp_path, "landing_lines", [(2, 3, "4"), (1, 2, "5")])
+    assert loaded() == [1, 2, 3, 4, 5]
+
+
+def test_totals_are_stored_as_changes_in_the_partitions_asked_for(spark, tmp_path):
+    files = {"a/T/t.meta": "D|date|YYYY-MM-DD", "a/T/1.csv": ["2025-02-01", "2025-03-01"]}
+    data_dir, target = write_archive(tmp_path, files), tmp_path / "target"
+    for line_no in (3, 4):
+        write_table(tmp_path, "landing_lines", [(1, line_no, "2025-02-01")])
+        archive = LandingArchive.open_stream(spark, data_dir)
+        totals = monitors.late_rows(archive, "T", "d", str(target), state_partitions=3)
+    assert_rows(totals.drop("d"), [("a", 3, 3, 28), ("a", 1, 0, 0)])
+    assert spark.read.parquet(str(target / "changes/batch-1")).count() == 1
+    assert len(list((target / "progress/state/0").glob("[0-9]"))) == 3
+
+
+def test_streams_without_lines_give_empty_tables_and_never_change_the_session(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"changed {setting}"))
     archive = LandingArchive.open_stream(spark, write_archive(tmp_path, {"a/T/t.meta": "N|long"}))
     before = spark.conf.getAll
     assert tables.append_rows(archive, "T", str(tmp_path / "all")).isEmpty()
