@@ -2,7 +2,8 @@
 
 A byte-level tokenizer first splits a text by a fixed pattern, and never merges across those splits.
 Texts are therefore cut at places where that pattern is sure to split, and the library sees each
-distinct piece only once. The ids are those of the whole texts, at a fraction of the cost. Any other
+distinct piece only once. A piece that is a plain word has nothing left to split, and goes straight
+to the tokenizer's model. The ids are those of the whole texts, at a fraction of the cost. Any other
 kind of tokenizer is given whole texts.
 """
 
@@ -15,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.batches import as_strings, binary_array, flat_bytes, offsets_of
 from quayside.llm.words import byte_class
 
 _PUNCTUATION = ".,;:!?"
 _ASCII_ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
+# Latin, Greek and Cyrillic letters that every version of Unicode has, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſά-ώЀ-џ]+$"
 # The pieces that a task remembers. It starts afresh when they outgrow this.
 _CACHE_BYTES = 16 << 20
 _ENCODED_AT_ONCE = 4096
@@ -36,6 +40,7 @@ def _safe_punctuation(settings: dict) -> str | None:
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not settings["model"].get("dropout")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].isalpha() for token in added)
         and not any(character.isspace() for character in reserved)
     )
     return "".join(mark for mark in _PUNCTUATION if mark not in reserved) if can_cut else None
@@ -57,6 +62,15 @@ def _cuts(data: np.ndarray, punctuation: str) -> np.ndarray:
     return cuts
 
 
+def _spelled(words: pa.Array) -> list[str]:
+    """Words as a byte-level model reads them: with one printable character for each byte."""
+    alphabet = np.sort([ord(character) for character in ByteLevel.alphabet()])
+    characters = np.arange(256, dtype="<u2")
+    characters[~np.isin(characters, alphabet)] = alphabet[alphabet > 255]
+    data, offsets = flat_bytes(words)
+    return np.insert(characters[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+
+
 class BatchEncoder:
     """Encodes whole texts with the tokenizer that ``definition`` holds as JSON.
 
@@ -99,6 +113,19 @@ class BatchEncoder:
             ids += [encoding.ids for encoding in encoded]
         return pa.array(ids, pa.large_list(pa.uint32()))
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in _spelled(words):
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.LargeListArray:
+        matches = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
+        is_word = matches.to_numpy(zero_copy_only=False)
+        ids = self._encode_each(pieces.filter(~is_word)), self._encode_words(pieces.filter(is_word))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         if self._pieces.nbytes > _CACHE_BYTES:
             self._forget()
@@ -106,5 +133,5 @@ class BatchEncoder:
         known = len(self._pieces)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
         self._pieces = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._pieces[known:])])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
         return self._ids.take(numbered.indices[known:])

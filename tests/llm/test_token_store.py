@@ -16,7 +16,7 @@ from tests.llm.support import ODD_TEXTS, babble, documents, table, tokenizer_fil
 from tests.support import assert_rows
 
 FRAGMENTS = [
-    *"aZ7é中😀.,!?'-  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000",
+    *"aZ7é×жω中😀.,!?'-  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000",
     *("'s", "'ll", "the", "<|endoftext|>"),
 ]
 
