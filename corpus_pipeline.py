@@ -14,7 +14,7 @@ from quayside.llm.language import keep_identified, train_language_model
 from quayside.llm.mixing import mix_documents
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.queries.training_set import MIXTURE, store_tokens
-from quayside.sources.scratch import ScratchTable
+from quayside.sources.scratch import ScratchTable, cleaned_up
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, MIXTURE)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the token ids of every row, repeated and empty ones too, and tell where each lies."""
-    return store_tokens(docs)
+    return store_tokens(docs, output)
 
 
 STAGES = [
@@ -61,16 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. An empty table gives an empty table.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and keep the token store in the new folder ``output``.
 
-    Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, and is removed
-    once the next one is there.
+    Each stage's documents are written as Parquet under ``spark.checkpoint.dir`` and read back. They
+    are removed once the store is complete. An empty table gives an empty store.
     """
-    docs, stored = read_corpus(spark, sf_dir), None
-    for name, stage in STAGES:
-        previous, stored = stored, ScratchTable(stage(spark, docs, sf_dir), name)
-        docs = stored.rows
-        if previous:
-            previous.drop()
-    return docs
+    *filters, (_, last) = STAGES
+    docs = read_corpus(spark, sf_dir)
+    with cleaned_up():
+        for name, stage in filters:
+            docs = ScratchTable(stage(spark, docs, sf_dir), name).rows
+        return last(spark, docs, sf_dir, output)
