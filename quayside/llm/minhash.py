@@ -73,8 +73,13 @@ class CirculantMinHash:
         return buckets.view(np.int64)
 
 
+def is_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool:
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return common >= threshold * (len(first) + len(second) - common)
+
+
 def similar_sets(
-    sets: pa.ListArray, left: np.ndarray, right: np.ndarray, threshold: Fraction
+    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare the sets that the mask ``left`` picks with those that ``right`` picks, exactly.
 
@@ -82,9 +87,9 @@ def similar_sets(
     of these have a Jaccard similarity of ``threshold`` or more. The sets that it leaves out share
     too little with all of the other side together to be like any one set of it.
     """
-    sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
+    sizes = np.array([len(shingles) for shingles in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
-    values = sets.flatten().to_numpy()
+    values = np.concatenate(sets)
     order = np.argsort(values)
     owners, elements = owners[order], np.cumsum(run_heads(values[order])) - 1
 

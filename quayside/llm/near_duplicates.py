@@ -7,15 +7,17 @@ No step lists the pairs of a bucket, as one group of copies may hold much of the
    That joins the bulk of every group at the cost of one comparison for each node.
 3. A bucket that still holds several components is settled exactly. Its largest component is its
    *host*, and the other nodes are compared with the host's and with each other in tiles of bounded
-   size. A tile returns only the merges that it found.
+   size. A tile returns only the merges that it found. A host with many such *guests* is first
+   settled within random parts of growing size, so that most guests join it after a few tiles.
 
 So any two similar nodes that share a bucket end in one component, and only links that were
-confirmed on full sets count. The work of step 3 grows with the size of a bucket times the number
-of its nodes outside the host.
+confirmed on full sets count. Only guests that are like none of a host's nodes meet all of them.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,14 +27,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import TextFunction, map_texts, offsets_of
-from quayside.llm.minhash import CirculantMinHash, shingle_sets, similar_sets
+from quayside.llm.batches import TextFunction, map_texts, rebatch
+from quayside.llm.minhash import CirculantMinHash, is_similar, shingle_sets, similar_sets
 from quayside.llm.rows import look_up, row_key, shuffle_partitions, take_copies
 from quayside.operators.graphs import contract_to_stars
 from quayside.sources.scratch import ScratchTable
 
 # In a tile, a set counts as at least this many shingles. That bounds the number of its sets.
 _LEAST_WEIGHT = 512
+# The blocks of guests that meet each other in the first pass, and the factor for each further one.
+_REACH = 4
+
+_EDGES = "high long, low long"
 
 
 @dataclass(frozen=True)
@@ -114,13 +120,23 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> ScratchTable:
     """An edge from each linked node to the smallest node of its component."""
     candidates = _candidates(nodes)
-    sets = ScratchTable(_sets_of(texts, candidates, similarity), "shingles")
-    cores = contract_to_stars(_link_to_pivots(candidates.rows, sets.rows, similarity.threshold))
-    unsettled = _unsettled(_with_component(candidates.rows, cores))
-    merges = _link_in_tiles(unsettled, sets.rows, similarity)
-    stars = contract_to_stars(cores.rows.select("high", "low").union(merges))
-    for table in (candidates, sets, cores, unsettled):
-        table.drop()
+    wanted = look_up(texts, candidates.rows.select("key", "node"), "key", candidates.count)
+    compared = ScratchTable(wanted.select("node", "text").distinct(), "candidate-texts")
+    stars = contract_to_stars(_link_to_pivots(candidates.rows, compared.rows, similarity))
+    for reach in (_REACH**passes for passes in itertools.count(1)):
+        unsettled = _unsettled(_with_component(candidates.rows, stars))
+        crowds = _crowds(unsettled.rows, similarity)
+        if crowds.count:
+            tiles = _tiles(unsettled.rows, crowds, reach)
+            merges = _link_in_tiles(tiles, compared.rows, similarity)
+            earlier, stars = stars, contract_to_stars(stars.rows.drop("moved").union(merges))
+            earlier.drop()
+        unsettled.drop()
+        crowds.drop()
+        if crowds.measures["most_guests"] <= reach:
+            break
+    candidates.drop()
+    compared.drop()
     return stars
 
 
@@ -130,11 +146,6 @@ def _with_component(nodes: DataFrame, stars: ScratchTable) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "node"))
 
 
-def _long_lists(lists: list[np.ndarray] | np.ndarray) -> pa.ListArray:
-    offsets = offsets_of([len(values) for values in lists])
-    return pa.ListArray.from_arrays(offsets, np.concatenate(lists).view(np.int64))
-
-
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def prepare() -> TextFunction:
         minhash = CirculantMinHash(similarity.bands, similarity.band_rows, similarity.seed)
@@ -142,7 +153,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         def sign(batch: pa.Array) -> list:
             sets = shingle_sets(batch, similarity.shingle_words)
             digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-            return [list(map(len, sets)), digests, _long_lists(minhash.buckets(sets))]
+            return [list(map(len, sets)), digests, list(minhash.buckets(sets))]
 
         return sign
 
@@ -168,18 +179,7 @@ def _candidates(nodes: DataFrame) -> ScratchTable:
     return candidates
 
 
-def _sets_of(texts: DataFrame, candidates: ScratchTable, similarity: Similarity) -> DataFrame:
-    """The candidates' ``shingles``. Making them again costs less than storing those of all."""
-    wanted = look_up(texts, candidates.rows.select("key", "node"), "key", candidates.count)
-
-    def shingle(batch: pa.Array) -> list:
-        return [_long_lists(shingle_sets(batch, similarity.shingle_words))]
-
-    once = wanted.select("node", "text").distinct()
-    return map_texts(once, "shingles array<long>", lambda: shingle, keep_text=False)
-
-
-def _link_to_pivots(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_to_pivots(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links from each node to the most central node with which it shares a bucket."""
     entries = _by_bucket(candidates, "centrality")
     pivots = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
@@ -189,14 +189,16 @@ def _link_to_pivots(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
         .agg(F.max("best")["node"].alias("pivot"))
         .where("node != pivot")
     )
-    compared = _spread_join(pairs, sets.toDF("pivot", "others"), "pivot").join(sets, "node")
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
-    total = F.size("shingles").cast("long") + F.size("others")
-    # common / (total - common) >= threshold, in integers.
-    similar = common * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-    return compared.where(similar).select(
-        F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")
-    )
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches):
+            sets = (shingle_sets(batch[it], similarity.shingle_words) for it in ("text", "other"))
+            similar = [is_similar(*pair, similarity.threshold) for pair in zip(*sets)]
+            yield batch.select(["high", "low"]).filter(similar)
+
+    compared = _spread_join(pairs, texts.toDF("pivot", "other"), "pivot").join(texts, "node")
+    ends = F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")
+    return compared.select(*ends, "text", "other").mapInArrow(confirm, _EDGES)
 
 
 def _spread_join(nodes: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -220,46 +222,53 @@ def _unsettled(candidates: DataFrame) -> ScratchTable:
     return unsettled
 
 
-def _link_in_tiles(unsettled: ScratchTable, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges between the components that links among each host's nodes and guests join.
-
-    Guests fill the first blocks and the host's own nodes the others. A tile is a pair of blocks of
-    which at least one holds guests.
-    """
+def _crowds(unsettled: DataFrame, similarity: Similarity) -> ScratchTable:
+    """For each host, how many blocks its ``guests`` and its ``own`` nodes would fill."""
     is_guest = F.col("component") != F.col("host")
-    weight = F.least(
-        F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / similarity.tile_shingles, F.lit(1.0)
+    share = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / similarity.tile_shingles
+    weight = F.least(share, F.lit(1.0))
+    crowds = unsettled.groupBy("host").agg(
+        F.sum(F.when(is_guest, weight)).alias("guests"),
+        F.sum(F.when(~is_guest, weight)).alias("own"),
     )
-    blocks = unsettled.rows.groupBy("host").agg(
-        F.ceil(F.sum(F.when(is_guest, weight))).alias("guest_blocks"),
-        F.ceil(F.sum(F.when(~is_guest, weight))).alias("own_blocks"),
-    )
-    guest_blocks, own_blocks, draw = F.col("guest_blocks"), F.col("own_blocks"), F.xxhash64("node")
+    return ScratchTable(crowds, "crowds", most_guests=F.zeroifnull(F.max("guests")))
+
+
+def _tiles(unsettled: DataFrame, crowds: ScratchTable, reach: int) -> DataFrame:
+    """Each node's ``part`` of its host's crowd, its ``block`` there, and how many ``partners``.
+
+    A part has at most ``reach`` blocks of guests, which come first. A tile is a pair of its blocks
+    of which at least one holds guests.
+    """
+    parts = F.ceil(F.col("guests") / reach)
+    guest_blocks, own_blocks = (F.ceil(F.col(name) / parts) for name in ("guests", "own"))
+    is_guest, draw = F.col("component") != F.col("host"), F.xxhash64("node")
     block = F.when(is_guest, F.pmod(draw, guest_blocks))
     partners = F.when(is_guest, guest_blocks + own_blocks).otherwise(guest_blocks)
-    tiled = (
-        look_up(unsettled.rows, blocks, "host", unsettled.count // 2)
-        .join(sets, "node")
-        .withColumn("block", block.otherwise(guest_blocks + F.pmod(draw, own_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            "host",
-            F.least("block", "partner").alias("left"),
-            F.greatest("block", "partner").alias("right"),
-            "block",
-            "component",
-            "shingles",
-        )
-    )
-    return tiled.groupBy("host", "left", "right").applyInArrow(
-        lambda tile: _merge(tile, similarity.threshold), "high long, low long"
+    return look_up(unsettled, crowds.rows, "host", crowds.count).select(
+        "node",
+        "component",
+        "host",
+        F.pmod(F.xxhash64("node", F.lit(reach)), parts).alias("part"),
+        block.otherwise(guest_blocks + F.pmod(draw, own_blocks)).alias("block"),
+        partners.alias("partners"),
     )
 
 
-def _merge(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def _link_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges between the components that the links within tiles join."""
+    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+    copies = tiles.join(texts, "node").withColumn("partner", partner)
+    sides = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    filled = copies.withColumns(sides).groupBy("host", "part", *sides)
+    return filled.applyInArrow(lambda tile: _merge(tile, similarity), _EDGES)
+
+
+def _merge(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """An edge from each component of a tile to the smallest one that the tile links it with."""
     left, right = (tile["block"].to_numpy() == tile[side].to_numpy() for side in ("left", "right"))
-    rows, columns, similar = similar_sets(tile["shingles"].combine_chunks(), left, right, threshold)
+    sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+    rows, columns, similar = similar_sets(sets, left, right, similarity.threshold)
     components, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
     merged = components.copy()
     for row, matches in zip(rows, similar):

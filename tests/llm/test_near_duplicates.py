@@ -3,7 +3,6 @@ import random
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quayside.llm.minhash import CirculantMinHash, similar_sets
@@ -50,7 +49,7 @@ def test_matches_brute_force_on_crowds_chains_and_borderline_pairs(spark):
     texts += ["One", "oNE", "É", "é", *ODD_TEXTS, *ODD_TEXTS, *texts[:5] * 4]
     chance.shuffle(texts)
 
-    similarity = Similarity(shingle_words=2, tile_shingles=20_000)
+    similarity = Similarity(shingle_words=2, tile_shingles=5_000)
     expected = by_brute_force(texts, 2)
     assert_rows(near_duplicate_groups(documents(spark, texts), similarity), expected)
     assert 30 < sum(kept for *_, kept in expected) < 250
@@ -80,7 +79,7 @@ def test_blocks_of_sets_are_compared_exactly():
     chance = random.Random(2)
     sets = [chance.sample(range(5000), chance.randint(3500, 4900)) for _ in range(12)] + [[-1, 7]]
     left = np.arange(len(sets)) % 2 == 0
-    rows, columns, similar = similar_sets(pa.array(sets), left, ~left, Fraction(4, 5))
+    rows, columns, similar = similar_sets(sets, left, ~left, Fraction(4, 5))
     expected = {
         (a, b)
         for a, b in itertools.product(np.flatnonzero(left), np.flatnonzero(~left))
