@@ -44,6 +44,8 @@ _QUESTIONS = "bucket long, hashes binary, chunk long"
 _ANSWERS = "chunk long, hashes binary"
 # Stands for the chunk of a hash whose senders have all been told that it is repeated.
 _ANSWERED = -1
+# Chunks lie on disk twice, stored and shuffled, which is worth more than the fastest level.
+_COMPRESSION_LEVEL = 6
 
 
 def remove_repeated_passages(
@@ -128,7 +130,8 @@ class _Level:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    codec = pa.Codec("zstd", _COMPRESSION_LEVEL)
+    options = pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
     for batch in rebatch(batches, chunk_bytes):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
