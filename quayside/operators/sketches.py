@@ -6,7 +6,6 @@ the scan depends neither on the number of rows nor on how skewed they are.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -98,17 +97,15 @@ def key_overlap(archive: LandingArchive) -> DataFrame:
 
     The pairs come from the layouts, and each compares two sketches rather than any rows.
     """
-    pairs = []
-    for name in archive.long_names:
-        tables = [
-            table
-            for table, layout in archive.layouts.items()
-            if any(field.name == name for field in layout)
-        ]
-        pairs += [(name.lower(), *pair) for pair in itertools.combinations(sorted(tables), 2)]
-    compared = small_table(
-        archive.spark, pairs, "column_name string, left_table string, right_table string"
-    )
+    identifiers = [
+        (field.column_name, table)
+        for table, layout in archive.layouts.items()
+        for field in layout
+        if field.name in archive.long_names
+    ]
+    left = small_table(archive.spark, identifiers, "column_name string, left_table string")
+    right = left.toDF("column_name", "right_table")
+    compared = left.join(right, "column_name").where("left_table < right_table")
     sketches = (
         key_values(archive, archive.long_names)
         .groupBy(*COLUMN)
