@@ -15,6 +15,10 @@ BATCH_BYTES = 2 << 20
 # What a row weighs besides its text. This bounds the rows of a batch of short or empty texts.
 _ROW_BYTES = 64
 
+# The session setting for the size of the batches that Spark sends to Python. Its default of 64 MB
+# is held several times over outside the heap, which with long texts can exhaust a small executor.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 TextFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
 
@@ -95,6 +99,24 @@ def append_columns(batch: pa.RecordBatch, fields: StructType, columns: Sequence)
     return batch
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for large rows. Unless the session limits its Arrow batches, this does."""
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, str(_TRANSFER_BYTES))
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.rename_columns(names) for batch in batches)
+
+    # Columns travel by position, as Spark would take a dot in a name for a nested field.
+    return rows.toDF(*(f"_{index}" for index in range(len(names)))).mapInArrow(run, schema)
+
+
 def map_texts(
     docs: DataFrame,
     added: str,
@@ -117,4 +139,4 @@ def map_texts(
             compute = compute or prepare()
             yield append_columns(batch, fields, compute(batch["text"])).drop_columns(dropped)
 
-    return rows.mapInArrow(run, StructType([*rows.drop(*dropped).schema, *fields]))
+    return map_batches(rows, run, StructType([*rows.drop(*dropped).schema, *fields]))

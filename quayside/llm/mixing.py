@@ -45,8 +45,8 @@ class Mixture:
     ``weights`` maps sources to weights, where a missing one weighs 0. It can also be a sequence,
     which is repeated over the sources in code point order, null last. The sources share ``budget``
     times the size of the corpus by weight. A target stops at ``max_copies`` times its source's
-    size, and the others share the excess. The driver holds one row for each source, and refuses
-    more than ``max_sources``.
+    size, and the others share the excess. Targets are worked out in memory, from one row for each
+    source, so more than ``max_sources`` are refused.
     """
 
     weights: Mapping[Source, float] | Sequence[float]

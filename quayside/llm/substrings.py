@@ -29,6 +29,7 @@ from quayside.llm.batches import (
     append_columns,
     binary_array,
     flat_bytes,
+    map_batches,
     offsets_of,
     rebatch,
     run_heads,
@@ -40,6 +41,7 @@ from quayside.llm.words import Words, doubling_lengths, mix, window_hashes
 _ADDED = """
     n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>,
     kept_text string"""
+_CHUNKS = "rows binary, words long"
 _QUESTIONS = "bucket long, hashes binary, chunk long"
 _ANSWERS = "chunk long, hashes binary"
 # Stands for the chunk of a hash whose senders have all been told that it is repeated.
@@ -71,7 +73,7 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     added = StructType.fromDDL(_ADDED)
     rows = docs.drop(*added.names)
-    packed = rows.mapInArrow(lambda batches: _pack(batches, chunk_bytes), "rows binary, words long")
+    packed = map_batches(rows, lambda batches: _pack(batches, chunk_bytes), _CHUNKS)
     stored = BlobTable(
         packed.withColumn("chunk", F.monotonically_increasing_id()), "chunks", words=F.sum("words")
     )

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm import pfor
-from quayside.llm.batches import binary_array, offsets_of, rebatch, run_heads
+from quayside.llm.batches import binary_array, map_batches, offsets_of, rebatch, run_heads
 from quayside.llm.id_ranges import range_of, range_starts
 from quayside.llm.rows import BLOB_OPTIONS, look_up, shuffle_partitions
 from quayside.llm.tokenizing import BatchEncoder
@@ -50,7 +50,7 @@ def write_tokens(
 ) -> None:
     """Tokenize all of each ``text`` into a new store. The texts are shuffled once.
 
-    Only the driver reads ``tokenizer_file``. ``percentile`` chooses the blocks' widths, and there
+    Executors don't need ``tokenizer_file``. ``percentile`` chooses the blocks' widths, and there
     are at most as many ``shards`` as shuffle partitions unless a number is given.
 
     A null or empty text is the end id alone, and a text longer than a segment stays in one. Rows
@@ -81,7 +81,7 @@ def write_tokens(
         .repartitionById(len(starts) + 1, "shard")
         .sortWithinPartitions("doc_id", "text")
     )
-    writer = ordered.mapInArrow(segments, _SEGMENTS).write.options(**BLOB_OPTIONS)
+    writer = map_batches(ordered, segments, _SEGMENTS).write.options(**BLOB_OPTIONS)
     writer.parquet(filesystem.join(folder, "segments"))
 
     sizes = _segments(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -111,7 +111,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    return _placed_segments(spark, folder).mapInArrow(documents, _DOCUMENTS)
+    return map_batches(_placed_segments(spark, folder), documents, _DOCUMENTS)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
@@ -132,7 +132,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
 
     reach = F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
     overlapping = _placed_segments(spark, folder).where(F.greatest("start", F.lit(start)) < reach)
-    return overlapping.mapInArrow(pieces, "start long, ids array<long>")
+    return map_batches(overlapping, pieces, "start long, ids array<long>")
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -45,7 +45,8 @@ def test_windows_do_not_reach_across_documents(spark):
 
 def test_odd_ids_and_other_columns_pass_through(spark):
     rows = [(None, "x a b c y a b c"), (7, "p q r"), (7, "p q r"), (7, "a b z")]
-    docs = table(spark, rows).withColumns({"chunk": F.lit("mine"), "n_words": F.lit("old")})
+    clashing = ("chunk", "rows", "n_words", "a.b")
+    docs = table(spark, rows).withColumns(dict.fromkeys(clashing, F.lit("mine")))
     cleaned = remove_repeated_passages(docs, window=3)
     spans = F.col("removed_spans").cast("string")
     assert_rows(
