@@ -6,23 +6,52 @@ bounds come from the ids alone and are then fixed, so a task that is run again a
 
 from __future__ import annotations
 
+import collections
+import itertools
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def range_starts(docs: DataFrame, count: int) -> list[int]:
-    """The least id of each of at most ``count`` ranges, in order. All of them occur in ``docs``."""
-    quantiles = F.percentile_approx("doc_id", [i / count for i in range(count)], 20 * count)
-    least, starts = docs.agg(F.min("doc_id"), quantiles).first()
-    return [] if least is None else sorted({least, *starts})
+@dataclass(frozen=True)
+class IdRanges:
+    """The least id of each range, in order, and the number of further ranges for null ids.
+
+    Every start occurs in the table. An id with the rows of several ranges starts each of them.
+    """
+
+    starts: list[int]
+    null_ranges: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, count: int) -> IdRanges:
+        """``count`` ranges for the rows that have an id, unless they are fewer than that."""
+        quantiles = F.percentile_approx("doc_id", [i / count for i in range(count)], 20 * count)
+        starts, named, rows = docs.agg(quantiles, F.count("doc_id"), F.count("*")).first()
+        starts = starts[:: math.ceil(count / named)] if named else []
+        return cls(starts, math.ceil(count * (rows - named) / max(rows, count)))
+
+    @property
+    def count(self) -> int:
+        return max(len(self.starts) + self.null_ranges, 1)
 
+    def unsplit(self) -> IdRanges:
+        """Ranges that keep all rows of an id together."""
+        return IdRanges(sorted(set(self.starts)), min(self.null_ranges, 1))
 
-def range_of(doc_id: Column, starts: list[int]) -> Column:
-    """The index of the range that an id lies in, by binary search. Null comes after them all."""
-    bounds = F.expr(f"array({', '.join(f'{start:d}L' for start in starts)})").cast("array<long>")
-    steps = F.array(*(F.lit(1 << bit) for bit in range(len(starts).bit_length(), -1, -1)))
+    def index(self, doc_id: Column) -> Column:
+        """A row's range, by binary search. If its id has several, its input partition decides."""
+        bounds = F.expr(f"array({', '.join(f'{start:d}L' for start in self.starts)})")
+        steps = F.array(*(F.lit(1 << bit) for bit in range(len(self.starts).bit_length(), -1, -1)))
 
-    def advance(index: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, index + step) <= doc_id, index + step).otherwise(index)
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, index + step) <= doc_id, index + step).otherwise(index)
 
-    return F.when(doc_id.isNull(), len(starts)).otherwise(F.aggregate(steps, F.lit(0), advance))
+        repeated = (pair for pair in collections.Counter(self.starts).items() if pair[1] > 1)
+        spans = F.create_map(*map(F.lit, itertools.chain(*repeated))).cast("map<long, int>")
+        salt = F.spark_partition_id()
+        named = F.aggregate(steps, F.lit(0), advance) - F.zeroifnull(salt % spans[doc_id])
+        unnamed = len(self.starts) + salt % max(self.null_ranges, 1)
+        return F.when(doc_id.isNull(), unnamed).otherwise(named)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quayside.errors import QuaysideError
 from quayside.llm import cube
 from quayside.llm.batches import map_texts
-from quayside.llm.rows import row_key, take_copies
+from quayside.llm.rows import look_up, row_key, take_copies
 from quayside.llm.words import Words
 from quayside.operators.joins import join_listed
 from quayside.sources.scratch import ScratchTable
@@ -83,7 +83,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Returns ``doc_id``, ``source``, ``size`` in words between ASCII white space, the source's
     ``source_size`` and ``target``, and the row's ``copies`` and words ``taken``. A source misses
-    its target by less than its longest document. Reruns agree, however the input is partitioned.
+    its target by less than its longest document. Reruns agree. They do so however the input is
+    partitioned, as long as no row has more repeats than a block holds.
 
     Null is a source of its own. A null or empty text has size 0, and nothing is taken of a source
     without words. Documents are never cut. Rows with null or repeated ids are sampled like any
@@ -130,8 +131,14 @@ def _sample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
     texts = docs.select(row_key("text", "source").alias("key"), source, "text")
     sizes = map_texts(texts, "size long", lambda: _count_words, keep_text=False)
-    sized = ScratchTable(sizes, "sizes")
-    flying = join_listed(sized.rows, _quotas(sized.rows, mixture), _QUOTAS, ["source"])
+    sized = ScratchTable(sizes.withColumn("place", F.monotonically_increasing_id()), "sizes")
+    # Rows are dealt to blocks by their keys, unless the repeats of one row would overfill a block.
+    counts = sized.rows.groupBy("key").count()
+    crowded = ScratchTable(counts.where(F.col("count") > mixture.block_documents), "repeats")
+    units = look_up(sized.rows, crowded.rows, "key", crowded.count, "left").select(
+        "key", "source", "size", F.when(F.isnotnull("count"), F.col("place")).alias("salt")
+    )
+    flying = join_listed(units, _quotas(sized.rows, mixture), _QUOTAS, ["source"])
 
     is_decided, levels = F.col("probability").isin(0, 1), []
     while not levels or levels[-1].measures["flying"]:
@@ -140,6 +147,7 @@ def _sample(docs: DataFrame, mixture: Mixture) -> DataFrame:
         fewer_blocks = F.ceil(F.col("blocks") * cube.LANDING_UNITS / mixture.block_documents)
         flying = levels[-1].rows.where(~is_decided).withColumn("blocks", fewer_blocks)
     sized.drop()
+    crowded.drop()
     decided = functools.reduce(DataFrame.union, (level.rows for level in levels)).where(is_decided)
     return decided.withColumn("copies", F.col("certain") + F.col("probability").cast("int"))
 
@@ -157,6 +165,6 @@ def _fly_in_blocks(units: DataFrame, seed: int, level: int) -> DataFrame:
         rest = block.drop_columns(["probability", "draw", "block"])
         return rest.append_column("probability", pa.array(probabilities))
 
-    drawn = units.withColumn("draw", F.xxhash64("key", F.lit(seed), F.lit(level)))
+    drawn = units.withColumn("draw", F.xxhash64("key", "salt", F.lit(seed), F.lit(level)))
     blocks = drawn.withColumn("block", F.pmod("draw", "blocks")).groupBy("number", "block")
     return blocks.applyInArrow(fly, units.schema)

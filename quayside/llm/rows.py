@@ -24,6 +24,8 @@ BLOB_OPTIONS = {
 _VALUE_BYTES = {"struct": 48, "binary": 24}
 _NUMBER_BYTES = 8
 
+_COPIES_AT_ONCE = 1024
+
 
 class BlobTable(ScratchTable):
     """An intermediate table of large binary values."""
@@ -80,7 +82,16 @@ def take_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     decided = look_up(keyed, changes.rows, "key", changes.count, "left")
     originals = decided.where("rows IS NULL OR rows = 1")
     if changes.measures["ambiguous"]:
-        originals = originals.union(decided.where("rows > 1").dropDuplicates(["key"]))
+        # Of a repeated row one is kept, and any number of its copies is made in even portions.
+        firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))
+        portions = (
+            decided.where("rows > 1 AND copies > 0")
+            .dropDuplicates(["key"])
+            .withColumn("first", F.explode(firsts))
+            .repartition(shuffle_partitions(docs.sparkSession), "key", "first")
+            .withColumn("copies", F.least(F.col("copies") - F.col("first"), F.lit(_COPIES_AT_ONCE)))
+        )
+        originals = originals.unionByName(portions.drop("first"))
     times = F.coalesce("copies", F.lit(1)).cast("int")
     return originals.select("document", F.explode(F.array_repeat(F.lit(0), times))).select(
         "document.*"

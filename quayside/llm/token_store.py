@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm import pfor
-from quayside.llm.batches import binary_array, map_batches, offsets_of, rebatch, run_heads
-from quayside.llm.id_ranges import range_of, range_starts
+from quayside.llm.batches import binary_array, map_batches, offsets_of, rebatch
+from quayside.llm.id_ranges import IdRanges
 from quayside.llm.rows import BLOB_OPTIONS, look_up, shuffle_partitions
 from quayside.llm.tokenizing import BatchEncoder
 from quayside.sources import filesystem
@@ -51,34 +51,34 @@ def write_tokens(
     """Tokenize all of each ``text`` into a new store. The texts are shuffled once.
 
     Executors don't need ``tokenizer_file``. ``percentile`` chooses the blocks' widths, and there
-    are at most as many ``shards`` as shuffle partitions unless a number is given.
+    are about as many ``shards`` as shuffle partitions unless a number is given.
 
     A null or empty text is the end id alone, and a text longer than a segment stays in one. Rows
-    with equal ids are all written, in the order of their texts, and null ids come last. Other
-    columns are ignored. An empty table gives an empty store.
+    with equal ids are all written, within a shard in the order of their texts, and null ids come
+    last. Other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, {}
-        for shard, batch in _by_shard(rebatch(batches, segment_bytes)):
+        """Encode one shard, which is one partition."""
+        encoder, offset = None, 0
+        for batch in rebatch(batches, segment_bytes):
             encoder = encoder or BatchEncoder(definition, special_as_text)
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             blocks, starts = pfor.encode(ids, percentile)
-            offset = written.get(shard, 0)
-            written[shard] = offset + len(ids)
             documents = batch["doc_id"].to_pylist(), np.diff(bounds) + 1
-            row = shard, offset, len(ids), *documents, starts.astype(np.int32), blocks
+            row = batch["shard"][0], offset, len(ids), *documents, starts.astype(np.int32), blocks
             yield pa.record_batch([[value] for value in row], schema=schema)
+            offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    starts = range_starts(texts, shards or shuffle_partitions(spark))
+    ranges = IdRanges.of(texts, shards or shuffle_partitions(spark))
     ordered = (
-        texts.withColumn("shard", range_of(F.col("doc_id"), starts))
-        .repartitionById(len(starts) + 1, "shard")
+        texts.withColumn("shard", ranges.index(F.col("doc_id")))
+        .repartitionById(ranges.count, "shard")
         .sortWithinPartitions("doc_id", "text")
     )
     writer = map_batches(ordered, segments, _SEGMENTS).write.options(**BLOB_OPTIONS)
@@ -135,14 +135,6 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     return map_batches(overlapping, pieces, "start long, ids array<long>")
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        shards = batch["shard"].to_numpy()
-        bounds = [*np.flatnonzero(run_heads(shards)), batch.num_rows]
-        for start, end in zip(bounds, bounds[1:]):
-            yield int(shards[start]), batch.slice(start, end - start)
-
-
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, _SEGMENTS, filesystem.join(folder, "segments"))
 

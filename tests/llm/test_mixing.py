@@ -67,6 +67,12 @@ def test_odd_rows_are_mixed_with_their_own_columns(spark):
     assert counts == {(1, 9): 5, (None, 9): 2, (2, 9): 2}
 
 
+def test_a_row_that_fills_many_blocks_is_taken_exactly_as_often_as_is_due(spark):
+    docs = table(spark, [(None, "a b", "s")] * 2000, SCHEMA)
+    mixture = Mixture([1], Fraction(5, 4), max_copies=2, block_documents=100)
+    assert mix_documents(docs, mixture).count() == 2500
+
+
 def test_empty_table(spark):
     assert plan_mix(table(spark, [], SCHEMA), Mixture([1])).collect() == []
 

@@ -78,6 +78,17 @@ def test_a_store_holds_every_row_in_the_order_of_ids(spark, tmp_path):
     assert [token for piece in pieces for token in piece.ids] == stream[777:9000]
 
 
+def test_a_much_repeated_id_is_spread_over_shards_and_stays_in_order(spark, tmp_path):
+    doc_id = F.when(F.col("id") % 3 == 0, 500).when(F.col("id") % 3 == 1, F.col("id"))
+    docs = spark.range(0, 1200, 1, 20).select(doc_id.alias("doc_id"), F.lit("a").alias("text"))
+    write_tokens(docs, str(tmp_path), tokenizer_file(), 2, shards=12)
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.start for row in stored] == list(range(0, 2400, 2))
+    named = sorted([500] * 400 + [*range(1, 1200, 3)])
+    assert [row.doc_id for row in stored] == named + [None] * 400
+    assert spark.read.parquet(f"{tmp_path}/segments").agg(F.max("n_tokens")).first()[0] < 400
+
+
 def test_empty_table(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(), 2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
