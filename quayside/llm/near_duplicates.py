@@ -27,14 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import TextFunction, map_texts, rebatch
+from quayside.llm.batches import TextFunction, map_batches, map_texts
 from quayside.llm.minhash import CirculantMinHash, is_similar, shingle_sets, similar_sets
 from quayside.llm.rows import look_up, row_key, shuffle_partitions, take_copies
 from quayside.operators.graphs import contract_to_stars
 from quayside.sources.scratch import ScratchTable
 
-# In a tile, a set counts as at least this many shingles. That bounds the number of its sets.
-_LEAST_WEIGHT = 512
+# In a tile, a text counts as at least this long. That bounds the number of its texts.
+_LEAST_BYTES = 4096
 # The blocks of guests that meet each other in the first pass, and the factor for each further one.
 _REACH = 4
 
@@ -46,8 +46,8 @@ class Similarity:
     """When two documents are near duplicates, and how they are searched for.
 
     Banding misses a pair of similarity ``s`` with the chance ``(1 - s ** band_rows) ** bands``. By
-    default that is 3 in a million at 0.8, and 2 in a billion at 0.85. ``tile_shingles`` is about
-    the size of one side of a tile.
+    default that is 3 in a million at 0.8, and 2 in a billion at 0.85. ``tile_bytes`` is about
+    the text on one side of a tile.
     """
 
     shingle_words: int = 5
@@ -55,7 +55,7 @@ class Similarity:
     bands: int = 42
     band_rows: int = 6
     seed: int = 0
-    tile_shingles: int = 1 << 19
+    tile_bytes: int = 2 << 20
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -90,12 +90,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, with the least key of its group as ``leader``."""
     texts = docs.select(row_key("text").alias("key"), "text")
-    signed = ScratchTable(_sign(texts, similarity), "signatures")
-    distinct = signed.rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    measured = texts.withColumn("bytes", F.octet_length("text"))
+    signed = ScratchTable(_sign(measured, similarity), "signatures")
+    distinct = signed.rows.where("n_shingles > 0").groupBy("digest")
     nodes = ScratchTable(
         distinct.agg(
             F.min("key").alias("key"),
             F.count("*").alias("rows"),
+            F.max("bytes").alias("bytes"),
             F.first("buckets").alias("buckets"),
         ).withColumn("node", F.monotonically_increasing_id()),
         "nodes",
@@ -173,7 +175,7 @@ def _candidates(nodes: DataFrame) -> ScratchTable:
     found = sharing.agg(
         F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
     )
-    described = found.join(nodes.select("node", "key", "n_shingles"), "node")
+    described = found.join(nodes.select("node", "key", "bytes"), "node")
     candidates = ScratchTable(described, "candidates")
     shared.drop()
     return candidates
@@ -191,14 +193,14 @@ def _link_to_pivots(candidates: DataFrame, texts: DataFrame, similarity: Similar
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches):
+        for batch in batches:
             sets = (shingle_sets(batch[it], similarity.shingle_words) for it in ("text", "other"))
             similar = [is_similar(*pair, similarity.threshold) for pair in zip(*sets)]
             yield batch.select(["high", "low"]).filter(similar)
 
     compared = _spread_join(pairs, texts.toDF("pivot", "other"), "pivot").join(texts, "node")
     ends = F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")
-    return compared.select(*ends, "text", "other").mapInArrow(confirm, _EDGES)
+    return map_batches(compared.select(*ends, "text", "other"), confirm, _EDGES)
 
 
 def _spread_join(nodes: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -211,7 +213,7 @@ def _spread_join(nodes: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 def _unsettled(candidates: DataFrame) -> ScratchTable:
     """The nodes in buckets with several components, once for each ``host`` of such a bucket."""
-    entries = _by_bucket(candidates, "component", "n_shingles")
+    entries = _by_bucket(candidates, "component", "bytes")
     parts = entries.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max_by("component", F.struct("count", "component"))
     mixed = parts.agg(largest.alias("host"), F.count("*").alias("parts")).where("parts > 1")
@@ -225,7 +227,7 @@ def _unsettled(candidates: DataFrame) -> ScratchTable:
 def _crowds(unsettled: DataFrame, similarity: Similarity) -> ScratchTable:
     """For each host, how many blocks its ``guests`` and its ``own`` nodes would fill."""
     is_guest = F.col("component") != F.col("host")
-    share = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / similarity.tile_shingles
+    share = F.greatest("bytes", F.lit(_LEAST_BYTES)) / similarity.tile_bytes
     weight = F.least(share, F.lit(1.0))
     crowds = unsettled.groupBy("host").agg(
         F.sum(F.when(is_guest, weight)).alias("guests"),
@@ -238,11 +240,12 @@ def _tiles(unsettled: DataFrame, crowds: ScratchTable, reach: int) -> DataFrame:
     """Each node's ``part`` of its host's crowd, its ``block`` there, and how many ``partners``.
 
     A part has at most ``reach`` blocks of guests, which come first. A tile is a pair of its blocks
-    of which at least one holds guests.
+    of which at least one holds guests. Most crowds fit into one block, and are one tile.
     """
-    parts = F.ceil(F.col("guests") / reach)
-    guest_blocks, own_blocks = (F.ceil(F.col(name) / parts) for name in ("guests", "own"))
-    is_guest, draw = F.col("component") != F.col("host"), F.xxhash64("node")
+    parts, is_small = F.ceil(F.col("guests") / reach), F.col("guests") + F.col("own") <= 1
+    guest_blocks = F.ceil(F.col("guests") / parts)
+    own_blocks = F.when(is_small, 0).otherwise(F.ceil(F.col("own") / parts))
+    is_guest, draw = is_small | (F.col("component") != F.col("host")), F.xxhash64("node")
     block = F.when(is_guest, F.pmod(draw, guest_blocks))
     partners = F.when(is_guest, guest_blocks + own_blocks).otherwise(guest_blocks)
     return look_up(unsettled, crowds.rows, "host", crowds.count).select(

@@ -49,7 +49,7 @@ def test_matches_brute_force_on_crowds_chains_and_borderline_pairs(spark):
     texts += ["One", "oNE", "É", "é", *ODD_TEXTS, *ODD_TEXTS, *texts[:5] * 4]
     chance.shuffle(texts)
 
-    similarity = Similarity(shingle_words=2, tile_shingles=5_000)
+    similarity = Similarity(shingle_words=2, tile_bytes=40_000)
     expected = by_brute_force(texts, 2)
     assert_rows(near_duplicate_groups(documents(spark, texts), similarity), expected)
     assert 30 < sum(kept for *_, kept in expected) < 250
