@@ -99,6 +99,12 @@ def append_columns(batch: pa.RecordBatch, fields: StructType, columns: Sequence)
     return batch
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -111,7 +117,10 @@ def map_batches(
     names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch.rename_columns(names) for batch in batches)
+        for result in function(batch.rename_columns(names) for batch in batches):
+            yield result
+            _release_memory()
+        _release_memory()
 
     # Columns travel by position, as Spark would take a dot in a name for a nested field.
     return rows.toDF(*(f"_{index}" for index in range(len(names)))).mapInArrow(run, schema)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import map_texts, run_heads, struct_lists
+from quayside.llm.batches import BATCH_BYTES, map_texts, run_heads, struct_lists
 from quayside.llm.rows import keep_where
 from quayside.llm.suffix_arrays import SuffixArray
 from quayside.llm.words import ALPHANUMERIC, Words
@@ -30,7 +30,7 @@ def find_benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = BATCH_BYTES,
     benchmark_block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Locate the verbatim passages of the ``benchmark`` (``item_id``, ``text``) in each document.

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm import pfor
-from quayside.llm.batches import binary_array, map_batches, offsets_of, rebatch
+from quayside.llm.batches import BATCH_BYTES, binary_array, map_batches, offsets_of, rebatch
 from quayside.llm.id_ranges import IdRanges
 from quayside.llm.rows import BLOB_OPTIONS, look_up, shuffle_partitions
 from quayside.llm.tokenizing import BatchEncoder
@@ -46,7 +46,7 @@ def write_tokens(
     special_as_text: bool = False,
     percentile: float = 90,
     shards: int | None = None,
-    segment_bytes: int = 4 << 20,
+    segment_bytes: int = BATCH_BYTES,
 ) -> None:
     """Tokenize all of each ``text`` into a new store. The texts are shuffled once.
 

@@ -81,11 +81,11 @@ class BatchEncoder:
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
         # Spark gives each task one core, while the library would start a thread for all there are.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._punctuation = _safe_punctuation(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._punctuation = _safe_punctuation(json.loads(definition))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,5 +133,7 @@ class BatchEncoder:
         known = len(self._pieces)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
         self._pieces = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
+        firsts = range(known, len(self._pieces), _ENCODED_AT_ONCE)
+        new = (self._encode_new(self._pieces.slice(first, _ENCODED_AT_ONCE)) for first in firsts)
+        self._ids = pa.concat_arrays([self._ids, *new])
         return self._ids.take(numbered.indices[known:])
