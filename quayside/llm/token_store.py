@@ -27,7 +27,7 @@ from quayside.llm import pfor
 from quayside.llm.batches import BATCH_BYTES, binary_array, map_batches, offsets_of, rebatch
 from quayside.llm.id_ranges import IdRanges
 from quayside.llm.rows import BLOB_OPTIONS, look_up, shuffle_partitions
-from quayside.llm.tokenizing import BatchEncoder
+from quayside.llm.tokenizing import BatchEncoder, load_tokenizer
 from quayside.sources import filesystem
 from quayside.sources.tables import read_parquet
 
@@ -58,14 +58,15 @@ def write_tokens(
     last. Other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A broadcast is loaded once in a worker. Every tokenizer that it loads leaves memory behind.
+    tokenizer = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode one shard, which is one partition."""
         encoder, offset = None, 0
         for batch in rebatch(batches, segment_bytes):
-            encoder = encoder or BatchEncoder(definition, special_as_text)
+            encoder = encoder or BatchEncoder(*tokenizer.value, special_as_text)
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)
             blocks, starts = pfor.encode(ids, percentile)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -71,21 +72,28 @@ def _spelled(words: pa.Array) -> list[str]:
     return np.insert(characters[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split()
 
 
+def load_tokenizer(path: str | Path) -> tuple[Tokenizer, str | None]:
+    """A tokenizer that neither truncates nor pads, and the marks at which to cut texts for it."""
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _safe_punctuation(json.loads(tokenizer.to_str()))
+
+
 class BatchEncoder:
-    """Encodes whole texts with the tokenizer that ``definition`` holds as JSON.
+    """Encodes whole texts with what :func:`load_tokenizer` returned.
 
     No special tokens are added. Their strings in a text become their ids, as is the library's
     default, unless ``special_as_text`` is set.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False) -> None:
+    def __init__(
+        self, tokenizer: Tokenizer, punctuation: str | None, special_as_text: bool = False
+    ) -> None:
         # Spark gives each task one core, while the library would start a thread for all there are.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._punctuation = _safe_punctuation(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = special_as_text
+        tokenizer.encode_special_tokens = special_as_text
+        self._tokenizer, self._punctuation = tokenizer, punctuation
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from quayside.llm import pfor
 from quayside.llm.token_store import read_token_range, read_tokens, write_tokens
-from quayside.llm.tokenizing import BatchEncoder
+from quayside.llm.tokenizing import BatchEncoder, load_tokenizer
 from tests.llm.support import ODD_TEXTS, babble, documents, table, tokenizer_file
 from tests.support import assert_rows
 
@@ -28,7 +28,7 @@ def library(name="byte_bpe_50k.json"):
 
 @functools.cache
 def encoder(name):
-    return BatchEncoder(tokenizer_file(name).read_text())
+    return BatchEncoder(*load_tokenizer(tokenizer_file(name)))
 
 
 @given(
