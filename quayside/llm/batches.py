@@ -117,9 +117,7 @@ def map_batches(
     names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in function(batch.rename_columns(names) for batch in batches):
-            yield result
-            _release_memory()
+        yield from function(batch.rename_columns(names) for batch in batches)
         _release_memory()
 
     # Columns travel by position, as Spark would take a dot in a name for a nested field.

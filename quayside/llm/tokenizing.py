@@ -137,11 +137,16 @@ class BatchEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         if self._pieces.nbytes > _CACHE_BYTES:
             self._forget()
-        # Values are numbered as they first appear, so the remembered pieces keep their numbers.
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces = numbered.dictionary
-        firsts = range(known, len(self._pieces), _ENCODED_AT_ONCE)
-        new = (self._encode_new(self._pieces.slice(first, _ENCODED_AT_ONCE)) for first in firsts)
-        self._ids = pa.concat_arrays([self._ids, *new])
-        return self._ids.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        # The remembered pieces are looked up among the batch's, which make the smaller hash table.
+        places = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        slots, remembered = np.full(len(numbered.dictionary), -1), np.flatnonzero(places >= 0)
+        slots[places[remembered]] = remembered
+
+        new = numbered.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+        firsts = range(0, len(new), _ENCODED_AT_ONCE)
+        ids = (self._encode_new(new.slice(first, _ENCODED_AT_ONCE)) for first in firsts)
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        return self._ids.take(slots).take(numbered.indices)
