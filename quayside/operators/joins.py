@@ -96,7 +96,8 @@ def salted_join(
     searched for hot keys in advance, so all its keys count as hot.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(column(key).cast(rows.schema[key].dataType) for key in keys))
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(column(key).cast(fields[key].dataType) for key in keys))
     rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     if rows.isStreaming:
         is_hot, salts = F.lit(True), min(salts, _STREAM_SALTS)

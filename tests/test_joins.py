@@ -28,6 +28,12 @@ def test_a_salted_join_equals_a_plain_one(skewed, names, how):
     assert_rows(salted_join(skewed, names, ["key"], how), skewed.join(names, "key", how).collect())
 
 
+def test_a_struct_key_joins_whether_or_not_its_fields_can_be_null(spark):
+    rows = spark.range(3).select(F.struct("id").alias("key"))
+    lookup = small_table(spark, [((1,), "one")], "key struct<id: long>, name string")
+    assert_rows(salted_join(rows, lookup, ["key"], "inner").select("name"), [("one",)])
+
+
 def test_hot_and_null_keys_are_spread_over_partitions(spark, skewed, names):
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     with settings(spark, fixed):
