@@ -1,11 +1,14 @@
 import collections
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quayside.operators.joins import BROADCAST_BYTES_SETTING
 from quayside.sources.scratch import ScratchTable
 from tests.llm.support import babble, table
+from tests.support import settings
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 SYLLABLES = {"en": "th er on an in ed ou st wh ing", "fr": "é eau oi que ç ai le ment è vi"}
@@ -15,7 +18,13 @@ def write(spark, folder, name, rows, schema):
     table(spark, rows, schema).write.parquet(str(folder / f"{name}.parquet"))
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "salted"])
+def joins(request, spark):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "-1"} if request.param == "salted" else {}):
+        yield
+
+
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, joins):
     chance = random.Random(0)
     languages = enumerate(["en", "fr"] * 20)
     rows = [(i, babble(chance, SYLLABLES[lang], 200), lang, "web") for i, lang in languages]
