@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import column
@@ -134,16 +134,21 @@ def as_of_join(
     return stored_lookup_join(dated, lookup, [key, "snapshot_date"], costly_rows=True)
 
 
-def snapshot_freshness(listing: DataFrame, today: datetime.date) -> DataFrame:
-    """Per table of an output area's listing: how old its latest snapshot is, and the gaps."""
+def _folders(listing: DataFrame) -> DataFrame:
+    """Each listed folder, whether it is ``finished``, its other ``files``, and any ``date``."""
     folders = listing.groupBy("table_name", "folder_name").agg(
-        F.bool_or("is_marker").alias("finished")
+        F.bool_or("is_marker").alias("finished"), F.count_if(~F.col("is_marker")).alias("files")
     )
+    return folders.withColumn("date", folder_date(F.col("folder_name")))
+
+
+def snapshot_freshness(listing: DataFrame, today: datetime.date) -> DataFrame:
+    """Per table of an output area's listing: how old its latest snapshot is, and the gaps."""
     date, finished = F.col("date"), F.col("finished")
     latest = F.max(F.when(finished, date))
     days_spanned = F.datediff(F.max(date), F.min(date)) + 1
     return (
-        folders.withColumn("date", folder_date(F.col("folder_name")))
+        _folders(listing)
         .groupBy("table_name")
         .agg(
             latest.alias("latest_date"),
@@ -153,3 +158,24 @@ def snapshot_freshness(listing: DataFrame, today: datetime.date) -> DataFrame:
             F.zeroifnull(days_spanned - F.count(date)).alias("missing_days"),
         )
     )
+
+
+def retention_status(listing: DataFrame, keep: int) -> DataFrame:
+    """Each listed folder's ``status`` if a table needs only its ``keep`` latest snapshots.
+
+    A finished snapshot is ``kept`` or ``expired``. An unfinished one is ``abandoned`` once a later
+    one is finished, and ``pending`` until then. A folder that is not named as a date is ``stray``.
+    Only expired and abandoned folders are ``removable``. This removes nothing itself.
+    """
+    if keep < 1:
+        raise ValueError("a table must keep at least its latest snapshot")
+    date, finished = F.col("date"), F.col("finished")
+    latest_first = Window.partitionBy("table_name").orderBy(date.desc_nulls_last())
+    later = F.count_if(finished).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    status = (
+        F.when(date.isNull(), "stray")
+        .when(finished, F.when(later < keep, "kept").otherwise("expired"))
+        .otherwise(F.when(later > 0, "abandoned").otherwise("pending"))
+    )
+    judged = _folders(listing).select("table_name", "folder_name", "files", status.alias("status"))
+    return judged.withColumn("removable", F.col("status").isin("expired", "abandoned"))

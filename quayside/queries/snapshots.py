@@ -17,6 +17,7 @@ from quayside.sources.tables import read_parquet
 
 ACCOUNT = "account_id"
 TRACKED_COLUMNS = (ACCOUNT, "i_uniq_kpi", "product", "account_status")
+KEPT_SNAPSHOTS = 5
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +167,29 @@ SELECT table_name, max(snapshot_date) FILTER (has_marker) AS latest_date,
     coalesce(max(snapshot_date) - min(snapshot_date) + 1 - count(snapshot_date), 0) AS missing_days
 FROM folders GROUP BY table_name
 """
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which folders of the output area can go if each table keeps five snapshots."""
+    return versions.retention_status(read_listing(spark, data_dir), KEPT_SNAPSHOTS)
+
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH {sql.LAKE},
+counted AS (
+    SELECT *,
+        (SELECT count(*) FROM snapshot_files
+         WHERE regexp_replace(file_path, '/[^/]+$', '')
+                = concat_ws('/', '/lake', f.table_name, f.folder_name)
+            AND NOT ends_with(file_path, '/_SUCCESS')) AS files,
+        (SELECT count(*) FROM folders o
+         WHERE o.table_name = f.table_name AND o.has_marker AND o.snapshot_date > f.snapshot_date)
+            AS later
+    FROM folders f)
+SELECT table_name, folder_name, files,
+    CASE WHEN snapshot_date IS NULL THEN 'stray'
+        WHEN has_marker THEN if(later < {KEPT_SNAPSHOTS}, 'kept', 'expired')
+        ELSE if(later > 0, 'abandoned', 'pending') END AS status,
+    status IN ('expired', 'abandoned') AS removable
+FROM counted
+"""

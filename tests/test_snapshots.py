@@ -130,3 +130,23 @@ def test_jobs_cope_with_a_table_that_never_finished(spark, tmp_path):
     assert_rows(jobs.snapshot_as_of_join(spark, data_dir), [(5, 1, DAYS[0], None, False, None)])
     with pytest.raises(NoSnapshotError):
         jobs.reconcile_counts(spark, data_dir)
+
+
+def test_only_superseded_folders_are_removable(spark):
+    folders = [
+        ("T", "2024-01-01", True, "expired", True),
+        ("T", "2024-01-02", True, "kept", False),
+        ("T", "2024-01-03", False, "abandoned", True),
+        ("T", "2024-01-04", True, "kept", False),
+        ("T", "2024-01-05", False, "pending", False),
+        ("T", "2024-02-30", True, "stray", False),
+        ("U", "2023-01-01", False, "pending", False),
+    ]
+    files = [(table, name, False) for table, name, *_ in folders]
+    markers = [(table, name, True) for table, name, finished, *_ in folders if finished]
+    schema = "table_name string, folder_name string, is_marker boolean"
+    listing = small_table(spark, files + markers, schema)
+    expected = [(table, name, 1, *verdict) for table, name, _, *verdict in folders]
+    assert_rows(versions.retention_status(listing, keep=2), expected)
+    with pytest.raises(ValueError):
+        versions.retention_status(listing, keep=0)
