@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.lambdas import bind
+
 # ``type`` is text, image, audio or document. A part leaves the fields that it doesn't need null.
 PART_FIELDS = {
     "type": "string",
@@ -30,6 +32,9 @@ PART_FIELDS = {
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# Spans are cut from pages of this many code points.
+_PAGE_LENGTH = 512
+
 
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of a message, such as ``content_part("text", text=F.col("question"))``."""
@@ -197,7 +202,16 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, in order and unescaped."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
+    """The texts under the loss mask, in order and unescaped.
+
+    A code point is found by reading all those before it. So the text is cut into pages once, and
+    each span reads only its own, which keeps the time linear in a conversation's length.
+    """
+
+    def cut(pages: Column, span: Column) -> Column:
+        first, offset = F.floor(span["start"] / _PAGE_LENGTH), span["start"] % _PAGE_LENGTH
+        touched = F.slice(pages, first + 1, F.ceil((offset + span["length"]) / _PAGE_LENGTH))
+        return unescape(F.substr(F.array_join(touched, ""), offset + 1, span["length"]))
+
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}+"), 0)
+    return bind(paged, lambda pages: F.transform(loss_spans, lambda span: cut(pages, span)))

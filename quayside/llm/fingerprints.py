@@ -9,23 +9,19 @@ chance. Everything is a built-in expression of one row: nothing is exploded or s
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.lambdas import bind
+
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # How many bins an empty one tries in turn. If all are empty too, few bins are full, and it is
 # cheaper to find the next one in its order by ranking those.
 _PROBES = 12
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Inside a lambda, Spark would evaluate it for each element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _indexes(count: int | Column) -> Column:
     return F.sequence(F.lit(0), F.lit(count) - 1)
 
@@ -48,8 +44,8 @@ class Fingerprinter:
         A text shorter than a shingle has its word sequence as its one shingle. So null, empty and
         blank texts share a fingerprint, which is unlike any other.
         """
-        minima = _bind(F.sort_array(self._shingle_hashes(text)), self._bin_minima)
-        return _bind(_bind(minima, self._densified), self._packed)
+        minima = bind(F.sort_array(self._shingle_hashes(text)), self._bin_minima)
+        return bind(bind(minima, self._densified), self._packed)
 
     def likeness(self, first: Column, second: Column) -> Column:
         """The estimated Jaccard similarity, from 0 to 1, of two fingerprints; null if one is."""
@@ -76,7 +72,7 @@ class Fingerprinter:
             return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, length)))
 
         pieces = F.split(F.coalesce(text.cast("string"), F.lit("")), _WHITE_SPACE)
-        return _bind(F.array_remove(pieces, ""), hashes)
+        return bind(F.array_remove(pieces, ""), hashes)
 
     def _bin_of(self, hashed: Column) -> Column:
         return F.shiftrightunsigned(hashed, 65 - self.bins.bit_length()).cast("int")
@@ -98,7 +94,7 @@ class Fingerprinter:
         def borrowed(sparse: Column, at: Column) -> Column:
             probes = (self._bin_of(F.xxhash64(at, F.lit(attempt))) for attempt in range(_PROBES))
             ranks = F.transform(minima, lambda full: F.xxhash64(at, -1 - self._bin_of(full)))
-            first = _bind(ranks, lambda ranked: F.array_position(ranked, F.array_min(ranked)))
+            first = bind(ranks, lambda ranked: F.array_position(ranked, F.array_min(ranked)))
             tried = (F.get(sparse, probe) for probe in probes)
             return F.coalesce(*tried, F.element_at(minima, first.cast("int")))
 
@@ -106,7 +102,7 @@ class Fingerprinter:
             return F.transform(sparse, lambda own, at: F.coalesce(own, borrowed(sparse, at)))
 
         by_bin = F.map_from_arrays(F.transform(minima, self._bin_of), minima)
-        return _bind(_bind(by_bin, spread), fill)
+        return bind(bind(by_bin, spread), fill)
 
     def _packed(self, values: Column) -> Column:
         per_long = 64 // self.bits

@@ -85,5 +85,12 @@ def test_a_long_conversation_is_cut_into_segments(spark):
     assert sum(losses, []) == list(map(str, range(25)))
 
 
+def test_the_loss_mask_of_an_unsegmented_long_conversation_comes_back_exactly(spark):
+    texts = ["é😀\n<|"[turn % 5 :] * (turn % 311) for turn in range(5000)]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    ((_, losses),) = read_back(formatted(spark, rows, segment_turns=None)).collect()
+    assert losses == texts
+
+
 def test_empty_table(spark):
     assert formatted(spark, []).collect() == []
