@@ -8,10 +8,13 @@ No step lists the pairs of a bucket, as one group of copies may hold much of the
 3. A bucket that still holds several components is settled exactly. Its largest component is its
    *host*, and the other nodes are compared with the host's and with each other in tiles of bounded
    size. A tile returns only the merges that it found. A host with many such *guests* is first
-   settled within random parts of growing size, so that most guests join it after a few tiles.
+   thinned (see ``loners``): each node is compared with the one that shares its rarest shingle, and
+   nodes that provably have no further link leave. The crowd is then settled within random parts of
+   growing size, so that most of the remaining guests join the host after a few tiles.
 
 So any two similar nodes that share a bucket end in one component, and only links that were
-confirmed on full sets count. Only guests that are like none of a host's nodes meet all of them.
+confirmed on full sets count. A guest meets all of a host's nodes only if it is like none of them,
+although other documents hold nearly all of its shingles between them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import TextFunction, map_batches, map_texts
+from quayside.llm.loners import find_loners, pair_by_rarest_shingle
 from quayside.llm.minhash import CirculantMinHash, is_similar, shingle_sets, similar_sets
 from quayside.llm.rows import look_up, row_key, shuffle_partitions, take_copies
 from quayside.operators.graphs import contract_to_stars
@@ -124,15 +128,21 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> S
     candidates = _candidates(nodes)
     wanted = look_up(texts, candidates.rows.select("key", "node"), "key", candidates.count)
     compared = ScratchTable(wanted.select("node", "text").distinct(), "candidate-texts")
-    stars = contract_to_stars(_link_to_pivots(candidates.rows, compared.rows, similarity))
+    stars = contract_to_stars(_confirmed(_pivots(candidates.rows), compared.rows, similarity))
     for reach in (_REACH**passes for passes in itertools.count(1)):
-        unsettled = _unsettled(_with_component(candidates.rows, stars))
-        crowds = _crowds(unsettled.rows, similarity)
+        unsettled, crowds = _open_crowds(candidates.rows, stars, similarity)
+        if crowds.measures["most_guests"] > _REACH:
+            members = _in_large_crowds(unsettled.rows, crowds)
+            pairs = pair_by_rarest_shingle(members, compared.rows, similarity.shingle_words)
+            stars = _with_links(stars, _confirmed(pairs.rows, compared.rows, similarity))
+            for table in (pairs, unsettled, crowds):
+                table.drop()
+            unsettled, crowds = _open_crowds(candidates.rows, stars, similarity)
+        if crowds.measures["most_guests"] > _REACH:
+            unsettled, crowds = _without_loners(unsettled, crowds, compared.rows, similarity)
         if crowds.count:
             tiles = _tiles(unsettled.rows, crowds, reach)
-            merges = _link_in_tiles(tiles, compared.rows, similarity)
-            earlier, stars = stars, contract_to_stars(stars.rows.drop("moved").union(merges))
-            earlier.drop()
+            stars = _with_links(stars, _link_in_tiles(tiles, compared.rows, similarity))
         unsettled.drop()
         crowds.drop()
         if crowds.measures["most_guests"] <= reach:
@@ -142,6 +152,13 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> S
     return stars
 
 
+def _with_links(stars: ScratchTable, links: DataFrame) -> ScratchTable:
+    """Replace the components by those that further links give."""
+    joined = contract_to_stars(stars.rows.drop("moved").union(links))
+    stars.drop()
+    return joined
+
+
 def _with_component(nodes: DataFrame, stars: ScratchTable) -> DataFrame:
     roots = stars.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
     placed = look_up(nodes, roots, "node", stars.count, "left")
@@ -181,17 +198,21 @@ def _candidates(nodes: DataFrame) -> ScratchTable:
     return candidates
 
 
-def _link_to_pivots(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links from each node to the most central node with which it shares a bucket."""
+def _pivots(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``pivot``: the most central node with which it shares a bucket."""
     entries = _by_bucket(candidates, "centrality")
     pivots = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
-    pairs = (
+    return (
         _spread_join(entries.drop("centrality"), pivots, "bucket")
         .groupBy("node")
         .agg(F.max("best")["node"].alias("pivot"))
         .where("node != pivot")
     )
 
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """An edge for each pair of a ``node`` and a ``pivot`` whose full sets are similar."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingle_sets(batch[it], similarity.shingle_words) for it in ("text", "other"))
@@ -211,6 +232,13 @@ def _spread_join(nodes: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def _open_crowds(
+    candidates: DataFrame, stars: ScratchTable, similarity: Similarity
+) -> tuple[ScratchTable, ScratchTable]:
+    unsettled = _unsettled(_with_component(candidates, stars))
+    return unsettled, _crowds(unsettled.rows, similarity)
+
+
 def _unsettled(candidates: DataFrame) -> ScratchTable:
     """The nodes in buckets with several components, once for each ``host`` of such a bucket."""
     entries = _by_bucket(candidates, "component", "bytes")
@@ -225,15 +253,34 @@ def _unsettled(candidates: DataFrame) -> ScratchTable:
 
 
 def _crowds(unsettled: DataFrame, similarity: Similarity) -> ScratchTable:
-    """For each host, how many blocks its ``guests`` and its ``own`` nodes would fill."""
+    """For each host that has ``guests``, how many blocks they and its ``own`` nodes would fill."""
     is_guest = F.col("component") != F.col("host")
     share = F.greatest("bytes", F.lit(_LEAST_BYTES)) / similarity.tile_bytes
     weight = F.least(share, F.lit(1.0))
     crowds = unsettled.groupBy("host").agg(
         F.sum(F.when(is_guest, weight)).alias("guests"),
-        F.sum(F.when(~is_guest, weight)).alias("own"),
+        F.zeroifnull(F.sum(F.when(~is_guest, weight))).alias("own"),
     )
-    return ScratchTable(crowds, "crowds", most_guests=F.zeroifnull(F.max("guests")))
+    visited = crowds.where(F.isnotnull("guests"))
+    return ScratchTable(visited, "crowds", most_guests=F.zeroifnull(F.max("guests")))
+
+
+def _in_large_crowds(unsettled: DataFrame, crowds: ScratchTable) -> DataFrame:
+    """The nodes of the crowds that are worth thinning. The others cost only a few tiles each."""
+    large = crowds.rows.where(F.col("guests") > _REACH).select("host")
+    return look_up(unsettled, large, "host", crowds.count)
+
+
+def _without_loners(
+    unsettled: ScratchTable, crowds: ScratchTable, texts: DataFrame, similarity: Similarity
+) -> tuple[ScratchTable, ScratchTable]:
+    """Replace both tables by ones without the loners of large crowds."""
+    members = _in_large_crowds(unsettled.rows, crowds)
+    loners = find_loners(members, texts, similarity.shingle_words, similarity.threshold)
+    others = ScratchTable(unsettled.rows.join(loners.rows, ["host", "node"], "anti"), "unsettled")
+    for table in (unsettled, crowds, loners):
+        table.drop()
+    return others, _crowds(others.rows, similarity)
 
 
 def _tiles(unsettled: DataFrame, crowds: ScratchTable, reach: int) -> DataFrame:

@@ -5,6 +5,8 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import functions as F
 
+from quayside.llm import near_duplicates
+from quayside.llm.loners import find_loners
 from quayside.llm.minhash import CirculantMinHash, similar_sets
 from quayside.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, random_words, table, words_of
@@ -55,6 +57,44 @@ def test_matches_brute_force_on_crowds_chains_and_borderline_pairs(spark):
     assert 30 < sum(kept for *_, kept in expected) < 250
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    chance = random.Random(3)
+    template = random_words(chance, 100)
+    pages = [template + random_words(chance, 30) for _ in range(400)]
+    near_copies = [[*page, "more"] for page in pages[:40]]
+    texts = [" ".join(words) for words in pages + near_copies]
+
+    tiled, link_in_tiles = [], near_duplicates._link_in_tiles
+
+    def counting(tiles, *arguments):
+        tiled.append(tiles.agg(F.sum("partners")).first()[0])
+        return link_in_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_in_tiles", counting)
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(tile_bytes=20_000))
+    assert_rows(groups, by_brute_force(texts, 5))
+    assert sum(tiled) < len(texts)
+
+
+def test_a_node_that_could_just_reach_the_threshold_is_no_loner(spark):
+    # In crowd 1, nodes 0 and 1 share 8 of their 10 words. In crowd 2, they share 7 of 9. In crowd
+    # 3, nodes 5 and 6 are alike, but are one component already.
+    nodes = [
+        (1, 0, "a b c d e f g h x0"),
+        (1, 1, "a b c d e f g h x1"),
+        (1, 2, "a b c d e f g h x2 y2"),
+        (2, 3, "i j k l m n o x3"),
+        (2, 4, "i j k l m n o x4"),
+        (3, 5, "p q r s t"),
+        (3, 5, "p q r s t u"),
+        (3, 7, "p q v w"),
+    ]
+    rows = [(node, *rest) for node, rest in enumerate(nodes)]
+    crowds = table(spark, rows, "node long, host long, component long, text string")
+    loners = find_loners(crowds.drop("text"), crowds.select("node", "text"), 1, Fraction(4, 5))
+    assert_rows(loners.rows, [(1, 2), (2, 3), (2, 4), (3, 5), (3, 6), (3, 7)])
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (None, "A B"), (5, "c d"), (None, "e f"), (9, None), (9, None)]
     docs = table(spark, rows).withColumns({name: F.lit(1) for name in ("key", "rows", "copies")})
