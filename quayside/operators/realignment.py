@@ -8,6 +8,7 @@ are negative natural logarithms of probabilities, and the cheapest alignment win
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -20,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.convert import fails
 from quayside.functions.delimited import ends_inside_quotes, join_fields, split_fields
+from quayside.operators.cuts import CutRule, find_cuts
 from quayside.operators.deliveries import DELIMITER_CANDIDATES
 from quayside.operators.records import found_fields, with_column_once, with_fields
 from quayside.operators.shapes import ColumnShapes, learn_shapes
 from quayside.sources.archive import LandingArchive
+from quayside.sources.scratch import ScratchTable
 
 # Damage between values is more usual than damage inside one, and keeping text beats dropping it.
 DAMAGE_COSTS = {
@@ -41,36 +44,57 @@ _NO_WORDS_COST = -math.log(0.01)
 # An alignment that costs this much more than another has a thousandth of its probability.
 _NEGLIGIBLE_COST = -math.log(1e-3)
 
+# The session setting for about the most work that one task gets, and its default. The work of a
+# line is its length times the number of its table's columns.
+TASK_WORK_SETTING = "spark.quayside.realignmentTaskWork"
+DEFAULT_TASK_WORK = 10_000_000
+
 _ALIGNED = """
     file_id long, line_no long, table_name string, line_text string, repaired array<string>,
     repair string, position int, confidence double, reason string"""
 
-# How far a line has been read: the index of a field, and of a character in that.
-_Place = tuple[int, int]
-
 
 class _Step(NamedTuple):
-    """Reading on to ``place`` and making ``values`` of that, at a cost besides the values' own."""
+    """Reading on to field ``at`` and making ``values`` of that, at a cost besides their own."""
 
-    place: _Place
+    at: int
     values: tuple[str, ...]
-    damage: str | None = None
+    damage: str
     extra_cost: float = 0.0
 
 
-class _Alignment(NamedTuple):
-    """The best way to some place, and the probability of all ways there over that of the best."""
+@dataclasses.dataclass(eq=False)
+class _Alignment:
+    """The best way to some place, and the probability of all ways there over that of the best.
+
+    The place is ``offset`` characters into a field. The last step came from ``before``, assumed
+    ``damage``, and took its values from ``texts``, between the two offsets.
+    """
 
     cost: float
-    values: tuple[str, ...] = ()
-    damages: tuple[tuple[int, str], ...] = ()
     odds: float = 1.0
+    before: _Alignment | None = None
+    texts: Sequence[str] = ()
+    damage: str | None = None
+    offset: int = 0
 
     def beside(self, other: _Alignment | None) -> _Alignment:
         if other is None:
             return self
         best, worse = (self, other) if self.cost < other.cost else (other, self)
-        return best._replace(odds=best.odds + worse.odds * math.exp(best.cost - worse.cost))
+        best.odds += worse.odds * math.exp(best.cost - worse.cost)
+        return best
+
+    def retrace(self) -> tuple[list[str], list[tuple[int, str]]]:
+        """The values of the whole way, and its damages after the positions of their columns."""
+        way, values, damages = [self], [], []
+        while way[-1].before:
+            way.append(way[-1].before)
+        for step in reversed(way[:-1]):
+            if step.damage:
+                damages.append((len(values), step.damage))
+            values += (text[step.before.offset : step.offset or None] for text in step.texts)
+        return values, damages
 
 
 def _narrowing_steps(fields: list[str], at: int, columns: int, delimiter: str) -> Iterator[_Step]:
@@ -78,49 +102,32 @@ def _narrowing_steps(fields: list[str], at: int, columns: int, delimiter: str) -
     for end in range(at + 1, len(fields) - columns + 1):
         # In a row of empty fields every place is the same, so only the first is tried.
         if not any(fields[at:end]) and (at == 0 or fields[at - 1]):
-            yield _Step((end, 0), (), "removed_empty_fields")
+            yield _Step(end, (), "removed_empty_fields")
         if columns:
             run = fields[at : end + 1]
             doubt = 0.0 if any(map(str.isalpha, run[-1])) else _NO_WORDS_COST
-            yield _Step((end + 1, 0), (delimiter.join(run),), "quoted_delimiter", doubt)
+            yield _Step(end + 1, (delimiter.join(run),), "quoted_delimiter", doubt)
             if run[0] and run[-1]:
-                yield _Step((end + 1, 0), ("".join(run),), "removed_delimiter")
+                yield _Step(end + 1, ("".join(run),), "removed_delimiter")
     if not columns and any(fields[at:]):
-        yield _Step((len(fields), 0), (), "dropped_last_fields")
-
-
-def _widening_steps(
-    fields: list[str], place: _Place, column: ColumnShapes, missing: int
-) -> Iterator[_Step]:
-    """The ways to fill a column without using up a field, where ``missing`` ones are needed."""
-    at, offset = place
-    if at == len(fields) and missing > 1:
-        yield _Step(place, ("",) * missing, "torn")
-    elif not offset:
-        yield _Step(place, ("",), "inserted_empty_field")
-    for cut in range(offset + 1, len(fields[at]) if at < len(fields) else 0):
-        value = fields[at][offset:cut]
-        # Cutting a field again and again is believable only if that gives the usual values.
-        if missing == 1 or column.is_usual(value):
-            yield _Step((at, cut), (value,), "inserted_delimiter")
+        yield _Step(len(fields), (), "dropped_last_fields")
 
 
 def _steps(
-    fields: list[str], place: _Place, columns: Sequence[ColumnShapes], delimiter: str
+    fields: list[str], at: int, columns: Sequence[ColumnShapes], delimiter: str
 ) -> Iterator[tuple[_Step, float]]:
-    """All ways to go on from ``place`` with the remaining ``columns``, and what each costs."""
-    at, offset = place
-    surplus, steps = len(fields) - at - len(columns), []
-    if columns and at < len(fields):
-        steps.append(_Step((at + 1, 0), (fields[at][offset:],)))
-    if surplus > 0:
-        steps += _narrowing_steps(fields, at, len(columns), delimiter)
-    elif surplus < 0:
-        steps += _widening_steps(fields, place, columns[0], -surplus)
+    """The ways to lose or add fields at ``at`` for the remaining ``columns``, and their costs."""
+    missing = len(columns) - (len(fields) - at)
+    if missing <= 0:
+        steps = _narrowing_steps(fields, at, len(columns), delimiter)
+    elif at == len(fields) and missing > 1:
+        steps = [_Step(at, ("",) * missing, "torn")]
+    else:
+        steps = [_Step(at, ("",), "inserted_empty_field")]
     for step in steps:
-        placed = sum(column.cost(value) for column, value in zip(columns, step.values))
-        damage = DAMAGE_COSTS.get(step.damage, 0.0) + step.extra_cost
-        if step.damage in ("torn", "inserted_empty_field"):
+        placed = sum(map(ColumnShapes.cost, columns, step.values))
+        damage = DAMAGE_COSTS[step.damage] + step.extra_cost
+        if missing > 0:
             # Such fields were either lost with their values or empty, whichever is more likely.
             yield step, min(damage, placed + DAMAGE_COSTS["inserted_delimiter"])
         else:
@@ -131,43 +138,58 @@ def _align(
     fields: list[str], resplit: list[list[str]], columns: Sequence[ColumnShapes], delimiter: str
 ) -> _Alignment:
     """The best alignment of a line. ``resplit`` has its fields under other delimiters that fit."""
-    end = (len(fields), 0)
-    # The alignments so far, by the number of columns filled and by the place reached.
-    reached: list[dict[_Place, _Alignment]] = [{(0, 0): _Alignment(0.0)}, *({} for _ in columns)]
+    width, end, origin, limit = len(columns), len(fields), _Alignment(0.0), math.inf
+    # The alignments so far, by the number of columns filled, the field reached and the offset.
+    reached: list[dict[int, dict[int, _Alignment]]] = [{0: {0: origin}}, *({} for _ in columns)]
+
+    def go_on(
+        way: _Alignment, filled: int, at: int, cost: float, texts: Sequence[str], damage: str | None
+    ) -> None:
+        if way.cost + cost < limit:
+            further = _Alignment(way.cost + cost, way.odds, way, texts, damage)
+            rivals = reached[filled + len(texts)].setdefault(at, {})
+            rivals[0] = further.beside(rivals.get(0))
+
     for values in resplit:
         cost = sum(map(ColumnShapes.cost, columns, values), DAMAGE_COSTS["other_delimiter"])
-        whole = _Alignment(cost, tuple(values), ((0, "other_delimiter"),))
-        reached[-1][end] = whole.beside(reached[-1].get(end))
-    limit = reached[-1][end].cost + _NEGLIGIBLE_COST if resplit else math.inf
+        go_on(origin, 0, end, cost, values, "other_delimiter")
+    if resplit:
+        limit = reached[width][end][0].cost + _NEGLIGIBLE_COST
 
     for filled, places in enumerate(reached):
-        while places and (filled, min(places)) != (len(columns), end):
-            so_far = places.pop(place := min(places))
-            for step, cost in _steps(fields, place, columns[filled:], delimiter):
-                if so_far.cost + cost < limit:
-                    damages = (*so_far.damages, (filled, step.damage))
-                    further = so_far._replace(
-                        cost=so_far.cost + cost,
-                        values=so_far.values + step.values,
-                        damages=damages if step.damage else so_far.damages,
-                    )
-                    rivals = reached[len(further.values)]
-                    rivals[step.place] = further.beside(rivals.get(step.place))
-    return reached[-1][end]
+        while places and (filled, at := min(places)) != (width, end):
+            ways = [way for _, way in sorted(places.pop(at).items())]
+            if filled < width and at < end:
+                column, field, texts = columns[filled], fields[at], fields[at : at + 1]
+                for way in ways:
+                    go_on(way, filled, at + 1, column.cost(field[way.offset :]), texts, None)
+                if (missing := (width - filled) - (end - at)) > 0 and len(field) > 1:
+                    # Cutting a field again and again is believable only if that gives usual values.
+                    ceiling = math.inf if missing == 1 else column.usual_cost
+                    rule = CutRule(DAMAGE_COSTS["inserted_delimiter"], ceiling, limit)
+                    for way, cut, cost, odds in find_cuts(field, ways, column, rule):
+                        further = _Alignment(cost, odds, way, texts, "inserted_delimiter", cut)
+                        rivals = reached[filled + 1].setdefault(at, {})
+                        rivals[cut] = further.beside(rivals.get(cut))
+            if not ways[0].offset:
+                for step, cost in _steps(fields, at, columns[filled:], delimiter):
+                    go_on(ways[0], filled, step.at, cost, step.values, step.damage)
+    return reached[width][end][0]
 
 
 def _proposal(line: dict, columns: Sequence[ColumnShapes], delimiter: str) -> dict:
     if line["is_open"]:
         return {"reason": "open_quote"}
     best = _align(line["fields"], line["resplit"], columns, delimiter)
-    positions, damages = zip(*best.damages)
-    strange = sum(not it.is_usual(value) for it, value in zip(columns, best.values) if value)
+    values, assumed = best.retrace()
+    positions, damages = zip(*assumed)
+    strange = sum(not it.is_usual(value) for it, value in zip(columns, values) if value)
     if strange > max(1, len(columns) // 4):
         return {"reason": "no_fit"}
     if "torn" in damages or damages.count("inserted_empty_field") > 1:
         return {"reason": "torn"}
     return {
-        "repaired": best.values,
+        "repaired": values,
         "repair": ",".join(dict.fromkeys(damages)),
         "position": positions[0],
         "confidence": 1 / best.odds,
@@ -183,6 +205,7 @@ def _malformed_lines(archive: LandingArchive) -> DataFrame:
         "line_no",
         "table_name",
         "line_text",
+        "width",
         "fields",
         F.filter(F.array(*others), lambda it: (F.size(it) == width) & (width > 1)).alias("resplit"),
         ends_inside_quotes(line, delimiter).alias("is_open"),
@@ -216,12 +239,18 @@ def realign_malformed_lines(archive: LandingArchive) -> DataFrame:
             yield pa.RecordBatch.from_pylist(aligned, schema)
 
     # Malformed lines come in runs, from one sender, and each takes far more work than a sound one.
-    # So they are dealt evenly, and every task gets a table's shapes just before its lines.
-    tasks = archive.spark.sparkContext.defaultParallelism
-    lines = _malformed_lines(archive).withColumn("task", F.hash("file_id", "line_no"))
-    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    # So they are measured and dealt evenly: more of them make more tasks, not longer ones. Every
+    # task gets a table's shapes just before its lines.
+    work = F.sum(F.length("line_text").cast("long") * F.col("width"))
+    malformed = ScratchTable(_malformed_lines(archive), "malformed", work=work)
+    task_work = int(archive.spark.conf.get(TASK_WORK_SETTING, str(DEFAULT_TASK_WORK)))
+    cores = archive.spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((malformed.measures["work"] or 1) / (cores * task_work))
+    task = F.pmod(F.hash("file_id", "line_no"), F.lit(tasks))
+    lines = malformed.rows.drop("width").withColumn("task", task)
+    shapes = learn_shapes(archive).join(lines.select("table_name", "task").distinct(), "table_name")
     aligned = (
-        lines.unionByName(learn_shapes(archive).withColumn("task", every_task), True)
+        lines.unionByName(shapes, True)
         .repartitionById(tasks, "task")
         .sortWithinPartitions("table_name", F.isnull("columns"))
         .mapInArrow(align, _ALIGNED)

@@ -1,29 +1,34 @@
 """What the values of each column look like, learned from the well-formed lines.
 
 A value's *shape* is its length, the kinds of character at its ends, and whether it fits the
-column's type. Lengths are exact up to ``_EXACT_LENGTHS``, and go by powers of two from there. So
+column's type. Lengths are exact up to ``EXACT_LENGTHS``, and go by powers of two from there. So
 there are only a few thousand shapes, which bounds the size of a column's model.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.convert import FORMS, fails
 from quayside.functions.expressions import SqlExpression
-from quayside.functions.padding import PADDING, last_byte, trim
+from quayside.functions.padding import PADDING, PADDING_PATTERN, last_byte, trim
 from quayside.operators.records import with_column_once
 from quayside.sources.archive import LandingArchive
 
-_EXACT_LENGTHS = 32
+EXACT_LENGTHS = 32
 # A number is the same without these at its start, so they aren't part of its shape.
 _NUMBER_PREFIX = "+-0"
 _NUMBERS = ("long", "double")
+# If a long text is the beginning of a number, then one of these completes it.
+_NUMBER_ENDS = ("", "0", "p0")
+_PADDING_RUN = re.compile(PADDING_PATTERN)
 
 # The cost of a shape that a column has never had, and what it adds not to fit the column's type.
 UNSEEN_COST = -math.log(1e-5)
@@ -38,7 +43,7 @@ _OTHER_LENGTH_COST = -math.log(0.01)
 def _shape(text: str, is_misfit: str) -> str:
     """A number's first digit is kept, since identifiers tend to have their own ranges."""
     length, end = f"length({text})", last_byte(text)
-    size = f"if({length} > {_EXACT_LENGTHS}, -length(bin({length})), {length})"
+    size = f"if({length} > {EXACT_LENGTHS}, -length(bin({length})), {length})"
     first = f"""CASE WHEN {text} >= 'a' THEN 'a' WHEN {text} >= 'A' THEN 'A'
         ELSE left({text}, 1) END"""
     last = f"""CASE WHEN {end} < binary('0') THEN '.' WHEN {end} <= binary('9') THEN '9'
@@ -46,12 +51,14 @@ def _shape(text: str, is_misfit: str) -> str:
     return f"concat({size}, if({is_misfit}, '!', ' '), {first}, {last})"
 
 
-def _shape_of(text: str, is_misfit: bool) -> str:
-    """The same as :func:`_shape`, for one value."""
-    size = -len(text).bit_length() if len(text) > _EXACT_LENGTHS else len(text)
-    first, end = "a" if text >= "a" else "A" if text >= "A" else text[:1], text[-1:]
-    last = "." if end < "0" else "9" if end <= "9" else "A" if end < "a" else "a"
-    return f"{size}{'!' if is_misfit else ' '}{first}{last}"
+def _first_kind(char: str) -> str:
+    """What :func:`_shape` makes of a value's first character."""
+    return "a" if char >= "a" else "A" if char >= "A" else char
+
+
+def last_kind(char: str) -> str:
+    """What :func:`_shape` makes of a value's last character."""
+    return "." if char < "0" else "9" if char <= "9" else "A" if char < "a" else "a"
 
 
 def learn_shapes(archive: LandingArchive) -> DataFrame:
@@ -75,26 +82,113 @@ def learn_shapes(archive: LandingArchive) -> DataFrame:
     return tables.agg(F.sort_array(F.collect_list(described))["model"].alias("columns"))
 
 
+def _scale(shapes: Iterable[Mapping], total: int, is_misfit: bool) -> tuple[list[int], list[float]]:
+    """For shapes that differ only in length: the lengths at which the cost changes, and to what."""
+    unseen = UNSEEN_COST + is_misfit * _MISFIT_COST
+    costs = {0: unseen}
+    for seen in sorted(shapes, key=lambda it: it["shortest"]):
+        shortest, longest = seen["shortest"], seen["longest"]
+        cost = math.log(total * (longest - shortest + 1) / seen["count"])
+        lengths, other = _lengths_like(shortest), min(cost + _OTHER_LENGTH_COST, _RAREST_COST)
+        costs[lengths.start] = other
+        costs[shortest] = min(cost, _RAREST_COST)
+        costs[longest + 1] = other
+        costs[lengths.stop] = unseen
+    changes = [next(run) for _, run in itertools.groupby(sorted(costs), costs.get)]
+    return changes, [costs[length] for length in changes]
+
+
+def _lengths_like(length: int) -> range:
+    """All lengths that :func:`_shape` doesn't tell from this one."""
+    if length <= EXACT_LENGTHS:
+        return range(length, length + 1)
+    stop = 1 << length.bit_length()
+    return range(max(stop // 2, EXACT_LENGTHS + 1), stop)
+
+
 class ColumnShapes:
-    """Tells how surprising a value would be in one column."""
+    """Tells how surprising a value would be in one column.
+
+    A value is usual if it costs no more than ``usual_cost``.
+    """
 
     def __init__(self, conversion: str, shapes: Iterable[Mapping] | None) -> None:
         self._prefix = _NUMBER_PREFIX if conversion in _NUMBERS else ""
         self._form = re.compile(FORMS.get(conversion, ".*"), re.ASCII | re.DOTALL)
-        self._seen = {seen["shape"]: seen for seen in shapes or ()}
-        self._total = sum(seen["count"] for seen in self._seen.values())
+        prefix_run = f"[{re.escape(self._prefix)}]*" if self._prefix else ""
+        self._lead = re.compile(f"{PADDING_PATTERN}({prefix_run})")
+
+        alike, total = {}, 0
+        for seen in shapes or ():
+            kinds = seen["shape"].lstrip("-0123456789")
+            alike.setdefault((kinds[1:-1], kinds[-1], kinds[0] == "!"), []).append(seen)
+            total += seen["count"]
+        self._scales = {kinds: _scale(seen, total, kinds[-1]) for kinds, seen in alike.items()}
+        self._unseen = [_scale((), total, is_misfit) for is_misfit in (False, True)]
+        self.usual_cost = _RAREST_COST if alike else UNSEEN_COST
+        self._blank_cost = self.cost("")
+
+        # By first character, the longest value of each cost that a known shape has, longest first.
+        self._reaches: dict[str, list[tuple[int, float]]] = {}
+        for (first, _, _), (changes, costs) in self._scales.items():
+            known = ((stop - 1, it) for stop, it in zip(changes[1:], costs) if it < UNSEEN_COST)
+            self._reaches[first] = sorted([*self._reaches.get(first, ()), *known], reverse=True)
 
     def is_usual(self, value: str) -> bool:
         """Whether the column has had this shape or, if it has had none, the value fits its type."""
-        return self.cost(value) <= (_RAREST_COST if self._seen else UNSEEN_COST)
+        return self.cost(value) <= self.usual_cost
 
     def cost(self, value: str) -> float:
         """The negative natural logarithm of the probability of the value's shape and length."""
         trimmed = value.strip(PADDING)
         is_misfit = bool(trimmed) and not self._form.fullmatch(trimmed)
         text = trimmed.lstrip(self._prefix) or trimmed[-1:]
-        if not (seen := self._seen.get(_shape_of(text, is_misfit))):
-            return UNSEEN_COST + is_misfit * _MISFIT_COST
-        lengths = range(seen["shortest"], seen["longest"] + 1)
-        cost = math.log(self._total * len(lengths) / seen["count"])
-        return min(cost + (len(text) not in lengths) * _OTHER_LENGTH_COST, _RAREST_COST)
+        return self._cost(_first_kind(text[:1]), last_kind(text[-1:]), is_misfit, len(text))
+
+    def _cost(self, first: str, last: str, is_misfit: bool, length: int) -> float:
+        changes, costs = self._scales.get((first, last, is_misfit)) or self._unseen[is_misfit]
+        return costs[bisect.bisect(changes, length) - 1]
+
+    def costs_from(
+        self, field: str, offset: int, longest: int, ceiling: float
+    ) -> Iterator[tuple[int, float]]:
+        """Each ``cut`` inside the field with the cost of ``field[offset:cut]``, up to ``ceiling``.
+
+        Only values of up to ``longest`` characters count, without padding or a number's prefix.
+        """
+        start, begin = self._lead.match(field, offset).span(1)
+        first, cost = _first_kind(field[begin : begin + 1]), self._blank_cost
+        if ceiling < UNSEEN_COST:
+            affordable = (length for length, it in self._reaches.get(first, ()) if it <= ceiling)
+            longest = min(longest, next(affordable, 0))
+        last_cut = min(_PADDING_RUN.match(field, begin + longest).end(), len(field) - 1)
+        for cut, char in enumerate(field[offset:last_cut], start=offset + 1):
+            if start < cut <= begin:
+                cost = self.cost(field[start:cut])
+            elif char not in PADDING:
+                is_misfit = not self._form.fullmatch(field, start, cut)
+                cost = self._cost(first, last_kind(char), is_misfit, cut - begin)
+            if cost <= ceiling:
+                yield cut, cost
+
+    def opening(self, field: str, offset: int) -> tuple[int, str, bool] | None:
+        """What all values from ``offset`` that are longer than ``EXACT_LENGTHS`` have in common.
+
+        That is where their length counts from, the kind of character there, and whether they are
+        misfits. A number of that length leaves the last open, and gives None.
+        """
+        start, begin = self._lead.match(field, offset).span(1)
+        head = field[start : begin + EXACT_LENGTHS + 1]
+        may_fit = any(self._form.fullmatch(head + end) for end in _NUMBER_ENDS)
+        if may_fit and self._prefix:
+            return None
+        return begin, _first_kind(field[begin : begin + 1]), not may_fit
+
+    def long_costs(
+        self, first: str, last: str, is_misfit: bool
+    ) -> Iterator[tuple[int, float, float]]:
+        """The shortest, longest and cost of each range of lengths above ``EXACT_LENGTHS``."""
+        changes, costs = self._scales.get((first, last, is_misfit)) or self._unseen[is_misfit]
+        for shortest, stop, cost in zip(changes, [*changes[1:], math.inf], costs):
+            if stop > EXACT_LENGTHS + 1:
+                yield max(shortest, EXACT_LENGTHS + 1), stop - 1, cost

@@ -1,17 +1,23 @@
 """Recovering and realigning malformed lines. All damage here is made up for the tests."""
 
+import cProfile
+import math
+import pstats
 import random
+from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 
 from quayside import LandingArchive
 from quayside.operators import recovery
-from quayside.operators.realignment import realign_malformed_lines
+from quayside.operators.cuts import CutRule, find_cuts
+from quayside.operators.realignment import _proposal, realign_malformed_lines
 from quayside.operators.recovery import recover_broken_records
 from quayside.operators.shapes import UNSEEN_COST, ColumnShapes, learn_shapes
 from quayside.queries.repair import quarantine_malformed_lines
 from tests import rules
-from tests.support import assert_rows, write_archive
+from tests.support import assert_rows, settings, write_archive
 
 
 def recovered_by_python(lines, width):
@@ -195,3 +201,88 @@ def test_a_table_without_sound_lines_is_repaired_by_its_types(spark, tmp_path):
     }
     repairs = realign_malformed_lines(LandingArchive.open(spark, write_archive(tmp_path, files)))
     assert_rows(repairs.select("repaired_line"), [('1;"a;b";2025-01-01',), ('""',)])
+
+
+def test_more_malformed_lines_make_more_tasks_and_the_same_repairs(spark, tmp_path):
+    rng, cores = random.Random(6), spark.sparkContext.defaultParallelism
+    damaged = [";".join(lost_delimiter(rng, payment(rng))[0]) for _ in range(200 * cores)]
+    files = {
+        "a/T/t.meta": PAYMENTS,
+        "a/T/damaged.csv": damaged,
+        "a/T/sound.csv": [";".join(payment(rng)) for _ in range(500)],
+        "a/U/u.meta": "TEXT|string",
+        "a/U/1.csv": ["a;b"],
+    }
+    archive = LandingArchive.open(spark, write_archive(tmp_path, files))
+    expected = realign_malformed_lines(archive).collect()
+    fifty_lines = sum(map(len, damaged[:50])) * archive.layout("T").width
+    with settings(spark, {"spark.quayside.realignmentTaskWork": str(fifty_lines)}):
+        tasks = realign_malformed_lines(archive).rdd.glom().collect()
+    assert max(map(len, tasks)) < 100
+    assert sorted(row for task in tasks for row in task) == sorted(expected)
+    assert len(expected) == len(damaged) + 1
+
+
+@pytest.mark.parametrize("sidecar", ["N|long\nS|string", "# no fields"])
+@pytest.mark.parametrize("file_name", ["1.csv", "1.tmp"])
+def test_without_malformed_lines_there_is_nothing_to_realign(spark, tmp_path, sidecar, file_name):
+    files = {"a/T/t.meta": sidecar, f"a/T/{file_name}": ["1;a", ""]}
+    archive = LandingArchive.open(spark, write_archive(tmp_path, files))
+    assert realign_malformed_lines(archive).collect() == []
+
+
+def column_of(conversion, kinds, ranges):
+    shapes = [
+        {"shape": f"{size}{kind}", "count": 100 * count, "shortest": shortest, "longest": longest}
+        for count, kind in enumerate(kinds, start=1)
+        for size, shortest, longest in ranges
+    ]
+    return ColumnShapes(conversion, shapes)
+
+
+def test_the_work_of_cutting_a_long_text_grows_with_its_length_and_no_faster():
+    text = column_of("string", [" aa"], [(-n, 2 ** (n - 1), 2**n - 1) for n in range(7, 13)])
+
+    def calls(length):
+        line = {"is_open": False, "fields": ["x" * length], "resplit": []}
+        with cProfile.Profile() as profile:
+            proposal = _proposal(line, [text] * 3, ";")
+        assert proposal
+        return pstats.Stats(profile).total_calls
+
+    assert calls(1_600) < 6 * calls(400)
+
+
+@pytest.mark.parametrize("conversion", ["string", "long", "double", "date"])
+@pytest.mark.parametrize("only_usual, limit", [(False, math.inf), (True, math.inf), (False, 13.0)])
+def test_cuts_of_a_long_field_are_those_of_trying_every_pair(conversion, only_usual, limit):
+    rng = random.Random(7)
+    pieces = ["é😀 word", " " * 35, "0" * 35, "1" * 40, "2025-01-02", "0x" + "1f" * 17, "p3", "Z."]
+    field = "".join(rng.sample(pieces * 3, len(pieces) * 3))
+    kinds = [" aa", " a9", " 19", " 2a", "!a9", "!1."]
+    column = column_of(conversion, kinds, [(3, 3, 3), (32, 32, 32), (-6, 35, 50), (-8, 128, 255)])
+    rule = CutRule(2.0, column.usual_cost if only_usual else math.inf, limit)
+    starts = [
+        SimpleNamespace(offset=offset, cost=float(rng.randrange(5)), odds=1 + rng.random())
+        for offset in sorted(rng.sample(range(len(field)), 250))
+    ]
+
+    def every_pair():
+        for start in starts:
+            for cut in range(start.offset + 1, len(field)):
+                placed = column.cost(field[start.offset : cut])
+                if placed <= rule.ceiling and (cost := start.cost + (2.0 + placed)) < limit:
+                    yield start, cut, cost, start.odds
+
+    def best_and_total(ways):
+        best, total = {}, defaultdict(float)
+        for start, cut, cost, odds in ways:
+            if cut not in best or cost < best[cut][0]:
+                best[cut] = cost, start.offset
+            total[cut] += odds * math.exp(-cost)
+        return best, total
+
+    best, total = best_and_total(find_cuts(field, starts, column, rule))
+    expected_best, expected_total = best_and_total(every_pair())
+    assert best and best == expected_best
+    assert total == pytest.approx(expected_total, rel=1e-12, abs=0)
