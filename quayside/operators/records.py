Write the failure log from the load's own scan

Symptom: With the failure log on, as in ingest_failure_log, every landed line was read, split and converted twice.
Evidence: On 2.2 million lines the job read 7,450,125 rows in 32.8 CPU seconds, and the log's pass over MOVEMENTS cost more than loading it (10 s of JVM CPU against 8 s).
Fix: The load keeps the lines in which a value became null, its rows wait on executor disk until both outputs are written, and only the kept lines are examined for the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 731 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.79 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2921 -> 2056 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 22.56 -> 16.72 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1164 -> 547 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.79 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from quayside.errors import LayoutError
 from quayside.functions.delimited import DEFAULT_DELIMITER, count_fields, split_fields
-from quayside.functions.expressions import in_sql, quoted, select_sql
+from quayside.functions.expressions import column, in_sql, quoted, select_sql
 from quayside.functions.padding import is_blank
-from quayside.layout import Layout
+from quayside.layout import Field, Layout
 from quayside.operators.cleaning import clean_table, filter_record_type, parse_failures
 
+# The names of fields are trimmed, so none can clash with these.
+_FAILED_PREFIX, _RAW_FIELDS = " failed ", " raw fields"
+
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, even if a filter uses it too.
@@ -73,9 +76,50 @@ def load_rows(
     delimiter: str = DEFAULT_DELIMITER,
     record_filter: str | None = None,
     keep: Sequence[str] = (),
+    add: dict[str, Column] | None = None,
+) -> DataFrame:
+    """The typed table: drop blank and malformed lines, filter by record type, then clean.
+
+    ``add`` gives further columns to keep, computed from a line and its raw ``fields``.
+    """
+    split = with_fields(lines, delimiter)
+    if add:
+        split, keep = split.withColumns(add), [*keep, *add]
+    return load_fields(split, layout, record_filter, keep)
+
+
+def load_with_failed_lines(
+    lines: DataFrame,
+    layout: Layout,
+    delimiter: str = DEFAULT_DELIMITER,
+    record_filter: str | None = None,
 ) -> DataFrame:
-    """The typed table: drop blank and malformed lines, filter by record type, then clean."""
-    return load_fields(with_fields(lines, delimiter), layout, record_filter, keep)
+    """The rows of :func:`load_rows`, followed by the columns that :func:`failed_lines` reads.
+
+    Those hold the row's line if a value that isn't blank became null, and are null otherwise.
+    """
+    # Spark compiles the conversions apart from the split only if every column is used twice. As one
+    # method, the two would be too long for the JVM to optimize.
+    kept = {_FAILED_PREFIX + name: F.greatest(column(name), column(name)) for name in lines.columns}
+    added = kept | {_RAW_FIELDS: F.col("fields")}
+    rows = load_rows(lines, layout, delimiter, record_filter, add=added)
+
+    def is_lost(position: int, field: Field) -> str:
+        raw = f"get({in_sql(_RAW_FIELDS)}, {position})"
+        return f"({in_sql(field.column_name)} IS NULL AND NOT {is_blank.sql(raw)})"
+
+    tests = [is_lost(position, field) for position, field in enumerate(layout) if field.can_fail]
+    has_failed = " OR ".join(tests) or "false"
+    values = {name: in_sql(name) for name in layout.column_names}
+    values |= {name: f"if({has_failed}, {in_sql(name)}, NULL)" for name in kept}
+    return select_sql(rows, values)
+
+
+def failed_lines(loaded: DataFrame) -> DataFrame:
+    """The lines that :func:`load_with_failed_lines` kept, under their own column names."""
+    kept = [name for name in loaded.columns if name.startswith(_FAILED_PREFIX)]
+    lines = loaded.select(*(column(name).alias(name.removeprefix(_FAILED_PREFIX)) for name in kept))
+    return lines.where(F.isnotnull("line_text"))
 
 
 def failed_values(

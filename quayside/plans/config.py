@@ -31,7 +31,8 @@ class IngestConfig:
         long_names: Fields that are 64-bit integers whatever their sidecar says.
         parallel_tables: How many tables load at once, so that small ones don't idle the cluster.
         separators: Those of the sidecars' lines and tokens.
-        log_failures: Also log every value that becomes null, which takes a second scan.
+        log_failures: Also log every value that becomes null. A table's rows then wait on the
+            executors' disks until its snapshot and its log are written.
     """
 
     input_root: str

@@ -6,16 +6,22 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.errors import IngestHalted, QuaysideError, UnknownTableError
+from quayside.functions.expressions import quoted
 from quayside.layout import Layout
-from quayside.operators.records import failed_values, load_rows
+from quayside.operators.records import (
+    failed_lines,
+    failed_values,
+    load_rows,
+    load_with_failed_lines,
+)
 from quayside.plans.config import IngestConfig
 from quayside.selection import parse_selection
-from quayside.sources.landing import PATH_PARTS, LandingFolder
+from quayside.sources.landing import PATH_PARTS, LandingFolder, origin_columns
 
 Result = TypeVar("Result")
 
@@ -32,21 +38,48 @@ def run_order(landing: LandingFolder, selection: str | None) -> list[str]:
 
 def lines_to_load(landing: LandingFolder, config: IngestConfig, table: str) -> DataFrame:
     """A table's lines, fixed to the files that are there now, with what a load needs of them."""
-    return landing.lines(table, keep=list(PATH_PARTS) if config.log_failures else [])
+    return landing.lines(table, keep=["file_uri"] if config.log_failures else [])
 
 
 def write_unfinished(lines: DataFrame, table: str, layout: Layout, config: IngestConfig) -> int:
     """Write all of a table's load but its marker, and return the number of its lines."""
+    if config.log_failures:
+        return _write_with_failure_log(lines, table, layout, config)
     spark, seen = lines.sparkSession, Observation()
     counted = lines.select("line_text").observe(seen, F.count("*").alias("lines"))
     rows = load_rows(counted, layout, config.delimiter, config.record_filter)
     config.snapshots(spark).write_unfinished(rows, table, config.run_date)
-    if config.log_failures:
-        failures = failed_values(lines, layout, config.delimiter, config.record_filter, PATH_PARTS)
-        config.failure_log(spark).write(failures, table)
     return seen.get["lines"]
 
 
+def _write_with_failure_log(
+    lines: DataFrame, table: str, layout: Layout, config: IngestConfig
+) -> int:
+    """Write the snapshot and the log from one scan, whose rows wait on the executors' disks."""
+    spark, seen = lines.sparkSession, Observation()
+    partitions = F.size(F.collect_set("partition"))
+    counted = (
+        lines.withColumn("partition", F.spark_partition_id())
+        .observe(seen, F.count("*").alias("lines"), partitions.alias("partitions"))
+        .drop("partition")
+    )
+    loaded = load_with_failed_lines(counted, layout, config.delimiter, config.record_filter)
+    loaded.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = loaded.select(*map(quoted, layout.column_names))
+        config.snapshots(spark).write_unfinished(rows, table, config.run_date)
+        scanned = seen.get
+        origin = origin_columns(F.col("file_uri"), PATH_PARTS)
+        failed = failed_lines(loaded).select(*origin, "line_text")
+        failures = failed_values(failed, layout, config.delimiter, config.record_filter, PATH_PARTS)
+        config.failure_log(spark).write(failures, table)
+    finally:
+        loaded.unpersist()
+    # A retried task may find its rows stored already, and then counts no line.
+    is_whole = scanned["partitions"] == lines.rdd.getNumPartitions()
+    return scanned["lines"] if is_whole else lines.count()
+
+
 def for_unfinished_tables(
     landing: LandingFolder,
     config: IngestConfig,

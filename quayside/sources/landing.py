@@ -95,7 +95,7 @@ class LandingFolder:
     def lines(self, table: str, keep: Sequence[str] = ()) -> DataFrame:
         """Every physical line of a table's data files, blank ones included, as ``line_text``.
 
-        ``keep`` may name ``source``, ``table_name`` and ``file_path`` to put before it.
+        ``keep`` may name any of the columns of :func:`origin_columns` to put before it.
         """
         # Given a folder, Spark lists it once rather than looking up each of its files. But it could
         # take subfolders for partitions.
@@ -129,9 +129,16 @@ class LandingFolder:
         return _with_origin(texts, "sidecar_text", ["file_path", "source", "table_name"])
 
 
-def _with_origin(text_scan: DataFrame, text_column: str, origin: Sequence[str]) -> DataFrame:
-    def part_of_path(name: str) -> Column:
-        path = decode_uri(F.col("_metadata.file_path"))
-        return (path if name == "file_path" else path_part(path, PATH_PARTS[name])).alias(name)
+def origin_columns(uri: Column, names: Iterable[str]) -> list[Column]:
+    """Any of a landed file's ``file_uri``, its decoded ``file_path`` and its ``PATH_PARTS``."""
+    path = decode_uri(uri)
+    whole = {"file_uri": uri, "file_path": path}
+    return [
+        (whole[name] if name in whole else path_part(path, PATH_PARTS[name])).alias(name)
+        for name in names
+    ]
+
 
-    return text_scan.select(*map(part_of_path, origin), F.col("value").alias(text_column))
+def _with_origin(text_scan: DataFrame, text_column: str, origin: Sequence[str]) -> DataFrame:
+    columns = origin_columns(F.col("_metadata.file_path"), origin)
+    return text_scan.select(*columns, F.col("value").alias(text_column))

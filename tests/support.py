@@ -165,3 +165,14 @@ def file_states(folder: Path) -> dict[Path, tuple[int, bytes]]:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextlib.contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has how many rows each of its stages read from storage."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().nextStageId(), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())

@@ -19,8 +19,9 @@ from quayside import (
     recount_audits,
     run_standing,
 )
+from quayside.plans import run
 from quayside.sources.reports import read_audit_report
-from tests.support import assert_rows, file_states, write_folder
+from tests.support import assert_rows, file_states, rows_read, settings, write_folder
 
 DAY = datetime.date(2024, 1, 2)
 NOTES = "ID|long\nLINE_TYPE|string\nNOTE|string\n"
@@ -272,6 +273,47 @@ def test_failed_values_of_loaded_lines_are_logged_once(spark, land, config, lake
         assert report_lines(tmp_path)[1:] == ["T;3;5;2;0.4", "U;0;0;0;"]
 
 
+def test_the_failure_log_takes_no_second_scan_of_the_lines(spark, land, config):
+    land({"north/T/t.meta": NOTES, "north/T/a.csv": NOTE_LINES * 100})
+    logging = config(log_failures=True)
+    landing = logging.landing(spark)
+    lines, layout = run.lines_to_load(landing, logging, "T"), landing.layout("T")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with rows_read(spark) as read:
+        assert run.write_unfinished(lines, "T", layout, logging) == 1000
+    assert 1000 <= sum(read) < 1100
+    assert logging.failure_log(spark).read().count() == 100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("task_bytes", ["128m", "40"])
+def test_the_failure_log_changes_no_snapshot_or_count_of_odd_tables(
+    spark, land, config, lake, task_bytes
+):
+    sidecar = "FIELDS|long\nLINE_TEXT|double\nFILE_URI|string\na.`${b}|date|YYYY-MM-DD"
+    lines = ["x;y;z;soon", "x;y;z;soon", ";;;", " ;\t; ; ", "", "x;torn", f"1;NaN;{'z' * 100};"]
+    land({"north/T/t.meta": sidecar, "north/T/a +%20.csv": lines, "north/T/empty.csv": ""})
+    land({"north/TEXT/t.meta": "S|string", "north/TEXT/1.csv": ["a", '""']})
+    land({"north/TORN/t.meta": NOTES, "north/TORN/1.csv": ["x"], "north/NONE/t.meta": NOTES})
+    day_before = DAY - datetime.timedelta(days=1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        audit = ingest_all(spark, config(log_failures=True))
+    assert_rows(audit, ingest_all(spark, config(run_date=day_before)).collect())
+    for table in ("NONE", "T", "TEXT", "TORN"):
+        assert lake.read(table, DAY).schema == lake.read(table, day_before).schema
+        assert_rows(lake.read(table, DAY), lake.read(table, day_before).collect())
+    failures = [("fields", "long", "x"), ("line_text", "double", "y"), ("a.`${b}", "date", "soon")]
+    logged = [("north", "T", "a +%20.csv", *failure) for failure in failures]
+    assert_rows(config().failure_log(spark).read(), logged * 2)
+
+
+def test_the_gate_logs_the_failed_values_of_a_table_that_passes(spark, land, config):
+    land({"north/T/t.meta": NOTES, "north/T/a.csv": NOTE_LINES})
+    audit = ingest_gated(spark, config(log_failures=True), Fraction(2, 5))
+    assert_rows(audit, [("T", 7, 10, 3, 0.3, True, 0)])
+    assert_rows(config().failure_log(spark).read(), [("north", "T", "a.csv", "id", "long", "bad")])
+
+
 def folder_options(tmp_path):
     folders = {"--input": "landing/north", "--output": "lake", "--log": "logs"}
     return [f"{option}={tmp_path / folder}" for option, folder in folders.items()]

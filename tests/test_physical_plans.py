@@ -7,7 +7,7 @@ import pytest
 
 from quayside import LandingArchive, LandingFolder, QuaysideError
 from quayside.operators.joins import BROADCAST_BYTES_SETTING
-from quayside.operators.records import load_rows
+from quayside.operators.records import load_rows, load_with_failed_lines
 from quayside.queries.index import JOBS
 from quayside.sources import archive, scratch
 from tests.support import plan_of, settings, write_archive, write_folder
@@ -36,6 +36,15 @@ def test_a_load_compiles_to_methods_that_the_jvm_will_optimize(spark, tmp_path,
     assert int(method_bytes) <= 8_000
 
 
+def test_keeping_failed_lines_leaves_a_load_short_enough_to_optimize(spark, tmp_path, capsys):
+    types = ["long", "double", "string", "long", "date|YYYY-MM-DD"] * 2
+    files = {"T/t.meta": [f"F{i}|{token}" for i, token in enumerate(types)], "T/1.csv": ["1"]}
+    landing = LandingFolder(spark, str(write_folder(tmp_path, files)))
+    load_with_failed_lines(landing.lines("T", ["file_uri"]), landing.layout("T")).explain("codegen")
+    (method_bytes,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(method_bytes) <= 8_000
+
+
 def test_a_tables_files_are_chosen_in_the_parquet_scan(spark, sample_dir):
     plan = plan_of(LandingArchive.open(spark, sample_dir).rows("CARDS"))
     assert "PushedFilters: [In(file_id" in plan
