@@ -10,7 +10,7 @@ import datetime
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from quayside.layout import Layout
 from quayside.operators.audit import AUDIT_COLUMNS, with_losses
@@ -24,18 +24,21 @@ from quayside.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 
-def ingest_all(spark: SparkSession, config: IngestConfig) -> DataFrame:
+def ingest_all(spark: SparkSession, config: IngestConfig, read_back: bool = True) -> DataFrame:
     """Load every selected table, write the day's report and return the audit.
 
     The audit's ``outcome`` is ``loaded``, or ``skipped`` for a table that an earlier attempt
     finished for the run date. Its snapshot stays untouched, so files that landed since count as
     lost. A half-written snapshot is replaced. Rerunning is therefore always safe.
 
+    Without ``read_back``, the rows of a loaded table are counted as they are written, and not from
+    its files. That saves a scan where :func:`recount_audits` will count those files anyway.
+
     Raises:
         IngestHalted: At the first table that can't be loaded. No report is written.
     """
     landing = config.landing(spark)
-    audit = _load_and_audit(landing, config, run_order(landing, config.tables))
+    audit = _load_and_audit(landing, config, run_order(landing, config.tables), read_back)
     write_audit_report(
         audit.select(*AUDIT_COLUMNS), config.log_root, config.run_date, landing.source_label
     )
@@ -52,12 +55,16 @@ def ingest_tables(spark: SparkSession, tables: Sequence[str], config: IngestConf
     return _load_and_audit(config.landing(spark), config, list(dict.fromkeys(tables)))
 
 
-def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[str]) -> DataFrame:
+def _load_and_audit(
+    landing: LandingFolder, config: IngestConfig, tables: list[str], read_back: bool = True
+) -> DataFrame:
     snapshots = config.snapshots(landing.spark)
+    written = {} if read_back else {table: Observation() for table in tables}
 
     def load(table: str, layout: Layout) -> int:
         log.info("loading %s by %s", table, layout.origin)
-        return write_unfinished(lines_to_load(landing, config, table), table, layout, config)
+        lines = lines_to_load(landing, config, table)
+        return write_unfinished(lines, table, layout, config, written.get(table))
 
     def publish(table: str, lines: int) -> None:
         snapshots.mark(table, config.run_date)
@@ -67,10 +74,12 @@ def _load_and_audit(landing: LandingFolder, config: IngestConfig, tables: list[s
     if skipped := [table for table in tables if table not in loaded]:
         log.info("already finished for %s: %s", config.run_date, ", ".join(skipped))
     line_counts = loaded | landing.count_lines(skipped)
-    row_counts = snapshots.count_rows((table, config.run_date) for table in tables)
+    row_counts = {table: written[table].get["rows"] for table in loaded if table in written}
+    uncounted = [(table, config.run_date) for table in tables if table not in row_counts]
+    row_counts |= {table: rows for (table, _), rows in snapshots.count_rows(uncounted).items()}
     audit = [
-        (table, "loaded" if table in loaded else "skipped", rows, line_counts[table])
-        for (table, _), rows in row_counts.items()
+        (table, "loaded" if table in loaded else "skipped", row_counts[table], line_counts[table])
+        for table in tables
     ]
     schema = "table_name string, outcome string, parquet_rows long, csv_lines long"
     return with_losses(small_table(landing.spark, audit, schema))

@@ -41,19 +41,36 @@ def lines_to_load(landing: LandingFolder, config: IngestConfig, table: str) -> D
     return landing.lines(table, keep=["file_uri"] if config.log_failures else [])
 
 
-def write_unfinished(lines: DataFrame, table: str, layout: Layout, config: IngestConfig) -> int:
-    """Write all of a table's load but its marker, and return the number of its lines."""
+def write_unfinished(
+    lines: DataFrame,
+    table: str,
+    layout: Layout,
+    config: IngestConfig,
+    written: Observation | None = None,
+) -> int:
+    """Write all of a table's load but its marker, and return the number of its lines.
+
+    ``written`` gets the number of ``rows`` that went into the snapshot.
+    """
     if config.log_failures:
-        return _write_with_failure_log(lines, table, layout, config)
-    spark, seen = lines.sparkSession, Observation()
+        return _write_with_failure_log(lines, table, layout, config, written)
+    seen = Observation()
     counted = lines.select("line_text").observe(seen, F.count("*").alias("lines"))
     rows = load_rows(counted, layout, config.delimiter, config.record_filter)
-    config.snapshots(spark).write_unfinished(rows, table, config.run_date)
+    _write_rows(rows, table, config, written)
     return seen.get["lines"]
 
 
+def _write_rows(
+    rows: DataFrame, table: str, config: IngestConfig, written: Observation | None
+) -> None:
+    if written is not None:
+        rows = rows.observe(written, F.count("*").alias("rows"))
+    config.snapshots(rows.sparkSession).write_unfinished(rows, table, config.run_date)
+
+
 def _write_with_failure_log(
-    lines: DataFrame, table: str, layout: Layout, config: IngestConfig
+    lines: DataFrame, table: str, layout: Layout, config: IngestConfig, written: Observation | None
 ) -> int:
     """Write the snapshot and the log from one scan, whose rows wait on the executors' disks."""
     spark, seen = lines.sparkSession, Observation()
@@ -66,8 +83,7 @@ def _write_with_failure_log(
     loaded = load_with_failed_lines(counted, layout, config.delimiter, config.record_filter)
     loaded.persist(StorageLevel.DISK_ONLY)
     try:
-        rows = loaded.select(*map(quoted, layout.column_names))
-        config.snapshots(spark).write_unfinished(rows, table, config.run_date)
+        _write_rows(loaded.select(*map(quoted, layout.column_names)), table, config, written)
         scanned = seen.get
         origin = origin_columns(F.col("file_uri"), PATH_PARTS)
         failed = failed_lines(loaded).select(*origin, "line_text")

@@ -157,6 +157,32 @@ def test_the_next_day_adds_a_full_snapshot(spark, land, config, lake):
     assert (lake.read("T", DAY).count(), lake.read_latest("T").count()) == (1, 2)
 
 
+@pytest.mark.parametrize("log_failures", [False, True])
+def test_rows_counted_while_written_are_those_that_are_stored(
+    spark, land, config, lake, tmp_path, log_failures
+):
+    land({f"north/{table}/t.meta": NOTES for table in ("DONE", "EMPTY", "NONE", "T", "TORN")})
+    land({"north/DONE/1.csv": ["1;X;early"], "north/EMPTY/1.csv": "", "north/TORN/1.csv": ["1"]})
+    ingest_table(spark, "DONE", config())
+    land({"north/DONE/2.csv": ["2;X;late"], "north/T/1.csv": [*NOTE_LINES, ";X;"] * 2})
+
+    filtered = config(record_filter="R3", log_failures=log_failures)
+    audit = ingest_all(spark, filtered, read_back=False)
+    counts = [line.rsplit(";", 2)[0] for line in report_lines(tmp_path)[1:]]
+    assert counts == ["DONE;1;2", "EMPTY;0;0", "NONE;0;0", "T;12;22", "TORN;0;1"]
+    recounted = recount_audits(lake, audit.withColumn("run_date", F.lit(DAY)))
+    assert_rows(recounted.drop("run_date"), audit.drop("outcome").collect())
+
+
+@pytest.mark.parametrize(("options", "stored"), [({}, 7), ({"read_back": False}, 0)])
+def test_a_run_reads_its_snapshot_back_unless_told_not_to(spark, land, config, options, stored):
+    land({"north/T/t.meta": NOTES, "north/T/1.csv": NOTE_LINES})
+    with rows_read(spark) as read:
+        audit = ingest_all(spark, config(), **options)
+    assert_rows(audit, [("T", "loaded", 7, 10, 3, 0.3)])
+    assert sum(read) == 1 + len(NOTE_LINES) + stored
+
+
 def test_a_recount_shows_a_snapshot_that_changed_after_its_audit(spark, land, config, lake):
     land({"north/T/t.meta": NOTES, "north/T/1.csv": ["1;X;a", "2;X;b"]})
     audit = ingest_all(spark, config())
