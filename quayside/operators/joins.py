@@ -78,12 +78,16 @@ def stored_lookup_join(
 
 
 def join_listed(
-    rows: DataFrame, listed: Sequence[Sequence], schema: StructType | str, keys: Sequence[str]
+    rows: DataFrame,
+    listed: Sequence[Sequence],
+    schema: StructType | str,
+    keys: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner :func:`lookup_join` with rows that are held in Python, and measured there."""
+    """A :func:`lookup_join` with rows that are held in Python, and measured there."""
     lookup = small_table(rows.sparkSession, listed, schema)
     size = len(listed) * fixed_row_bytes(lookup) + len(repr(listed).encode())
-    return lookup_join(rows, lookup, keys, "inner", size)
+    return lookup_join(rows, lookup, keys, how, size)
 
 
 def salted_join(

@@ -158,9 +158,16 @@ class LandingArchive:
         name = F.col("file_name")
         return self.files.where(has_data_suffix(name) & ~is_hidden(name))
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """The lines of some files, together with the columns of ``files``."""
+    def lines_of(self, files: DataFrame, keep_others: bool = False) -> DataFrame:
+        """The lines of some files, together with the columns of ``files``.
+
+        With ``keep_others`` all other lines stay too, and have nulls in those columns.
+        """
         listed = files.take(MAX_FILES_IN_FILTER + 1)
+        if keep_others:
+            if len(listed) > MAX_FILES_IN_FILTER:
+                return lookup_join(self.lines, files, ["file_id"], "left")
+            return join_listed(self.lines, listed, files.schema, ["file_id"], "left")
         if len(listed) > MAX_FILES_IN_FILTER:
             return lookup_join(self.lines.where(_in_ranges_of(files)), files, ["file_id"], "inner")
         lines = self.lines.where(is_among("file_id", [file.file_id for file in listed]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +33,12 @@ class _Ledger:
     def begin_run(self) -> None:
         self._listed.append(self._ids)
 
-    def end_run(self) -> None:
+    def end_run(self, met_unlisted: bool = True) -> None:
         """Park what the last run passed over, unless that has been done."""
         if (last := self._listed.finished()[-1:]) != self._parked.finished()[-1:]:
             seen = self._archive.at_rest().lines.select("file_id").distinct()
-            listed = self._listed.read(last, like=self._ids)
-            self._parked.write(seen.join(listed, "file_id", "anti"), *last)
+            unlisted = seen.join(self._listed.read(last, like=self._ids), "file_id", "anti")
+            self._parked.write(unlisted if met_unlisted else unlisted.limit(0), *last)
 
     def parked(self) -> DataFrame | None:
         numbers = self._parked.finished()
@@ -52,8 +52,14 @@ class _Ledger:
 
 
 @contextlib.contextmanager
-def with_late_files(archive: LandingArchive, target: str) -> Iterator[LandingArchive]:
-    """Give one run of a stream into ``target`` an archive that also has the released lines."""
+def with_late_files(
+    archive: LandingArchive, target: str, met_unlisted: Callable[[], bool] = lambda: True
+) -> Iterator[LandingArchive]:
+    """Give one run of a stream into ``target`` an archive that also has the released lines.
+
+    A stream that sees every line can tell at its end whether it ``met_unlisted`` files. If it met
+    none, the archive isn't scanned for them. After a run that was stopped, it always is.
+    """
     ledger, lines = _Ledger(archive, target), archive.lines
     ledger.end_run()
     if (parked := ledger.parked()) is not None:
@@ -61,4 +67,4 @@ def with_late_files(archive: LandingArchive, target: str) -> Iterator[LandingArc
         lines = lookup_join(lines, parked, ["file_id"], "anti")
     ledger.begin_run()
     yield dataclasses.replace(archive, lines=lines.union(ledger.released.stream(like=lines)))
-    ledger.end_run()
+    ledger.end_run(met_unlisted())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,19 @@ from quayside.streaming.sinks import catch_up
 
 _COUNTS_SCHEMA = "table_name string, parquet_rows long, csv_lines long"
 
+# Stands for the table of a file that is listed but not to be loaded. No folder has this name.
+_NO_TABLE = ""
+
+
+def _routed_lines(archive: LandingArchive, arrived: LandingArchive) -> DataFrame:
+    """The lines to load with their ``table_name``, and a row of nulls for each unlisted line."""
+    to_load = archive.table_files().select("file_id", "table_name")
+    listed = archive.files.select("file_id").distinct().join(to_load, "file_id", "left")
+    lines = arrived.lines_of(listed.fillna({"table_name": _NO_TABLE}), keep_others=True)
+    table = F.col("table_name")
+    text = F.when(table.isNotNull(), F.col("line_text")).alias("line_text")
+    return lines.where(table.isNull() | (table != _NO_TABLE)).select(table, text)
+
 
 @dataclasses.dataclass(frozen=True)
 class RoutedTables:
@@ -62,14 +76,16 @@ class RoutedTables:
         """
         for layout in archive.declared_layouts.values():
             layout.require_valid()
-        load_batch = functools.partial(self._load_batch, archive)
-        with with_late_files(archive, self.target) as arrived:
-            lines = arrived.lines_of(archive.table_files().select("file_id", "table_name"))
-            writer = lines.select("table_name", "line_text").writeStream
+        met_unlisted = threading.Event()
+        load_batch = functools.partial(self._load_batch, archive, met_unlisted)
+        with with_late_files(archive, self.target, met_unlisted.is_set) as arrived:
+            writer = _routed_lines(archive, arrived).writeStream
             catch_up(writer.foreachBatch(load_batch), self.target)
         return self.audit()
 
-    def _load_batch(self, archive: LandingArchive, batch: DataFrame, number: int) -> None:
+    def _load_batch(
+        self, archive: LandingArchive, met_unlisted: threading.Event, batch: DataFrame, number: int
+    ) -> None:
         # The batch is read once. Cached blocks know their range of table names, so once they are
         # sorted each table's load skips the blocks of the others.
         cached = batch.sortWithinPartitions("table_name").persist()
@@ -83,6 +99,8 @@ class RoutedTables:
 
         try:
             line_counts = dict(cached.groupBy("table_name").count().collect())
+            if line_counts.pop(None, 0):
+                met_unlisted.set()
             with ThreadPoolExecutor(self.parallel_tables) as pool:
                 loads = {
                     table: pool.submit(inheritable_thread_target(self.spark)(load_table), table)

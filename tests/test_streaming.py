@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside import LandingArchive, LandingFolder, LayoutError
+from quayside.operators.joins import BROADCAST_BYTES_SETTING
 from quayside.queries.index import JOBS, sql_of
 from quayside.streaming import monitors, tables
 from quayside.streaming.routing import RoutedTables
@@ -18,6 +19,8 @@ from tests.support import (
     LANDED,
     assert_matches_sql,
     assert_rows,
+    rows_read,
+    settings,
     write_archive,
     write_folder,
     write_table,
@@ -78,6 +81,50 @@ def test_routed_tables_hold_the_rows_of_a_batch_load(spark, awkward_dir, tmp_pat
         assert_rows(routed.rows(table), loaded.collect())
 
 
+def test_routing_reads_each_line_once_while_all_files_are_listed(spark, tmp_path):
+    files = {"a/T/t.meta": "N|long", "a/T/1.csv": ["1"] * 1000, "a/T/_hidden.csv": ["2"]}
+    data_dir, routed = write_archive(tmp_path, files), RoutedTables(spark, str(tmp_path / "target"))
+    for new_lines in (1001, 0):
+        with rows_read(spark) as read:
+            audit = routed.load(LandingArchive.open_stream(spark, data_dir))
+        assert_rows(audit, [("T", 1000, 1000, 0, 0.0)])
+        assert new_lines <= sum(read) < new_lines + 100
+
+
+@pytest.mark.parametrize("many_files", [False, True])
+def test_routing_counts_late_repeated_and_null_lines_for_each_listing_of_their_file(
+    spark, tmp_path, monkeypatch, many_files
+):
+    files = {"a/T/t.meta": "N|long", "a/T/1.csv": ["1", ""], "a/T/1.tmp": ["-1"]}
+    data_dir, routed = write_archive(tmp_path, files), RoutedTables(spark, str(tmp_path / "target"))
+    write_table(tmp_path, "landing_files", [(1, "/landing/a/T/1.csv", LANDED)])
+    write_table(tmp_path, "landing_lines", [(3, 1, "3"), (3, 1, "3"), (1, 3, None), (None, 1, "0")])
+    if many_files:
+        monkeypatch.setattr("quayside.sources.archive.MAX_FILES_IN_FILTER", 1)
+
+    def load():
+        with settings(spark, {BROADCAST_BYTES_SETTING: "-1"} if many_files else {}):
+            return routed.load(LandingArchive.open_stream(spark, data_dir)).drop("error_rate")
+
+    assert_rows(load(), [("T", 2, 6, 4)])
+    write_table(tmp_path, "landing_files", [(3, "/landing/a/T/3.csv", LANDED)])
+    write_table(tmp_path, "landing_lines", [(3, 2, "4")])
+    assert_rows(load(), [("T", 5, 9, 4)])
+    assert_rows(routed.rows("T"), [(1,), (1,), (3,), (3,), (4,)])
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_routing_loads_lines_that_came_before_any_file_was_listed(spark, tmp_path, stopped):
+    data_dir = write_archive(tmp_path, {"a/T/t.meta": "N|long"})
+    write_table(tmp_path, "landing_lines", [(1, 1, "1")])
+    routed = RoutedTables(spark, str(tmp_path / "target"))
+    assert routed.load(LandingArchive.open_stream(spark, data_dir)).isEmpty()
+    if stopped:
+        (tmp_path / "target/late-files/parked/batch-0/_SUCCESS").unlink()
+    write_table(tmp_path, "landing_files", [(1, "/landing/a/T/1.csv", LANDED)])
+    assert_rows(routed.load(LandingArchive.open_stream(spark, data_dir)), [("T", 1, 1, 0, 0.0)])
+
+
 def test_an_invalid_layout_stops_routing_before_anything_is_written(spark, tmp_path):
     files = {"a/T/t.meta": "N|long", "a/T/1.csv": ["1"], "a/U/u.meta": "N"}
     archive = LandingArchive.open_stream(spark, write_archive(tmp_path, files))
